@@ -1,0 +1,65 @@
+"""Solving the linear equations by which electricity mixes between regions.
+
+A region's value in an hour is a constant plus a weighted sum of other regions' values in that
+hour. The input has one row per term: `hour_utc`, `region`, `source` and `weight`, where the
+region's one row with a null source is its constant. Its other weights add up to less than one,
+so the solution is unique and repeated substitution converges to it.
+"""
+
+from __future__ import annotations
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.operators import mixing_kernel
+from wattledger.runtime.scratch import materialize
+
+# The most terms that one task is given; they take a few tens of megabytes.
+TASK_TERMS = 500_000
+
+_MAX_JOIN_SWEEPS = 2000
+_SOLUTION = "region string, hour_utc timestamp_ntz, value double"
+
+cloudpickle.register_pickle_by_value(mixing_kernel)
+
+
+def solve_mixing(terms: DataFrame, task_terms: int = TASK_TERMS) -> DataFrame:
+    """The `value` of each `region` and `hour_utc`. `terms` is read several times.
+
+    Hours are independent. The size of each is checked: one with at most `task_terms` terms is
+    solved inside a task, and the larger ones by joins across the cluster.
+    """
+    large_hours = terms.groupBy("hour_utc").count().where(F.col("count") > task_terms)
+    if large_hours.isEmpty():
+        return _solve_in_tasks(terms)
+    small = terms.join(large_hours, "hour_utc", "left_anti")
+    large = materialize(terms.join(large_hours, "hour_utc", "left_semi"))
+    return _solve_in_tasks(small).unionByName(_solve_by_joins(large))
+
+
+def _solve_in_tasks(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("hour_utc").applyInArrow(mixing_kernel.solve_hour, _SOLUTION)
+
+
+def _solve_by_joins(terms: DataFrame) -> DataFrame:
+    """Substitute until no region has a noticeable share of its supply left to trace."""
+    constants = terms.where("source IS NULL").selectExpr(
+        "region", "hour_utc", "weight AS value", "0d AS untraced"
+    )
+    links = terms.where("source IS NOT NULL")
+    inflows = links.selectExpr("region", "hour_utc", "0d AS value", "weight AS untraced")
+    is_unsettled = ~F.isnan("untraced") & (F.col("untraced") > mixing_kernel.SETTLED_SHARE)
+    for _ in range(_MAX_JOIN_SWEEPS):
+        estimate = materialize(
+            constants.unionByName(inflows)
+            .groupBy("region", "hour_utc")
+            .agg(F.sum("value").alias("value"), F.sum("untraced").alias("untraced"))
+        )
+        if estimate.where(is_unsettled).isEmpty():
+            return estimate.drop("untraced")
+        sources = estimate.withColumnRenamed("region", "source")
+        inflows = links.join(sources, ["source", "hour_utc"]).selectExpr(
+            "region", "hour_utc", "weight * value AS value", "weight * untraced AS untraced"
+        )
+    raise ArithmeticError(f"imports were not traced within {_MAX_JOIN_SWEEPS} sweeps")

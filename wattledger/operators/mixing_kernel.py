@@ -1,0 +1,59 @@
+"""Solves the mixing equations of one hour inside a task. See `mixing` for the equations.
+
+This module is sent to the executors by value, so it imports nothing else from the library.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A region is settled once less than this share of its supply is still to be traced to a plant.
+SETTLED_SHARE = 1e-15
+
+# Regions in tight loops settle slowly. After this many sweeps the rest is solved directly, as
+# soon as it is small enough for a dense matrix.
+_SWEEPS_BEFORE_DIRECT = 100
+_DIRECT_REGIONS = 3000
+_MAX_SWEEPS = 1_000_000
+
+
+def solve_hour(terms: pa.Table) -> pa.Table:
+    """The `value` of each `region`, from one hour's constant and linking terms."""
+    is_constant = pc.is_null(terms["source"])
+    constants, links = terms.filter(is_constant), terms.filter(pc.invert(is_constant))
+    regions = constants["region"].combine_chunks()
+    values = solve(
+        constants["weight"].to_numpy(),
+        pc.index_in(links["region"], regions).to_numpy(),
+        pc.index_in(links["source"], regions).to_numpy(),
+        links["weight"].to_numpy(),
+    )
+    return constants.select(["region", "hour_utc"]).append_column("value", pa.array(values))
+
+
+def solve(
+    constant: np.ndarray, target: np.ndarray, source: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """Solve x = constant + W x, where W[target, source] = weight and each row sums to under 1."""
+
+    def mix(values: np.ndarray) -> np.ndarray:
+        return np.bincount(target, weight * values[source], minlength=len(constant))
+
+    values, untraced = np.zeros(len(constant)), np.ones(len(constant))
+    for sweep in range(_MAX_SWEEPS):
+        values, untraced = constant + mix(values), mix(untraced)
+        unsettled = untraced > SETTLED_SHARE
+        if not unsettled.any():
+            return values
+        if sweep >= _SWEEPS_BEFORE_DIRECT and unsettled.sum() <= _DIRECT_REGIONS:
+            unsettled &= np.isfinite(values)
+            position = np.cumsum(unsettled) - 1
+            inner = unsettled[target] & unsettled[source]
+            matrix = np.eye(unsettled.sum())
+            matrix[position[target[inner]], position[source[inner]]] -= weight[inner]
+            known = constant + mix(np.where(unsettled, 0.0, values))
+            values[unsettled] = np.linalg.solve(matrix, known[unsettled])
+            return values
+    raise ArithmeticError(f"imports were not traced within {_MAX_SWEEPS} sweeps")
