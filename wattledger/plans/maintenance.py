@@ -1,0 +1,71 @@
+"""Upkeep of stored tables: deleting rows, merging small files and finding superseded ones."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wattledger.catalog import Table
+from wattledger.plans.refresh import comparison_commits
+from wattledger.sources.days import ALL_DAYS, ANY_DAY, NO_DAYS, days_of
+from wattledger.sources.warehouse import Warehouse
+
+
+def delete_where(warehouse: Warehouse, table: Table, condition: Column | str) -> None:
+    """Delete the rows for which `condition` is true; those for which it is unknown stay.
+
+    Only the days that hold such a row are rewritten, and a day may go entirely.
+    """
+    doomed = (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
+    matching = warehouse.read(table).where(doomed)
+    if table.dated_by:
+        days = days_of(matching, table.dated_by)
+    else:
+        days = NO_DAYS if matching.isEmpty() else ALL_DAYS
+    if days:
+        with warehouse.transaction() as tx:
+            tx.replace(table, tx.read(table, days).where(~doomed), days)
+
+
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite each day that appends have scattered over several folders. No row changes.
+
+    Attached data is copied into the warehouse and split by day, so that jobs can skip days.
+    """
+    with warehouse.transaction() as tx:
+        folders_per_day = Counter(tx.folders(table).values())
+        days = frozenset(day for day, folders in folders_per_day.items() if folders > 1)
+        if table.dated_by and ANY_DAY in folders_per_day:
+            days = ALL_DAYS
+        if days:
+            tx.replace(table, tx.read(table, days), days)
+
+
+def superseded_folders(warehouse: Warehouse, keep_commits: int = 10) -> list[str]:
+    """The folders that neither the last `keep_commits` commits nor the next refresh will read.
+
+    The library leaves them in place. A retention job may remove them while no writer runs.
+    """
+    latest = warehouse.latest()
+    recent = range(latest.number, max(latest.number - max(keep_commits, 1), 0), -1)
+    needed = {
+        folder
+        for number in {*recent, *comparison_commits(latest)}
+        for stored in warehouse.at(number).tables.values()
+        for folder in stored.folders
+    }
+    partly_needed = {folder.rpartition("/")[0] for folder in needed}
+
+    def unneeded_in(parent: str) -> list[str]:
+        found = []
+        for name in warehouse.files.names(warehouse.resolve(parent)):
+            folder = f"{parent}/{name}"
+            if folder in partly_needed:
+                found += unneeded_in(folder)
+            elif folder not in needed and not name.startswith(("_", ".")):
+                found.append(warehouse.resolve(folder))
+        return found
+
+    return [folder for name in sorted(latest.tables) for folder in unneeded_in(name)]
