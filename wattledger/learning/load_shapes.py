@@ -35,10 +35,11 @@ def load_profiles(readings: DataFrame, facilities: DataFrame, regions: DataFrame
     )
     total = F.aggregate("means", F.lit(0.0), lambda so_far, mwh: so_far + mwh)
     average = F.col("mean_hourly_mwh")
+    scaled = F.transform("means", lambda mwh: mwh / average)
     return (
         days.withColumn("mean_hourly_mwh", total / len(_HOURS_OF_DAY))
         .where((average > 0) & is_finite(average))
-        .select("facility_id", average, F.transform("means", lambda m: m / average).alias("profile"))
+        .select("facility_id", average, scaled.alias("profile"))
     )
 
 
@@ -65,5 +66,6 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     # The starting centres are drawn partition by partition. A layout that depends on the rows
     # alone therefore gives the same grouping on any cluster.
     laid_out = points.repartition(count // _PROFILES_PER_PARTITION + 1, "facility_id")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id")
     return k_means.fit(laid_out.sortWithinPartitions("facility_id")).transform(points)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import month_start
 from wattledger.functions.measures import ratio
 from wattledger.operators.facility import CO2, INTENSITY, complete_co2, with_emissions
-from wattledger.operators.revisions import top_per_key
+from wattledger.operators.keyed import top_per_key
 
 
 def emissions_as_of(readings: DataFrame, history: DataFrame, grid: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def top_emitters(daily: DataFrame, count: int = 5) -> DataFrame:
     group = ["region", "date_utc"]
     ranked = daily.selectExpr(*group, "facility_id", f"{CO2} AS co2_kg").where("co2_kg IS NOT NULL")
     totals = ranked.groupBy(*group).agg(F.sum("co2_kg").alias("region_co2_kg"))
-    top = top_per_key(ranked, group, [F.desc("co2_kg"), F.asc("facility_id")], count, "co2_rank")
+    top = top_per_key(ranked, group, ["co2_kg DESC", "facility_id"], count, "co2_rank")
     return top.join(totals, group).select(
         *group,
         "co2_rank",

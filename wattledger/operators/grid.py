@@ -12,8 +12,8 @@ from wattledger.functions.clock import timestamp
 from wattledger.functions.keys import row_key
 from wattledger.functions.measures import flagged_sum, if_complete, ratio
 from wattledger.functions.text import region_label
-from wattledger.operators.keyed import join_on_key
-from wattledger.operators.revisions import first_per_key, latest_generation
+from wattledger.operators.keyed import first_per_key, join_on_key
+from wattledger.operators.revisions import latest_generation
 from wattledger.operators.staging import stage_generation
 
 
@@ -28,7 +28,7 @@ def with_factors(readings: DataFrame, factors: DataFrame) -> DataFrame:
 
 def with_dated_factors(readings: DataFrame, versions: DataFrame) -> DataFrame:
     """Like `with_factors`, with the factor version that was in force in the reading's hour."""
-    in_force = first_per_key(versions, ["fuel_type", "valid_from"], [F.desc("version_no")])
+    in_force = first_per_key(versions, ["fuel_type", "valid_from"], ["version_no DESC"])
     next_start = F.lead("valid_from").over(Window.partitionBy("fuel_type").orderBy("valid_from"))
     periods = in_force.withColumns({"valid_to": next_start, "fuel_listed": F.lit(True)})
     applies = F.expr(

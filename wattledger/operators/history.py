@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattledger.catalog import DIM_FACILITIES, FACILITIES, FACILITY_HISTORY
 from wattledger.functions.clock import timestamp
 from wattledger.functions.keys import row_key
-from wattledger.operators.revisions import first_per_key
+from wattledger.operators.keyed import first_per_key
 from wattledger.operators.staging import stage_facilities
 from wattledger.runtime.frames import small_frame
 
@@ -97,7 +97,7 @@ def facility_changes(history: DataFrame) -> DataFrame:
 
 
 def _stored_sightings(history: DataFrame, first_time: datetime) -> DataFrame:
-    last_versions = first_per_key(history, ["facility_id"], [F.desc("version_no")])
+    last_versions = first_per_key(history, ["facility_id"], ["version_no DESC"])
     copy_no = F.when(F.isnull("valid_to"), _STORED_OPEN).otherwise(_STORED_CLOSED)
     return last_versions.select(
         *FACILITIES.columns,

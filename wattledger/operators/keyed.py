@@ -1,4 +1,4 @@
-"""Matching rows by key, where a null key equals a null key.
+"""Matching and ranking rows by key, where a null key equals a null key.
 
 Grains may contain nulls, such as a reading without an hour, and those rows must be replaced and
 compared like any other. Lookups, in which null matches nothing, use plain joins instead.
@@ -7,8 +7,6 @@ compared like any other. Lookups, in which null matches nothing, use plain joins
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +15,41 @@ from pyspark.sql import functions as F
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join that keeps one copy of the key columns."""
     renamed = {name: f"other_{name}" for name in key}
-    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(renamed[name])) for name in key))
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`."""
     return join_on_key(rows, other.select(*key), key, "left_anti")
+
+
+def top_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, rank: str
+) -> DataFrame:
+    """The first `count` rows of each key by the SQL sort terms `order`, numbered in `rank`.
+
+    Spark applies the limit within each input partition before the shuffle, so a hot key sends
+    at most `count` rows per partition to the task that ranks it.
+    """
+    window = f"PARTITION BY {', '.join(_hour_first(key))} ORDER BY {', '.join(order)}"
+    ranked = rows.withColumn(rank, F.expr(f"row_number() OVER ({window})"))
+    return ranked.where(f"{rank} <= {count:d}")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key by the SQL sort terms `order`."""
+    return top_per_key(rows, key, order, 1, "place_in_key").drop("place_in_key")
+
+
+def with_rows_replaced(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `delta`, which is evaluated once, and those of `stored` with other keys."""
+    both = stored.selectExpr("*", "true AS is_stored").unionByName(
+        delta.selectExpr("*", "false AS is_stored")
+    )
+    return first_per_key(both, key, ["is_stored"]).drop("is_stored")
+
+
+def _hour_first(key: Sequence[str]) -> list[str]:
+    # Sorting is quickest when the first key differs within eight bytes, as hours do and IDs don't.
+    return sorted(key, key=lambda name: name != "hour_utc")

@@ -6,10 +6,10 @@ in one pass what its deliveries would give one after the other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.revisions import first_per_key
+from wattledger.operators.keyed import first_per_key
 
 
 def unseen_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def unseen_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     smallest values in column order.
     """
     values = [name for name in stored.columns if name not in ("reading_id", "ingested_at")]
-    order = _delivery_order(delivered) + [F.asc_nulls_last(c) for c in ("ingested_at", *values)]
+    order = _delivery_order(delivered) + [f"{name} NULLS LAST" for name in ("ingested_at", *values)]
     offered = first_per_key(delivered, ["reading_id"], order).select(*stored.columns)
     # An anti join can broadcast only the side it subtracts. Finding the resent IDs first lets a
     # small delivery be broadcast against the log, which is then scanned but never shuffled.
@@ -38,16 +38,16 @@ def with_facilities_upserted(register: DataFrame, delivered: DataFrame) -> DataF
     A record replaces the whole stored row only when its `updated_at` is strictly later. An
     undated row therefore replaces nothing, and is itself never replaced once stored.
     """
-    newest = [F.desc_nulls_last("updated_at")]
-    ties = [F.asc_nulls_last(name) for name in ("facility_name", "region", "owner_name")]
-    earliest = [F.desc("is_stored"), *_delivery_order(delivered)]
+    newest = ["updated_at DESC NULLS LAST"]
+    ties = [f"{name} NULLS LAST" for name in ("facility_name", "region", "owner_name")]
+    earliest = ["is_stored DESC", *_delivery_order(delivered)]
     records = register.withColumn("is_stored", F.lit(True)).unionByName(
         delivered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
     first_stored = first_per_key(records, ["facility_id"], earliest + newest + ties)
     most_recent = first_per_key(records, ["facility_id"], newest + earliest + ties)
     contenders = first_stored.where("updated_at IS NULL").unionByName(most_recent)
-    winners = first_per_key(contenders, ["facility_id"], [F.asc_nulls_first("updated_at")])
+    winners = first_per_key(contenders, ["facility_id"], ["updated_at NULLS FIRST"])
     return winners.select(*register.columns)
 
 
@@ -60,5 +60,5 @@ def is_stale(stored: DataFrame, delivered: DataFrame) -> bool:
     return bool(stale)
 
 
-def _delivery_order(delivered: DataFrame) -> list[Column]:
-    return [F.asc("batch_id")] if "batch_id" in delivered.columns else []
+def _delivery_order(delivered: DataFrame) -> list[str]:
+    return ["batch_id"] if "batch_id" in delivered.columns else []

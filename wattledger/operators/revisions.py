@@ -9,39 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.catalog import LATEST_GENERATION, LATEST_LOAD
 from wattledger.functions.clock import timestamp
-from wattledger.operators.keyed import join_on_key
+from wattledger.operators.keyed import first_per_key, join_on_key, top_per_key
 from wattledger.operators.staging import stage_generation, stage_load
 from wattledger.runtime.frames import spread_if_narrow
 
 
-def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str
-) -> DataFrame:
-    """The first `count` rows of each key, numbered from 1 in the column `rank`.
-
-    Spark applies the limit within each input partition before the shuffle, so a hot key sends
-    at most `count` rows per partition to the task that ranks it.
-    """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return ranked.where(F.col(rank) <= count)
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key. Null is a key value of its own."""
-    return top_per_key(rows, key, order, 1, "position").drop("position")
-
-
 def latest_revision(revisions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current revision of each key, whole, even where its amount is null or negative."""
-    # Sorting is quickest when the first key differs within eight bytes, as hours do and IDs don't.
-    hour_first = sorted(key, key=lambda name: name != "hour_utc")
-    newest_first = [F.desc_nulls_last("ingested_at"), F.desc("reading_id")]
-    return first_per_key(revisions, hour_first, newest_first)
+    return first_per_key(revisions, key, ["ingested_at DESC NULLS LAST", "reading_id DESC"])
 
 
 def latest_generation(generation: DataFrame) -> DataFrame:
@@ -66,7 +46,7 @@ def revision_trail(revisions: DataFrame, key: Sequence[str], shown: int = 10) ->
     `revision_count` is the length of the whole trail and `is_current` marks its last revision,
     so a longer trail shows no current row.
     """
-    oldest_first = [F.asc_nulls_first("ingested_at"), F.asc("reading_id")]
+    oldest_first = ["ingested_at NULLS FIRST", "reading_id"]
     corrected = (
         revisions.groupBy(*key)
         .agg(F.count("*").alias("revision_count"))

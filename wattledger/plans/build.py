@@ -14,7 +14,7 @@ from wattledger import catalog
 from wattledger.catalog import Table
 from wattledger.plans import refresh
 from wattledger.plans.load import SOURCES, Delivery, Receipt, is_pending, load_delivery
-from wattledger.plans.relations import UPSTREAM, VIEWS, publish_view, relation, with_upstream
+from wattledger.plans.relations import UPSTREAM, publish_view, relation, with_upstream
 from wattledger.quality.rules import CheckResult, Verdict, check_relation
 from wattledger.quality.suites import FULL_SUITE, Suite
 from wattledger.runtime.frames import small_frame
@@ -46,8 +46,8 @@ class BuildOptions:
         observed_at: When it counts as observed. By default, now.
         targets: Build only these relations and those that they are computed from.
         suite: The checks to run and record.
-        allowed_percent: Turns on the quality gate. A check then blocks when its failures exceed
-            this percentage of its relation's rows, and nothing downstream is built.
+        gate: Build nothing downstream of a relation that has a blocking check.
+        allowed_percent: A check blocks when its failures exceed this percentage of the rows.
         view_prefix: Put before the names of the session's views. `None` registers no views.
     """
 
@@ -58,7 +58,8 @@ class BuildOptions:
     observed_at: datetime | None = None
     targets: tuple[Table, ...] = tuple(UPSTREAM)
     suite: Suite = field(default_factory=FULL_SUITE.copy)
-    allowed_percent: float | None = None
+    gate: bool = False
+    allowed_percent: float = 0
     view_prefix: str | None = ""
 
 
@@ -112,7 +113,7 @@ def build(warehouse: Warehouse, options: BuildOptions | None = None) -> BuildRep
             results = small_frame(tx.spark, report.results, catalog.CHECK_RESULTS.schema)
             tx.replace(catalog.CHECK_RESULTS, results.coalesce(1))
     if options.view_prefix is not None:
-        for table in run.built & VIEWS.keys():
+        for table in run.built:
             publish_view(warehouse, table, options.view_prefix)
     return report
 
@@ -175,7 +176,7 @@ class _BuildRun:
         return table in self.built and not self._blocks(table)
 
     def _blocks(self, table: Table) -> bool:
-        if self.options.allowed_percent is None or table not in self.verdicts:
+        if not self.options.gate or table not in self.verdicts:
             return False
         return bool(self.verdicts[table].result().blocking(self.options.allowed_percent))
 

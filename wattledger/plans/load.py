@@ -5,18 +5,33 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.catalog import FACILITIES, FACILITY_LOAD, FUEL_FACTORS, GRID_GENERATION, Table
+from wattledger.catalog import (
+    FACILITIES,
+    FACILITY_BATCHES,
+    FACILITY_LOAD,
+    FUEL_FACTORS,
+    GENERATION_BATCHES,
+    GRID_GENERATION,
+    LOAD_BATCHES,
+    Table,
+)
 from wattledger.operators.landing import is_stale, unseen_readings, with_facilities_upserted
 from wattledger.runtime.frames import stack
 from wattledger.runtime.threads import run_together
 from wattledger.sources.csv_files import read_csv
-from wattledger.sources.parquet import table_path
+from wattledger.sources.parquet import read_table, table_path
 from wattledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
-SOURCES = (GRID_GENERATION, FACILITY_LOAD, FACILITIES)
+# Each source table, and the table in which its deliveries wait.
+BACKLOGS = {
+    GRID_GENERATION: GENERATION_BATCHES,
+    FACILITY_LOAD: LOAD_BATCHES,
+    FACILITIES: FACILITY_BATCHES,
+}
+SOURCES = tuple(BACKLOGS)
 
 _LAST_BATCH = "loaded_through_batch"
 
@@ -44,6 +59,11 @@ class Receipt:
     before: Snapshot
     after: Snapshot
 
+    @property
+    def status(self) -> str:
+        """Either 'loaded' or 'refused'."""
+        return "loaded" if self.loaded else "refused"
+
     def summary(self) -> DataFrame:
         """A row per source table, counting the rows offered, inserted, updated and now stored."""
         return stack(self._table_summary(table) for table in SOURCES)
@@ -58,7 +78,7 @@ class Receipt:
         return roles.selectExpr(
             f"bigint({self.delivery.batch_id:d}) AS batch_id",
             f"'{table.name}' AS table_name",
-            f"'{'loaded' if self.loaded else 'refused'}' AS status",
+            f"'{self.status}' AS status",
             "count_if(role = 'offered') AS offered_rows",
             "count_if(role = 'after') - count_if(role = 'before') AS inserted_rows",
             "count_if(role = 'updated') AS updated_rows",
@@ -72,11 +92,9 @@ def batch_ids(*backlogs: DataFrame) -> list[int]:
     return sorted(batch_id for (batch_id,) in found.collect())
 
 
-def split_deliveries(
-    generation: DataFrame, load: DataFrame, facilities: DataFrame
-) -> list[Delivery]:
-    """The deliveries in three backlogs that share their `batch_id` values, in order."""
-    backlogs = (generation, load, facilities)
+def read_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
+    """The deliveries that wait in an input folder, in order."""
+    backlogs = [read_table(spark, folder, table) for table in BACKLOGS.values()]
     return [
         Delivery(batch_id, *(rows.where(F.col("batch_id") == batch_id) for rows in backlogs))
         for batch_id in batch_ids(*backlogs)

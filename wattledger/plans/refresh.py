@@ -7,7 +7,7 @@ A step that was skipped or interrupted therefore catches up by itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,15 +30,16 @@ from wattledger.catalog import (
     Table,
 )
 from wattledger.functions.clock import naive_utc, timestamp
-from wattledger.operators.facility import INTENSITY, facility_daily, facility_hourly
+from wattledger.operators.facility import facility_daily, facility_hourly
 from wattledger.operators.grid import grid_intensity, with_dated_factors, with_factors
 from wattledger.operators.history import current_facilities, extend_history
+from wattledger.operators.keyed import with_rows_replaced
 from wattledger.operators.revisions import latest_generation, latest_load, latest_revision
 from wattledger.operators.staging import stage_generation
 from wattledger.operators.windows import cleaner_windows
-from wattledger.plans.scope import scope_of
-from wattledger.runtime.frames import spread_if_narrow, stack
-from wattledger.sources.days import ALL_DAYS, Days
+from wattledger.plans.scope import Scope
+from wattledger.runtime.frames import spread_if_narrow
+from wattledger.sources.days import ALL_DAYS, NO_DAYS, Days, days_of
 from wattledger.sources.warehouse import Snapshot, Transaction
 
 _EARLIEST_WATERMARK = datetime(1900, 1, 1)
@@ -131,89 +132,66 @@ def _refresh_grid_table(
     if before is None:
         tx.replace(table, grid_hours(tx).withColumns(stamp))
     else:
+        changes = _changed_rows(tx, before, GRID_GENERATION, GRID_GENERATION.columns)
+        days = tx.changed_days(GRID_GENERATION, before)
+        touched = Scope(stage_generation(changes).select(*table.key), days)
+        log = stage_generation(spread_if_narrow(tx.read(GRID_GENERATION, days), "hour_utc"))
+        readings = latest_revision(touched.inside(log), LATEST_GENERATION.key)
+        hours = grid_intensity(with_stored_factors(tx, readings)).withColumns(stamp)
+        tx.require_stored_columns(table, hours)
         if by_watermark:
-            # An hour that reaches the watermark on an unchanged day is already stored as it is.
-            recent = tx.read(GRID_GENERATION, tx.changed_days(GRID_GENERATION, before))
-            arrivals = recent.where(reaches_watermark(tx.read(table)))
+            # An untouched hour that reaches the watermark is already stored as it would come out.
+            selected = hours.where(reaches_watermark(tx.read(table)))
+            tx.replace(table, with_rows_replaced(tx.read(table, days), selected, table.key), days)
         else:
-            arrivals = _changed_rows(tx, before, GRID_GENERATION, GRID_GENERATION.columns)
-        with scope_of(stage_generation(arrivals).select(*table.key), "hour_utc") as scope:
-            log = spread_if_narrow(tx.read(GRID_GENERATION, scope.days), "hour_utc")
-            readings = latest_revision(scope.inside(stage_generation(log)), LATEST_GENERATION.key)
-            hours = grid_intensity(with_stored_factors(tx, readings)).withColumns(stamp)
-            tx.require_stored_columns(table, hours)
-            scope.replace(tx, table, hours)
+            touched.replace(tx, table, hours)
     _mark_built(tx, table)
 
 
-def refresh_windows(tx: Transaction, full: bool = False) -> None:
-    """Recompute the region-days with a changed intensity. One left without a window goes."""
-    before = _last_built(tx, CLEANER_WINDOWS, full)
-    if _is_current(tx, before, GRID_FACT):
-        return
-    if before is None:
-        tx.replace(CLEANER_WINDOWS, cleaner_windows(tx.read(GRID_FACT)))
-    else:
-        with scope_of(_changed_region_days(tx, before), "date_utc") as scope:
-            hours = scope.inside(tx.read(GRID_FACT, scope.days))
-            scope.replace(tx, CLEANER_WINDOWS, cleaner_windows(hours))
-    _mark_built(tx, CLEANER_WINDOWS)
-
-
-# Facility fact and daily mart
+# Facility fact and marts
 
 
 def refresh_facility_fact(tx: Transaction, full: bool = False) -> None:
-    """Recompute the facility-days that a meter, grid or register change has reached."""
-    _refresh_facility_table(tx, FACILITY_FACT, full)
-
-
-def refresh_daily_from_log(tx: Transaction, full: bool = False) -> None:
-    """Like `refresh_facility_fact`, for a warehouse that keeps the daily mart but no fact."""
-    _refresh_facility_table(tx, FACILITY_DAILY, full)
+    """Recompute the days with changed meter readings or grid hours, or with a moved facility."""
+    before = _last_built(tx, FACILITY_FACT, full)
+    if _is_current(tx, before, FACILITY_LOAD, GRID_FACT, DIM_FACILITIES):
+        return
+    days = ALL_DAYS
+    if before is not None:
+        days = tx.changed_days(FACILITY_LOAD, before) | tx.changed_days(GRID_FACT, before)
+        days |= _days_of_moved_facilities(tx, before, tx.stored_days(FACILITY_FACT) - days)
+    if days:
+        readings, grid = latest_load(tx.read(FACILITY_LOAD, days)), tx.read(GRID_FACT, days)
+        tx.replace(FACILITY_FACT, facility_hourly(readings, tx.read(DIM_FACILITIES), grid), days)
+    _mark_built(tx, FACILITY_FACT)
 
 
 def refresh_daily(tx: Transaction, full: bool = False) -> None:
     """Sum the days of the facility fact that have been rewritten."""
-    before = _last_built(tx, FACILITY_DAILY, full)
-    if not _is_current(tx, before, FACILITY_FACT):
-        days = ALL_DAYS if before is None else tx.changed_days(FACILITY_FACT, before)
-        tx.replace(FACILITY_DAILY, facility_daily(tx.read(FACILITY_FACT, days)), days)
-        _mark_built(tx, FACILITY_DAILY)
+    _refresh_by_day(tx, FACILITY_DAILY, FACILITY_FACT, facility_daily, full)
 
 
-def _refresh_facility_table(tx: Transaction, table: Table, full: bool) -> None:
-    def compute(log: DataFrame, days: Days) -> DataFrame:
-        grid = tx.read(GRID_FACT, days)
-        hourly = facility_hourly(latest_load(log), tx.read(DIM_FACILITIES), grid)
-        return facility_daily(hourly) if table == FACILITY_DAILY else hourly
+def refresh_windows(tx: Transaction, full: bool = False) -> None:
+    """Choose the windows anew on the days of the grid fact that have been rewritten."""
+    _refresh_by_day(tx, CLEANER_WINDOWS, GRID_FACT, cleaner_windows, full)
 
-    before = _last_built(tx, table, full)
-    if _is_current(tx, before, FACILITY_LOAD, GRID_FACT, DIM_FACILITIES):
-        return
-    if before is None:
-        tx.replace(table, compute(tx.read(FACILITY_LOAD), ALL_DAYS))
-    else:
-        with scope_of(_touched_facility_days(tx, before, table), "date_utc") as scope:
-            log = scope.inside(tx.read(FACILITY_LOAD, scope.days))
-            scope.replace(tx, table, compute(log, scope.days))
-    _mark_built(tx, table)
 
+def _refresh_by_day(
+    tx: Transaction, mart: Table, fact: Table, compute: Callable[[DataFrame], DataFrame], full: bool
+) -> None:
+    before = _last_built(tx, mart, full)
+    if not _is_current(tx, before, fact):
+        days = ALL_DAYS if before is None else tx.changed_days(fact, before)
+        tx.replace(mart, compute(tx.read(fact, days)), days)
+        _mark_built(tx, mart)
 
-def _touched_facility_days(tx: Transaction, before: Snapshot, table: Table) -> DataFrame:
-    def published(days: Days) -> DataFrame:
-        date = F.to_date(table.dated_by).alias("date_utc")
-        return tx.read(table, days).select("facility_id", "region", date).distinct()
 
-    metered = _changed_rows(tx, before, FACILITY_LOAD, FACILITY_LOAD.columns).withColumn(
-        "date_utc", F.to_date("hour_utc")
-    )
-    repriced = published(tx.changed_days(GRID_FACT, before)).join(
-        _changed_region_days(tx, before), ["region", "date_utc"], "left_semi"
-    )
-    moves = _changed_rows(tx, before, DIM_FACILITIES, ["facility_id", "region"])
-    moved = published(ALL_DAYS).join(moves, "facility_id", "left_semi")
-    return stack(rows.select("facility_id", "date_utc") for rows in (metered, repriced, moved))
+def _days_of_moved_facilities(tx: Transaction, before: Snapshot, among: Days) -> Days:
+    if not among or _is_current(tx, before, DIM_FACILITIES):
+        return NO_DAYS
+    moved = _changed_rows(tx, before, DIM_FACILITIES, ["facility_id", "region"])
+    hours = tx.read(FACILITY_FACT, among).select("facility_id", F.to_date("hour_utc").alias("day"))
+    return days_of(hours.distinct().join(moved, "facility_id", "left_semi"), "day")
 
 
 # What has changed since a table was last built
@@ -248,8 +226,3 @@ def _changed_rows(
         return written
     superseded = before.read_unshared(table, now).select(*columns)
     return written.union(superseded).groupBy(*columns).count().where("count = 1").drop("count")
-
-
-def _changed_region_days(now: Snapshot, before: Snapshot) -> DataFrame:
-    rates = _changed_rows(now, before, GRID_FACT, [*GRID_FACT.key, INTENSITY, "carbon_free_share"])
-    return rates.selectExpr("region", "date(hour_utc) AS date_utc").distinct()

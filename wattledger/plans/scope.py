@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.catalog import Table
-from wattledger.operators.keyed import join_on_key
+from wattledger.operators.keyed import join_on_key, with_rows_replaced
 from wattledger.runtime.scratch import materialized
 from wattledger.sources.days import ALL_DAYS, Days, days_of
-from wattledger.sources.warehouse import Transaction
+from wattledger.sources.warehouse import Snapshot, Transaction
 
 
 @dataclass(frozen=True)
@@ -30,24 +28,21 @@ class Scope:
         """The rows that have one of the keys."""
         return self._filter(rows, "left_semi")
 
+    def read(self, snapshot: Snapshot, table: Table) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        return self.inside(snapshot.read(table, self.days))
+
     def replace(self, tx: Transaction, table: Table, rows: DataFrame) -> None:
         """Store `rows` in place of the table's rows in scope. A key without a new row goes."""
-        if self.days:
-            kept = self._filter(tx.read(table, self.days), "left_anti")
-            tx.replace(table, kept.unionByName(rows), self.days)
+        kept = self._filter(tx.read(table, self.days), "left_anti")
+        tx.replace(table, kept.unionByName(rows), self.days)
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        keyed = rows
-        if "date_utc" in self.keys.columns and "date_utc" not in rows.columns:
-            keyed = rows.withColumn("date_utc", F.to_date("hour_utc"))
-        return join_on_key(keyed, self.keys, self.keys.columns, how).select(*rows.columns)
-
-
-@contextmanager
-def scope_of(keys: DataFrame, dated_by: str) -> Iterator[Scope]:
-    """Work out the distinct keys once, so that joins see their true size and read few days."""
-    with materialized(keys.distinct()) as distinct:
-        yield Scope(distinct, days_of(distinct, dated_by))
+        key = self.keys.columns
+        if "date_utc" not in key or "date_utc" in rows.columns:
+            return join_on_key(rows, self.keys, key, how)
+        dated = rows.withColumn("date_utc", F.to_date("hour_utc"))
+        return join_on_key(dated, self.keys, key, how).drop("date_utc")
 
 
 def merge_rows(tx: Transaction, table: Table, delta: DataFrame) -> None:
@@ -58,4 +53,4 @@ def merge_rows(tx: Transaction, table: Table, delta: DataFrame) -> None:
     tx.require_stored_columns(table, delta)
     with materialized(delta) as rows:
         days = days_of(rows, table.dated_by) if table.dated_by else ALL_DAYS
-        Scope(rows.select(*table.key), days).replace(tx, table, rows)
+        tx.replace(table, with_rows_replaced(tx.read(table, days), rows, table.key), days)

@@ -16,9 +16,9 @@ from wattledger.plans import refresh
 from wattledger.plans.backfill import backfill
 from wattledger.plans.build import TABLES_ONLY, BuildOptions, build, run_deliveries
 from wattledger.plans.drills import restart_drill
-from wattledger.plans.load import SOURCES, land
+from wattledger.plans.load import BACKLOGS, SOURCES, land
 from wattledger.plans.relations import UPSTREAM, VIEWS, control_totals
-from wattledger.queries.inputs import BACKLOGS, Inputs
+from wattledger.queries.inputs import Inputs
 from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.threads import run_together
 from wattledger.sources.warehouse import Warehouse
@@ -151,6 +151,7 @@ def _refreshed_by_watermark(inputs: Inputs) -> Warehouse:
 def _gated_build(inputs: Inputs, percent: int) -> DataFrame:
     options = BuildOptions(
         factors=inputs.read(catalog.FUEL_FACTORS),
+        gate=True,
         allowed_percent=percent,
         view_prefix=f"gate_{percent}_",
     )

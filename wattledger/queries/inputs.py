@@ -14,17 +14,11 @@ from wattledger.operators.history import facility_history
 from wattledger.operators.landing import with_facilities_upserted, with_readings_landed
 from wattledger.operators.revisions import latest_generation, latest_load
 from wattledger.operators.staging import stage_facilities, stage_generation, stage_load
-from wattledger.plans.load import Delivery, attach_inputs, batch_ids, split_deliveries
+from wattledger.plans.load import BACKLOGS, Delivery, attach_inputs, batch_ids, read_deliveries
 from wattledger.runtime.scratch import new_folder
 from wattledger.sources.parquet import read_table
 from wattledger.sources.warehouse import Warehouse
 
-BACKLOGS = {
-    catalog.GRID_GENERATION: catalog.GENERATION_BATCHES,
-    catalog.FACILITY_LOAD: catalog.LOAD_BATCHES,
-    catalog.FACILITIES: catalog.FACILITY_BATCHES,
-}
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -44,7 +38,7 @@ class Inputs:
 
     def deliveries(self) -> list[Delivery]:
         """The deliveries that wait for the three source tables, in order."""
-        return split_deliveries(*map(self.read, BACKLOGS.values()))
+        return read_deliveries(self.spark, self.folder)
 
     def batches(self, source: Table) -> dict[int, DataFrame]:
         """The rows that wait for one source table, by delivery and in order."""

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import catalog
 from wattledger.operators import sketches
-from wattledger.plans.load import SOURCES
+from wattledger.plans.load import BACKLOGS, SOURCES
 from wattledger.plans.quarantine import quarantine_readings
 from wattledger.quality import coverage, faults
-from wattledger.queries.inputs import BACKLOGS, Inputs
+from wattledger.queries.inputs import Inputs
 from wattledger.runtime.frames import stack, stack_labelled
 
 PERIOD_FIRST, PERIOD_LAST = date(2025, 3, 24), date(2025, 4, 6)

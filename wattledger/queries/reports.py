@@ -6,10 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger import catalog
 from wattledger.operators import reports
+from wattledger.operators.facility import facility_daily, facility_fact
 from wattledger.queries.facilities import facility_emissions_daily
 from wattledger.queries.inputs import Inputs
 from wattledger.queries.windows import cleaner_windows
+from wattledger.sources.days import day_range, falls_on
 
 LOOKUP_FACILITY = "S0000000"
 LOOKUP_DATE = date(2025, 3, 26)
@@ -34,6 +37,12 @@ def report_named_emissions(spark: SparkSession, folder: str) -> DataFrame:
 def point_lookup(
     spark: SparkSession, folder: str, facility_id: str = LOOKUP_FACILITY, day: date = LOOKUP_DATE
 ) -> DataFrame:
-    """One facility's figures on one UTC day. The facility filter reaches the meter log's scan."""
-    wanted = {"facility_id": facility_id, "date_utc": day}
-    return reports.look_up(Inputs(spark, folder).daily(), wanted)
+    """One facility's figures on one UTC day, computed from that day's readings alone."""
+    inputs, on_day = Inputs(spark, folder), falls_on("hour_utc", day_range(day, day))
+    hourly = facility_fact(
+        inputs.read(catalog.GRID_GENERATION).where(on_day),
+        inputs.read(catalog.FACILITY_LOAD).where(on_day),
+        inputs.read(catalog.FACILITIES),
+        inputs.read(catalog.FUEL_FACTORS),
+    )
+    return reports.look_up(facility_daily(hourly), {"facility_id": facility_id})

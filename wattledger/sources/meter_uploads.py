@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.catalog import METER_CSV_LINES, UPLOADED_READINGS
 from wattledger.functions.measures import kwh_to_mwh
 from wattledger.functions.zones import iana_zone, is_repeated, is_skipped, to_utc
-from wattledger.operators.revisions import first_per_key
+from wattledger.operators.keyed import first_per_key
 
 HEADER = ",".join(UPLOADED_READINGS.columns)
 
@@ -61,7 +61,7 @@ def with_file_verdicts(parsed: DataFrame) -> DataFrame:
 
 def accepted_readings(judged: DataFrame) -> DataFrame:
     """The readings of accepted files, each ID once, from its first line."""
-    first_lines = first_per_key(judged.where("file_accepted"), ["reading_id"], [F.asc("line_id")])
+    first_lines = first_per_key(judged.where("file_accepted"), ["reading_id"], ["line_id"])
     return first_lines.select(*UPLOADED_READINGS.columns)
 
 

@@ -82,6 +82,10 @@ class Snapshot:
         """The table's folders, each with the day that it holds."""
         return self.tables[table.name].folders if self.has(table) else {}
 
+    def stored_days(self, table: Table) -> Days:
+        """The days on which the table has rows."""
+        return frozenset(self.folders(table).values())
+
     def schema(self, table: Table) -> StructType:
         """The stored schema, or the declared one while the table is absent."""
         if not self.has(table):

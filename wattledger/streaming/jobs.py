@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger import catalog
+from wattledger.catalog import Table
+from wattledger.operators.facility import facility_daily, facility_hourly
+from wattledger.operators.grid import grid_intensity
 from wattledger.operators.history import observation_times
 from wattledger.operators.revisions import latest_revision
-from wattledger.operators.staging import stage_load
+from wattledger.operators.staging import stage_generation, stage_load
+from wattledger.operators.windows import cleaner_windows
 from wattledger.plans import refresh
 from wattledger.plans.load import land
+from wattledger.plans.scope import Scope
 from wattledger.quality.coverage import arrival_quality
 from wattledger.runtime.frames import spread_if_narrow
 from wattledger.runtime.scratch import materialized
@@ -32,18 +37,11 @@ def land_meter_deliveries(deliveries: DataFrame) -> StreamJob:
 
 def keep_latest_load(load: DataFrame) -> StreamJob:
     """Keep each facility-hour's current reading. An older revision never replaces a newer one."""
-    table = catalog.LATEST_LOAD
-
-    def apply(tx: Transaction, revisions: DataFrame) -> None:
-        days = days_of(revisions, "hour_utc")
-        contenders = tx.read(table, days).unionByName(stage_load(revisions))
-        tx.replace(table, latest_revision(spread_if_narrow(contenders, "hour_utc"), table.key), days)
-
-    return StreamJob(table.name, load, apply)
+    return StreamJob(catalog.LATEST_LOAD.name, load, _update_load)
 
 
 def keep_grid_fact(generation: DataFrame) -> StreamJob:
-    """Land generation revisions and recompute the hours that they touch.
+    """Keep the current generation readings, and recompute each touched hour from all its fuels.
 
     The warehouse must hold the emission factors.
     """
@@ -54,14 +52,15 @@ def keep_cleaner_windows(generation: DataFrame) -> StreamJob:
     """Like `keep_grid_fact`, and replace or remove the touched region-days of the window mart."""
 
     def apply(tx: Transaction, revisions: DataFrame) -> None:
-        _update_grid(tx, revisions)
-        refresh.refresh_windows(tx)
+        touched = _whole_days(_update_grid(tx, revisions), "region")
+        windows = cleaner_windows(touched.read(tx, catalog.GRID_FACT))
+        touched.replace(tx, catalog.CLEANER_WINDOWS, windows)
 
     return StreamJob(catalog.CLEANER_WINDOWS.name, generation, apply)
 
 
 def keep_facility_daily(generation: DataFrame, load: DataFrame) -> StreamJob:
-    """Keep the daily mart up to date from both streams, whichever is ahead.
+    """Recompute the facility-days that either stream touches, whichever of them is ahead.
 
     The warehouse must hold the emission factors and the facility dimension. One query reads
     both streams, so that they share a checkpoint and the mart has a single writer.
@@ -71,14 +70,21 @@ def keep_facility_daily(generation: DataFrame, load: DataFrame) -> StreamJob:
     )
 
     def apply(tx: Transaction, revisions: DataFrame) -> None:
-        generated = revisions.where("is_generation").select(*generation.columns)
-        metered = revisions.where("NOT is_generation").select(*load.columns)
-        run_together(
+        grid_hours, meter_hours = run_together(
             tx.spark,
-            partial(_update_grid, tx, generated),
-            partial(land, tx, catalog.FACILITY_LOAD, metered),
+            partial(_update_grid, tx, revisions.where("is_generation")),
+            partial(_update_load, tx, revisions.where("NOT is_generation")),
+        )
+        facilities = tx.read(catalog.DIM_FACILITIES)
+        metered = _whole_days(meter_hours, "facility_id").keys
+        repriced = facilities.join(_whole_days(grid_hours, "region").keys, "region")
+        touched = Scope(
+            metered.unionByName(repriced.select(*metered.columns)),
+            grid_hours.days | meter_hours.days,
         )
-        refresh.refresh_daily_from_log(tx)
+        grid = tx.read(catalog.GRID_FACT, touched.days)
+        hourly = facility_hourly(touched.read(tx, catalog.LATEST_LOAD), facilities, grid)
+        touched.replace(tx, catalog.FACILITY_DAILY, facility_daily(hourly))
 
     return StreamJob(catalog.FACILITY_DAILY.name, both, apply)
 
@@ -130,6 +136,24 @@ def land_public_feed(spark: SparkSession, pages: str, feed: Feed) -> StreamJob:
     return StreamJob(f"feed_{feed.dataset}", lines, apply)
 
 
-def _update_grid(tx: Transaction, revisions: DataFrame) -> None:
-    land(tx, catalog.GRID_GENERATION, revisions)
-    refresh.refresh_grid(tx, by_watermark=False)
+def _merge_revisions(tx: Transaction, table: Table, staged: DataFrame, entity: str) -> Scope:
+    """Fold revisions into a table of current readings, and return the hours that they touch."""
+    days = days_of(staged, "hour_utc")
+    contenders = tx.read(table, days).unionByName(staged.select(*table.columns))
+    tx.replace(table, latest_revision(spread_if_narrow(contenders, "hour_utc"), table.key), days)
+    return Scope(staged.select(entity, "hour_utc"), days)
+
+
+def _update_load(tx: Transaction, revisions: DataFrame) -> Scope:
+    return _merge_revisions(tx, catalog.LATEST_LOAD, stage_load(revisions), "facility_id")
+
+
+def _update_grid(tx: Transaction, revisions: DataFrame) -> Scope:
+    touched = _merge_revisions(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region")
+    readings = refresh.with_stored_factors(tx, touched.read(tx, catalog.LATEST_GENERATION))
+    touched.replace(tx, catalog.GRID_FACT, grid_intensity(readings))
+    return touched
+
+
+def _whole_days(hours: Scope, entity: str) -> Scope:
+    return Scope(hours.keys.selectExpr(entity, "date(hour_utc) AS date_utc").distinct(), hours.days)

@@ -32,7 +32,7 @@ class StreamJob:
 
     name: str
     rows: DataFrame
-    apply: Callable[[Transaction, DataFrame], None]
+    apply: Callable[[Transaction, DataFrame], object]
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream from its checkpoint, which lies in the warehouse.
