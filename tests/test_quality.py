@@ -14,7 +14,7 @@ from wattledger.quality import checks, coverage, faults, rules, suites
 
 
 def failures(table, checked, relations):
-    verdict = rules.check_relation(table, checked, relations.__getitem__)
+    verdict = rules.run_checks({table: checked}, relations.__getitem__)[table]
     assert all(result.passed == (result.failures == 0) for result in verdict.results)
     return [result.failures for result in verdict.results]
 

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows
 from tests.rows import at
 from wattledger.catalog import GRID_FACT, GRID_REGIONS, GRID_TRANSFERS
-from wattledger.operators import mixing_kernel, transfers
+from wattledger.operators import tracing_kernel, transfers
 from wattledger.operators.components import connected_components
-from wattledger.operators.mixing import TASK_TERMS
+from wattledger.operators.tracing import TASK_ROWS, consumption_intensity
 from wattledger.runtime.frames import small_frame
 
 
@@ -46,12 +46,12 @@ def test_the_kernel_agrees_with_a_dense_solver(seed, size, own_share):
     supply = generation + imports.sum(axis=1)
     weights, constant = imports / supply[:, None], generation * chance.random(size) / supply
     target, source = weights.nonzero()
-    solved = mixing_kernel.solve(constant, target, source, weights[target, source])
+    solved = tracing_kernel.solve(constant, target, source, weights[target, source])
     assert solved == pytest.approx(np.linalg.solve(np.eye(size) - weights, constant), rel=1e-7)
 
 
-@pytest.mark.parametrize("task_terms", [TASK_TERMS, 3], ids=["in tasks", "by joins"])
-def test_imports_are_traced_through_chains_and_loops(frame, flows, task_terms):
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 3], ids=["in tasks", "by joins"])
+def test_imports_are_traced_through_chains_and_loops(frame, flows, task_rows):
     grid = frame(
         GRID_FACT,
         node("A", 1000, 900_000),
@@ -60,6 +60,7 @@ def test_imports_are_traced_through_chains_and_loops(frame, flows, task_terms):
         node("IDLE", 0, 0),
         node("UNKNOWN", 10, None),
         node("A", 10, 70, hour=2),
+        node("A", 10, 80, hour=3),
     )
     sent = flows(
         ("A", "B", 0, 99),
@@ -72,17 +73,20 @@ def test_imports_are_traced_through_chains_and_loops(frame, flows, task_terms):
         ("IDLE", "C", 0, 1),
         ("UNKNOWN", "C", 0, 2),
         (None, "C", 0, 4),
+        ("A", "IDLE", 0, 8),
         ("B", "A", 2, 3),
+        ("B", "A", 5, 3),
     )
     balance = [[1000.125, -0.125, 0], [-10, 20, 0], [0, -30, 40]]
     a, b, c = map(float, np.linalg.solve(balance, [900_000, 0, 1000]))
     assert_same_rows(
-        transfers.consumption_intensity(grid, sent, task_terms),
+        consumption_intensity(grid, sent, task_rows),
         [
             ("A", at(0), 900.0, 0.125, 0.0, a),
             ("B", at(0), 0.0, 10.0, 0.0, b),
             ("C", at(0), 100.0, 30.0, 7.0, c),
             ("A", at(2), 7.0, 0.0, 3.0, 7.0),
+            ("A", at(3), 8.0, 0.0, 0.0, 8.0),
         ],
     )
 

@@ -161,9 +161,10 @@ def _hourly_medians(rows: DataFrame, model: SeasonalModel, before: date) -> Data
     )
     finite = F.when(is_finite(value), value)
     weekend, weekday = F.when(_on_weekend(), finite), F.when(~_on_weekend(), finite)
-    return training.groupBy(
-        F.col(model.series).alias("series"), F.hour("hour_utc").alias("hour_of_day")
-    ).agg(
+    slot = {"series": F.col(model.series), "hour_of_day": F.hour("hour_utc")}
+    # A group has one value per day, and a partial median would keep every one of them anyway.
+    gathered = training.withColumns(slot).repartition(*slot)
+    return gathered.groupBy(*slot).agg(
         F.count("*").alias("hours"),
         F.sum(value).alias("total"),
         F.median(finite).alias("usual"),

@@ -1,4 +1,4 @@
-"""Solves the mixing equations of one hour inside a task. See `mixing` for the equations.
+"""Traces the imports of one hour inside a task. See `tracing` for the equations.
 
 This module is sent to the executors by value, so it imports nothing else from the library.
 """
@@ -19,18 +19,29 @@ _DIRECT_REGIONS = 3000
 _MAX_SWEEPS = 1_000_000
 
 
-def solve_hour(terms: pa.Table) -> pa.Table:
-    """The `value` of each `region`, from one hour's constant and linking terms."""
-    is_constant = pc.is_null(terms["source"])
-    constants, links = terms.filter(is_constant), terms.filter(pc.invert(is_constant))
-    regions = constants["region"].combine_chunks()
-    values = solve(
-        constants["weight"].to_numpy(),
-        pc.index_in(links["region"], regions).to_numpy(),
-        pc.index_in(links["source"], regions).to_numpy(),
-        links["weight"].to_numpy(),
+def trace_hour(supplies: pa.Table) -> pa.Table:
+    """One row per generating region, from an hour's plants (with `kg`) and imports (without)."""
+    is_plant = pc.is_valid(supplies["kg"])
+    plants, imports = supplies.filter(is_plant), supplies.filter(pc.invert(is_plant))
+    receiver, sender = (
+        pc.index_in(imports[end], plants["region"].combine_chunks()).fill_null(-1).to_numpy()
+        for end in ("region", "sender")
+    )
+    mwh = imports["mwh"].to_numpy()
+    traced, untraced = (receiver >= 0) & (sender >= 0), (receiver >= 0) & (sender < 0)
+    traced_mwh, untraced_mwh = (
+        np.bincount(receiver[kind], mwh[kind], minlength=len(plants)).astype(float)
+        for kind in (traced, untraced)
+    )
+    supply = plants["mwh"].to_numpy() + traced_mwh
+    shares = mwh[traced] / supply[receiver[traced]]
+    intensity = solve(plants["kg"].to_numpy() / supply, receiver[traced], sender[traced], shares)
+    return (
+        plants.select(["region", "hour_utc", "production_co2_kg_per_mwh"])
+        .append_column("traced_import_mwh", pa.array(traced_mwh))
+        .append_column("untraced_import_mwh", pa.array(untraced_mwh))
+        .append_column("consumption_co2_kg_per_mwh", pa.array(intensity))
     )
-    return constants.select(["region", "hour_utc"]).append_column("value", pa.array(values))
 
 
 def solve(
@@ -41,10 +52,10 @@ def solve(
     def mix(values: np.ndarray) -> np.ndarray:
         return np.bincount(target, weight * values[source], minlength=len(constant))
 
-    values, untraced = np.zeros(len(constant)), np.ones(len(constant))
+    values, pending = np.zeros(len(constant)), np.ones(len(constant))
     for sweep in range(_MAX_SWEEPS):
-        values, untraced = constant + mix(values), mix(untraced)
-        unsettled = untraced > SETTLED_SHARE
+        values, pending = constant + mix(values), mix(pending)
+        unsettled = pending > SETTLED_SHARE
         if not unsettled.any():
             return values
         if sweep >= _SWEEPS_BEFORE_DIRECT and unsettled.sum() <= _DIRECT_REGIONS:

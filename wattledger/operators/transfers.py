@@ -1,21 +1,16 @@
-"""Electricity that crosses borders: consumption-based intensity and connected systems."""
+"""Electricity that crosses borders: its flows, their effect on facilities, and systems."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.measures import if_complete
 from wattledger.operators.components import connected_components
-from wattledger.operators.facility import CO2, INTENSITY, facility_daily
-from wattledger.operators.mixing import TASK_TERMS, solve_mixing
+from wattledger.operators.facility import CO2, facility_daily
 from wattledger.operators.revisions import latest_revision
 from wattledger.operators.staging import stage_transfers
 from wattledger.runtime.frames import spread_if_narrow
-from wattledger.runtime.scratch import materialize
-from wattledger.runtime.threads import run_together
 
 CONSUMPTION_INTENSITY = "consumption_co2_kg_per_mwh"
 
@@ -32,50 +27,6 @@ def current_flows(transfers: DataFrame) -> DataFrame:
     return current.where("transfer_mwh > 0 AND NOT from_region <=> to_region")
 
 
-def consumption_intensity(
-    grid: DataFrame, flows: DataFrame, task_terms: int = TASK_TERMS
-) -> DataFrame:
-    """The carbon intensity of the electricity consumed in each region and hour.
-
-    A region's own generation and its imports mix evenly, and what it exports carries that mix
-    on through chains and loops (proportional sharing). Only region-hours with a known CO2 and
-    positive generation take part; imports from any other are reported as untraced.
-    """
-    usable = grid.dropna(subset=_NODE).where("estimated_co2_kg IS NOT NULL AND generation_mwh > 0")
-    nodes, inflows = run_together(
-        grid.sparkSession,
-        partial(
-            materialize, usable.select(*_NODE, "generation_mwh", "estimated_co2_kg", INTENSITY)
-        ),
-        partial(
-            materialize,
-            flows.selectExpr(
-                "to_region AS region", "hour_utc", "from_region AS source", "transfer_mwh"
-            ),
-        ),
-    )
-    senders = nodes.selectExpr("region AS source", "hour_utc", "true AS is_traced")
-    imports = inflows.join(senders, ["source", "hour_utc"], "left")
-    balances = materialize(_with_import_totals(nodes, imports))
-
-    own_terms = balances.selectExpr(
-        *_NODE, "string(NULL) AS source", "estimated_co2_kg / supply_mwh AS weight"
-    )
-    import_terms = (
-        imports.where("is_traced")
-        .join(balances, _NODE)
-        .selectExpr(*_NODE, "source", "transfer_mwh / supply_mwh AS weight")
-    )
-    solution = solve_mixing(own_terms.unionByName(import_terms), task_terms)
-    return balances.join(solution, _NODE).selectExpr(
-        *_NODE,
-        INTENSITY,
-        "traced_import_mwh",
-        "untraced_import_mwh",
-        f"value AS {CONSUMPTION_INTENSITY}",
-    )
-
-
 def facility_consumption_daily(hourly: DataFrame, consumption: DataFrame) -> DataFrame:
     """Each facility-day's consumption-based CO2 beside its production-based estimate.
 
@@ -114,16 +65,3 @@ def interconnections(flows: DataFrame, regions: DataFrame) -> DataFrame:
     )
     sizes = members.groupBy("system_id").agg(F.count("*").alias("system_regions"))
     return members.join(sizes, "system_id").select("region", "system_id", "system_regions")
-
-
-def _with_import_totals(nodes: DataFrame, imports: DataFrame) -> DataFrame:
-    totals = imports.groupBy(*_NODE).agg(
-        F.expr("sum(transfer_mwh) FILTER (WHERE is_traced) AS traced"),
-        F.expr("sum(transfer_mwh) FILTER (WHERE is_traced IS NULL) AS untraced"),
-    )
-    return nodes.join(totals, _NODE, "left").selectExpr(
-        *nodes.columns,
-        "zeroifnull(traced) AS traced_import_mwh",
-        "zeroifnull(untraced) AS untraced_import_mwh",
-        "generation_mwh + zeroifnull(traced) AS supply_mwh",
-    )

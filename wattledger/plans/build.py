@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from wattledger import catalog
 from wattledger.catalog import Table
 from wattledger.plans import refresh
-from wattledger.plans.load import SOURCES, Delivery, Receipt, is_pending, load_delivery
+from wattledger.plans.load import Delivery, Receipt, is_pending, load_delivery
 from wattledger.plans.relations import UPSTREAM, publish_view, relation, with_upstream
-from wattledger.quality.rules import CheckResult, Verdict, check_relation
-from wattledger.quality.suites import FULL_SUITE, Suite
+from wattledger.quality.rules import CheckResult, Suite, Verdict, run_checks
+from wattledger.quality.suites import FULL_SUITE
 from wattledger.runtime.frames import small_frame
 from wattledger.runtime.threads import in_background, run_together
 from wattledger.sources.warehouse import Transaction, Warehouse
@@ -33,6 +33,13 @@ _REGISTER_BRANCH = (catalog.STAGE_FACILITIES, catalog.FACILITY_HISTORY, catalog.
 _WINDOW_BRANCH = (catalog.CLEANER_WINDOWS,)
 _FACILITY_BRANCH = (catalog.FACILITY_FACT, catalog.FACILITY_DAILY)
 
+# A source is checked in one query with its staged view, which then shuffles their IDs only once.
+_STAGED_FROM = {
+    catalog.STAGE_GENERATION: catalog.GRID_GENERATION,
+    catalog.STAGE_FACILITY_LOAD: catalog.FACILITY_LOAD,
+    catalog.STAGE_FACILITIES: catalog.FACILITIES,
+}
+
 
 @dataclass(frozen=True)
 class BuildOptions:
@@ -105,7 +112,6 @@ def build(warehouse: Warehouse, options: BuildOptions | None = None) -> BuildRep
     options = options or BuildOptions()
     with warehouse.transaction() as tx, in_background(tx.spark) as start:
         run = _BuildRun(tx, options, start)
-        run.check(SOURCES)
         run.build_branches(_GRID_BRANCH, _METER_BRANCH, _REGISTER_BRANCH)
         run.build_branches(_WINDOW_BRANCH, _FACILITY_BRANCH)
         report = run.report()
@@ -147,20 +153,14 @@ class _BuildRun:
         self.start = start
         self.wanted = with_upstream(options.targets)
         self.built: set[Table] = set()
-        self.verdicts: dict[Table, Future[Verdict]] = {}
+        self.verdicts: dict[Table, Future[dict[Table, Verdict]]] = {}
 
     def build_branches(self, *branches: tuple[Table, ...]) -> None:
         run_together(self.tx.spark, *(partial(self._build_branch, each) for each in branches))
 
-    def check(self, tables: Iterable[Table]) -> None:
-        for table in tables:
-            if rules := self.options.suite.get(table):
-                action = partial(check_relation, table, rules, partial(relation, self.tx))
-                self.verdicts[table] = self.start(action)
-
     def report(self) -> BuildReport:
         return BuildReport(
-            {table: verdict.result() for table, verdict in self.verdicts.items()},
+            {table: self._verdict(table) for table in self.verdicts},
             blocked=frozenset(filter(self._blocks, self.built)),
             skipped=frozenset(self.wanted - self.built),
         )
@@ -170,7 +170,16 @@ class _BuildRun:
             if table in self.wanted and all(map(self._has_passed, UPSTREAM[table])):
                 self._write(table)
                 self.built.add(table)
-                self.check([table])
+                self._start_checks(table)
+
+    def _start_checks(self, table: Table) -> None:
+        together = (table, _STAGED_FROM.get(table))
+        if suite := {each: rules for each, rules in self.options.suite.items() if each in together}:
+            running = self.start(partial(run_checks, suite, partial(relation, self.tx)))
+            self.verdicts.update(dict.fromkeys(suite, running))
+
+    def _verdict(self, table: Table) -> Verdict:
+        return self.verdicts[table].result()[table]
 
     def _has_passed(self, table: Table) -> bool:
         return table in self.built and not self._blocks(table)
@@ -178,7 +187,7 @@ class _BuildRun:
     def _blocks(self, table: Table) -> bool:
         if not self.options.gate or table not in self.verdicts:
             return False
-        return bool(self.verdicts[table].result().blocking(self.options.allowed_percent))
+        return bool(self._verdict(table).blocking(self.options.allowed_percent))
 
     def _write(self, table: Table) -> None:
         tx, options = self.tx, self.options

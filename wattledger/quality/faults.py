@@ -31,11 +31,14 @@ def meter_spikes(readings: DataFrame, multiple: float = 5.0, min_readings: int =
     A facility's hour of day is judged when it has `min_readings` and a median above zero. It has
     about one current reading per day, so the exact median is picked from the sorted readings.
     """
-    by_size = Window.partitionBy("facility_id", F.hour("hour_utc")).orderBy("load_mwh")
-    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = readings.where(
+    known = readings.where(
         "facility_id IS NOT NULL AND hour_utc IS NOT NULL AND load_mwh IS NOT NULL"
-    ).withColumns({"place": F.row_number().over(by_size), "peers": F.count("*").over(whole)})
+    ).withColumn("hour_of_day", F.hour("hour_utc"))
+    by_size = Window.partitionBy("facility_id", "hour_of_day").orderBy("load_mwh")
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = known.withColumns(
+        {"place": F.row_number().over(by_size), "peers": F.count("*").over(whole)}
+    )
     lower, upper = (
         F.max(F.expr(f"if(place = {middle}, load_mwh, NULL)")).over(whole)
         for middle in ("(peers + 1) div 2", "peers div 2 + 1")

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from wattledger.catalog import FACILITY_FACT, Table
 from wattledger.quality import checks
 from wattledger.quality.checks import HOURS_PER_DAY, TOLERANCE_KG
-from wattledger.runtime.frames import stack
+from wattledger.runtime.frames import stack, stack_labelled
 
 FUELS_PER_HOUR = 6
 WHOLE_ROW = "*"
 
+_ALL_ROWS = -1
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -47,6 +49,7 @@ class TableRule:
 
 
 Rule = RowRule | TableRule
+Suite = dict[Table, list[Rule]]
 
 
 class CheckResult(NamedTuple):
@@ -71,26 +74,43 @@ class Verdict:
         return [r for r in self.results if r.failures * 100 > allowed_percent * self.row_count]
 
 
-def check_relation(
+def run_checks(suite: Suite, relation: Callable[[Table], DataFrame]) -> dict[Table, Verdict]:
+    """Count the failures of all rules in one query, over the rows that `relation` supplies.
+
+    The row rules of a relation share one scan, and Spark shares shuffles that come out the same.
+    """
+    counts = {table.name: _failure_counts(table, rules, relation) for table, rules in suite.items()}
+    found = {
+        (name, index): failures or 0
+        for name, by_index in stack_labelled("relation", counts).collect()
+        for index, failures in by_index.items()
+    }
+
+    def result(table: Table, index: int, rule: Rule) -> CheckResult:
+        failures = found[table.name, index]
+        return CheckResult(table.name, rule.name, rule.column, failures, failures == 0)
+
+    return {
+        table: Verdict(
+            found[table.name, _ALL_ROWS], tuple(result(table, *each) for each in enumerate(rules))
+        )
+        for table, rules in suite.items()
+    }
+
+
+def _failure_counts(
     table: Table, rules: Sequence[Rule], relation: Callable[[Table], DataFrame]
-) -> Verdict:
-    """Count the failures of each rule in one query, in which all row rules share one scan."""
+) -> DataFrame:
+    """Rows that each map the positions of some rules to their failures."""
     rows = relation(table)
-    row_counts = ["-1, count(*)"]
-    counts = []
+    in_one_scan, counts = [f"{_ALL_ROWS}, count(*)"], []
     for index, rule in enumerate(rules):
         if isinstance(rule, RowRule):
-            row_counts.append(f"{index}, count_if({rule.condition})")
+            in_one_scan.append(f"{index}, count_if({rule.condition})")
         else:
             offenders = rule.offenders(rows, *map(relation, rule.needs))
             counts.append(offenders.selectExpr(f"map({index}, sum({rule.weight})) AS failures"))
-    counts.append(rows.selectExpr(f"map({', '.join(row_counts)}) AS failures"))
-    found = {index: n or 0 for (part,) in stack(counts).collect() for index, n in part.items()}
-    results = (
-        CheckResult(table.name, rule.name, rule.column, found[index], found[index] == 0)
-        for index, rule in enumerate(rules)
-    )
-    return Verdict(found[-1], tuple(results))
+    return stack([rows.selectExpr(f"map({', '.join(in_one_scan)}) AS failures"), *counts])
 
 
 # General rules. A null breaks only `not_null`.

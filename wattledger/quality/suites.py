@@ -5,9 +5,7 @@ from __future__ import annotations
 from wattledger import catalog
 from wattledger.catalog import Table
 from wattledger.quality import rules
-from wattledger.quality.rules import Rule, non_negative, not_null, unique, unique_grain
-
-Suite = dict[Table, list[Rule]]
+from wattledger.quality.rules import Rule, Suite, non_negative, not_null, unique, unique_grain
 
 _OPTIONAL_COLUMNS = {
     catalog.STAGE_FACILITIES: "facility_name",

@@ -163,7 +163,7 @@ def check_one_current(spark: SparkSession, folder: str) -> DataFrame:
     return checks.without_one_open_version(Inputs(spark, folder).history())
 
 
-def _run_suite(inputs: Inputs, suite: suites.Suite, *tables: Table) -> DataFrame:
+def _run_suite(inputs: Inputs, suite: rules.Suite, *tables: Table) -> DataFrame:
     warehouse = inputs.warehouse(*tables)
     targets = tuple(table for table in suite if table in UPSTREAM)
     report = build(warehouse, BuildOptions(targets=targets, suite=suite, view_prefix=None))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import catalog
-from wattledger.operators import attribution, facility, history, transfers
+from wattledger.operators import attribution, facility, history, tracing, transfers
 from wattledger.operators.diff import restated_days
 from wattledger.operators.revisions import known_at
 from wattledger.plans.load import SOURCES
@@ -77,7 +77,7 @@ def facility_consumption_daily(spark: SparkSession, folder: str) -> DataFrame:
     flows = transfers.current_flows(inputs.read(catalog.GRID_TRANSFERS))
     return transfers.facility_consumption_daily(
         facility.facility_hourly(inputs.latest_load(), inputs.staged_facilities(), grid),
-        transfers.consumption_intensity(grid, flows),
+        tracing.consumption_intensity(grid, flows),
     )
 
 

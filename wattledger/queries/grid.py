@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import catalog
-from wattledger.operators import grid, transfers
+from wattledger.operators import grid, tracing, transfers
 from wattledger.queries.inputs import Inputs
 
 TRACED_REGION = "ORVANE"
@@ -67,7 +67,7 @@ def consumption_intensity_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly intensity of what each region consumes, with imports traced to their plants."""
     inputs = Inputs(spark, folder)
     flows = transfers.current_flows(inputs.read(catalog.GRID_TRANSFERS))
-    return transfers.consumption_intensity(inputs.grid(), flows)
+    return tracing.consumption_intensity(inputs.grid(), flows)
 
 
 def grid_interconnections(spark: SparkSession, folder: str) -> DataFrame:
