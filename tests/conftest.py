@@ -62,5 +62,5 @@ def delivery(frame: Callable[..., DataFrame]) -> Callable[..., Delivery]:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """An empty warehouse."""
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """An empty warehouse that splits even the smallest write by day, as a large one would be."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), split_bytes=0)

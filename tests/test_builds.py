@@ -26,7 +26,7 @@ TOUCHED_HOURS = replace(TABLES_ONLY, by_watermark=False)
 def built_once(spark, frame, delivery, tmp_path_factory):
     """Region R burns coal and S has wind. F, in R, uses 1 MWh in one hour of each of two days."""
     folder = tmp_path_factory.mktemp("built")
-    warehouse = Warehouse(spark, str(folder))
+    warehouse = Warehouse(spark, str(folder), split_bytes=0)
     generation = [
         (f"{region}{hour}", region, at(hour), fuel, 1.0, at(hour + 1))
         for region, fuel in (("R", "coal"), ("S", "wind"))
@@ -41,7 +41,7 @@ def built_once(spark, frame, delivery, tmp_path_factory):
 
 @pytest.fixture
 def built(spark, built_once, tmp_path):
-    return Warehouse(spark, str(shutil.copytree(built_once, tmp_path / "built")))
+    return Warehouse(spark, str(shutil.copytree(built_once, tmp_path / "built")), split_bytes=0)
 
 
 def daily_co2(warehouse):
@@ -130,10 +130,10 @@ def corrections(delivery):
     return [delivery(2, [wind(0, at(30))], [("more", "F", at(0), 2000.0, at(30))], [sale])]
 
 
-def test_a_stop_between_the_logs_shows_none_of_the_delivery(spark, built, corrections):
+def test_a_stop_between_the_logs_shows_none_of_the_delivery(built, corrections):
     before = built.latest().number
     with pytest.raises(Interrupted):
-        run_deliveries(Warehouse(spark, built.location, partial(stop_at, STOPS[0])), corrections)
+        run_deliveries(built.reopen(partial(stop_at, STOPS[0])), corrections)
     assert built.latest().number == before
 
 

@@ -91,6 +91,23 @@ def test_reading_and_replacing_single_days(frame, with_log):
     assert_same_rows(with_log.at(1).read(FACILITY_LOAD), LOG)
 
 
+def test_small_writes_are_not_split_but_still_tell_which_days_changed(spark, frame, with_log):
+    warehouse = Warehouse(spark, with_log.location)
+    before = warehouse.latest()
+    late = frame(FACILITY_LOAD, ("a", "F", at(2), 1.0, None), ("b", "F", None, 1.0, None))
+    for _ in range(2):
+        with warehouse.transaction() as tx:
+            land(tx, FACILITY_LOAD, late)
+    appended = warehouse.latest()
+    assert appended.number == before.number + 1
+    assert len(folders_of(appended.read_unshared(FACILITY_LOAD, before))) == 1
+    assert appended.changed_days(FACILITY_LOAD, before) == {str(DAY), UNDATED}
+
+    delete_where(warehouse, FACILITY_LOAD, "reading_id = 'b'")
+    assert warehouse.latest().changed_days(FACILITY_LOAD, appended) == {UNDATED}
+    assert ids(warehouse.read(FACILITY_LOAD)) == ["a", "first", "second", "undated"]
+
+
 def test_a_range_of_days_must_run_forwards():
     assert day_range(NEXT_DAY, date(2025, 4, 1)) == {"2025-03-31", "2025-04-01"}
     with pytest.raises(ValueError, match="before it starts"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.catalog import Table
 from wattledger.plans.refresh import comparison_commits
-from wattledger.sources.days import ALL_DAYS, ANY_DAY, NO_DAYS, days_of
+from wattledger.sources.days import ALL_DAYS, NO_DAYS, days_of
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -30,15 +30,15 @@ def delete_where(warehouse: Warehouse, table: Table, condition: Column | str) ->
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite each day that appends have scattered over several folders. No row changes.
+    """Gather the rows that appends have scattered over several folders. No row changes.
 
     Attached data is copied into the warehouse and split by day, so that jobs can skip days.
     """
     with warehouse.transaction() as tx:
         folders_per_day = Counter(tx.folders(table).values())
         days = frozenset(day for day, folders in folders_per_day.items() if folders > 1)
-        if table.dated_by and ANY_DAY in folders_per_day:
-            days = ALL_DAYS
+        if table.dated_by:
+            days = (days - ALL_DAYS) | days_of(tx.read_unsplit(table), table.dated_by)
         if days:
             tx.replace(table, tx.read(table, days), days)
 

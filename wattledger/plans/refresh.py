@@ -189,6 +189,9 @@ def _refresh_by_day(
 def _days_of_moved_facilities(tx: Transaction, before: Snapshot, among: Days) -> Days:
     if not among or _is_current(tx, before, DIM_FACILITIES):
         return NO_DAYS
+    if tx.stored_days(FACILITY_FACT) == ALL_DAYS:
+        # A fact that is too small to be split by day is rewritten whole in any case.
+        return ALL_DAYS
     moved = _changed_rows(tx, before, DIM_FACILITIES, ["facility_id", "region"])
     hours = tx.read(FACILITY_FACT, among).select("facility_id", F.to_date("hour_utc").alias("day"))
     return days_of(hours.distinct().join(moved, "facility_id", "left_semi"), "day")

@@ -35,14 +35,19 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` reads. Spark counts an unknown size as enormous."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def spread_if_narrow(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash a scan that is too small to be split over all cores; leave any other as it is.
 
     Later steps that group by `columns` reuse the partitioning. Large inputs already occupy the
     cluster, and must be reduced before their first shuffle because a key may be hot.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) > NARROW_SCAN_BYTES:
+    if input_bytes(rows) > NARROW_SCAN_BYTES:
         return rows
     partitions = min(rows.sparkSession.sparkContext.defaultParallelism, 32)
     return rows.repartition(partitions, *columns)

@@ -1,8 +1,8 @@
 """A folder of Parquet tables that are published together or not at all.
 
 Plain Parquet has no transactions, so jobs follow the write-then-publish pattern. Spark writes
-every result to a new folder, split by UTC day. One small JSON file then lists the folders that
-make up each table::
+every result to a new folder, split by UTC day unless it is small. One JSON file then lists the
+folders that make up each table::
 
     <location>/<table>/<write id>/day=2025-03-24/part-....parquet
     <location>/_commits/00000007.json
@@ -27,14 +27,17 @@ from pyspark.sql.types import StructType
 
 from wattledger.catalog import Table
 from wattledger.runtime.files import Files
-from wattledger.runtime.frames import small_frame
-from wattledger.sources.days import ALL_DAYS, ANY_DAY, NO_DAYS, UNDATED, Days, falls_on
+from wattledger.runtime.frames import input_bytes, small_frame
+from wattledger.sources.days import ALL_DAYS, ANY_DAY, NO_DAYS, UNDATED, Days, days_of, falls_on
 
 log = logging.getLogger(__name__)
 
 WritePhase = Literal["writing", "written"]
 WriteListener = Callable[[Table, WritePhase], None]
 
+# A write that reads less than this is not split by day, which would only yield tiny files.
+SPLIT_BYTES = 64 * 1024 * 1024
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -48,11 +51,16 @@ class SchemaDriftError(ValueError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in a listing. `folders` maps each path to the day that it holds."""
+    """A table's entry in a listing.
+
+    `folders` maps each path to the day that it holds, or to `ANY_DAY` if it is not split.
+    `changed_in` maps each day to the last commit that changed its rows.
+    """
 
     description: str
     schema: dict
     folders: dict[str, str]
+    changed_in: dict[str, int]
 
 
 class Snapshot:
@@ -83,7 +91,7 @@ class Snapshot:
         return self.tables[table.name].folders if self.has(table) else {}
 
     def stored_days(self, table: Table) -> Days:
-        """The days on which the table has rows."""
+        """The days of the table's folders, among them `ANY_DAY` if one is not split."""
         return frozenset(self.folders(table).values())
 
     def schema(self, table: Table) -> StructType:
@@ -100,15 +108,21 @@ class Snapshot:
         rows = self._scan(table, (path for path in folders if folders[path] in days | ALL_DAYS))
         return rows.where(falls_on(table.dated_by, days)) if ANY_DAY in folders.values() else rows
 
+    def read_unsplit(self, table: Table) -> DataFrame:
+        """The rows in folders that are not split by day."""
+        folders = self.folders(table)
+        return self._scan(table, (path for path in folders if folders[path] == ANY_DAY))
+
     def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
         """The rows in folders that `other` does not list, such as those appended after it."""
         return self._scan(table, self.folders(table).keys() - other.folders(table).keys())
 
-    def changed_days(self, table: Table, other: Snapshot) -> Days:
-        """The days whose folders differ from those in `other`. No data is read."""
-        return frozenset(
-            day for _, day in self.folders(table).items() ^ other.folders(table).items()
-        )
+    def changed_days(self, table: Table, since: Snapshot) -> Days:
+        """The days whose rows were changed after an earlier snapshot. No data is read."""
+        return frozenset(day for day, n in self._changed_in(table).items() if n > since.number)
+
+    def _changed_in(self, table: Table) -> dict[str, int]:
+        return self.tables[table.name].changed_in if self.has(table) else {}
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [self.warehouse.resolve(folder) for folder in sorted(folders)]
@@ -122,36 +136,40 @@ class Transaction(Snapshot):
 
     def attach(self, table: Table, path: str) -> None:
         """Use existing Parquet data as the table, without copying it. The files stay untouched."""
-        self._list(table, {Files(self.spark, path).absolute(path): ANY_DAY})
+        self._list(table, {Files(self.spark, path).absolute(path): ANY_DAY}, ALL_DAYS)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, creating it if it is absent."""
-        self.replace(table, rows, NO_DAYS)
+        self.require_stored_columns(table, rows)
+        written = self._write(table, rows)
+        if days := self._days_in(table, written):
+            self._list(table, self.folders(table) | written, days)
+        elif not self.has(table):
+            self._list(table, {}, NO_DAYS)
 
     def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> None:
-        """Store `rows` in place of everything on `days`. Other days keep their files."""
-        _require_columns(table, table.schema, rows)
+        """Store `rows` in place of everything on `days`. Other days keep their own folders."""
         kept: dict[str, str] = {}
         if ANY_DAY not in days:
             self.require_stored_columns(table, rows)
-            kept = {path: day for path, day in self.folders(table).items() if day not in days}
-            unsplit = [path for path, day in kept.items() if day == ANY_DAY]
-            if days and unsplit:
-                others = self._scan(table, unsplit).where(~falls_on(table.dated_by, days))
+            folders = self.folders(table)
+            kept = {path: day for path, day in folders.items() if day not in days | ALL_DAYS}
+            if ANY_DAY in folders.values():
+                others = self.read_unsplit(table).where(~falls_on(table.dated_by, days))
                 rows = rows.unionByName(others)
-                kept = {path: day for path, day in kept.items() if day != ANY_DAY}
-        self._list(table, kept | self._write(table, rows))
+        self._list(table, kept | self._write(table, rows), days)
 
     def require_stored_columns(self, table: Table, rows: DataFrame) -> None:
         """Raise `SchemaDriftError` unless `rows` has the stored column names and types."""
         _require_columns(table, self.schema(table), rows)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        _require_columns(table, table.schema, rows)
         folder = f"{table.name}/{uuid4().hex}"
         path = self.warehouse.resolve(folder)
         rows = rows.to(table.schema)
         self.warehouse.on_write(table, "writing")
-        if table.dated_by is None:
+        if table.dated_by is None or input_bytes(rows) < self.warehouse.split_bytes:
             rows.write.parquet(path)
             written = {folder: ANY_DAY}
         else:
@@ -166,8 +184,16 @@ class Transaction(Snapshot):
         self.warehouse.on_write(table, "written")
         return written
 
-    def _list(self, table: Table, folders: dict[str, str]) -> None:
-        self.tables[table.name] = StoredTable(table.description, table.schema.jsonValue(), folders)
+    def _days_in(self, table: Table, written: dict[str, str]) -> Days:
+        days = frozenset(written.values())
+        if table.dated_by and ANY_DAY in days:
+            return days_of(self._scan(table, written).coalesce(1), table.dated_by)
+        return days
+
+    def _list(self, table: Table, folders: dict[str, str], changed: Days) -> None:
+        changed_in = self._changed_in(table) | dict.fromkeys(sorted(changed), self.number)
+        schema = table.schema.jsonValue()
+        self.tables[table.name] = StoredTable(table.description, schema, folders, changed_in)
 
 
 def _require_columns(table: Table, expected: StructType, rows: DataFrame) -> None:
@@ -186,17 +212,26 @@ class Warehouse:
     """The tables under `location`. `on_write` hears of each write before and after it runs."""
 
     def __init__(
-        self, spark: SparkSession, location: str, on_write: WriteListener = _log_write
+        self,
+        spark: SparkSession,
+        location: str,
+        on_write: WriteListener = _log_write,
+        split_bytes: int = SPLIT_BYTES,
     ) -> None:
         self.spark = spark
         self.files = Files(spark, str(location))
         self.location = self.files.absolute(str(location))
         self.on_write = on_write
+        self.split_bytes = split_bytes
         self._views: dict[str, tuple[Callable[[Snapshot], DataFrame], tuple[Table, ...]]] = {}
         commits = self.files.names(self.resolve("_commits"))
         numbers = [int(name.removesuffix(".json")) for name in commits if name[0].isdigit()]
         self._latest = self.at(max(numbers, default=0))
 
+    def reopen(self, on_write: WriteListener = _log_write) -> Warehouse:
+        """The same warehouse as a new process would find it, knowing only what is stored."""
+        return Warehouse(self.spark, self.location, on_write, self.split_bytes)
+
     def resolve(self, path: str) -> str:
         """The full path of a folder in the warehouse. Attached paths are already full."""
         return path if ":/" in path else f"{self.location}/{path}"
