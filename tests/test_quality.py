@@ -37,6 +37,7 @@ def test_general_rules(frame):
         (rules.unique("fuel_type"), 1),
         (rules.unique_grain(["fuel_type", "region"]), 2),
         (rules.accepted_values("fuel_type", factors), 1),
+        (rules.accepted_values("fuel_type", ["coal", "gas"]), 2),
         (rules.relationships("fuel_type", factors), 2),
     ]
     checked, counts = map(list, zip(*expected, strict=True))

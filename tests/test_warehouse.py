@@ -15,7 +15,7 @@ from wattledger.plans.load import land
 from wattledger.plans.maintenance import compact, delete_where, superseded_folders
 from wattledger.plans.relations import publish_view
 from wattledger.plans.scope import merge_rows
-from wattledger.runtime.scratch import materialized, shared_folder
+from wattledger.runtime.scratch import iterate, materialized, shared_folder
 from wattledger.sources.days import UNDATED, day_range
 from wattledger.sources.warehouse import SchemaDriftError, Warehouse
 
@@ -154,6 +154,10 @@ def test_a_view_shows_newly_landed_rows(spark, frame, with_log):
     staged = spark.sql("SELECT * FROM stage_facility_load")
     assert by_key(staged, "reading_id", "load_mwh")["new"] == 0.5
 
+    delete_where(with_log.reopen(), FACILITY_LOAD, "reading_id = 'new'")
+    with_log.latest()
+    assert ids(spark.table("stage_facility_load")) == ["first", "second", "undated"]
+
 
 def test_compacting_changes_no_row_and_frees_only_unused_folders(frame, with_log):
     late = ("late", "F", at(2), 1.0, None)
@@ -180,6 +184,20 @@ def test_intermediate_rows_go_to_the_shared_folder_and_are_removed(spark, frame)
     assert not folder.exists()
 
 
+def test_iteration_keeps_only_its_last_state_and_never_returns_early(spark):
+    seen = []
+
+    def is_done(rows):
+        seen.extend(folders_of(rows))
+        return rows.first().id == 2
+
+    start, step = spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id")
+    assert column(iterate(start, step, is_done, max_steps=2), "id") == [2]
+    assert [folder.exists() for folder in seen] == [False, False, True]
+    with pytest.raises(ArithmeticError, match="within 1 steps"):
+        iterate(start, step, is_done, max_steps=1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = {"spark.checkpoint.dir": "hdfs:///scratch/"}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import hours
 from wattledger.functions.measures import ratio
 from wattledger.quality.rules import FUELS_PER_HOUR
 
@@ -21,14 +20,16 @@ def marginal_intensity(
     usable = grid.dropna(subset=["region", "hour_utc"]).where(
         f"estimated_co2_kg IS NOT NULL AND fuel_count = {fuels:d} AND generation_mwh > 0"
     )
-    hour_before = usable.select(
-        "region",
-        (F.col("hour_utc") + hours(1)).alias("hour_utc"),
-        F.col("generation_mwh").alias("earlier_mwh"),
-        F.col("estimated_co2_kg").alias("earlier_kg"),
-    )
-    changes = usable.join(hour_before, ["region", "hour_utc"]).selectExpr(
-        "region", "generation_mwh - earlier_mwh AS x", "estimated_co2_kg - earlier_kg AS y"
+    # Each hour is added to the pair that it ends and subtracted from the pair that it starts.
+    changes = (
+        usable.selectExpr("*", "stack(2, hour_utc, 1, hour_utc + INTERVAL 1 HOUR, -1) (pair, sign)")
+        .groupBy("region", "pair")
+        .agg(
+            F.count("*").alias("hours"),
+            F.expr("sum(sign * generation_mwh) AS x"),
+            F.expr("sum(sign * estimated_co2_kg) AS y"),
+        )
+        .where("hours = 2")
     )
     # A variance of equal values can come out a hair above zero, which their extremes cannot.
     x_varies, y_varies = (F.min(name) != F.max(name) for name in ("x", "y"))

@@ -10,22 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.runtime.scratch import materialize
+from wattledger.runtime.scratch import iterate
+
+# Far more than a chain through every node of any real graph would take.
+_MAX_PASSES = 1000
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """One row per linked `node`, with the smallest node of its component as `component`."""
-    edges = materialize(
+    edges = (
         links.where(F.col(one_end) != F.col(other_end))
-        .select(
-            F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-        )
+        .select(F.greatest(one_end, other_end), F.least(one_end, other_end))
+        .toDF("high", "low")
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    centres = edges.selectExpr("low AS node", "low AS component").distinct()
-    return edges.selectExpr("high AS node", "low AS component").unionByName(centres)
+    stars = iterate(edges, lambda each: _small_star(_large_star(each)), _are_stars, _MAX_PASSES)
+    centres = stars.selectExpr("low AS node", "low AS component").distinct()
+    return stars.selectExpr("high AS node", "low AS component").unionByName(centres)
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:

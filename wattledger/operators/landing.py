@@ -23,7 +23,7 @@ def unseen_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     offered = first_per_key(delivered, ["reading_id"], order).select(*stored.columns)
     # An anti join can broadcast only the side it subtracts. Finding the resent IDs first lets a
     # small delivery be broadcast against the log, which is then scanned but never shuffled.
-    resent = stored.select("reading_id").join(delivered, "reading_id", "left_semi")
+    resent = stored.select("reading_id").join(offered, "reading_id", "left_semi")
     return offered.join(resent, "reading_id", "left_anti")
 
 

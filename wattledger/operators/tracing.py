@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators import tracing_kernel
-from wattledger.runtime.scratch import materialize
+from wattledger.runtime.scratch import iterate, materialize
 
 # The most regions and transfers that one task is given; they take a few tens of megabytes.
 TASK_ROWS = 500_000
@@ -99,19 +99,20 @@ def _trace_by_joins(supplies: DataFrame) -> DataFrame:
 
 def _substitute(own_parts: DataFrame, shares: DataFrame) -> DataFrame:
     """Follow imports one step further per sweep, until the share left to follow is negligible."""
-    own_parts = own_parts.withColumn("pending", F.lit(0.0))
-    imported_parts = shares.selectExpr(*_NODE, "0d AS intensity", "share AS pending")
     is_unsettled = ~F.isnan("pending") & (F.col("pending") > tracing_kernel.SETTLED_SHARE)
-    for _ in range(_MAX_JOIN_SWEEPS):
-        estimate = materialize(
-            own_parts.unionByName(imported_parts)
+
+    def with_own_parts(imported_parts: DataFrame) -> DataFrame:
+        return (
+            imported_parts.unionByName(own_parts.withColumn("pending", F.lit(0.0)))
             .groupBy(*_NODE)
             .agg(F.sum("intensity").alias("intensity"), F.sum("pending").alias("pending"))
         )
-        if estimate.where(is_unsettled).isEmpty():
-            return estimate.drop("pending")
-        senders = estimate.withColumnRenamed("region", "sender")
-        imported_parts = shares.join(senders, ["sender", "hour_utc"]).selectExpr(
-            *_NODE, "share * intensity AS intensity", "share * pending AS pending"
+
+    def sweep(estimate: DataFrame) -> DataFrame:
+        sent = shares.join(estimate.withColumnRenamed("region", "sender"), ["sender", "hour_utc"])
+        return with_own_parts(
+            sent.selectExpr(*_NODE, "share * intensity AS intensity", "share * pending AS pending")
         )
-    raise ArithmeticError(f"imports were not traced within {_MAX_JOIN_SWEEPS} sweeps")
+
+    start = with_own_parts(shares.selectExpr(*_NODE, "0d AS intensity", "share AS pending"))
+    return iterate(start, sweep, lambda rows: rows.where(is_unsettled).isEmpty(), _MAX_JOIN_SWEEPS)

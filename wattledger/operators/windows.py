@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import at_hour
-from wattledger.functions.measures import ratio
+from wattledger.runtime.frames import spread_if_narrow
 
 JOB_HOURS = 3
 JOB_POWER_MW = 1.0
 USUAL_START_HOUR = 18
 
+_DAY = ["region", "date_utc"]
+
 
 def window_candidates(grid: DataFrame, durations: Sequence[int] = (JOB_HOURS,)) -> DataFrame:
     """For each grid hour and duration n, describe the n rows from there within its UTC day.
@@ -26,35 +28,45 @@ def window_candidates(grid: DataFrame, durations: Sequence[int] = (JOB_HOURS,))
     """
     if not durations or min(durations) < 1:
         raise ValueError("a window lasts at least one hour")
-    ahead = (
-        Window.partitionBy("region", "date_utc")
-        .orderBy("start_hour_utc")
-        .rowsBetween(0, max(durations) - 1)
-    )
-    frames = (
-        grid.where("hour_utc IS NOT NULL")
+    offsets = range(max(durations))
+
+    def ahead(column: str) -> str:
+        in_day = "OVER (PARTITION BY region, date_utc ORDER BY hour_utc)"
+        leads = (f"lead({column}, {offset}) {in_day}" for offset in offsets)
+        return f"array({', '.join(leads)})"
+
+    def summed(term: str) -> str:
+        return " + ".join(term.format(offset) for offset in offsets)
+
+    # Adding the intensities in sorted order makes windows that hold the same ones tie exactly.
+    # The sums are spelled out because Spark generates no code for higher-order functions.
+    total = summed("zeroifnull(get(intensities, {}))")
+    matched = summed("int(get(intensities, {}) IS NOT NULL)")
+    dated = grid.where("hour_utc IS NOT NULL").withColumn("date_utc", F.to_date("hour_utc"))
+    return (
+        spread_if_narrow(dated, *_DAY)
         .selectExpr(
-            "region",
-            "date(hour_utc) AS date_utc",
+            *_DAY,
             "hour_utc AS start_hour_utc",
-            "struct(hour_utc, production_co2_kg_per_mwh AS intensity) AS reading",
+            f"{ahead('hour_utc')} AS hours",
+            f"{ahead('production_co2_kg_per_mwh')} AS intensities",
         )
-        .withColumn("ahead", F.collect_list("reading").over(ahead))
         .withColumn("window_hours", F.explode(F.lit(sorted(set(durations)))))
-        .withColumn("frame", F.slice("ahead", 1, "window_hours"))
-    )
-    # Summing in sorted order makes windows that hold the same intensities tie exactly.
-    known = F.sort_array(F.array_compact("frame.intensity"))
-    total = F.aggregate(known, F.lit(0.0), lambda so_far, intensity: so_far + intensity)
-    return frames.select(
-        "region",
-        "date_utc",
-        "window_hours",
-        "start_hour_utc",
-        F.array_max("frame.hour_utc").alias("last_hour_utc"),
-        F.size("frame").alias("observed_hours"),
-        F.size(known).alias("matched_hours"),
-        ratio(total, F.size(known)).alias("mean_co2_kg_per_mwh"),
+        .withColumns(
+            {
+                "hours": F.expr("slice(hours, 1, window_hours)"),
+                "intensities": F.expr("sort_array(slice(intensities, 1, window_hours))"),
+            }
+        )
+        .selectExpr(
+            *_DAY,
+            "window_hours",
+            "start_hour_utc",
+            "array_max(hours) AS last_hour_utc",
+            f"{summed('int(get(hours, {}) IS NOT NULL)')} AS observed_hours",
+            f"{matched} AS matched_hours",
+            f"try_divide({total}, {matched}) AS mean_co2_kg_per_mwh",
+        )
     )
 
 
@@ -81,7 +93,7 @@ def best_windows(
     usual start, the baseline and the difference are null.
     """
     mean = F.col("mean_co2_kg_per_mwh")
-    days = windows.groupBy("region", "date_utc", "window_hours").agg(
+    days = windows.groupBy(*_DAY, "window_hours").agg(
         F.min(F.struct(mean, "start_hour_utc"))["start_hour_utc"].alias("best_start_hour_utc"),
         F.min(mean).alias("best_co2_kg_per_mwh"),
         F.max(F.when(starts_at(usual_start), mean)).alias("baseline_co2_kg_per_mwh"),
@@ -123,9 +135,7 @@ def shift_potential(
         .agg(F.count("*").alias("evening_hours"), F.sum("load_mwh").alias("evening_mwh"))
         .where(F.col("evening_hours") == hours)
     )
-    compared = evenings.join(
-        windows.where("baseline_co2_kg_per_mwh IS NOT NULL"), ["region", "date_utc"]
-    )
+    compared = evenings.join(windows.where("baseline_co2_kg_per_mwh IS NOT NULL"), _DAY)
     return compared.groupBy("facility_id", "region").agg(
         F.count("*").alias("compared_days"),
         F.sum("evening_mwh").alias("evening_mwh"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame
 
 from wattledger.catalog import FACILITY_DAILY, FUEL_FACTORS, Table
 from wattledger.operators.diff import table_diff
@@ -14,6 +14,7 @@ from wattledger.plans.build import TABLES_ONLY, build
 from wattledger.plans.load import SOURCES, land
 from wattledger.quality.coverage import table_profile
 from wattledger.runtime.frames import spread_if_narrow
+from wattledger.runtime.scratch import materialize
 from wattledger.runtime.threads import run_together
 from wattledger.sources.csv_files import read_csv, write_csv
 from wattledger.sources.warehouse import Warehouse
@@ -25,15 +26,24 @@ class MigrationError(RuntimeError):
 
 def migrate(source: Warehouse, target: Warehouse, folder: str) -> None:
     """Copy the sources by way of CSV files in `folder`, build `target` and reconcile the two."""
-    export_sources(source, folder)
-    import_sources(target, folder)
-    options = replace(TABLES_ONLY, factors=source.read(FUEL_FACTORS))
-    run_together(
-        target.spark,
-        *(partial(_require_same_profile, source, target, table) for table in SOURCES),
-        partial(build, target, options),
+
+    def copy_and_build() -> None:
+        export_sources(source, folder)
+        import_sources(target, folder)
+        run_together(target.spark, *(partial(_compare_counts, source, target, t) for t in SOURCES))
+        build(target, replace(TABLES_ONLY, factors=source.read(FUEL_FACTORS)))
+
+    def original_days() -> DataFrame:
+        # The source's stored mart may still wait for backdated readings, so it is computed anew.
+        tables = map(source.read, (*SOURCES, FUEL_FACTORS))
+        return materialize(facility_daily(facility_fact(*tables)))
+
+    _, original = run_together(target.spark, copy_and_build, original_days)
+    differences = table_diff(
+        original, target.read(FACILITY_DAILY), FACILITY_DAILY.key, labels=("source", "target")
     )
-    _require_same_daily_metrics(source, target)
+    if example := differences.first():
+        raise MigrationError(f"the daily marts differ, for example in {example}")
 
 
 def export_sources(warehouse: Warehouse, folder: str) -> None:
@@ -58,20 +68,7 @@ def import_sources(warehouse: Warehouse, folder: str) -> None:
         run_together(tx.spark, *(partial(load, table) for table in SOURCES))
 
 
-def _require_same_profile(source: Warehouse, target: Warehouse, table: Table) -> None:
-    def profile(warehouse: Warehouse) -> Row:
-        return table_profile(warehouse.read(table), table).first()
-
-    original, copy = profile(source), profile(target)
+def _compare_counts(source: Warehouse, target: Warehouse, table: Table) -> None:
+    original, copy = (table_profile(side.read(table), table).first() for side in (source, target))
     if original != copy:
         raise MigrationError(f"{table.name} was {original} and arrived as {copy}")
-
-
-def _require_same_daily_metrics(source: Warehouse, target: Warehouse) -> None:
-    # The source's own mart may still be waiting for backdated readings, so it is computed anew.
-    expected = facility_daily(facility_fact(*map(source.read, (*SOURCES, FUEL_FACTORS))))
-    differences = table_diff(
-        expected, target.read(FACILITY_DAILY), FACILITY_DAILY.key, labels=("source", "target")
-    )
-    if example := differences.first():
-        raise MigrationError(f"the daily marts differ, for example in {example}")

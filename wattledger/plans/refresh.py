@@ -2,7 +2,8 @@
 
 A step builds its table in full the first time, or when `full` is set. Later it compares the
 warehouse with the commit in which it last ran, and recomputes only what has been touched since.
-A step that was skipped or interrupted therefore catches up by itself.
+A step that was skipped or interrupted therefore catches up by itself. Within one transaction,
+run a step after the writes to its sources.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def _refresh_grid_table(
     else:
         changes = _changed_rows(tx, before, GRID_GENERATION, GRID_GENERATION.columns)
         days = tx.changed_days(GRID_GENERATION, before)
-        touched = Scope(stage_generation(changes).select(*table.key), days)
+        touched = Scope(stage_generation(changes).select(*table.key).distinct(), days)
         log = stage_generation(spread_if_narrow(tx.read(GRID_GENERATION, days), "hour_utc"))
         readings = latest_revision(touched.inside(log), LATEST_GENERATION.key)
         hours = grid_intensity(with_stored_factors(tx, readings)).withColumns(stamp)

@@ -61,6 +61,9 @@ VIEWS: dict[Table, View] = {
     ),
 }
 
+# The relations that a build computes and stores: the history, dimension, facts and marts.
+DERIVED_TABLES = tuple(table for table in UPSTREAM if UPSTREAM[table] and table not in VIEWS)
+
 
 def relation(snapshot: Snapshot, table: Table) -> DataFrame:
     """The rows of a view or a stored table."""

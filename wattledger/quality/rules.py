@@ -147,9 +147,15 @@ def unique_grain(key: Sequence[str]) -> TableRule:
     return TableRule("unique_grain", WHOLE_ROW, partial(checks.repeated_keys, key=key))
 
 
-def accepted_values(column: str, listing: Table) -> TableRule:
-    """Every value is in the same column of `listing`. Each unlisted value is one failure."""
-    return TableRule("accepted_values", column, partial(_unlisted_values, column), (listing,))
+def accepted_values(column: str, listing: Table | Sequence[object]) -> TableRule:
+    """Every value is in a list, or in the same column of a table. Each other is one failure."""
+    if isinstance(listing, Table):
+        return TableRule("accepted_values", column, partial(_unlisted_values, column), (listing,))
+
+    def unlisted(rows: DataFrame) -> DataFrame:
+        return rows.where(~rows[column].isin(*listing)).select(column).distinct()
+
+    return TableRule("accepted_values", column, unlisted)
 
 
 def relationships(column: str, parent: Table) -> TableRule:

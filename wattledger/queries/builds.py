@@ -17,7 +17,7 @@ from wattledger.plans.backfill import backfill
 from wattledger.plans.build import TABLES_ONLY, BuildOptions, build, run_deliveries
 from wattledger.plans.drills import restart_drill
 from wattledger.plans.load import BACKLOGS, SOURCES, land
-from wattledger.plans.relations import UPSTREAM, VIEWS, control_totals
+from wattledger.plans.relations import DERIVED_TABLES, UPSTREAM, control_totals
 from wattledger.queries.inputs import Inputs
 from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.threads import run_together
@@ -122,8 +122,7 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     with warehouse.transaction() as tx:
         run_together(spark, *(partial(land, tx, log, inputs.read(BACKLOGS[log])) for log in logs))
     build(warehouse, replace(TABLES_ONLY, full_refresh=True, observe_register=False))
-    derived = [table for table, upstream in UPSTREAM.items() if upstream and table not in VIEWS]
-    return control_totals(warehouse.latest(), derived)
+    return control_totals(warehouse.latest(), DERIVED_TABLES)
 
 
 def factor_change_backfill(

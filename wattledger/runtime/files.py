@@ -62,8 +62,6 @@ class OwnFolder(Files):
         super().__init__(spark, parent)
         self.location = f"{parent}/{label}-{uuid4().hex}"
 
-    def __enter__(self) -> str:
-        return self.location
-
-    def __exit__(self, *_exception: object) -> None:
+    def remove(self) -> None:
+        """Remove the folder with everything that was written to it."""
         self._system.delete(self._path(self.location), True)

@@ -7,7 +7,7 @@ an executor loses none of them.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return OwnFolder(spark, shared_folder(spark), label).location
+    return _own_folder(spark, label).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,9 +46,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are needed only inside the `with` block."""
-    spark = rows.sparkSession
-    with OwnFolder(spark, shared_folder(spark), "rows") as folder:
-        yield _write_and_read(rows, folder)
+    folder = _own_folder(rows.sparkSession, "rows")
+    try:
+        yield _write_and_read(rows, folder.location)
+    finally:
+        folder.remove()
+
+
+def iterate(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_done: Callable[[DataFrame], bool],
+    max_steps: int,
+) -> DataFrame:
+    """Repeat `step` until `is_done`, storing each state and removing the one before it.
+
+    Raises `ArithmeticError` rather than return a state that is not done.
+    """
+    state, previous = start, None
+    for _ in range(max_steps + 1):
+        folder = _own_folder(start.sparkSession, "step")
+        state = _write_and_read(state, folder.location)
+        if previous:
+            previous.remove()
+        if is_done(state):
+            return state
+        state, previous = step(state), folder
+    raise ArithmeticError(f"no convergence within {max_steps} steps")
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), label)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

@@ -135,7 +135,7 @@ class Transaction(Snapshot):
     """The next commit in the making. It reads its own writes; nobody else does yet."""
 
     def attach(self, table: Table, path: str) -> None:
-        """Use existing Parquet data as the table, without copying it. The files stay untouched."""
+        """Use existing Parquet data as the table, without a copy. It must not change afterwards."""
         self._list(table, {Files(self.spark, path).absolute(path): ANY_DAY}, ALL_DAYS)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -187,6 +187,7 @@ class Transaction(Snapshot):
     def _days_in(self, table: Table, written: dict[str, str]) -> Days:
         days = frozenset(written.values())
         if table.dated_by and ANY_DAY in days:
+            # The write was not split because it is small, so one task can read it back.
             return days_of(self._scan(table, written).coalesce(1), table.dated_by)
         return days
 
@@ -245,12 +246,16 @@ class Warehouse:
         return Snapshot(self, number, tables, listing["marks"])
 
     def latest(self) -> Snapshot:
-        """The warehouse after its newest commit."""
-        number = self._latest.number
+        """The warehouse after its newest commit, to which the published views now point too."""
+        known = self._latest
+        number = known.number
         while self.files.exists(self._commit_path(number + 1)):
             number += 1
-        if number != self._latest.number:
+        if number != known.number:
             self._latest = self.at(number)
+            for name, (define, sources) in self._views.items():
+                if any(self._latest.changed_days(source, known) for source in sources):
+                    define(self._latest).createOrReplaceTempView(name)
         return self._latest
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
@@ -271,9 +276,7 @@ class Warehouse:
         tables = {name: asdict(entry) for name, entry in pending.tables.items()}
         listing = json.dumps({"tables": tables, "marks": pending.marks}, indent=1)
         self.files.publish_text(self._commit_path(pending.number), listing)
-        for name, (define, sources) in self._views.items():
-            if any(pending.changed_days(source, base) for source in sources):
-                define(pending).createOrReplaceTempView(name)
+        self.latest()
 
     def publish_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table as a whole and return it as read back."""
@@ -284,7 +287,10 @@ class Warehouse:
     def publish_view(
         self, name: str, define: Callable[[Snapshot], DataFrame], sources: tuple[Table, ...]
     ) -> DataFrame:
-        """Register a session view, and keep it current as this object commits to `sources`."""
+        """Register a session view that follows every commit to `sources`.
+
+        It shows this object's commits at once, and another process's at the next `latest()`.
+        """
         self._views[name] = (define, sources)
         define(self.latest()).createOrReplaceTempView(name)
         return self.spark.table(name)

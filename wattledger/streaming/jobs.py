@@ -141,7 +141,7 @@ def _merge_revisions(tx: Transaction, table: Table, staged: DataFrame, entity: s
     days = days_of(staged, "hour_utc")
     contenders = tx.read(table, days).unionByName(staged.select(*table.columns))
     tx.replace(table, latest_revision(spread_if_narrow(contenders, "hour_utc"), table.key), days)
-    return Scope(staged.select(entity, "hour_utc"), days)
+    return Scope(staged.select(entity, "hour_utc").distinct(), days)
 
 
 def _update_load(tx: Transaction, revisions: DataFrame) -> Scope:
