@@ -9,8 +9,8 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.rows import DAY, NEXT_DAY, at, by_key, column
 from wattledger import catalog
-from wattledger.operators.facility import CO2
-from wattledger.plans import migrate
+from wattledger.operators.facility import CO2, facility_fact
+from wattledger.plans import migrate, patching
 from wattledger.plans.backfill import backfill
 from wattledger.plans.build import TABLES_ONLY, build, run_deliveries
 from wattledger.plans.drills import STOPS, Interrupted, restart_drill, stop_at
@@ -85,6 +85,21 @@ def test_a_move_restates_all_days_of_the_facility(built, delivery):
     assert by_key(built.read(catalog.FACILITY_HISTORY), "version_no", "region") == {1: "R", 2: "S"}
 
 
+@pytest.mark.parametrize("budget", [0, 3, 99], ids=["no day", "some days", "every day"])
+def test_patching_gives_what_a_rebuild_would(built, delivery, monkeypatch, budget):
+    monkeypatch.setattr(patching, "BROADCAST_KEYS", budget)
+    strangers = [(f"G{hour}", "G", at(hour), 500.0, None) for hour in (0, 1, 25)]
+    keyless = [("a", None, None, 1.0, None), ("b", None, None, 2.0, None)]
+    correction = ("more", "F", at(0), 2000.0, at(30))
+    deliveries = [
+        delivery(2, [wind(24, at(30))], [*strangers, keyless[0]]),
+        delivery(3, [wind(0, at(31))], [correction, keyless[1]], [("G", "", "R", "A", at(0))]),
+    ]
+    run_deliveries(built, deliveries, replace(TABLES_ONLY, targets=(catalog.FACILITY_FACT,)))
+    rebuilt = facility_fact(*map(built.read, (*SOURCES, catalog.FUEL_FACTORS)))
+    assert_same_rows(built.read(catalog.FACILITY_FACT), rebuilt)
+
+
 def test_the_register_cannot_be_observed_in_the_past(built, delivery):
     load_delivery(built, delivery(2, facilities=[("G", "Forge", "R", "A", at(0))]))
     with pytest.raises(ValueError, match="history already reaches"):

@@ -1,0 +1,115 @@
+"""Carrying a few changes into large days without shuffling the rows that they leave alone.
+
+A delivery typically fills one new day and corrects a handful of readings on each of many old
+ones. The days with the fewest changes are patched: their changed keys, counted beforehand, are
+broadcast, and every other stored row passes straight from the old files to the new. Days whose
+changes do not fit in the broadcast are recomputed as a whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.catalog import DIM_FACILITIES, FACILITY_FACT, FACILITY_LOAD, GRID_FACT, Table
+from wattledger.operators.facility import facility_hourly
+from wattledger.operators.keyed import join_on_key
+from wattledger.operators.revisions import latest_load, latest_revision
+from wattledger.runtime.frames import spread_if_narrow, stack, stack_labelled
+from wattledger.runtime.scratch import materialized
+from wattledger.sources.days import NO_DAYS, Days, days_of, falls_on, rows_per_day
+from wattledger.sources.warehouse import Transaction
+
+# The most keys that a patch broadcasts.
+BROADCAST_KEYS = 1_000_000
+
+_READING = ("facility_id", "hour_utc", "load_mwh")
+
+
+def merge_revisions(tx: Transaction, table: Table, revisions: DataFrame) -> Days:
+    """Fold staged revisions into a table of current readings, and return their days."""
+    per_day = rows_per_day(revisions, table.dated_by)
+    days = frozenset(per_day)
+    patched = _sparse_days(per_day, BROADCAST_KEYS) if tx.is_split(table) else NO_DAYS
+    contenders = tx.read(table, days - patched).unionByName(revisions.select(*table.columns))
+    untouched = None
+    if patched:
+        keys = F.broadcast(revisions.where(falls_on(table.dated_by, patched)).select(*table.key))
+        stored = tx.read(table, patched)
+        contenders = contenders.unionByName(join_on_key(stored, keys, table.key, "left_semi"))
+        untouched = join_on_key(stored, keys, table.key, "left_anti")
+    current = latest_revision(spread_if_narrow(contenders, table.dated_by), table.key)
+    tx.replace(table, current, days, carried=untouched)
+    return days
+
+
+def patch_facility_fact(
+    tx: Transaction, metered: DataFrame, repriced: DataFrame, moved: DataFrame
+) -> None:
+    """Bring the stored facility fact up to date with three kinds of change.
+
+    `metered` has the facility-hours whose revisions changed, `repriced` the region-hours whose
+    rates did, and `moved` the facilities whose region did.
+    """
+    kinds = {
+        "metered": metered.selectExpr("facility_id AS entity", "hour_utc"),
+        "repriced": repriced.selectExpr("region AS entity", "hour_utc"),
+        "moved": moved.selectExpr("facility_id AS entity", "NULL AS hour_utc"),
+    }
+    with materialized(stack_labelled("kind", kinds).distinct()) as changes:
+        per_day = rows_per_day(changes.where("kind <> 'moved'"), "hour_utc")
+        moves = changes.where("kind = 'moved'").selectExpr("entity AS facility_id")
+        if move_count := moves.count():
+            other_days = tx.stored_days(FACILITY_FACT).difference(per_day)
+            per_day = dict.fromkeys(_days_with_readings(tx, moves, other_days), 0) | per_day
+        if per_day:
+            patched = _sparse_days(per_day, BROADCAST_KEYS - move_count)
+            _rewrite_facility_fact(tx, changes, frozenset(per_day), patched)
+
+
+def _rewrite_facility_fact(tx: Transaction, changes: DataFrame, days: Days, patched: Days) -> None:
+    readings = latest_load(tx.read(FACILITY_LOAD, days - patched)).select(*_READING)
+    untouched = None
+    if patched:
+        affected, untouched = _split_by_changes(tx, changes, patched)
+        readings = readings.unionByName(affected)
+    hourly = facility_hourly(readings, tx.read(DIM_FACILITIES), tx.read(GRID_FACT, days))
+    tx.replace(FACILITY_FACT, hourly, days, carried=untouched)
+
+
+def _split_by_changes(
+    tx: Transaction, changes: DataFrame, days: Days
+) -> tuple[DataFrame, DataFrame]:
+    """The current readings that the changes on `days` affect, and the stored rows they do not."""
+    few = changes.where((F.col("kind") == "moved") | falls_on("hour_utc", days))
+
+    def keys(kind: str, *columns: str) -> DataFrame:
+        return F.broadcast(few.where(F.col("kind") == kind).selectExpr(*columns))
+
+    metered = keys("metered", "entity AS facility_id", "hour_utc")
+    repriced = keys("repriced", "entity AS region", "hour_utc", "true AS is_repriced")
+    moved = keys("moved", "entity AS facility_id", "true AS has_moved")
+    revised = join_on_key(tx.read(FACILITY_LOAD, days), metered, FACILITY_FACT.key, "left_semi")
+    others = (
+        join_on_key(tx.read(FACILITY_FACT, days), metered, FACILITY_FACT.key, "left_anti")
+        .join(repriced, ["region", "hour_utc"], "left")
+        .join(moved, "facility_id", "left")
+    )
+    affected = (latest_load(revised), others.where("is_repriced OR has_moved"))
+    untouched = others.where("is_repriced IS NULL AND has_moved IS NULL")
+    return stack(rows.select(*_READING) for rows in affected), untouched
+
+
+def _days_with_readings(tx: Transaction, facilities: DataFrame, among: Days) -> Days:
+    hours = tx.read(FACILITY_FACT, among).select("facility_id", F.to_date("hour_utc").alias("day"))
+    return days_of(hours.distinct().join(facilities, "facility_id", "left_semi"), "day")
+
+
+def _sparse_days(changes_per_day: Mapping[str, int], budget: int) -> Days:
+    """As many days as possible whose changes together stay within the budget."""
+    days = sorted(changes_per_day, key=changes_per_day.get)
+    totals = accumulate(changes_per_day[day] for day in days)
+    return frozenset(day for day, total in zip(days, totals, strict=True) if total <= budget)

@@ -31,16 +31,17 @@ from wattledger.catalog import (
     Table,
 )
 from wattledger.functions.clock import naive_utc, timestamp
-from wattledger.operators.facility import facility_daily, facility_hourly
+from wattledger.operators.facility import INTENSITY, facility_daily, facility_hourly
 from wattledger.operators.grid import grid_intensity, with_dated_factors, with_factors
 from wattledger.operators.history import current_facilities, extend_history
 from wattledger.operators.keyed import with_rows_replaced
 from wattledger.operators.revisions import latest_generation, latest_load, latest_revision
 from wattledger.operators.staging import stage_generation
 from wattledger.operators.windows import cleaner_windows
+from wattledger.plans.patching import patch_facility_fact
 from wattledger.plans.scope import Scope
 from wattledger.runtime.frames import spread_if_narrow
-from wattledger.sources.days import ALL_DAYS, NO_DAYS, Days, days_of
+from wattledger.sources.days import ALL_DAYS, Days
 from wattledger.sources.warehouse import Snapshot, Transaction
 
 _EARLIEST_WATERMARK = datetime(1900, 1, 1)
@@ -153,17 +154,22 @@ def _refresh_grid_table(
 
 
 def refresh_facility_fact(tx: Transaction, full: bool = False) -> None:
-    """Recompute the days with changed meter readings or grid hours, or with a moved facility."""
+    """Carry changed meter readings, grid hours and facility regions into the facility fact."""
     before = _last_built(tx, FACILITY_FACT, full)
     if _is_current(tx, before, FACILITY_LOAD, GRID_FACT, DIM_FACILITIES):
         return
-    days = ALL_DAYS
-    if before is not None:
-        days = tx.changed_days(FACILITY_LOAD, before) | tx.changed_days(GRID_FACT, before)
-        days |= _days_of_moved_facilities(tx, before, tx.stored_days(FACILITY_FACT) - days)
-    if days:
-        readings, grid = latest_load(tx.read(FACILITY_LOAD, days)), tx.read(GRID_FACT, days)
-        tx.replace(FACILITY_FACT, facility_hourly(readings, tx.read(DIM_FACILITIES), grid), days)
+    # A fact that is too small to be split by day is rebuilt faster than its changes are found.
+    if before is None or not tx.is_split(FACILITY_FACT):
+        readings, grid = latest_load(tx.read(FACILITY_LOAD)), tx.read(GRID_FACT)
+        tx.replace(FACILITY_FACT, facility_hourly(readings, tx.read(DIM_FACILITIES), grid))
+    else:
+        rates = [*GRID_FACT.key, INTENSITY, "carbon_free_share"]
+        patch_facility_fact(
+            tx,
+            metered=_changed_rows(tx, before, FACILITY_LOAD, FACILITY_LOAD.columns),
+            repriced=_changed_rows(tx, before, GRID_FACT, rates),
+            moved=_changed_rows(tx, before, DIM_FACILITIES, ["facility_id", "region"]),
+        )
     _mark_built(tx, FACILITY_FACT)
 
 
@@ -187,17 +193,6 @@ def _refresh_by_day(
         _mark_built(tx, mart)
 
 
-def _days_of_moved_facilities(tx: Transaction, before: Snapshot, among: Days) -> Days:
-    if not among or _is_current(tx, before, DIM_FACILITIES):
-        return NO_DAYS
-    if tx.stored_days(FACILITY_FACT) == ALL_DAYS:
-        # A fact that is too small to be split by day is rewritten whole in any case.
-        return ALL_DAYS
-    moved = _changed_rows(tx, before, DIM_FACILITIES, ["facility_id", "region"])
-    hours = tx.read(FACILITY_FACT, among).select("facility_id", F.to_date("hour_utc").alias("day"))
-    return days_of(hours.distinct().join(moved, "facility_id", "left_semi"), "day")
-
-
 # What has changed since a table was last built
 
 

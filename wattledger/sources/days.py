@@ -26,10 +26,15 @@ def day_range(first: date, last: date) -> Days:
     return frozenset(str(first + timedelta(offset)) for offset in range((last - first).days + 1))
 
 
+def rows_per_day(rows: DataFrame, column: str) -> dict[str, int]:
+    """How many rows a time or date column puts on each day; `UNDATED` stands for null."""
+    counts = rows.groupBy(F.to_date(column).alias("day")).count()
+    return {day or UNDATED: n for day, n in counts.selectExpr("string(day)", "`count`").collect()}
+
+
 def days_of(rows: DataFrame, column: str) -> Days:
-    """The days on which a time or date column falls; `UNDATED` stands for null."""
-    distinct = rows.select(F.to_date(column).alias("day")).distinct()
-    return frozenset(day or UNDATED for (day,) in distinct.selectExpr("string(day)").collect())
+    """The days on which a time or date column falls."""
+    return frozenset(rows_per_day(rows, column))
 
 
 def falls_on(column: str, days: Days) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.catalog import Table
 from wattledger.runtime.files import Files
-from wattledger.runtime.frames import input_bytes, small_frame
+from wattledger.runtime.frames import input_bytes, small_frame, stack
 from wattledger.sources.days import ALL_DAYS, ANY_DAY, NO_DAYS, UNDATED, Days, days_of, falls_on
 
 log = logging.getLogger(__name__)
@@ -94,6 +94,10 @@ class Snapshot:
         """The days of the table's folders, among them `ANY_DAY` if one is not split."""
         return frozenset(self.folders(table).values())
 
+    def is_split(self, table: Table) -> bool:
+        """Whether the table has grown large enough to have folders for single days."""
+        return bool(self.stored_days(table) - ALL_DAYS)
+
     def schema(self, table: Table) -> StructType:
         """The stored schema, or the declared one while the table is absent."""
         if not self.has(table):
@@ -102,7 +106,7 @@ class Snapshot:
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The rows on `days`, without opening other days' files. An absent table is empty."""
-        folders = self.folders(table)
+        folders = self.folders(table) if days else {}
         if ANY_DAY in days:
             return self._scan(table, folders)
         rows = self._scan(table, (path for path in folders if folders[path] in days | ALL_DAYS))
@@ -147,8 +151,14 @@ class Transaction(Snapshot):
         elif not self.has(table):
             self._list(table, {}, NO_DAYS)
 
-    def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> None:
-        """Store `rows` in place of everything on `days`. Other days keep their own folders."""
+    def replace(
+        self, table: Table, rows: DataFrame, days: Days = ALL_DAYS, carried: DataFrame | None = None
+    ) -> None:
+        """Store `rows` in place of everything on `days`. Other days keep their own folders.
+
+        `carried` are stored rows of those days that stay. They come from their files grouped by
+        day, so they are written without a shuffle.
+        """
         kept: dict[str, str] = {}
         if ANY_DAY not in days:
             self.require_stored_columns(table, rows)
@@ -157,25 +167,27 @@ class Transaction(Snapshot):
             if ANY_DAY in folders.values():
                 others = self.read_unsplit(table).where(~falls_on(table.dated_by, days))
                 rows = rows.unionByName(others)
-        self._list(table, kept | self._write(table, rows), days)
+        self._list(table, kept | self._write(table, rows, carried), days)
 
     def require_stored_columns(self, table: Table, rows: DataFrame) -> None:
         """Raise `SchemaDriftError` unless `rows` has the stored column names and types."""
         _require_columns(table, self.schema(table), rows)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(
+        self, table: Table, rows: DataFrame, carried: DataFrame | None = None
+    ) -> dict[str, str]:
         _require_columns(table, table.schema, rows)
         folder = f"{table.name}/{uuid4().hex}"
         path = self.warehouse.resolve(folder)
-        rows = rows.to(table.schema)
+        parts = [part.to(table.schema) for part in (rows, carried) if part is not None]
         self.warehouse.on_write(table, "writing")
-        if table.dated_by is None or input_bytes(rows) < self.warehouse.split_bytes:
-            rows.write.parquet(path)
+        if table.dated_by is None or input_bytes(stack(parts)) < self.warehouse.split_bytes:
+            stack(parts).write.parquet(path)
             written = {folder: ANY_DAY}
         else:
+            new, *old = (part.withColumn("day", F.to_date(table.dated_by)) for part in parts)
             # Rebalancing gathers each day into few files, and splits a large day over many tasks.
-            dated = rows.withColumn("day", F.to_date(table.dated_by)).hint("rebalance", "day")
-            dated.write.partitionBy("day").parquet(path)
+            stack([new.hint("rebalance", "day"), *old]).write.partitionBy("day").parquet(path)
             written = {
                 f"{folder}/{name}": name.removeprefix("day=").replace(_NULL_PARTITION, UNDATED)
                 for name in self.warehouse.files.names(path)

@@ -12,17 +12,15 @@ from wattledger.catalog import Table
 from wattledger.operators.facility import facility_daily, facility_hourly
 from wattledger.operators.grid import grid_intensity
 from wattledger.operators.history import observation_times
-from wattledger.operators.revisions import latest_revision
 from wattledger.operators.staging import stage_generation, stage_load
 from wattledger.operators.windows import cleaner_windows
 from wattledger.plans import refresh
 from wattledger.plans.load import land
+from wattledger.plans.patching import merge_revisions
 from wattledger.plans.scope import Scope
 from wattledger.quality.coverage import arrival_quality
-from wattledger.runtime.frames import spread_if_narrow
 from wattledger.runtime.scratch import materialized
 from wattledger.runtime.threads import run_together
-from wattledger.sources.days import days_of
 from wattledger.sources.public_feed import Feed, map_feed
 from wattledger.sources.warehouse import Transaction
 from wattledger.streaming.sink import StreamJob
@@ -136,20 +134,18 @@ def land_public_feed(spark: SparkSession, pages: str, feed: Feed) -> StreamJob:
     return StreamJob(f"feed_{feed.dataset}", lines, apply)
 
 
-def _merge_revisions(tx: Transaction, table: Table, staged: DataFrame, entity: str) -> Scope:
-    """Fold revisions into a table of current readings, and return the hours that they touch."""
-    days = days_of(staged, "hour_utc")
-    contenders = tx.read(table, days).unionByName(staged.select(*table.columns))
-    tx.replace(table, latest_revision(spread_if_narrow(contenders, "hour_utc"), table.key), days)
+def _fold_in(tx: Transaction, table: Table, staged: DataFrame, entity: str) -> Scope:
+    """Update a table of current readings, and return the hours that the revisions touch."""
+    days = merge_revisions(tx, table, staged)
     return Scope(staged.select(entity, "hour_utc").distinct(), days)
 
 
 def _update_load(tx: Transaction, revisions: DataFrame) -> Scope:
-    return _merge_revisions(tx, catalog.LATEST_LOAD, stage_load(revisions), "facility_id")
+    return _fold_in(tx, catalog.LATEST_LOAD, stage_load(revisions), "facility_id")
 
 
 def _update_grid(tx: Transaction, revisions: DataFrame) -> Scope:
-    touched = _merge_revisions(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region")
+    touched = _fold_in(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region")
     readings = refresh.with_stored_factors(tx, touched.read(tx, catalog.LATEST_GENERATION))
     touched.replace(tx, catalog.GRID_FACT, grid_intensity(readings))
     return touched
