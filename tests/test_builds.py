@@ -15,7 +15,7 @@ from wattledger.plans.backfill import backfill
 from wattledger.plans.build import TABLES_ONLY, build, run_deliveries
 from wattledger.plans.drills import STOPS, Interrupted, restart_drill, stop_at
 from wattledger.plans.load import SOURCES, load_delivery
-from wattledger.plans.maintenance import delete_where
+from wattledger.plans.maintenance import compact, delete_where
 from wattledger.quality.rules import non_negative
 from wattledger.sources.warehouse import Warehouse
 
@@ -100,6 +100,25 @@ def test_patching_gives_what_a_rebuild_would(built, delivery, monkeypatch, budge
     assert_same_rows(built.read(catalog.FACILITY_FACT), rebuilt)
 
 
+def test_a_build_without_sources_fails_and_publishes_nothing(warehouse):
+    with pytest.raises(LookupError, match="has not been published"):
+        build(warehouse, TABLES_ONLY)
+    assert warehouse.latest().number == 0
+
+
+def test_a_warehouse_without_a_register_keeps_its_history_open(warehouse, frame):
+    version = ("F", "Mill", "R", "A", at(0), 1, "key", at(0), None)
+    warehouse.publish_table(catalog.FACILITY_HISTORY, frame(catalog.FACILITY_HISTORY, version))
+    build(warehouse, replace(TABLES_ONLY, targets=(catalog.DIM_FACILITIES,)))
+    assert_same_rows(warehouse.read(catalog.DIM_FACILITIES), [version[:5]])
+
+
+def test_a_backfill_waits_for_readings_that_are_not_built_yet(built, delivery):
+    load_delivery(built, delivery(2, [wind(0, at(30)), wind(24, at(31))]))
+    with pytest.raises(ValueError, match="unprocessed readings"):
+        backfill(built, NEXT_DAY, NEXT_DAY)
+
+
 def test_the_register_cannot_be_observed_in_the_past(built, delivery):
     load_delivery(built, delivery(2, facilities=[("G", "Forge", "R", "A", at(0))]))
     with pytest.raises(ValueError, match="history already reaches"):
@@ -161,7 +180,16 @@ def test_restarts_lose_and_double_nothing(built, corrections):
     assert run_deliveries(built, corrections) == []
 
 
-def test_a_migration_copies_everything_once(built, warehouse, tmp_path):
+def test_compacting_a_log_causes_no_refresh(built, corrections):
+    run_deliveries(built, corrections)
+    before = built.latest().number
+    compact(built, catalog.GRID_GENERATION)
+    build(built, TABLES_ONLY)
+    assert built.latest().number == before + 1
+
+
+def test_a_migration_copies_everything_once(built, warehouse, frame, tmp_path):
+    backfill(built, DAY, NEXT_DAY, frame(catalog.FACTOR_VERSIONS, ("coal", at(0), 1, 8.0, False)))
     migrate.migrate(built, warehouse, str(tmp_path / "csv"))
     migrate.import_sources(warehouse, str(tmp_path / "csv"))
     for table in (*SOURCES, catalog.FACILITY_DAILY):

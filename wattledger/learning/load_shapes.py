@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,12 @@ from pyspark.sql import functions as F
 from wattledger.functions.measures import is_finite
 from wattledger.functions.zones import iana_zone, to_local
 from wattledger.runtime.scratch import materialize
+from wattledger.runtime.threads import run_together
 
 _HOURS_OF_DAY = range(24)
 _PROFILES_PER_PARTITION = 200_000
+# One run of k-means can end in a poor local optimum, so the best of several is kept.
+_STARTS = 3
 
 
 def load_profiles(readings: DataFrame, facilities: DataFrame, regions: DataFrame) -> DataFrame:
@@ -65,7 +70,18 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The starting centres are drawn partition by partition. A layout that depends on the rows
     # alone therefore gives the same grouping on any cluster.
-    laid_out = points.repartition(count // _PROFILES_PER_PARTITION + 1, "facility_id")
-    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id")
-    return k_means.fit(laid_out.sortWithinPartitions("facility_id")).transform(points)
+    partitions = count // _PROFILES_PER_PARTITION + 1
+    laid_out = points.repartition(partitions, "facility_id").sortWithinPartitions("facility_id")
+
+    def fit(start: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed + start, maxIter=100, solver="row")
+        return k_means.setPredictionCol("cluster_id").fit(laid_out)
+
+    models = run_together(profiles.sparkSession, *(partial(fit, n) for n in range(_STARTS)))
+    return min(models, key=_cost).transform(points)
+
+
+def _cost(model: KMeansModel) -> float:
+    # Starts that find the same grouping must tie, whatever the order of their sums.
+    return float(f"{model.summary.trainingCost:.8g}")

@@ -15,7 +15,7 @@ from wattledger.catalog import (
 )
 from wattledger.operators.facility import INTENSITY, facility_daily, with_emissions
 from wattledger.operators.windows import cleaner_windows
-from wattledger.plans.refresh import grid_hours
+from wattledger.plans.refresh import grid_hours, is_up_to_date
 from wattledger.runtime.threads import run_together
 from wattledger.sources.days import day_range
 from wattledger.sources.warehouse import Warehouse
@@ -31,6 +31,9 @@ def backfill(
     """
     days = day_range(first, last)
     with warehouse.transaction() as tx:
+        # Taking in the new readings of some dates would move the watermark past those of others.
+        if not is_up_to_date(tx, GRID_FACT):
+            raise ValueError("build the warehouse before a backfill: it has unprocessed readings")
         if factor_versions is not None:
             tx.replace(FACTOR_VERSIONS, factor_versions)
         tx.replace(GRID_FACT, grid_hours(tx, days), days)

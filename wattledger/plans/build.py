@@ -168,7 +168,7 @@ class _BuildRun:
     def _build_branch(self, branch: tuple[Table, ...]) -> None:
         for table in branch:
             if table in self.wanted and all(map(self._has_passed, UPSTREAM[table])):
-                self._write(table)
+                self._update(table)
                 self.built.add(table)
                 self._start_checks(table)
 
@@ -189,11 +189,15 @@ class _BuildRun:
             return False
         return bool(self._verdict(table).blocking(self.options.allowed_percent))
 
-    def _write(self, table: Table) -> None:
+    def _update(self, table: Table) -> None:
         tx, options = self.tx, self.options
         match table:
             case catalog.FUEL_FACTORS if options.factors is not None:
                 tx.replace(table, options.factors)
+            case catalog.FUEL_FACTORS if not tx.has(catalog.FACTOR_VERSIONS):
+                tx.require(table)
+            case catalog.STAGE_GENERATION | catalog.STAGE_FACILITY_LOAD:
+                tx.require(_STAGED_FROM[table])
             case catalog.FACILITY_HISTORY if options.observe_register:
                 refresh.record_register(tx, options.observed_at or datetime.now(UTC))
             case catalog.DIM_FACILITIES:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.catalog import Table
-from wattledger.plans.refresh import comparison_commits
+from wattledger.plans.refresh import comparison_commits, rearranging_files
 from wattledger.sources.days import ALL_DAYS, NO_DAYS, days_of
 from wattledger.sources.warehouse import Warehouse
 
@@ -40,7 +40,8 @@ def compact(warehouse: Warehouse, table: Table) -> None:
         if table.dated_by:
             days = (days - ALL_DAYS) | days_of(tx.read_unsplit(table), table.dated_by)
         if days:
-            tx.replace(table, tx.read(table, days), days)
+            with rearranging_files(tx):
+                tx.replace(table, tx.read(table, days), days)
 
 
 def superseded_folders(warehouse: Warehouse, keep_commits: int = 10) -> list[str]:

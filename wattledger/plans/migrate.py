@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wattledger.catalog import FACILITY_DAILY, FUEL_FACTORS, Table
+from wattledger.catalog import (
+    FACILITY_DAILY,
+    FACTOR_VERSIONS,
+    FUEL_FACTORS,
+    GRID_REGIONS,
+    LATEST_LOAD,
+    STAGE_FACILITIES,
+    Table,
+)
 from wattledger.operators.diff import table_diff
-from wattledger.operators.facility import facility_daily, facility_fact
+from wattledger.operators.facility import facility_daily, facility_hourly
 from wattledger.plans.build import TABLES_ONLY, build
 from wattledger.plans.load import SOURCES, land
+from wattledger.plans.refresh import grid_hours
+from wattledger.plans.relations import relation
 from wattledger.quality.coverage import table_profile
 from wattledger.runtime.frames import spread_if_narrow
 from wattledger.runtime.scratch import materialize
@@ -19,24 +28,34 @@ from wattledger.runtime.threads import run_together
 from wattledger.sources.csv_files import read_csv, write_csv
 from wattledger.sources.warehouse import Warehouse
 
+_LOOKUPS = (FUEL_FACTORS, FACTOR_VERSIONS, GRID_REGIONS)
+
 
 class MigrationError(RuntimeError):
     """The second warehouse does not agree with the first."""
 
 
 def migrate(source: Warehouse, target: Warehouse, folder: str) -> None:
-    """Copy the sources by way of CSV files in `folder`, build `target` and reconcile the two."""
+    """Copy the sources by way of CSV files in `folder`, build `target` and reconcile the two.
+
+    The lookups are copied directly. The facility history is not: `target` starts its own.
+    """
 
     def copy_and_build() -> None:
         export_sources(source, folder)
         import_sources(target, folder)
         run_together(target.spark, *(partial(_compare_counts, source, target, t) for t in SOURCES))
-        build(target, replace(TABLES_ONLY, factors=source.read(FUEL_FACTORS)))
+        with target.transaction() as tx:
+            for table in filter(source.latest().has, _LOOKUPS):
+                tx.replace(table, source.read(table))
+        build(target, TABLES_ONLY)
 
     def original_days() -> DataFrame:
         # The source's stored mart may still wait for backdated readings, so it is computed anew.
-        tables = map(source.read, (*SOURCES, FUEL_FACTORS))
-        return materialize(facility_daily(facility_fact(*tables)))
+        stored = source.latest()
+        readings, facilities = (relation(stored, each) for each in (LATEST_LOAD, STAGE_FACILITIES))
+        hourly = facility_hourly(readings, facilities, grid_hours(stored))
+        return materialize(facility_daily(hourly))
 
     _, original = run_together(target.spark, copy_and_build, original_days)
     differences = table_diff(

@@ -8,7 +8,8 @@ run a step after the writes to its sources.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,17 @@ _EARLIEST_WATERMARK = datetime(1900, 1, 1)
 _OBSERVED_THROUGH = "register_observed_through"
 _BUILT = "built:"
 
+# Each derived table, and the stored tables whose changes it follows.
+_FOLLOWS = {
+    FACILITY_HISTORY: (FACILITIES,),
+    DIM_FACILITIES: (FACILITY_HISTORY,),
+    GRID_FACT: (GRID_GENERATION,),
+    AUDITED_GRID_FACT: (GRID_GENERATION,),
+    CLEANER_WINDOWS: (GRID_FACT,),
+    FACILITY_FACT: (FACILITY_LOAD, GRID_FACT, DIM_FACILITIES),
+    FACILITY_DAILY: (FACILITY_FACT,),
+}
+
 
 # Facility history
 
@@ -67,9 +79,11 @@ def record_states(tx: Transaction, states: DataFrame, times: Sequence[datetime])
 
 
 def record_register(tx: Transaction, observed_at: datetime) -> None:
-    """Extend the history by the stored register, if that has changed since it was recorded."""
-    before = _last_built(tx, FACILITY_HISTORY)
-    if _is_current(tx, before, FACILITIES):
+    """Extend the history by the stored register, if that has changed since it was recorded.
+
+    An empty register closes every version, but an absent one says nothing about any facility.
+    """
+    if not tx.has(FACILITIES) or is_up_to_date(tx, FACILITY_HISTORY):
         return
     observed_at = naive_utc(observed_at)
     recorded = tx.marks.get(_OBSERVED_THROUGH)
@@ -82,7 +96,7 @@ def record_register(tx: Transaction, observed_at: datetime) -> None:
 
 def refresh_dimension(tx: Transaction, full: bool = False) -> None:
     """Rewrite the facility dimension from the history's open versions."""
-    if not _is_current(tx, _last_built(tx, DIM_FACILITIES, full), FACILITY_HISTORY):
+    if full or not is_up_to_date(tx, DIM_FACILITIES):
         tx.replace(DIM_FACILITIES, current_facilities(tx.read(FACILITY_HISTORY)))
         _mark_built(tx, DIM_FACILITIES)
 
@@ -129,7 +143,7 @@ def _refresh_grid_table(
     tx: Transaction, table: Table, stamp: dict[str, Column], full: bool, by_watermark: bool
 ) -> None:
     before = _last_built(tx, table, full)
-    if _is_current(tx, before, GRID_GENERATION):
+    if _is_current(tx, table, before):
         return
     if before is None:
         tx.replace(table, grid_hours(tx).withColumns(stamp))
@@ -156,7 +170,7 @@ def _refresh_grid_table(
 def refresh_facility_fact(tx: Transaction, full: bool = False) -> None:
     """Carry changed meter readings, grid hours and facility regions into the facility fact."""
     before = _last_built(tx, FACILITY_FACT, full)
-    if _is_current(tx, before, FACILITY_LOAD, GRID_FACT, DIM_FACILITIES):
+    if _is_current(tx, FACILITY_FACT, before):
         return
     # A fact that is too small to be split by day is rebuilt faster than its changes are found.
     if before is None or not tx.is_split(FACILITY_FACT):
@@ -175,19 +189,20 @@ def refresh_facility_fact(tx: Transaction, full: bool = False) -> None:
 
 def refresh_daily(tx: Transaction, full: bool = False) -> None:
     """Sum the days of the facility fact that have been rewritten."""
-    _refresh_by_day(tx, FACILITY_DAILY, FACILITY_FACT, facility_daily, full)
+    _refresh_by_day(tx, FACILITY_DAILY, facility_daily, full)
 
 
 def refresh_windows(tx: Transaction, full: bool = False) -> None:
     """Choose the windows anew on the days of the grid fact that have been rewritten."""
-    _refresh_by_day(tx, CLEANER_WINDOWS, GRID_FACT, cleaner_windows, full)
+    _refresh_by_day(tx, CLEANER_WINDOWS, cleaner_windows, full)
 
 
 def _refresh_by_day(
-    tx: Transaction, mart: Table, fact: Table, compute: Callable[[DataFrame], DataFrame], full: bool
+    tx: Transaction, mart: Table, compute: Callable[[DataFrame], DataFrame], full: bool
 ) -> None:
     before = _last_built(tx, mart, full)
-    if not _is_current(tx, before, fact):
+    if not _is_current(tx, mart, before):
+        [fact] = _FOLLOWS[mart]
         days = ALL_DAYS if before is None else tx.changed_days(fact, before)
         tx.replace(mart, compute(tx.read(fact, days)), days)
         _mark_built(tx, mart)
@@ -201,6 +216,20 @@ def comparison_commits(snapshot: Snapshot) -> set[int]:
     return {number for mark, number in snapshot.marks.items() if mark.startswith(_BUILT)}
 
 
+def is_up_to_date(tx: Transaction, table: Table) -> bool:
+    """Whether a derived table has been built, and none of its sources has changed since."""
+    return _is_current(tx, table, _last_built(tx, table))
+
+
+@contextmanager
+def rearranging_files(tx: Transaction) -> Iterator[None]:
+    """For writes that change no row: tables that were up to date before them stay so."""
+    current = [table for table in _FOLLOWS if is_up_to_date(tx, table)]
+    yield
+    for table in current:
+        _mark_built(tx, table)
+
+
 def _last_built(tx: Transaction, table: Table, full: bool = False) -> Snapshot | None:
     number = tx.marks.get(_BUILT + table.name)
     if full or number is None or number == tx.number:
@@ -212,8 +241,8 @@ def _mark_built(tx: Transaction, table: Table) -> None:
     tx.marks[_BUILT + table.name] = tx.number
 
 
-def _is_current(tx: Transaction, before: Snapshot | None, *sources: Table) -> bool:
-    return before is not None and not any(tx.changed_days(source, before) for source in sources)
+def _is_current(tx: Transaction, table: Table, before: Snapshot | None) -> bool:
+    return before is not None and not any(tx.changed_days(each, before) for each in _FOLLOWS[table])
 
 
 def _changed_rows(

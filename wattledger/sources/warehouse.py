@@ -86,6 +86,11 @@ class Snapshot:
         """Whether the table has been stored."""
         return table.name in self.tables
 
+    def require(self, table: Table) -> None:
+        """Raise `LookupError` unless the table has been stored."""
+        if not self.has(table):
+            raise LookupError(f"{table.name} has not been published in {self.warehouse.location}")
+
     def folders(self, table: Table) -> dict[str, str]:
         """The table's folders, each with the day that it holds."""
         return self.tables[table.name].folders if self.has(table) else {}
@@ -273,8 +278,7 @@ class Warehouse:
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The published rows of a table, optionally on some days only."""
         latest = self.latest()
-        if not latest.has(table):
-            raise LookupError(f"{table.name} has not been published in {self.location}")
+        latest.require(table)
         return latest.read(table, days)
 
     @contextmanager
