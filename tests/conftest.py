@@ -25,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Europe/Vienna",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
+        "spark.driver.memory": "4g",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")

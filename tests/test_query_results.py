@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -19,7 +20,22 @@ STATED_QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_statement(spark, data_root, name):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root):
+    """Runs the selected comparisons side by side, since one small query leaves most cores idle."""
     folder = str(data_root / "sf0.01")
-    assert_matches_sql(STATED_QUERIES[name](spark, folder), STATEMENTS[name], folder)
+    selected = [
+        item.callspec.params["name"] for item in request.session.items if item.path == request.path
+    ]
+
+    def compare(name):
+        assert_matches_sql(STATED_QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

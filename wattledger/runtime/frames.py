@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 # Spark cuts files into splits of at least 4 MiB, so a scan of this size gets three tasks at most.
 NARROW_SCAN_BYTES = 12 * 1024 * 1024
+# More tasks than this would cost such a scan more to start than they save.
+_MAX_SPREAD = 32
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,5 +51,5 @@ def spread_if_narrow(rows: DataFrame, *columns: str) -> DataFrame:
     """
     if input_bytes(rows) > NARROW_SCAN_BYTES:
         return rows
-    partitions = min(rows.sparkSession.sparkContext.defaultParallelism, 32)
+    partitions = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD)
     return rows.repartition(partitions, *columns)

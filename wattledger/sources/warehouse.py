@@ -308,8 +308,9 @@ class Warehouse:
         It shows this object's commits at once, and another process's at the next `latest()`.
         """
         self._views[name] = (define, sources)
-        define(self.latest()).createOrReplaceTempView(name)
-        return self.spark.table(name)
+        rows = define(self.latest())
+        rows.createOrReplaceTempView(name)
+        return rows
 
     def _commit_path(self, number: int) -> str:
         return self.resolve(f"_commits/{number:08d}.json")
