@@ -41,10 +41,14 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new UTF-8 file that readers see either whole or not at all."""
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
+        """Create a new file that readers see either whole or not at all."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid4().hex}"
         with closing(self._system.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.publish(draft, path)
 
     def publish(self, draft: str, path: str) -> None:
@@ -65,3 +69,8 @@ class OwnFolder(Files):
     def remove(self) -> None:
         """Remove the folder with everything that was written to it."""
         self._system.delete(self._path(self.location), True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self.make_folder(self.location)
+        self._system.deleteOnExit(self._path(self.location))

@@ -1,7 +1,8 @@
 """Working space in the cluster's shared checkpoint folder.
 
 Intermediate results go to shared storage and never to an executor's disk or memory, so losing
-an executor loses none of them.
+an executor loses none of them. Each is removed when its job is done with it or, if the caller
+may still read it, when the application ends.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ from wattledger.runtime.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -25,34 +30,47 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return _own_folder(spark, label).location
+    """An unused path in the shared folder, for output that outlives the application."""
+    return OwnFolder(spark, shared_folder(spark), label).location
+
+
+def temporary_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    folder.remove_at_exit()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as read back from shared Parquet files.
 
     This cuts the lineage and tells the planner the true size of the rows, which it checks
-    before it decides to broadcast them.
+    before it decides to broadcast them. The files last as long as the application.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, f"{temporary_folder(rows.sparkSession, 'rows').location}/0")
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that are needed only inside the `with` block."""
-    folder = _own_folder(rows.sparkSession, "rows")
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like `materialize`, whose files last only as long as the `with` block."""
+    folder, numbers = OwnFolder(spark, shared_folder(spark), "work"), count()
     try:
-        yield _write_and_read(rows, folder.location)
+        yield lambda rows: _write_and_read(rows, f"{folder.location}/{next(numbers)}")
     finally:
         folder.remove()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only inside the `with` block."""
+    with workspace(rows.sparkSession) as keep:
+        yield keep(rows)
+
+
 def iterate(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],
@@ -65,8 +83,8 @@ def iterate(
     """
     state, previous = start, None
     for _ in range(max_steps + 1):
-        folder = _own_folder(start.sparkSession, "step")
-        state = _write_and_read(state, folder.location)
+        folder = temporary_folder(start.sparkSession, "step")
+        state = _write_and_read(state, f"{folder.location}/0")
         if previous:
             previous.remove()
         if is_done(state):
@@ -75,8 +93,9 @@ def iterate(
     raise ArithmeticError(f"no convergence within {max_steps} steps")
 
 
-def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
-    return OwnFolder(spark, shared_folder(spark), label)
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="wattledger-")
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
