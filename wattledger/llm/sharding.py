@@ -43,10 +43,9 @@ def assign_shards(
     if shards < 1 or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError("there must be a shard, and 1 to 63 bits over all dimensions")
     cells = run_together(docs.sparkSession, *(partial(_cell, docs, d, bits) for d in dimensions))
-    axes = {f"axis_{number}": cell for number, cell in enumerate(cells)}
     weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
-    packed = pack(docs, doc_id=F.col("doc_id"), weight=weight.cast("long"), **axes)
-    indexed = with_hilbert_index(packed, list(axes), bits)
+    index = hilbert_index(cells, bits)
+    indexed = pack(docs, curve_index=index, doc_id=F.col("doc_id"), weight=weight.cast("long"))
 
     ranked, total = running_totals(indexed, ["curve_index", "doc_id"], F.col("weight"))
     cut = ranked.withColumn("shard", part_of_total(F.col("weight"), total, shards))
@@ -68,34 +67,36 @@ def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *ends)
 
 
-def with_hilbert_index(points: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace the coordinates in `axes`, of `bits` bits each, by the point's `curve_index`.
+def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
+    """A point's place on the Hilbert curve through a grid with `bits` bits per coordinate.
 
     The method is from Skilling, "Programming the Hilbert Curve" (2004): undo the reflections
     and exchanges of each level from the top, interleave the bits, and decode that Gray code.
     """
-    first = F.col(axes[0])
-    for level in range(bits - 1, 0, -1):
-        below = (1 << level) - 1
-        for axis in axes:
-            own = F.col(axis)
-            reflects = own.bitwiseAND(1 << level) != 0
-            exchanged = F.when(reflects, 0).otherwise(first.bitwiseXOR(own).bitwiseAND(below))
-            flipped = F.when(reflects, below).otherwise(exchanged)
-            points = points.withColumns(
-                {axis: own.bitwiseXOR(exchanged)} | {axes[0]: first.bitwiseXOR(flipped)}
-            )
-
-    digits = (
-        F.shiftleft(F.getbit(axis, F.lit(level)).cast("long"), level * len(axes) + place)
-        for level in range(bits)
-        for place, axis in enumerate(reversed(axes))
-    )
-    points = points.withColumn("curve_index", sum(digits)).drop(*axes)
-    index = F.col("curve_index")
-    for shift in (1, 2, 4, 8, 16, 32):
-        points = points.withColumn("curve_index", index.bitwiseXOR(F.shiftright(index, shift)))
-    return points
+    levels, axes = range(bits - 1, -1, -1), range(len(coordinates))
+    steps = ", ".join(f"struct({1 << n}L AS bit, {axis} AS axis)" for n in levels for axis in axes)
+    steps = F.expr(f"array({steps})")
+
+    def is_set(point: Column, step: Column) -> Column:
+        return point[step["axis"]].bitwiseAND(step["bit"]) != 0
+
+    def undo(point: Column, step: Column) -> Column:
+        below = step["bit"] - 1
+        differing = point[0].bitwiseXOR(point[step["axis"]]).bitwiseAND(below)
+
+        def flipped(mask: Column, *places: Column | int) -> Column:
+            return F.transform(point, lambda x, n: x.bitwiseXOR(mask * n.isin(*places).cast("int")))
+
+        exchanged = flipped(differing, 0, step["axis"])
+        return F.when(is_set(point, step), flipped(below, 0)).otherwise(exchanged)
+
+    def decode(point: Column) -> Column:
+        def with_next_digit(index: Column, step: Column) -> Column:
+            return 2 * index + (index + is_set(point, step).cast("int")) % 2
+
+        return F.aggregate(steps, F.lit(0).cast("long"), with_next_digit)
+
+    return F.aggregate(steps, F.array(*coordinates).cast("array<long>"), undo, decode)
 
 
 def _cell(docs: DataFrame, dimension: Column | str, bits: int) -> Column:
