@@ -50,7 +50,8 @@ class Alphabet:
         """The symbols of the texts' words, with A to Z in lower case."""
         words = split_words(texts)
         spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        symbols = np.fromiter(map(self._symbols.get, spellings, repeat(RARE)), np.int64)[words.codes]
+        by_code = np.fromiter(map(self._symbols.get, spellings, repeat(RARE)), np.int64)
+        symbols = by_code[words.codes]
         is_rare = symbols == RARE
         return Tape(
             np.insert(symbols, words.bounds[1:], END),
