@@ -13,7 +13,7 @@ from tests.rows import at
 from wattledger.catalog import GRID_FACT, GRID_REGIONS, GRID_TRANSFERS
 from wattledger.operators import tracing_kernel, transfers
 from wattledger.operators.components import connected_components
-from wattledger.operators.tracing import TASK_ROWS, consumption_intensity
+from wattledger.operators.tracing import BUNDLE_ROWS, consumption_intensity
 from wattledger.runtime.frames import small_frame
 
 
@@ -45,13 +45,13 @@ def test_the_kernel_agrees_with_a_dense_solver(seed, size, own_share):
     generation = chance.uniform(0.5, 1, size) * own_share
     supply = generation + imports.sum(axis=1)
     weights, constant = imports / supply[:, None], generation * chance.random(size) / supply
-    target, source = weights.nonzero()
-    solved = tracing_kernel.solve(constant, target, source, weights[target, source])
+    kg, (target, source) = constant * supply, weights.nonzero()
+    solved = tracing_kernel.solve(kg, generation, target, source, imports[target, source])
     assert solved == pytest.approx(np.linalg.solve(np.eye(size) - weights, constant), rel=1e-7)
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 3], ids=["in tasks", "by joins"])
-def test_imports_are_traced_through_chains_and_loops(frame, flows, task_rows):
+@pytest.mark.parametrize("bundle_rows", [BUNDLE_ROWS, 1])
+def test_imports_are_traced_through_chains_and_loops(frame, flows, bundle_rows):
     grid = frame(
         GRID_FACT,
         node("A", 1000, 900_000),
@@ -80,7 +80,7 @@ def test_imports_are_traced_through_chains_and_loops(frame, flows, task_rows):
     balance = [[1000.125, -0.125, 0], [-10, 20, 0], [0, -30, 40]]
     a, b, c = map(float, np.linalg.solve(balance, [900_000, 0, 1000]))
     assert_same_rows(
-        consumption_intensity(grid, sent, task_rows),
+        consumption_intensity(grid, sent, bundle_rows),
         [
             ("A", at(0), 900.0, 0.125, 0.0, a),
             ("B", at(0), 0.0, 10.0, 0.0, b),
@@ -91,6 +91,25 @@ def test_imports_are_traced_through_chains_and_loops(frame, flows, task_rows):
     )
 
 
+@pytest.mark.parametrize("exchanged", [99, 1e12])
+def test_a_loop_that_generates_little_itself(frame, flows, exchanged):
+    grid = frame(GRID_FACT, node("A", 1, 1000), node("B", 1, 0), node("C", 1, 0))
+    sent = flows(("A", "B", 0, exchanged), ("B", "A", 0, exchanged), ("B", "C", 0, 1))
+    clean = 1000 * exchanged / (2 * exchanged + 1)
+    found = consumption_intensity(grid, sent).select("region", "consumption_co2_kg_per_mwh")
+    assert_same_rows(found, [("A", 1000 - clean), ("B", clean), ("C", clean / 2)])
+
+
+def test_a_long_ring_carries_all_its_co2_round():
+    size, passed_on = 20_000, 1e9
+    regions, kg = np.arange(size), np.zeros(size)
+    kg[0] = size
+    ring = regions, np.roll(regions, 1), np.full(size, passed_on)
+    solved = tracing_kernel.solve(kg, np.ones(size), *ring)
+    assert solved.sum() == pytest.approx(size)
+    assert solved[1:] / solved[:-1] == pytest.approx(passed_on / (passed_on + 1), rel=1e-12)
+
+
 def test_components_of_long_chains_a_hub_and_a_ring(spark):
     shuffled = random.Random(5).sample(range(100, 200), 100)
     groups = [list(range(64)), shuffled, [*range(200, 220), 200]]

@@ -5,40 +5,38 @@ through chains and loops (proportional sharing). In each hour, for all regions t
 
     intensity * (generation + imports) = own CO2 + sum(import * sender's intensity)
 
-Every region that takes part generates something, so the solution is unique and repeated
-substitution converges to it.
+Every region that takes part generates something, so the solution is unique.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators import tracing_kernel
-from wattledger.runtime.scratch import iterate, materialize
+from wattledger.operators.components import connected_components
+from wattledger.operators.joins import salted_lookup
+from wattledger.operators.tracing_kernel import trace_systems
+from wattledger.runtime.scratch import materialize
+from wattledger.runtime.shipping import ship_package
 
-# The most regions and transfers that one task is given; they take a few tens of megabytes.
-TASK_ROWS = 500_000
+# Small systems are solved in bundles of about this many regions and transfers.
+BUNDLE_ROWS = 20_000
 
-_MAX_JOIN_SWEEPS = 2000
 _NODE = ["region", "hour_utc"]
 _RESULT = (
     "region string, hour_utc timestamp_ntz, production_co2_kg_per_mwh double,"
     " traced_import_mwh double, untraced_import_mwh double, consumption_co2_kg_per_mwh double"
 )
 
-cloudpickle.register_pickle_by_value(tracing_kernel)
-
 
 def consumption_intensity(
-    grid: DataFrame, flows: DataFrame, task_rows: int = TASK_ROWS
+    grid: DataFrame, flows: DataFrame, bundle_rows: int = BUNDLE_ROWS
 ) -> DataFrame:
     """The consumption-based intensity of each region and hour, beside its imports.
 
     Only region-hours with a known CO2 and positive generation take part; imports from any other
-    are reported as untraced. Hours are independent, and the size of each is checked: one with at
-    most `task_rows` rows is solved inside a task, and larger ones by joins across the cluster.
+    are reported as untraced. The equations fall apart by hour and by connected system of
+    regions, and a task needs no more than one hour of one system together.
     """
     plants = (
         grid.dropna(subset=_NODE)
@@ -51,68 +49,11 @@ def consumption_intensity(
         "to_region AS region", "hour_utc", "transfer_mwh AS mwh", "from_region AS sender"
     )
     supplies = materialize(plants.unionByName(imports, allowMissingColumns=True))
-
-    large_hours = supplies.groupBy("hour_utc").count().where(F.col("count") > task_rows)
-    if large_hours.isEmpty():
-        return _trace_in_tasks(supplies)
-    small = supplies.join(large_hours, "hour_utc", "left_anti")
-    large = materialize(supplies.join(large_hours, "hour_utc", "left_semi"))
-    return _trace_in_tasks(small).unionByName(_trace_by_joins(large))
-
-
-def _trace_in_tasks(supplies: DataFrame) -> DataFrame:
-    return supplies.groupBy("hour_utc").applyInArrow(tracing_kernel.trace_hour, _RESULT)
-
-
-def _trace_by_joins(supplies: DataFrame) -> DataFrame:
-    plants = supplies.where("kg IS NOT NULL").drop("sender")
-    imports = (
-        supplies.where("kg IS NULL")
-        .selectExpr(*_NODE, "sender", "mwh AS import_mwh")
-        .join(
-            plants.selectExpr("region AS sender", "hour_utc", "true AS is_traced"),
-            ["sender", "hour_utc"],
-            "left",
-        )
-    )
-    totals = imports.groupBy(*_NODE).agg(
-        F.expr("sum(import_mwh) FILTER (WHERE is_traced) AS traced"),
-        F.expr("sum(import_mwh) FILTER (WHERE is_traced IS NULL) AS untraced"),
-    )
-    balances = materialize(
-        plants.join(totals, _NODE, "left").selectExpr("*", "mwh + zeroifnull(traced) AS supply")
-    )
-    shares = materialize(
-        imports.where("is_traced")
-        .join(balances, _NODE)
-        .selectExpr(*_NODE, "sender", "import_mwh / supply AS share")
-    )
-    solution = _substitute(balances.selectExpr(*_NODE, "kg / supply AS intensity"), shares)
-    return balances.join(solution, _NODE).selectExpr(
-        *_NODE,
-        "production_co2_kg_per_mwh",
-        "zeroifnull(traced) AS traced_import_mwh",
-        "zeroifnull(untraced) AS untraced_import_mwh",
-        "intensity AS consumption_co2_kg_per_mwh",
-    )
-
-
-def _substitute(own_parts: DataFrame, shares: DataFrame) -> DataFrame:
-    """Follow imports one step further per sweep, until the share left to follow is negligible."""
-    is_unsettled = ~F.isnan("pending") & (F.col("pending") > tracing_kernel.SETTLED_SHARE)
-
-    def with_own_parts(imported_parts: DataFrame) -> DataFrame:
-        return (
-            imported_parts.unionByName(own_parts.withColumn("pending", F.lit(0.0)))
-            .groupBy(*_NODE)
-            .agg(F.sum("intensity").alias("intensity"), F.sum("pending").alias("pending"))
-        )
-
-    def sweep(estimate: DataFrame) -> DataFrame:
-        sent = shares.join(estimate.withColumnRenamed("region", "sender"), ["sender", "hour_utc"])
-        return with_own_parts(
-            sent.selectExpr(*_NODE, "share * intensity AS intensity", "share * pending AS pending")
-        )
-
-    start = with_own_parts(shares.selectExpr(*_NODE, "0d AS intensity", "share AS pending"))
-    return iterate(start, sweep, lambda rows: rows.where(is_unsettled).isEmpty(), _MAX_JOIN_SWEEPS)
+    systems = connected_components(supplies, "region", "sender").toDF("region", "system")
+
+    ship_package(grid.sparkSession)
+    system_hour = F.xxhash64(F.coalesce("system", "region"), "hour_utc")
+    bundle = F.pmod(system_hour, F.lit(supplies.count() // bundle_rows + 1)).alias("bundle")
+    located = salted_lookup(supplies, systems, ["region"], "hour_utc")
+    bundles = located.select(*supplies.columns, bundle).groupBy("bundle")
+    return bundles.applyInArrow(trace_systems, _RESULT)

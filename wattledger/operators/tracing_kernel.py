@@ -1,30 +1,25 @@
-"""Traces the imports of one hour inside a task. See `tracing` for the equations.
-
-This module is sent to the executors by value, so it imports nothing else from the library.
-"""
+"""Traces the imports of whole systems inside a task. See `tracing` for the equations."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # A region is settled once less than this share of its supply is still to be traced to a plant.
-SETTLED_SHARE = 1e-15
+_SETTLED_SHARE = 1e-15
+_SWEEPS = 500
 
-# Regions in tight loops settle slowly. After this many sweeps the rest is solved directly, as
-# soon as it is small enough for a dense matrix.
-_SWEEPS_BEFORE_DIRECT = 100
-_DIRECT_REGIONS = 3000
-_MAX_SWEEPS = 1_000_000
 
-
-def trace_hour(supplies: pa.Table) -> pa.Table:
-    """One row per generating region, from an hour's plants (with `kg`) and imports (without)."""
+def trace_systems(supplies: pa.Table) -> pa.Table:
+    """One row per generating region-hour, from the plants (with `kg`) and imports (without)."""
     is_plant = pc.is_valid(supplies["kg"])
     plants, imports = supplies.filter(is_plant), supplies.filter(pc.invert(is_plant))
     receiver, sender = (
-        pc.index_in(imports[end], plants["region"].combine_chunks()).fill_null(-1).to_numpy()
+        pc.index_in(_nodes(imports, end), _nodes(plants, "region")).fill_null(-1).to_numpy()
         for end in ("region", "sender")
     )
     mwh = imports["mwh"].to_numpy()
@@ -33,9 +28,8 @@ def trace_hour(supplies: pa.Table) -> pa.Table:
         np.bincount(receiver[kind], mwh[kind], minlength=len(plants)).astype(float)
         for kind in (traced, untraced)
     )
-    supply = plants["mwh"].to_numpy() + traced_mwh
-    shares = mwh[traced] / supply[receiver[traced]]
-    intensity = solve(plants["kg"].to_numpy() / supply, receiver[traced], sender[traced], shares)
+    own = plants["kg"].to_numpy(), plants["mwh"].to_numpy()
+    intensity = solve(*own, receiver[traced], sender[traced], mwh[traced])
     return (
         plants.select(["region", "hour_utc", "production_co2_kg_per_mwh"])
         .append_column("traced_import_mwh", pa.array(traced_mwh))
@@ -45,26 +39,73 @@ def trace_hour(supplies: pa.Table) -> pa.Table:
 
 
 def solve(
-    constant: np.ndarray, target: np.ndarray, source: np.ndarray, weight: np.ndarray
+    kg: np.ndarray, own_mwh: np.ndarray, receiver: np.ndarray, sender: np.ndarray, mwh: np.ndarray
 ) -> np.ndarray:
-    """Solve x = constant + W x, where W[target, source] = weight and each row sums to under 1."""
+    """Each region's intensity, given its own CO2 and MWh and the transfers between the regions.
 
-    def mix(values: np.ndarray) -> np.ndarray:
-        return np.bincount(target, weight * values[source], minlength=len(constant))
+    Sweeps of substitution settle all regions but those fed by loops that generate little
+    themselves. Whatever is left is solved exactly, so no input needs more sweeps.
+    """
 
-    values, pending = np.zeros(len(constant)), np.ones(len(constant))
-    for sweep in range(_MAX_SWEEPS):
-        values, pending = constant + mix(values), mix(pending)
-        unsettled = pending > SETTLED_SHARE
-        if not unsettled.any():
-            return values
-        if sweep >= _SWEEPS_BEFORE_DIRECT and unsettled.sum() <= _DIRECT_REGIONS:
-            unsettled &= np.isfinite(values)
-            position = np.cumsum(unsettled) - 1
-            inner = unsettled[target] & unsettled[source]
-            matrix = np.eye(unsettled.sum())
-            matrix[position[target[inner]], position[source[inner]]] -= weight[inner]
-            known = constant + mix(np.where(unsettled, 0.0, values))
-            values[unsettled] = np.linalg.solve(matrix, known[unsettled])
+    def imported(per_mwh: np.ndarray) -> np.ndarray:
+        return np.bincount(receiver, mwh * per_mwh[sender], minlength=len(kg))
+
+    values, pending = np.zeros(len(kg)), np.ones(len(kg))
+    supply = own_mwh + imported(pending)
+    for _ in range(_SWEEPS):
+        values, pending = (kg + imported(values)) / supply, imported(pending) / supply
+        if not (is_open := (pending > _SETTLED_SHARE) & np.isfinite(values)).any():
             return values
-    raise ArithmeticError(f"imports were not traced within {_MAX_SWEEPS} sweeps")
+
+    # To the open regions, what they import from settled ones is as good as their own.
+    kg, own_mwh = kg + imported(np.where(is_open, 0, values)), own_mwh + imported(~is_open)
+    senders = {region: {} for region in np.flatnonzero(is_open).tolist()}
+    for edge in np.flatnonzero(is_open[receiver] & is_open[sender]):
+        senders[receiver[edge]][sender[edge]] = mwh[edge]
+    for region, sent in reversed(_eliminate(kg, own_mwh, senders)):
+        received_kg = sum(amount * values[other] for other, amount in sent.items())
+        values[region] = (kg[region] + received_kg) / (own_mwh[region] + sum(sent.values()))
+    return values
+
+
+def _eliminate(
+    kg: np.ndarray, own_mwh: np.ndarray, senders: dict[int, dict[int, float]]
+) -> list[tuple[int, dict[int, float]]]:
+    """Remove the regions one by one, giving each one's receivers their shares of its supplies.
+
+    This is sparse Gaussian elimination without a subtraction, so tight loops lose no precision.
+    The least connected region goes first. Returns each region with the senders that it had left.
+    """
+    receivers = defaultdict(set)
+    for region, sent in senders.items():
+        for other in sent:
+            receivers[other].add(region)
+
+    def links(region: int) -> int:
+        return len(senders[region]) * len(receivers[region])
+
+    queue, removed = [(links(region), region) for region in senders], []
+    heapify(queue)
+    while queue:
+        queued_links, region = heappop(queue)
+        if links(region) > queued_links:
+            heappush(queue, (links(region), region))
+            continue
+        sent = senders.pop(region)
+        supply = own_mwh[region] + sum(sent.values())
+        for heir in receivers.pop(region):
+            share = senders[heir].pop(region) / supply
+            kg[heir] += share * kg[region]
+            own_mwh[heir] += share * own_mwh[region]
+            for other in sent.keys() - {heir}:
+                senders[heir][other] = senders[heir].get(other, 0) + share * sent[other]
+                receivers[other].add(heir)
+        for other in sent:
+            receivers[other].remove(region)
+        removed.append((region, sent))
+    return removed
+
+
+def _nodes(rows: pa.Table, region: str) -> pa.Array:
+    hour = rows["hour_utc"].cast(pa.int64()).cast(pa.string())
+    return pc.binary_join_element_wise(hour, rows[region].cast(pa.string()), " ").combine_chunks()
