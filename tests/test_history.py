@@ -84,19 +84,28 @@ def test_an_empty_register_closes_every_version(frame):
     assert without_one_open_version(closed, allow_closed=True).isEmpty()
 
 
-def test_history_as_events(frame):
-    versions = frame(
-        FACILITY_HISTORY,
-        ("F", "Mill", "R", "A", None, 1, "1", at(0), at(1)),
-        ("F", "Mill", "S", "B", None, 2, "2", at(1), at(2)),
-        ("F", "Mill", "S", "C", None, 3, "3", at(5), None),
-    )
+def test_copies_as_events(frame):
+    copies = {
+        10: ("Mill", "R", "A", at(0)),
+        30: ("Mill", "R", "A", at(0)),
+        40: ("Mill", "R", "B", at(35)),
+        50: ("Mill", None, "B", at(45)),
+        60: ("Mill", "S", "C", at(55)),
+        70: ("Forge", " s", "C", at(65)),
+    }
+    states = [("F", *record, at(time)) for time, record in copies.items()]
+    states += [("steady", "", "R", "A", None, at(time)) for time in range(10, 90, 10)]
     assert_same_rows(
-        history.facility_changes(versions).drop("facility_id"),
+        history.facility_changes(frame(FACILITY_STATES, *states)),
         [
-            (1, "registered", at(0), None, "A", None, "R"),
-            (2, "updated", at(1), "A", "B", "R", "S"),
-            (2, "removed", at(2), "B", None, "S", None),
-            (3, "returned", at(5), "B", "C", "S", "S"),
+            ("steady", 1, "registered", None, None, "A", None, "R"),
+            ("F", 1, "registered", at(0), None, "A", None, "R"),
+            ("F", 1, "removed", at(20), "A", None, "R", None),
+            ("F", 2, "returned", at(20), "A", "A", "R", "R"),
+            ("F", 3, "sold", at(35), "A", "B", "R", "R"),
+            ("F", 4, "moved", at(45), "B", "B", "R", None),
+            ("F", 5, "sold_and_moved", at(55), "B", "C", None, "S"),
+            ("F", 6, "updated", at(65), "C", "C", "S", "S"),
+            ("F", 6, "removed", at(80), "C", None, "S", None),
         ],
     )

@@ -49,9 +49,7 @@ def extend_history(history: DataFrame, states: DataFrame, times: Sequence[dateti
     """
     if not times:
         return history
-    sightings = _stored_sightings(history, times[0]).unionByName(
-        _new_sightings(states, times), allowMissingColumns=True
-    )
+    sightings = _stored_sightings(history, times[0]).unionByName(_new_sightings(states, times))
     versions = _close_versions(_open_versions(sightings)).where(F.col("copy_no") > _STORED_CLOSED)
     return history.where("valid_to IS NOT NULL").unionByName(versions.select(*history.columns))
 
@@ -61,39 +59,37 @@ def current_facilities(history: DataFrame) -> DataFrame:
     return history.where("valid_to IS NULL").select(*DIM_FACILITIES.columns)
 
 
-def facility_changes(history: DataFrame) -> DataFrame:
-    """The history as events: 'registered', 'updated', 'removed' and 'returned'.
+def facility_changes(states: DataFrame) -> DataFrame:
+    """What the copies of the register show, as events with the owner and region before and after.
 
-    Each row gives the owner and region before and after, so sales and moves can be picked out.
-    A facility that returns without a gap in its validity shows as 'updated'.
+    A version opens as 'registered', 'returned', 'sold', 'moved', 'sold_and_moved' or, if something
+    else changed, 'updated'. It is 'removed' when a copy lacks the facility. Absences are taken
+    from the copies, because a facility that returns unchanged leaves no gap in its history.
     """
-    versions = Window.partitionBy("facility_id").orderBy("version_no")
-    neighbours = history.withColumns(
+    versions = _close_versions(_open_versions(_new_sightings(states, observation_times(states))))
+    in_turn = Window.partitionBy("facility_id").orderBy("copy_no")
+    neighbours = versions.withColumns(
         {
-            "previous": F.lag(F.struct("owner_name", "region", "valid_to")).over(versions),
-            "next_start": F.lead("valid_from").over(versions),
+            "old": F.lag(F.struct("owner_name", "region")).over(in_turn),
+            "ends_stay": ~F.lead("stay_no").over(in_turn).eqNullSafe(F.col("stay_no")),
         }
     )
-    openings = neighbours.selectExpr(
-        "facility_id",
-        "version_no",
-        "CASE WHEN previous IS NULL THEN 'registered'"
-        " WHEN previous.valid_to < valid_from THEN 'returned' ELSE 'updated' END AS change",
-        "valid_from AS changed_at",
-        "previous.owner_name AS old_owner_name",
-        "owner_name AS new_owner_name",
-        "previous.region AS old_region",
-        "region AS new_region",
-    )
-    removals = neighbours.where("valid_to IS NOT NULL AND NOT valid_to <=> next_start").selectExpr(
-        "facility_id",
-        "version_no",
-        "'removed' AS change",
-        "valid_to AS changed_at",
-        "owner_name AS old_owner_name",
-        "region AS old_region",
+    is_sold, has_moved = (F.expr(f"NOT old.{name} <=> {name}") for name in ("owner_name", "region"))
+    change = (
+        F.when(F.isnull("old"), "registered")
+        .when(F.col("arrives"), "returned")
+        .when(is_sold & has_moved, "sold_and_moved")
+        .when(is_sold, "sold")
+        .when(has_moved, "moved")
+        .otherwise("updated")
     )
-    return openings.unionByName(removals, allowMissingColumns=True)
+    removal = F.when(F.expr("ends_stay AND stay_end IS NOT NULL"), "removed")
+    events = """stack(2,
+        opening, valid_from, old.owner_name, owner_name, old.region, region,
+        removal, valid_to, owner_name, NULL, region, NULL
+    ) AS (change, changed_at, old_owner_name, new_owner_name, old_region, new_region)"""
+    labelled = neighbours.withColumns({"opening": change, "removal": removal})
+    return labelled.selectExpr("facility_id", "version_no", events).where("change IS NOT NULL")
 
 
 def _stored_sightings(history: DataFrame, first_time: datetime) -> DataFrame:
@@ -118,6 +114,7 @@ def _new_sightings(states: DataFrame, times: Sequence[datetime]) -> DataFrame:
         stage_facilities(states)
         .join(copies, "observed_at")
         .selectExpr(*FACILITIES.columns, "copy_no", "next_copy_at", "updated_at AS stamp")
+        .withColumn("stored_version_no", F.lit(None).cast("long"))
     )
 
 

@@ -41,8 +41,8 @@ def current_facilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facility_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """When facilities were registered, sold, moved or removed, to explain shifts in totals."""
-    return history.facility_changes(Inputs(spark, folder).history())
+    """When facilities were registered, sold, moved, removed or brought back."""
+    return history.facility_changes(Inputs(spark, folder).read(catalog.FACILITY_STATES))
 
 
 def join_facility_region(spark: SparkSession, folder: str) -> DataFrame:
