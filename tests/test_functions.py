@@ -94,6 +94,7 @@ def test_only_exact_iana_names_are_zones(spark, evaluate):
     assert evaluate(zone, "string", *names, *others) == names + [None] * len(others)
     local_times = evaluate(zones.to_local(clock.timestamp(at(12)), zone), "string", *names)
     assert local_times == [at(12), at(17.5), at(7), at(7)]
+    assert evaluate(zones.to_local(clock.timestamp(at(12)), zone), "string", "ROC") == [at(20)]
 
 
 @pytest.mark.parametrize(

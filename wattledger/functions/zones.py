@@ -9,10 +9,12 @@ from wattledger.functions.clock import hours, seconds_between
 
 # IANA names of fixed offsets that Spark resolves although Java's zone list leaves them out.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
+# IANA names that Java does not know, and zones with the same clocks.
+_ALIASES = {"ROC": "Asia/Taipei", "Factory": "UTC"}
 
 
 def iana_zone(spark: SparkSession, column: str) -> Column:
-    """The column's value where it is exactly an IANA zone name, and null otherwise.
+    """The zone to convert with where the column is exactly an IANA name, and null otherwise.
 
     Spark's conversions also accept offsets and abbreviations and fail on other text, so zones
     from the data pass through here first.
@@ -20,7 +22,8 @@ def iana_zone(spark: SparkSession, column: str) -> Column:
     listed = spark._jvm.String.join(",", spark._jvm.java.time.ZoneId.getAvailableZoneIds())
     names = [name for name in listed.split(",") if not name.startswith("SystemV/")]
     quoted = ", ".join(f"'{name}'" for name in sorted([*names, *_UNLISTED_ZONES]))
-    return F.expr(f"CASE WHEN `{column}` IN ({quoted}) THEN `{column}` END")
+    aliases = " ".join(f"WHEN `{column}` = '{name}' THEN '{z}'" for name, z in _ALIASES.items())
+    return F.expr(f"CASE WHEN `{column}` IN ({quoted}) THEN `{column}` {aliases} END")
 
 
 def to_local(utc: Column, zone: Column) -> Column:

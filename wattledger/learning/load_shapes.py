@@ -15,7 +15,8 @@ from wattledger.runtime.scratch import materialize
 from wattledger.runtime.threads import run_together
 
 _HOURS_OF_DAY = range(24)
-_PROFILES_PER_PARTITION = 200_000
+_LEAST_PARTITIONS = 8
+_PROFILES_PER_PARTITION = 10_000
 # One run of k-means can end in a poor local optimum, so the best of several is kept.
 _STARTS = 3
 
@@ -70,7 +71,7 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The starting centres are drawn partition by partition. A layout that depends on the rows
     # alone therefore gives the same grouping on any cluster.
-    partitions = count // _PROFILES_PER_PARTITION + 1
+    partitions = _LEAST_PARTITIONS + count // _PROFILES_PER_PARTITION
     laid_out = points.repartition(partitions, "facility_id").sortWithinPartitions("facility_id")
 
     def fit(start: int) -> KMeansModel:
