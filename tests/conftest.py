@@ -26,6 +26,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
@@ -36,6 +37,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables, in one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,5 +66,24 @@ def delivery(frame: Callable[..., DataFrame]) -> Callable[..., Delivery]:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """An empty warehouse that splits even the smallest write by day, as a large one would be."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), split_bytes=0)
+    """An empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Has Spark plan as if no table were small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def explain(spark: SparkSession, capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """Gives the physical plan of a frame as text."""
+
+    def plan_of(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return plan_of

@@ -6,10 +6,15 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from wattledger.sources.datasets import Dataset
+
 DAY = date(2025, 3, 30)
 NEXT_DAY = date(2025, 3, 31)
 
 FACTORS = (("coal", 1000.0, False), ("wind", 0.0, True), ("waste", None, None))
+DESCRIPTION = Dataset(
+    "measured", "2025-03", "https://example.org", "CC0-1.0", "Example", "MWh", "UTC", "direct", "R"
+)
 
 
 def at(hours: float) -> datetime:
@@ -29,6 +34,12 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def rewritten_days(before: DataFrame, after: DataFrame) -> set[str]:
+    """The days on which two versions of a stored table do not have the same files."""
+    files = set(before.inputFiles()) ^ set(after.inputFiles())
+    return {file.split("/")[-2].removeprefix("day=") for file in files}
+
+
 def intensities(values: dict[float, float | None], region: str | None = "R") -> list[dict]:
     """Rows of the grid fact with the given intensity at each hour."""
     return [

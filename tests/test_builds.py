@@ -1,4 +1,4 @@
-"""Refreshing, gating, backfilling, restarting and migrating a warehouse."""
+"""Refreshing, checking, restating, restarting and migrating a warehouse."""
 
 import shutil
 from dataclasses import replace
@@ -7,26 +7,37 @@ from functools import partial
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.rows import DAY, NEXT_DAY, at, by_key, column
+from tests.rows import DAY, NEXT_DAY, at, by_key, column, rewritten_days
 from wattledger import catalog
 from wattledger.operators.facility import CO2, facility_fact
-from wattledger.plans import migrate, patching
+from wattledger.plans import migrate
+from wattledger.plans.audit import audit, select_checks
 from wattledger.plans.backfill import backfill
-from wattledger.plans.build import TABLES_ONLY, build, run_deliveries
+from wattledger.plans.build import TABLES_ONLY, RunReport, build, run_deliveries
+from wattledger.plans.deletion import delete_where, withdraw
 from wattledger.plans.drills import STOPS, Interrupted, restart_drill, stop_at
 from wattledger.plans.load import SOURCES, load_delivery
-from wattledger.plans.maintenance import compact, delete_where
+from wattledger.plans.uploads import apply_uploads
 from wattledger.quality.rules import non_negative
+from wattledger.quality.suites import FULL_SUITE
+from wattledger.sources.meter_uploads import HEADER
 from wattledger.sources.warehouse import Warehouse
 
-TOUCHED_HOURS = replace(TABLES_ONLY, by_watermark=False)
+DATED = (
+    catalog.GRID_FACT,
+    catalog.FACILITY_FACT,
+    catalog.FACILITY_DAILY,
+    catalog.CLEANER_WINDOWS,
+    catalog.REGION_DAILY,
+)
+NO_NEGATIVE_LOAD = {catalog.STAGE_FACILITY_LOAD: [non_negative("load_mwh")]}
 
 
 @pytest.fixture(scope="module")
 def built_once(spark, frame, delivery, tmp_path_factory):
     """Region R burns coal and S has wind. F, in R, uses 1 MWh in one hour of each of two days."""
     folder = tmp_path_factory.mktemp("built")
-    warehouse = Warehouse(spark, str(folder), split_bytes=0)
+    warehouse = Warehouse(spark, str(folder))
     generation = [
         (f"{region}{hour}", region, at(hour), fuel, 1.0, at(hour + 1))
         for region, fuel in (("R", "coal"), ("S", "wind"))
@@ -41,7 +52,7 @@ def built_once(spark, frame, delivery, tmp_path_factory):
 
 @pytest.fixture
 def built(spark, built_once, tmp_path):
-    return Warehouse(spark, str(shutil.copytree(built_once, tmp_path / "built")), split_bytes=0)
+    return Warehouse(spark, str(shutil.copytree(built_once, tmp_path / "built")))
 
 
 def daily_co2(warehouse):
@@ -61,33 +72,120 @@ def test_the_watermark_misses_what_a_full_refresh_finds(built, delivery, arrival
     assert daily_co2(built) == {DAY: 250, NEXT_DAY: 250}
 
 
-def test_touched_hours_include_backdated_ones_and_spare_other_days(built, delivery):
-    before = built.latest()
-    load_delivery(built, delivery(2, [wind(0, None)]))
-    build(built, TOUCHED_HOURS)
-    assert daily_co2(built) == {DAY: 250, NEXT_DAY: 1000}
-    for table in (catalog.GRID_FACT, catalog.FACILITY_FACT, catalog.CLEANER_WINDOWS):
-        assert built.latest().changed_days(table, before) == {str(DAY)}
+def test_an_emptied_grid_fact_and_a_deleted_facility_hour_return(built):
+    delete_where(built, catalog.GRID_FACT, "true")
+    delete_where(built, catalog.FACILITY_FACT, f"date(hour_utc) = '{DAY}'")
+    build(built, TABLES_ONLY)
+    assert built.read(catalog.GRID_FACT).count() == 12
+    assert daily_co2(built) == {DAY: 1000, NEXT_DAY: 1000}
+
+
+def test_a_refresh_by_watermark_spares_the_days_without_arrivals(built, delivery):
+    before = built.read(catalog.GRID_FACT)
+    run_deliveries(built, [delivery(2, [wind(24, at(30))])], TABLES_ONLY)
+    assert rewritten_days(before, built.read(catalog.GRID_FACT)) == {str(NEXT_DAY)}
+    regional = built.read(catalog.REGION_DAILY).where("region = 'R'")
+    assert by_key(regional, "date_utc", "generation_mwh") == {DAY: 3, NEXT_DAY: 6}
 
 
-def test_deleted_readings_leave_the_facts_and_marts(built):
-    delete_where(built, catalog.GRID_GENERATION, "reading_id = 'R0'")
-    delete_where(built, catalog.FACILITY_LOAD, "reading_id = 'F24'")
-    build(built, TOUCHED_HOURS)
-    assert daily_co2(built) == {DAY: None}
+def test_a_delivery_with_a_lower_id_is_loaded_or_refused_once(built, delivery):
+    late = [delivery(-1, [wind(0, at(1))]), delivery(0, load=[("F1", "F", at(1), 500.0, None)])]
+    receipts = run_deliveries(built, late, TABLES_ONLY).receipts
+    assert [(each.batch_id, each.status) for each in receipts] == [(-1, "refused"), (0, "loaded")]
+    assert daily_co2(built) == {DAY: 1500, NEXT_DAY: 1000}
+    assert run_deliveries(built, late, TABLES_ONLY).receipts == []
+
+
+def test_withdrawn_readings_leave_the_facts_and_marts(built, delivery):
+    run_deliveries(built, [delivery(2, load=[("more", "F", at(0), 3000.0, at(30))])], TABLES_ONLY)
+    before = built.latest()
+    withdraw(built, generation="reading_id = 'R1'", load="reading_id = 'more'")
+    assert daily_co2(built) == {DAY: 1000, NEXT_DAY: 1000}
     windows = built.read(catalog.CLEANER_WINDOWS).where("region = 'R'")
     assert column(windows, "date_utc") == [NEXT_DAY]
+    for table in DATED:
+        assert rewritten_days(before.read(table), built.read(table)) == {str(DAY)}
+
+    for days in ({str(DAY), str(NEXT_DAY)}, set()):
+        mart = built.read(catalog.FACILITY_DAILY)
+        withdraw(built, generation="reading_id = 'R0'", load="reading_id = 'F24'")
+        assert daily_co2(built) == {DAY: None}
+        assert rewritten_days(mart, built.read(catalog.FACILITY_DAILY)) == days
+    assert built.latest().entry(catalog.FACILITY_HISTORY) == before.entry(catalog.FACILITY_HISTORY)
+
+
+def test_uploads_reach_the_daily_mart_with_a_receipt_each(built, frame):
+    def line(reading_id, local_hour, zone="UTC", arrival=at(40)):
+        return f"{reading_id},F,{at(local_hour)},{zone},2000,{arrival}"
+
+    good = [
+        HEADER,
+        line("newer", 0),
+        line("first", 1, arrival=at(-99)),
+        line("older", 24, arrival=at(0)),
+        line("F0", 2),
+        line("half", 6, "Asia/Kolkata"),
+        line("gap", 2, "Europe/Vienna"),
+    ]
+    files = [*(("good", text) for text in good), ("bad", line("lost", 25)), ("bad", "junk")]
+    lines = frame(catalog.METER_CSV_LINES, *((n, *each) for n, each in enumerate(files)))
+    receipts, failed_files = apply_uploads(built, lines)
+    assert_same_rows(
+        receipts.select("reading_id", "outcome", "replaced_reading_id", "day_co2_kg"),
+        [
+            ("newer", "current", "F0", 4000.0),
+            ("first", "current", None, 4000.0),
+            ("older", "superseded", None, None),
+            ("F0", "already_stored", None, None),
+            ("half", "off_hour", None, None),
+            ("gap", "skipped", None, None),
+        ],
+    )
+    assert_same_rows(failed_files, [("bad", 1)])
+    assert set(column(built.read(catalog.UPLOADS_SET_ASIDE), "reading_id")) == {"F0", "half", "gap"}
+    apply_uploads(built, lines)
+    assert daily_co2(built) == {DAY: 4000, NEXT_DAY: 1000}
+    assert built.read(catalog.FACILITY_LOAD).count() == 5
+
+
+def test_the_recurring_run_records_what_each_delivery_broke(built, delivery):
+    checked = replace(TABLES_ONLY, suite=NO_NEGATIVE_LOAD, targets=(catalog.STAGE_FACILITY_LOAD,))
+    deliveries = [
+        delivery(2, load=[("sound", "F", at(1), 1.0, None)]),
+        delivery(3, [wind(0, at(1))], [("refused", "F", at(1), -1.0, None)]),
+        delivery(4, load=[("negative", "F", at(1), -1.0, None)]),
+    ]
+    assert run_deliveries(built, deliveries, checked).failed
+    delete_where(built, catalog.FACILITY_LOAD, "load_kwh < 0")
+    assert not build(built, checked).failed
+    assert_same_rows(
+        built.read(catalog.CHECK_HISTORY).drop(*catalog.CHECK_RESULTS.key),
+        [(0, 2, 0, True, None), (1, 4, 1, False, 1), (2, None, 0, True, -1)],
+    )
+
+
+def test_an_audit_finds_damage_and_changes_nothing(built, warehouse):
+    suite = select_checks(FULL_SUITE, ["stage_generation"], ["relationships", "non_negative"])
+    assert not audit(built, suite).failed
+    delete_where(built, catalog.FUEL_FACTORS, "fuel_type = 'coal'")
+    before = built.latest().number
+    report = audit(built, suite)
+    assert report.failed and [result.failures for result in report.results] == [0, 6]
+    assert built.latest().number == before
+    with pytest.raises(ValueError, match="no checks match stage_generatoin"):
+        select_checks(FULL_SUITE, ["stage_generatoin"])
+    with pytest.raises(LookupError, match="grid_generation has not been published"):
+        audit(warehouse, suite)
 
 
 def test_a_move_restates_all_days_of_the_facility(built, delivery):
-    run_deliveries(built, [delivery(2, facilities=[("F", "Mill", " s", "A", at(30))])])
+    move = delivery(2, facilities=[("F", "Mill", " s", "A", at(30))])
+    run_deliveries(built, [move], TABLES_ONLY)
     assert daily_co2(built) == {DAY: 0, NEXT_DAY: 0}
     assert by_key(built.read(catalog.FACILITY_HISTORY), "version_no", "region") == {1: "R", 2: "S"}
 
 
-@pytest.mark.parametrize("budget", [0, 3, 99], ids=["no day", "some days", "every day"])
-def test_patching_gives_what_a_rebuild_would(built, delivery, monkeypatch, budget):
-    monkeypatch.setattr(patching, "BROADCAST_KEYS", budget)
+def test_refreshing_gives_what_a_rebuild_would(built, delivery):
     strangers = [(f"G{hour}", "G", at(hour), 500.0, None) for hour in (0, 1, 25)]
     keyless = [("a", None, None, 1.0, None), ("b", None, None, 2.0, None)]
     correction = ("more", "F", at(0), 2000.0, at(30))
@@ -126,8 +224,7 @@ def test_the_register_cannot_be_observed_in_the_past(built, delivery):
 
 
 def test_the_gate_holds_back_one_branch_which_later_catches_up(built, delivery):
-    suite = {catalog.STAGE_FACILITY_LOAD: [non_negative("load_mwh")]}
-    gated = replace(TABLES_ONLY, suite=suite, gate=True)
+    gated = replace(TABLES_ONLY, suite=NO_NEGATIVE_LOAD, gate=True)
     load_delivery(built, delivery(2, [wind(0, at(30))], [("bad", "F", at(24), -1.0, at(30))]))
 
     report = build(built, gated)
@@ -152,10 +249,15 @@ def test_a_backfill_restates_its_dates_only_and_outlasts_later_corrections(built
         assert daily_co2(built) == {DAY: 1000, NEXT_DAY: 800}
     windows = built.read(catalog.CLEANER_WINDOWS).where("region = 'R'")
     assert by_key(windows, "date_utc", "best_co2_kg_per_mwh") == {DAY: 1000, NEXT_DAY: 800}
-    assert not built.latest().changed_days(catalog.FACILITY_HISTORY, before)
+    assert built.latest().entry(catalog.FACILITY_HISTORY) == before.entry(catalog.FACILITY_HISTORY)
+    for table in DATED:
+        assert rewritten_days(before.read(table), built.read(table)) == {str(NEXT_DAY)}
 
-    run_deliveries(built, [delivery(2, [wind(24, at(30))])])
-    assert daily_co2(built) == {DAY: 1000, NEXT_DAY: 200}
+    run_deliveries(built, [delivery(2, [wind(0, at(30)), wind(24, at(30))])], TABLES_ONLY)
+    assert daily_co2(built) == {DAY: 250, NEXT_DAY: 200}
+    factors = frame(catalog.FUEL_FACTORS, ("coal", 400.0, False), ("wind", 0.0, True))
+    build(built, replace(TABLES_ONLY, factors=factors, full_refresh=True))
+    assert daily_co2(built) == {DAY: 100, NEXT_DAY: 200}
 
 
 @pytest.fixture
@@ -167,25 +269,22 @@ def corrections(delivery):
 def test_a_stop_between_the_logs_shows_none_of_the_delivery(built, corrections):
     before = built.latest().number
     with pytest.raises(Interrupted):
-        run_deliveries(built.reopen(partial(stop_at, STOPS[0])), corrections)
+        run_deliveries(built.reopen(partial(stop_at, STOPS[0])), corrections, TABLES_ONLY)
     assert built.latest().number == before
 
 
 def test_restarts_lose_and_double_nothing(built, corrections):
     stops = [*STOPS, (catalog.FACILITY_HISTORY, "written"), (catalog.FACILITY_DAILY, "writing")]
-    assert restart_drill(built, corrections, stops) == len(stops)
+    restart_drill(built, corrections, stops)
     assert daily_co2(built) == {DAY: 500, NEXT_DAY: 1000}
     counts = [built.read(table).count() for table in (*SOURCES, catalog.FACILITY_HISTORY)]
     assert counts == [13, 3, 1, 2]
-    assert run_deliveries(built, corrections) == []
+    assert run_deliveries(built, corrections) == RunReport([], [])
 
 
-def test_compacting_a_log_causes_no_refresh(built, corrections):
-    run_deliveries(built, corrections)
-    before = built.latest().number
-    compact(built, catalog.GRID_GENERATION)
-    build(built, TABLES_ONLY)
-    assert built.latest().number == before + 1
+def test_a_drill_that_never_stops_fails(built, corrections):
+    with pytest.raises(RuntimeError, match="never stopped with grid_regions writing"):
+        restart_drill(built, corrections, [(catalog.GRID_REGIONS, "writing")])
 
 
 def test_a_migration_copies_everything_once(built, warehouse, frame, tmp_path):

@@ -16,19 +16,25 @@ def run(spark, tmp_path, monkeypatch, capsys):
     return command
 
 
-def test_load_build_and_report(run, data_root, tmp_path):
+def test_load_build_check_and_report(run, data_root, tmp_path):
     inputs = data_root / "sf0.001"
-    assert "facility_load: attached" in run("init", inputs)[1]
+    assert "facility_load: copied" in run("init", inputs, "--name", "command")[1]
     assert run("load", inputs, 1)[0] == 0
     assert "facility_load: already stored" in run("init", inputs)[1]
 
     status, output = run("load", inputs, 2)
     assert status == 1 and "refused" in output
-    status, output = run("build", "--gate")
+    status, output = run("run", inputs, "--gate")
     assert status == 1 and "facility_emissions_daily: skipped" in output
+    assert "delivery 3: loaded" in output and "delivery 2" not in output
     status, output = run("build")
-    assert status == 0 and "of 81 checks found failures" in output
+    assert status == 1 and "of 91 checks found failures" in output
 
+    assert run("check", "--relation", "dim_facilities") == (0, "0 of 2 checks found failures\n")
+    status, output = run("check", "--check", "grid_days")
+    assert status == 1 and "grid_intensity_hourly: grid_days(*) found" in output
+
+    assert "failed_checks" in run("sql", "SELECT * FROM command_marts.region_daily")[1]
     assert "difference_vs_18utc_kg" in run("report", "windows")[1]
     run("report", "named", "--csv", tmp_path / "report")
     assert next((tmp_path / "report").glob("*.csv")).read_text().startswith("facility_name,")

@@ -13,7 +13,13 @@ from wattledger.catalog import (
     GRID_GENERATION,
     LOAD_BATCHES,
 )
-from wattledger.operators.landing import is_stale, with_facilities_upserted, with_readings_landed
+from wattledger.operators.landing import (
+    is_stale,
+    tally,
+    with_facilities_upserted,
+    with_readings_landed,
+)
+from wattledger.plans.deletion import delete_where
 from wattledger.plans.load import SOURCES, load_delivery
 
 TIMES = [None, at(0), at(1), at(2)]
@@ -71,7 +77,7 @@ def test_a_backlog_of_facilities_merges_as_its_deliveries_would_in_turn(frame):
 )
 def test_staleness(frame, stored, delivered, stale):
     def log(arrivals):
-        return frame(GRID_GENERATION, *({"ingested_at": time} for time in arrivals))
+        return tally(frame(GRID_GENERATION, *({"ingested_at": time} for time in arrivals)))
 
     assert is_stale(log(stored), log(delivered)) is stale
 
@@ -80,7 +86,7 @@ def test_receipts_of_a_new_a_stale_and_a_later_delivery(delivery, warehouse):
     def load(batch_id, arrival):
         generated = (f"g{batch_id}", "R", at(0), "coal", 1.0, arrival)
         sent = delivery(batch_id, [generated] * 2, [], [("F", "Mill", "R", "Owner", at(batch_id))])
-        return load_delivery(warehouse, sent).summary().drop("batch_id")
+        return [line[1:] for line in load_delivery(warehouse, sent).lines]
 
     assert_same_rows(
         load(1, at(5)),
@@ -91,6 +97,7 @@ def test_receipts_of_a_new_a_stale_and_a_later_delivery(delivery, warehouse):
         ],
     )
     assert all(warehouse.read(table).schema == table.schema for table in SOURCES)
+    stored = warehouse.latest().tables
     assert_same_rows(
         load(2, at(4)),
         [
@@ -99,7 +106,7 @@ def test_receipts_of_a_new_a_stale_and_a_later_delivery(delivery, warehouse):
             ("facilities", "refused", 1, 0, 0, 1),
         ],
     )
-    assert warehouse.latest().number == 1
+    assert warehouse.latest().tables == stored
     assert_same_rows(
         load(3, at(5)),
         [
@@ -108,3 +115,6 @@ def test_receipts_of_a_new_a_stale_and_a_later_delivery(delivery, warehouse):
             ("facilities", "loaded", 1, 0, 1, 1),
         ],
     )
+
+    delete_where(warehouse, GRID_GENERATION, "true")
+    assert load(2, at(4))[0] == ("grid_generation", "loaded", 2, 1, 0, 1)

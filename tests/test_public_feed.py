@@ -1,16 +1,17 @@
 """Mapping and landing a public generation feed. The feed and its records are made up."""
 
 import json
+from dataclasses import astuple
 
 from tests.comparison import assert_same_rows
-from tests.rows import at, by_key, column
-from wattledger.catalog import FEED_PROVENANCE, FEED_REJECTS, GRID_GENERATION
+from tests.rows import DESCRIPTION, at, by_key, column
+from wattledger.catalog import DATASETS, FEED_PROVENANCE, FEED_REJECTS, GRID_GENERATION
 from wattledger.operators.revisions import latest_generation
 from wattledger.runtime.frames import small_frame
 from wattledger.sources.public_feed import Feed, map_feed
 from wattledger.streaming.jobs import land_public_feed
 
-FEED = Feed("example", "2025-03", "CC0-1.0", fuels={"WND": "wind"}, regions={"N1": "NORTH"})
+FEED = Feed("example", DESCRIPTION, fuels={"WND": "wind"}, regions={"N1": "NORTH"})
 
 
 def record(**changes):
@@ -74,8 +75,9 @@ def test_retrieval_resumes_and_overlapping_pages_add_nothing(spark, warehouse, t
     log = warehouse.read(GRID_GENERATION)
     sourced = log.join(warehouse.read(FEED_PROVENANCE), "reading_id")
     assert_same_rows(
-        sourced.select("generation_mwh", "file_name", "dataset", "licence"),
+        sourced.select("generation_mwh", "file_name", "dataset", "license"),
         [(1.5, "1.json", "example", "CC0-1.0"), (0.5, "2.json", "example", "CC0-1.0")],
     )
     assert column(latest_generation(log), "generation_mwh") == [0.5]
     assert_same_rows(warehouse.read(FEED_REJECTS), [("1.json", "cut off", "not_json")])
+    assert_same_rows(warehouse.read(DATASETS), [("grid_generation", *astuple(DESCRIPTION))])

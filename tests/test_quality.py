@@ -19,11 +19,11 @@ def failures(table, checked, relations):
     return [result.failures for result in verdict.results]
 
 
-def test_the_suites_hold_81_distinct_checks():
-    parts = (suites.INPUT_SUITE, suites.GRID_SUITE, suites.FACILITY_SUITE)
-    assert [sum(map(len, suite.values())) for suite in parts] == [34, 24, 23]
+def test_the_suites_hold_91_distinct_checks():
+    parts = (suites.INPUT_SUITE, suites.GRID_SUITE, suites.FACILITY_SUITE, suites.REGION_SUITE)
+    assert [sum(map(len, suite.values())) for suite in parts] == [34, 24, 23, 10]
     named = {(t.name, r.name, r.column) for t, listed in suites.FULL_SUITE.items() for r in listed}
-    assert len(named) == 81
+    assert len(named) == 91
 
 
 def test_general_rules(frame):
@@ -75,12 +75,14 @@ def test_grid_days_count_distinct_hours(frame):
 def test_a_region_day_with_an_unweighted_intensity_is_caught(frame):
     days = frame(
         catalog.REGION_DAILY,
-        ("weighted", DAY, 24, 4.0, 1000.0, 250.0),
-        ("unknown", DAY, 24, 4.0, None, None),
-        ("plain mean", DAY, 24, 4.0, 1000.0, 500.0),
-        ("short", DAY, 23, None, None, None),
+        ("weighted", DAY, 24, 4.0, 1000.0, 250.0, 0),
+        ("unknown", DAY, 24, 4.0, None, None, 2),
+        ("plain mean", DAY, 24, 4.0, 1000.0, 500.0, 1),
+        ("short", DAY, 23, None, None, None, 4),
     )
     assert column(rules.region_days().offenders(days), "region") == ["plain mean", "short"]
+    regional = suites.REGION_SUITE[catalog.REGION_DAILY]
+    assert_same_rows(rules.with_failed_checks(days.drop("failed_checks"), regional), days)
 
 
 def test_rules_on_the_daily_mart(frame):
@@ -199,8 +201,11 @@ def test_every_reading_is_either_accepted_or_quarantined(dirty_warehouse):
     assert column(dirty_warehouse.read(catalog.QUARANTINED_LOAD), "load_mwh") == [1.0, 1.0]
 
 
-def test_a_split_that_does_not_add_up_is_not_published(frame, dirty_warehouse):
-    dirty_warehouse.publish_table(catalog.FUEL_FACTORS, frame(catalog.FUEL_FACTORS, *FACTORS * 2))
+def test_a_split_that_does_not_add_up_is_not_published(dirty_warehouse, monkeypatch):
+    def undecided(staged, *_):
+        return staged.selectExpr("*", "string(NULL) AS reasons")
+
+    monkeypatch.setattr("wattledger.plans.quarantine.with_fault_reasons", undecided)
     with pytest.raises(RuntimeError, match="stage_generation has 2 rows"):
         quarantine_readings(dirty_warehouse)
     assert not dirty_warehouse.latest().has(catalog.ACCEPTED_LOAD)

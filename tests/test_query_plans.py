@@ -1,11 +1,19 @@
-"""The plans that large inputs get: no scan counts as narrow, and nothing as small."""
+"""The plans that large inputs get."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql
+from wattledger import catalog
+from wattledger.plans.build import BuildOptions, build
+from wattledger.plans.load import SOURCES, land
+from wattledger.plans.refresh import refresh_grid
+from wattledger.quality.faults import with_fault_reasons
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
+from wattledger.queries.inputs import Inputs
 from wattledger.queries.statements import load_statements
-from wattledger.runtime import frames
 
 
 @pytest.fixture
@@ -14,31 +22,30 @@ def folder(data_root):
 
 
 @pytest.fixture
-def plan(spark, folder, capsys):
-    def explain(query):
-        query(spark, folder).explain()
-        return capsys.readouterr().out
-
-    return explain
+def inputs(spark, folder):
+    return Inputs(spark, folder)
 
 
 @pytest.fixture
-def wide_scans(monkeypatch):
-    monkeypatch.setattr(frames, "NARROW_SCAN_BYTES", -1)
+def plan(spark, folder, explain):
+    return lambda query: explain(query(spark, folder))
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def executed(spark, monkeypatch):
+    """Gathers the frames that are written or collected while the test runs."""
+    frames, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
 
+    def noted(rows):
+        frames.append(rows)
+        return rows
 
-def test_a_narrow_log_becomes_the_grid_fact_in_one_shuffle(plan):
-    assert plan(grid.grid_totals_hourly).count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: DataFrameWriter(noted(rows))))
+    monkeypatch.setattr(frame_type, "collect", lambda rows: collect(noted(rows).select("*")))
+    return frames
 
 
-@pytest.mark.usefixtures("wide_scans")
 @pytest.mark.parametrize(
     "query", [readings.latest_generation, readings.latest_load, grid.grid_totals_hourly]
 )
@@ -47,14 +54,59 @@ def test_revisions_are_reduced_before_the_first_shuffle(plan, query):
     assert "row_number(), 1, Partial" in before_first_shuffle
 
 
-@pytest.mark.usefixtures("wide_scans")
 def test_filters_and_column_choices_reach_the_scans(plan):
     assert "EqualNullSafe(facility_id,S0000000)" in plan(reports.point_lookup)
     assert "struct<facility_id:string,hour_utc:timestamp_ntz>" in plan(monitoring.meter_gaps)
     assert "md5" not in plan(checks.check_facility_days)
 
 
-@pytest.mark.usefixtures("wide_scans", "no_broadcasts")
+def test_a_lookup_reads_one_day_of_both_logs(plan):
+    bounds = "GreaterThanOrEqual(hour_utc,2025-03-26T00:00), LessThan(hour_utc,2025-03-27T00:00)"
+    assert plan(reports.point_lookup).count(bounds) == 2
+
+
+def test_a_refresh_scans_by_arrival_and_day_and_does_not_shuffle_what_it_keeps(
+    inputs, executed, explain
+):
+    with inputs.warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS).transaction() as tx:
+        for _ in range(3):
+            executed.clear()
+            refresh_grid(tx)
+    plans = "".join(map(explain, executed))
+    scans = re.findall(r"FileScan.*/grid_(?:generation|intensity_hourly)/.*", plans)
+    is_bounded = re.compile(r"GreaterThanOrEqual\(ingested_at|PartitionFilters: \[[^]]*day").search
+    assert len(scans) == 4 and all(map(is_bounded, scans))
+    assert re.search("BroadcastHashJoin.*LeftAnti", plans)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_landing_filters_the_stored_ids_before_it_shuffles_them(inputs, executed, explain):
+    with inputs.warehouse(catalog.FACILITY_LOAD).transaction() as tx:
+        for batch in list(inputs.batches(catalog.FACILITY_LOAD).values())[:2]:
+            executed.clear()
+            land(tx, catalog.FACILITY_LOAD, batch)
+        first_write = tx.entry(catalog.FACILITY_LOAD).folders[0]
+    [plan] = [text for text in map(explain, executed) if first_write in text]
+    below_last_shuffle = plan.partition(first_write)[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*_bloom_word", below_last_shuffle)
+
+
+def test_a_build_resolves_the_revisions_of_each_log_once(inputs, executed, explain):
+    warehouse = inputs.warehouse(*SOURCES, catalog.FUEL_FACTORS, catalog.GRID_REGIONS)
+    build(warehouse, BuildOptions(totals=True))
+    plans = "".join(map(explain, executed))
+    assert len(re.findall(r"WindowGroupLimit.*reading_id#\d+ DESC.*Final", plans)) == 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_meter_log_is_joined_to_its_unknown_keys_and_not_to_the_register(inputs, plan, explain):
+    register = inputs.read(catalog.FACILITIES)
+    judged = with_fault_reasons(inputs.staged_load(), "load_mwh", "facility_id", register)
+    for text in (plan(checks.check_relationships), explain(judged)):
+        assert "facility_load.parquet" in text and "facilities.parquet" not in text
+
+
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(
     "query",
     [
@@ -69,6 +121,8 @@ def test_filters_and_column_choices_reach_the_scans(plan):
 )
 def test_large_plans_stay_distributed_and_give_the_same_rows(spark, folder, plan, query):
     text = plan(query)
-    for hazard in ("Broadcast", "CartesianProduct", "SinglePartition", "EvalPython"):
+    for hazard in ("CartesianProduct", "SinglePartition", "EvalPython"):
         assert hazard not in text
+    # Only a Bloom filter, whose size is fixed, may be broadcast.
+    assert all("_bloom_word" in join for join in re.findall(r"Broadcast\w+Join.*", text))
     assert_matches_sql(query(spark, folder), load_statements()[query.__name__], folder)

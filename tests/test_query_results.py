@@ -2,13 +2,15 @@
 
 import inspect
 import pkgutil
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, tuples
 from wattledger import queries
+from wattledger.queries.builds import delivery_quality_history
 from wattledger.queries.statements import load_statements
 
 STATEMENTS = load_statements()
@@ -25,7 +27,9 @@ def comparisons(request, spark, data_root):
     """Runs the selected comparisons side by side, since one small query leaves most cores idle."""
     folder = str(data_root / "sf0.01")
     selected = [
-        item.callspec.params["name"] for item in request.session.items if item.path == request.path
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.path == request.path and "comparisons" in item.fixturenames
     ]
 
     def compare(name):
@@ -39,3 +43,19 @@ def comparisons(request, spark, data_root):
 @pytest.mark.parametrize("name", STATED_QUERIES)
 def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+def test_the_quality_history_starts_with_the_suites_and_follows_loaded_deliveries(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    history = delivery_quality_history(spark, folder).collect()
+    suites = (STATEMENTS[f"check_suite_{name}"] for name in ("inputs", "grid", "facility"))
+    first = [row for sql in suites for row in tuples(run_sql(sql, folder))]
+    assert_same_rows([row[2:7] for row in history if row.run_no == 0], first)
+
+    verdicts = sorted(tuples(run_sql(STATEMENTS["delivery_verdicts"], folder)))
+    runs = enumerate([None, *(batch_id for batch_id, is_loaded in verdicts if is_loaded)])
+    assert Counter(row[:2] for row in history) == dict.fromkeys(runs, 81)
+    failures = {(row.run_no, *row[2:5]): row.failures for row in history}
+    for row in history:
+        previous = failures.get((row.run_no - 1, *row[2:5]))
+        assert row.failures_change == (None if previous is None else row.failures - previous)

@@ -77,7 +77,7 @@ def test_a_day_that_loses_its_last_window_is_removed(inbox, prepared):
     assert caught_up(job, prepared, catalog.CLEANER_WINDOWS).isEmpty()
 
 
-def test_an_increment_counts_once_however_often_it_is_offered(frame, inbox, prepared):
+def test_a_file_counts_once_however_often_it_is_offered(inbox, prepared, tmp_path):
     stream, send = inbox(catalog.FACILITY_LOAD)
     job = jobs.monitor_meter_arrivals(stream)
     rows = [("a", "F", at(-22), 1.0, at(2)), ("b", "?", at(-22), -1.0, at(2.5)), {}]
@@ -89,10 +89,33 @@ def test_an_increment_counts_once_however_often_it_is_offered(frame, inbox, prep
 
     send(*rows)
     with pytest.raises(Exception, match="lost the cluster"):
-        StreamJob(job.name, stream, apply_and_fail).start(prepared).awaitTermination()
+        StreamJob(job.name, job.rows, apply_and_fail).start(prepared).awaitTermination()
     assert_same_rows(caught_up(job, prepared, catalog.METER_ARRIVALS), expected)
-    job.commit(prepared, frame(catalog.FACILITY_LOAD, *rows), number=0)
-    assert_same_rows(prepared.read(catalog.METER_ARRIVALS), expected)
+
+    send(("c", "F", at(5), 1.0, at(6)))
+    job.start(prepared, checkpoint=str(tmp_path / "new checkpoint")).awaitTermination()
+    assert_same_rows(prepared.read(catalog.METER_ARRIVALS), [*expected, (at(6), 1, 0, 0, 0, 0)])
+
+
+def test_an_increment_is_applied_once_per_checkpoint(frame, warehouse):
+    applied, rows = [], frame(catalog.FACILITY_LOAD)
+    for offer in (("first", 0), ("first", 0), ("first", 1), ("second", 0), ("first", 1)):
+        job = StreamJob("noted", rows, lambda _tx, _rows, offer=offer: applied.append(offer))
+        job.commit(warehouse, rows, *offer)
+    assert applied == [("first", 0), ("first", 1), ("second", 0)]
+
+
+def test_copies_of_the_register_extend_the_history(inbox, warehouse):
+    stream, send = inbox(catalog.FACILITY_STATES)
+    job = jobs.keep_facility_history(stream)
+    send(("F", "Mill", "R", "A", at(0), at(1)), ("G", "Forge", "R", "A", at(0), at(1)))
+    caught_up(job, warehouse, catalog.FACILITY_HISTORY)
+    send(("F", "Mill", "R", "B", at(2), at(3)))
+    history = caught_up(job, warehouse, catalog.FACILITY_HISTORY)
+    assert_same_rows(
+        history.select("facility_id", "owner_name", "valid_from", "valid_to"),
+        [("F", "A", at(0), at(2)), ("F", "B", at(2), None), ("G", "A", at(0), at(3))],
+    )
 
 
 def test_a_running_stream_picks_up_new_files(inbox, warehouse):

@@ -1,4 +1,4 @@
-"""Publishing, changing and tidying stored tables."""
+"""Publishing and changing stored tables, and keeping intermediate rows."""
 
 from datetime import date
 from pathlib import Path
@@ -9,11 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import DAY, FACTORS, NEXT_DAY, at, by_key, column
-from wattledger.catalog import FACILITY_LOAD, FUEL_FACTORS, LATEST_LOAD, STAGE_FACILITY_LOAD
-from wattledger.plans.load import land
-from wattledger.plans.maintenance import compact, delete_where, superseded_folders
-from wattledger.plans.relations import publish_view
+from tests.rows import DAY, FACTORS, NEXT_DAY, at, column, rewritten_days
+from wattledger.catalog import FACILITY_LOAD, FUEL_FACTORS, LATEST_LOAD
+from wattledger.plans.deletion import delete_where
 from wattledger.plans.scope import merge_rows
 from wattledger.runtime.scratch import iterate, materialized, shared_folder
 from wattledger.sources.days import UNDATED, day_range
@@ -34,14 +32,9 @@ def folders_of(rows):
     return {Path(urlparse(file).path).parent for file in rows.inputFiles()}
 
 
-@pytest.fixture(params=["written", "attached"])
-def with_log(request, frame, warehouse, tmp_path):
-    with warehouse.transaction() as tx:
-        if request.param == "written":
-            tx.append(FACILITY_LOAD, frame(FACILITY_LOAD, *LOG))
-        else:
-            frame(FACILITY_LOAD, *LOG).write.parquet(str(tmp_path / "outside"))
-            tx.attach(FACILITY_LOAD, str(tmp_path / "outside"))
+@pytest.fixture
+def with_log(frame, warehouse):
+    warehouse.publish_table(FACILITY_LOAD, frame(FACILITY_LOAD, *LOG))
     return warehouse
 
 
@@ -80,32 +73,16 @@ def test_descriptions_are_stored_with_the_table_and_in_its_files(spark, frame, w
     assert spark.read.parquet(stored.inputFiles()[0]).schema == FACILITY_LOAD.schema
 
 
-def test_reading_and_replacing_single_days(frame, with_log):
-    first_day = day_range(DAY, DAY)
+def test_reading_and_replacing_single_days(frame, with_log, explain):
+    first_day, before = day_range(DAY, DAY), with_log.read(FACILITY_LOAD)
+    assert f"= {DAY})], PushedFilters" in explain(with_log.read(FACILITY_LOAD, first_day))
     assert ids(with_log.read(FACILITY_LOAD, first_day | {UNDATED})) == ["first", "undated"]
     assert ids(with_log.read(FACILITY_LOAD, frozenset())) == []
     with with_log.transaction() as tx:
         tx.replace(FACILITY_LOAD, frame(FACILITY_LOAD, ("new", "F", at(2), 3.0, None)), first_day)
     assert ids(with_log.read(FACILITY_LOAD)) == ["new", "second", "undated"]
-    assert len(folders_of(with_log.read(FACILITY_LOAD, first_day))) == 1
-    assert_same_rows(with_log.at(1).read(FACILITY_LOAD), LOG)
-
-
-def test_small_writes_are_not_split_but_still_tell_which_days_changed(spark, frame, with_log):
-    warehouse = Warehouse(spark, with_log.location)
-    before = warehouse.latest()
-    late = frame(FACILITY_LOAD, ("a", "F", at(2), 1.0, None), ("b", "F", None, 1.0, None))
-    for _ in range(2):
-        with warehouse.transaction() as tx:
-            land(tx, FACILITY_LOAD, late)
-    appended = warehouse.latest()
-    assert appended.number == before.number + 1
-    assert len(folders_of(appended.read_unshared(FACILITY_LOAD, before))) == 1
-    assert appended.changed_days(FACILITY_LOAD, before) == {str(DAY), UNDATED}
-
-    delete_where(warehouse, FACILITY_LOAD, "reading_id = 'b'")
-    assert warehouse.latest().changed_days(FACILITY_LOAD, appended) == {UNDATED}
-    assert ids(warehouse.read(FACILITY_LOAD)) == ["a", "first", "second", "undated"]
+    assert rewritten_days(before, with_log.read(FACILITY_LOAD)) == first_day
+    assert_same_rows(before, LOG)
 
 
 def test_a_range_of_days_must_run_forwards():
@@ -122,13 +99,13 @@ def test_deleting_can_empty_a_day_and_keeps_unknowns(with_log):
 
 
 def test_merging_replaces_by_key_and_leaves_other_days_alone(frame, warehouse):
-    warehouse.publish_table(LATEST_LOAD, frame(LATEST_LOAD, *LOG))
+    before = warehouse.publish_table(LATEST_LOAD, frame(LATEST_LOAD, *LOG))
     delta = frame(LATEST_LOAD, ("redated", "F", None, 5.0, None), ("added", "G", at(1), 6.0, None))
     for _ in range(2):
         with warehouse.transaction() as tx:
             merge_rows(tx, LATEST_LOAD, delta.select(*reversed(delta.columns)))
         assert ids(warehouse.read(LATEST_LOAD)) == ["added", "first", "redated", "second"]
-    assert warehouse.latest().changed_days(LATEST_LOAD, warehouse.at(1)) == {str(DAY), UNDATED}
+    assert rewritten_days(before, warehouse.read(LATEST_LOAD)) == {str(DAY), UNDATED}
 
 
 @pytest.mark.parametrize(
@@ -147,39 +124,10 @@ def test_drifted_columns_are_refused_before_any_write(frame, warehouse, offendin
     assert set(Path(urlparse(warehouse.location).path).rglob("*")) == files
 
 
-def test_a_view_shows_newly_landed_rows(spark, frame, with_log):
-    publish_view(with_log, STAGE_FACILITY_LOAD)
-    with with_log.transaction() as tx:
-        land(tx, FACILITY_LOAD, frame(FACILITY_LOAD, ("new", "F", at(3), 500.0, None)))
-    staged = spark.sql("SELECT * FROM stage_facility_load")
-    assert by_key(staged, "reading_id", "load_mwh")["new"] == 0.5
-
-    delete_where(with_log.reopen(), FACILITY_LOAD, "reading_id = 'new'")
-    with_log.latest()
-    assert ids(spark.table("stage_facility_load")) == ["first", "second", "undated"]
-
-
-def test_compacting_changes_no_row_and_frees_only_unused_folders(frame, with_log):
-    late = ("late", "F", at(2), 1.0, None)
-    with with_log.transaction() as tx:
-        tx.append(FACILITY_LOAD, frame(FACILITY_LOAD, late))
-    scattered = folders_of(with_log.read(FACILITY_LOAD))
-    compact(with_log, FACILITY_LOAD)
-
-    live = folders_of(with_log.read(FACILITY_LOAD))
-    assert_same_rows(with_log.read(FACILITY_LOAD), [*LOG, late])
-    assert len(live) == 3
-    assert superseded_folders(with_log) == []
-    freed = [Path(urlparse(folder).path) for folder in superseded_folders(with_log, keep_commits=1)]
-    for folder in scattered | live:
-        is_freed = any(folder.is_relative_to(each) for each in freed)
-        assert is_freed == (folder not in live and folder.name != "outside")
-
-
 def test_intermediate_rows_go_to_the_shared_folder_and_are_removed(spark, frame):
     with materialized(frame(FUEL_FACTORS, *FACTORS)) as rows:
         [folder] = folders_of(rows)
-        assert folder.parent == Path(urlparse(shared_folder(spark)).path)
+        assert folder.is_relative_to(urlparse(shared_folder(spark)).path)
         assert_same_rows(rows, FACTORS)
     assert not folder.exists()
 

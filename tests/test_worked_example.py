@@ -1,85 +1,91 @@
-"""A small, clean and entirely made-up grid whose figures are known, from load to report."""
+"""One small grid from its first load to its reports, with every figure worked out by hand.
+
+The grid is made up. VALE generates 100 MWh in every hour: 10 of gas at 400 kg/MWh, 10 from each
+of three carbon-free plants, and 60 of coal at 1,000 kg/MWh and wind together. An hour's intensity
+is therefore 10 times its coal plus 40:
+
+    03:00 to 05:00   coal 10   140 kg/MWh
+    18:00 to 20:00   coal 50   540 kg/MWh
+    other hours      coal 30   340 kg/MWh
+
+A day's intensities add up to 3 * 140 + 3 * 540 + 18 * 340 = 8,160. The dairy uses 2 MWh in every
+hour, which makes 16,320 kg a day, and the pump 0.5 MWh, which makes 4,080 kg.
+
+The second delivery brings the next day and the dairy's sale, and corrects noon of the first day:
+100 MWh more wind halve its intensity to 170, and the dairy used 6 MWh in that hour.
+"""
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
-from itertools import product
 from types import SimpleNamespace
 
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.rows import DAY, NEXT_DAY, at
 from wattledger import catalog
 from wattledger.operators.facility import CO2
 from wattledger.operators.reports import facility_report, look_up, window_report
 from wattledger.plans.build import TABLES_ONLY, BuildOptions, build
+from wattledger.plans.deletion import delete_where
 from wattledger.plans.drills import defect_drill
 from wattledger.plans.load import SOURCES, load_delivery
-from wattledger.plans.maintenance import delete_where
 from wattledger.sources.warehouse import Warehouse
 
-START = datetime(2026, 1, 1)
-EVENING = datetime(2026, 1, 1, 18)
-
-# The example's regions, its facilities with their regions, and its factors in kg per MWh.
-REGIONS = ("ISONE", "PJM")
-FACILITIES = {"F001": "ISONE", "F002": "ISONE", "F003": "PJM"}
-FACTORS = {"coal": 950, "natural_gas": 400, "nuclear": 0, "hydro": 0, "wind": 0, "solar": 0}
-
-MARTS = (catalog.GRID_FACT, catalog.FACILITY_FACT, catalog.FACILITY_DAILY, catalog.CLEANER_WINDOWS)
-
-
-def fuel_mix(region_no, day, hour):
-    return {
-        "coal": 50 + 150 * region_no,
-        "natural_gas": (
-            500 + 180 * region_no + 5 * day + 120 * (17 <= hour <= 21) - 80 * (10 <= hour <= 15)
-        ),
-        "nuclear": 350 + 100 * region_no,
-        "hydro": 75,
-        "wind": 160 + 20 * ((hour + day) % 5),
-        "solar": 75 * max(0, 6 - abs(hour - 12)),
-    }
-
-
-def first_days(days):
-    generation, load = [], []
-    for day, hour in product(range(days), range(24)):
-        start = START + timedelta(day, hours=hour)
-        arrival = start + timedelta(hours=1)
-        for number, region in enumerate(REGIONS):
-            for fuel, mwh in fuel_mix(number, day, hour).items():
-                generation.append((f"{region} {start} {fuel}", region, start, fuel, mwh, arrival))
-        for number, facility in enumerate(FACILITIES):
-            kwh = 800 + 350 * number + 10 * day + 300 * (8 <= hour <= 18)
-            load.append((f"{facility} {start}", facility, start, kwh, arrival))
-    register = [(key, "Site", region, "Seller", START) for key, region in FACILITIES.items()]
-    return generation, load, register
+FACTORS = {"coal": 1000.0, "gas": 400.0, "wind": 0.0, "dam": 0.0, "tide": 0.0, "spring": 0.0}
+STEADY_MWH = {"gas": 10.0, "dam": 10.0, "tide": 10.0, "spring": 10.0}
+COAL_BY_HOUR = [30.0] * 3 + [10.0] * 3 + [30.0] * 12 + [50.0] * 3 + [30.0] * 3
+KWH = {"dairy": 2000.0, "pump": 500.0}
+NOON, SALE = at(12), at(30)
+
+MARTS = (
+    catalog.GRID_FACT,
+    catalog.FACILITY_FACT,
+    catalog.FACILITY_DAILY,
+    catalog.CLEANER_WINDOWS,
+    catalog.REGION_DAILY,
+)
+
+
+def generation_of_day(first_hour):
+    return [
+        (f"{fuel}{hour}", "VALE", at(hour), fuel, mwh, at(first_hour + 24))
+        for hour, coal in enumerate(COAL_BY_HOUR, first_hour)
+        for fuel, mwh in (STEADY_MWH | {"coal": coal, "wind": 60 - coal}).items()
+    ]
+
+
+def load_of_day(first_hour):
+    return [
+        (f"{facility}{hour}", facility, at(hour), kwh, at(first_hour + 24))
+        for hour in range(first_hour, first_hour + 24)
+        for facility, kwh in KWH.items()
+    ]
 
 
 @pytest.fixture(scope="module")
 def example(spark, frame, delivery, tmp_path_factory):
-    """Three days are built; then a fourth arrives with two late corrections and a sale."""
-    corrected_at = datetime(2026, 1, 5)
-    generation, load, register = first_days(4)
-    generation.append(("gas correction", "ISONE", EVENING, "natural_gas", 720, corrected_at))
-    load.append(("meter correction", "F001", EVENING, 1350, corrected_at))
-    register.append(("F001", "Site", "ISONE", "Buyer", datetime(2026, 1, 4)))
-    baseline, update = delivery(1, *first_days(3)), delivery(2, generation, load, register)
+    register = [(facility, facility.title(), "VALE", "Seller", at(0)) for facility in KWH]
+    first = delivery(1, generation_of_day(0), load_of_day(0), register)
+    second = delivery(
+        2,
+        [*generation_of_day(24), ("more wind", "VALE", NOON, "wind", 130.0, at(48))],
+        [*load_of_day(24), ("more load", "dairy", NOON, 6000.0, at(48))],
+        [("dairy", "Dairy", "VALE", "Buyer", SALE)],
+    )
     factors = frame(catalog.FUEL_FACTORS, *((fuel, kg, kg == 0) for fuel, kg in FACTORS.items()))
-    regions = frame(catalog.GRID_REGIONS, *((region, "UTC") for region in REGIONS))
 
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("example")))
-    warehouse.publish_table(catalog.GRID_REGIONS, regions)
-    load_delivery(warehouse, baseline)
-    report = build(warehouse, BuildOptions(factors=factors, gate=True, view_prefix="example_"))
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("example")), name="example")
+    warehouse.publish_table(catalog.GRID_REGIONS, frame(catalog.GRID_REGIONS, ("VALE", "UTC")))
+    load_delivery(warehouse, first)
+    report = build(warehouse, BuildOptions(factors=factors, gate=True, totals=True))
     before = warehouse.latest()
-    load_delivery(warehouse, update)
+    load_delivery(warehouse, second)
     build(warehouse, TABLES_ONLY)
     return SimpleNamespace(
         warehouse=warehouse,
         factors=factors,
-        baseline=baseline,
-        update=update,
+        first=first,
+        second=second,
         report=report,
         before=before,
         after=warehouse.latest(),
@@ -88,55 +94,91 @@ def example(spark, frame, delivery, tmp_path_factory):
 
 def test_all_checks_pass_and_are_recorded(example):
     assert not example.report.failed and not example.report.skipped
-    assert example.before.read(catalog.CHECK_RESULTS).where("passed").count() == 81
+    assert example.before.read(catalog.CHECK_RESULTS).where("passed").count() == 91
 
 
 def test_row_counts(spark, example):
     def counts(snapshot):
         return [snapshot.read(table).count() for table in (*SOURCES, *MARTS)]
 
-    assert counts(example.before) == [864, 216, 3, 144, 216, 9, 6]
-    assert counts(example.after) == [1153, 289, 3, 192, 288, 12, 8]
-    assert spark.table("example_latest_generation").count() == 1152
-    assert spark.table("example_cleaner_windows").count() == 8
-
+    assert counts(example.before) == [144, 48, 2, 24, 48, 2, 1, 1]
+    assert counts(example.after) == [289, 97, 2, 48, 96, 4, 2, 2]
+    assert spark.table("example_intermediate.latest_generation").count() == 288
+    assert spark.table("example_marts.cleaner_windows").count() == 2
 
-def test_both_corrections_reach_the_old_hour(example):
-    def evening(snapshot):
-        hour = {"region": "ISONE", "hour_utc": EVENING}
-        grid = look_up(snapshot.read(catalog.GRID_FACT), hour).first()
-        site = look_up(snapshot.read(catalog.FACILITY_FACT), hour | {"facility_id": "F001"}).first()
-        intensity = grid.production_co2_kg_per_mwh
-        return grid.generation_mwh, grid.estimated_co2_kg, intensity, site.load_mwh, site[CO2]
 
-    assert evening(example.before) == pytest.approx((1315, 295500, 224.715, 1.1, 247.186), abs=1e-3)
-    assert evening(example.after) == pytest.approx((1415, 335500, 237.102, 1.35, 320.088), abs=1e-3)
+def test_control_totals_of_the_first_build(example):
+    assert_same_rows(
+        example.before.read(catalog.CONTROL_TOTALS),
+        [
+            ("fuel_factors", 6, None, None),
+            ("stage_generation", 144, 2400.0, None),
+            ("latest_generation", 144, 2400.0, None),
+            ("grid_totals_hourly", 24, 2400.0, 816_000.0),
+            ("grid_intensity_hourly", 24, 2400.0, 816_000.0),
+            ("region_daily", 1, 2400.0, 816_000.0),
+            ("cleaner_windows", 1, None, None),
+            ("stage_facilities", 2, None, None),
+            ("facility_history", 2, None, None),
+            ("dim_facilities", 2, None, None),
+            ("stage_facility_load", 48, 60.0, None),
+            ("latest_load", 48, 60.0, None),
+            ("facility_emissions_hourly", 48, 60.0, 20_400.0),
+            ("facility_emissions_daily", 2, 60.0, 20_400.0),
+        ],
+    )
 
 
-def test_reports_of_the_first_day(example):
-    day = date(2026, 1, 1)
-    facilities = facility_report(example.before.read(catalog.FACILITY_DAILY))
-    assert facilities.first() == ("F001", day, 22.5, 4318.27, 191.92)
-    windows = window_report(example.before.read(catalog.CLEANER_WINDOWS))
-    assert windows.first() == ("ISONE", day, datetime(2026, 1, 1, 11), 248.79)
+def test_both_corrections_reach_the_old_hour(example):
+    def noon(snapshot):
+        grid = look_up(snapshot.read(catalog.GRID_FACT), {"hour_utc": NOON}).first()
+        dairy = {"hour_utc": NOON, "facility_id": "dairy"}
+        site = look_up(snapshot.read(catalog.FACILITY_FACT), dairy).first()
+        rates = grid.production_co2_kg_per_mwh, grid.carbon_free_share
+        return grid.generation_mwh, grid.estimated_co2_kg, *rates, site.load_mwh, site[CO2]
+
+    assert noon(example.before) == (100, 34_000, 340, 0.6, 2, 680)
+    assert noon(example.after) == (200, 34_000, 170, 0.8, 6, 1020)
+
+
+def test_reports_after_the_corrections(example):
+    assert facility_report(example.after.read(catalog.FACILITY_DAILY)).collect() == [
+        ("dairy", DAY, 52, 16_320 - 680 + 1020, 320.38),
+        ("pump", DAY, 12, 4080 - 170 + 85, 332.92),
+        ("dairy", NEXT_DAY, 48, 16_320, 340),
+        ("pump", NEXT_DAY, 12, 4080, 340),
+    ]
+    assert window_report(example.after.read(catalog.CLEANER_WINDOWS)).collect() == [
+        ("VALE", DAY, at(3), 3 * (540 - 140)),
+        ("VALE", NEXT_DAY, at(27), 3 * (540 - 140)),
+    ]
+    assert_same_rows(
+        example.after.read(catalog.REGION_DAILY),
+        [
+            ("VALE", DAY, 24, 2500.0, 816_000.0, 326.4, 0),
+            ("VALE", NEXT_DAY, 24, 2400.0, 816_000.0, 340.0, 0),
+        ],
+    )
 
 
 def test_the_sale_closes_one_version_and_opens_the_next(example):
     history = example.after.read(catalog.FACILITY_HISTORY)
-    assert history.count() == 4
     assert_same_rows(
-        history.where("facility_id = 'F001'").select("owner_name", "valid_from", "valid_to"),
-        [("Seller", START, datetime(2026, 1, 4)), ("Buyer", datetime(2026, 1, 4), None)],
+        history.select("facility_id", "owner_name", "valid_from", "valid_to"),
+        [
+            ("dairy", "Seller", at(0), SALE),
+            ("dairy", "Buyer", SALE, None),
+            ("pump", "Seller", at(0), None),
+        ],
     )
 
 
 def test_replays_and_a_full_refresh_change_nothing(example):
     warehouse = example.warehouse
-    build(warehouse, TABLES_ONLY)
-    assert not load_delivery(warehouse, example.baseline).loaded
+    assert not load_delivery(warehouse, example.first).loaded
     assert warehouse.latest().number == example.after.number
 
-    assert load_delivery(warehouse, example.update).loaded
+    assert load_delivery(warehouse, example.second).loaded
     for options in (TABLES_ONLY, replace(TABLES_ONLY, full_refresh=True)):
         build(warehouse, options)
         for table in (*SOURCES, catalog.FACILITY_HISTORY, *MARTS):
@@ -145,10 +187,9 @@ def test_replays_and_a_full_refresh_change_nothing(example):
 
 def test_the_checks_notice_a_lost_factor_and_a_lost_hour(example, warehouse):
     def damage(drilled):
-        delete_where(drilled, catalog.FUEL_FACTORS, "fuel_type = 'coal'")
-        lost = "region = 'ISONE' AND hour_utc = TIMESTAMP_NTZ '2026-01-01 01:00:00'"
-        delete_where(drilled, catalog.GRID_FACT, lost)
+        delete_where(drilled, catalog.FUEL_FACTORS, "fuel_type = 'tide'")
+        delete_where(drilled, catalog.GRID_FACT, "hour(hour_utc) = 9")
 
-    warehouse.publish_table(catalog.GRID_GENERATION, example.baseline.generation)
+    warehouse.publish_table(catalog.GRID_GENERATION, example.first.generation)
     found = defect_drill(warehouse, example.factors, damage).where("failures > 0")
-    assert_same_rows(found, [("damaged", "fuel_relationship", 144), ("damaged", "grid_days", 1)])
+    assert_same_rows(found, [("damaged", "fuel_relationship", 24), ("damaged", "grid_days", 1)])

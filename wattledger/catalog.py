@@ -86,7 +86,15 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "local_hour": (_TIME, "Start of the interval on the local clock."),
     "dataset": (_TEXT, "Name of the published data set."),
     "release": (_TEXT, "The publisher's release of the data set."),
-    "licence": (_TEXT, "Licence under which the data set is published."),
+    "source_table": (_TEXT, "Landed table that holds the data set."),
+    "data_kind": (_TEXT, "Whether the data are measured, synthetic or illustrative."),
+    "source_url": (_TEXT, "Address from which the data set was obtained."),
+    "license": (_TEXT, "Licence under which the data set is published."),
+    "attribution": (_TEXT, "Credit that the publisher asks for."),
+    "units": (_TEXT, "Units in which the publisher gives the amounts."),
+    "factor_method": (_TEXT, "How the emission factors for these data were derived."),
+    "geographic_scope": (_TEXT, "Area that the data set covers."),
+    "outcome": (_TEXT, "What became of an uploaded reading."),
     "feed_record": (_TEXT, "The feed's record as JSON."),
     # Quality
     "relation": (_TEXT, "Table or view that was checked."),
@@ -94,6 +102,12 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "column_name": (_TEXT, "Column that was checked, or * for a rule on several."),
     "failures": (_COUNT, "Rows or keys that break the rule."),
     "passed": (_FLAG, "Whether nothing breaks the rule."),
+    "run_no": (_COUNT, "Number of the build that ran the check, from 0."),
+    "failures_change": (_COUNT, "Failures minus those of the check's previous run."),
+    "failed_checks": (_COUNT, "How many of its table's row checks the row fails."),
+    "row_count": (_COUNT, "Rows of the relation."),
+    "total_mwh": (_NUMBER, "Sum of the relation's generation or load."),
+    "total_co2_kg": (_NUMBER, "Sum of the relation's estimated CO2."),
     "reasons": (_TEXT, "Why the row was set aside, separated by commas."),
     "arrival_hour_utc": (_TIME, "Start of the hour in which the readings arrived."),
     "readings": (_COUNT, "Readings, revisions included."),
@@ -101,12 +115,21 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "negative_readings": (_COUNT, "Readings with a load below zero."),
     "unknown_facility_readings": (_COUNT, "Readings of facilities that are not registered."),
     "late_readings": (_COUNT, "Readings that arrived more than a day after their hour."),
+    # Forecasts
+    "forecast_of": (_TEXT, "Column that was forecast."),
+    "scored_hours": (_COUNT, "Held-out hours with a known value."),
+    "forecast_mae": (_NUMBER, "Mean absolute error of the forecast on those hours."),
+    "baseline_mae": (_NUMBER, "Mean absolute error of the baseline on those hours."),
+    "error_ratio": (_NUMBER, "The forecast's error divided by the baseline's."),
+    # Partitions
+    "write_id": (_TEXT, "The write that stored the row."),
+    "day": (_DATE, "UTC day of the row. A filter on it skips the files of other days."),
 }
 
 
 @dataclass(frozen=True)
 class Table:
-    """A named relation. A stored one is split by the UTC day of its `dated_by` column."""
+    """A named relation. A stored one is partitioned by the UTC day of its `dated_by` column."""
 
     name: str
     description: str
@@ -117,12 +140,17 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The declared types, with each column's description as its comment."""
-        return StructType(
-            [
-                StructField(name, COLUMNS[name][0], metadata={"comment": COLUMNS[name][1]})
-                for name in self.columns
-            ]
-        )
+        return _schema(*self.columns)
+
+    @property
+    def partitioning(self) -> StructType:
+        """The further columns by which the stored table is laid out in folders."""
+        return _schema("write_id", "day") if self.dated_by else _schema("write_id")
+
+
+def _schema(*names: str) -> StructType:
+    described = ((name, *COLUMNS[name]) for name in names)
+    return StructType([StructField(n, kind, metadata={"comment": c}) for n, kind, c in described])
 
 
 # Inputs
@@ -159,6 +187,12 @@ FACTOR_VERSIONS = Table(
     ("fuel_type", "valid_from", "version_no", "co2_kg_per_mwh", "is_carbon_free"),
     key=("fuel_type", "valid_from", "version_no"),
 )
+BACKFILLED_DATES = Table(
+    "backfilled_dates",
+    "The dates on which the factors with effective dates apply instead of the fixed ones.",
+    ("date_utc",),
+    key=("date_utc",),
+)
 GRID_REGIONS = Table(
     "grid_regions",
     "The accepted regions, which are expected to report.",
@@ -349,6 +383,7 @@ REGION_DAILY = Table(
         "generation_mwh",
         "estimated_co2_kg",
         "generation_weighted_co2_kg_per_mwh",
+        "failed_checks",
     ),
     key=("region", "date_utc"),
     dated_by="date_utc",
@@ -368,10 +403,33 @@ REJECTED_LINES = Table(
     METER_CSV_LINES.columns,
     key=("file_name", "line_id"),
 )
+UPLOADS_SET_ASIDE = Table(
+    "uploads_set_aside",
+    "Readings of accepted uploads that could not be added to the meter log.",
+    (*UPLOADED_READINGS.columns, "outcome"),
+    key=("reading_id", "outcome"),
+)
+DATASETS = Table(
+    "datasets",
+    "Where the data in each source table came from, and on what terms.",
+    (
+        "source_table",
+        "data_kind",
+        "release",
+        "source_url",
+        "license",
+        "attribution",
+        "units",
+        "time_zone",
+        "factor_method",
+        "geographic_scope",
+    ),
+    key=("source_table", "source_url"),
+)
 FEED_PROVENANCE = Table(
     "feed_provenance",
     "Where each generation reading from a public feed came from.",
-    ("reading_id", "dataset", "release", "licence", "file_name", "ingested_at"),
+    ("reading_id", "dataset", "release", "license", "file_name", "ingested_at"),
     key=("reading_id",),
 )
 FEED_REJECTS = Table(
@@ -389,6 +447,24 @@ CHECK_RESULTS = Table(
     ("relation", "check_name", "column_name", "failures", "passed"),
     key=("relation", "check_name", "column_name"),
 )
+CHECK_HISTORY = Table(
+    "check_history",
+    "Failure counts of the data checks after every build, with the delivery that it followed.",
+    ("run_no", "batch_id", *CHECK_RESULTS.columns, "failures_change"),
+    key=("run_no", *CHECK_RESULTS.key),
+)
+CONTROL_TOTALS = Table(
+    "control_totals",
+    "Rows, MWh and CO2 of each relation, from the last build that was asked for them.",
+    ("relation", "row_count", "total_mwh", "total_co2_kg"),
+    key=("relation",),
+)
+FORECAST_ERRORS = Table(
+    "forecast_errors",
+    "Held-out error of each forecast, by the first day that it covers.",
+    ("forecast_of", "date_utc", "scored_hours", "forecast_mae", "baseline_mae", "error_ratio"),
+    key=("forecast_of", "date_utc"),
+)
 ACCEPTED_GENERATION = Table(
     "accepted_generation",
     "Staged generation revisions without a fault.",
@@ -413,6 +489,12 @@ QUARANTINED_LOAD = Table(
     (*STAGE_FACILITY_LOAD.columns, "reasons"),
     key=STAGE_FACILITY_LOAD.key,
 )
+COUNTED_FILES = Table(
+    "counted_meter_files",
+    "The streamed files whose readings are in the counts per hour of arrival.",
+    ("file_name",),
+    key=("file_name",),
+)
 METER_ARRIVALS = Table(
     "meter_arrival_quality",
     "Faulty and late meter readings per hour of arrival.",
@@ -426,3 +508,23 @@ METER_ARRIVALS = Table(
     ),
     key=("arrival_hour_utc",),
 )
+
+# The relations that have a name in Spark's catalog, by namespace.
+
+LAYERS = {
+    "raw": (GRID_GENERATION, FACILITY_LOAD, FACILITIES),
+    "reference": (FUEL_FACTORS, FACTOR_VERSIONS, BACKFILLED_DATES, GRID_REGIONS, DATASETS),
+    "staging": (STAGE_GENERATION, STAGE_FACILITY_LOAD, STAGE_FACILITIES),
+    "intermediate": (LATEST_GENERATION, LATEST_LOAD, GRID_TOTALS),
+    "snapshots": (FACILITY_HISTORY,),
+    "marts": (
+        DIM_FACILITIES,
+        GRID_FACT,
+        FACILITY_FACT,
+        FACILITY_DAILY,
+        CLEANER_WINDOWS,
+        REGION_DAILY,
+    ),
+    "quality": (CHECK_RESULTS, CHECK_HISTORY, CONTROL_TOTALS, FORECAST_ERRORS),
+}
+LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}

@@ -1,4 +1,4 @@
-"""Command line: load deliveries into a warehouse, build it, and report from it."""
+"""Command line: load deliveries into a warehouse, build and check it, and report from it."""
 
 from __future__ import annotations
 
@@ -9,44 +9,53 @@ from datetime import date
 
 from wattledger import catalog
 from wattledger.operators import reports
+from wattledger.plans.audit import CheckReport, audit, select_checks
 from wattledger.plans.backfill import backfill
-from wattledger.plans.build import BuildOptions, build, run_deliveries
+from wattledger.plans.build import BuildOptions, BuildReport, build, run_deliveries
+from wattledger.plans.deletion import withdraw
 from wattledger.plans.load import (
     SOURCES,
-    attach_inputs,
+    Receipt,
+    copy_inputs,
     load_delivery,
     load_factor_csv,
     read_deliveries,
 )
-from wattledger.plans.maintenance import compact, superseded_folders
 from wattledger.plans.migrate import migrate
+from wattledger.plans.uploads import apply_uploads
+from wattledger.quality.suites import FULL_SUITE
 from wattledger.runtime.files import Files
 from wattledger.runtime.session import get_session
 from wattledger.sources.csv_files import read_csv, write_csv
-from wattledger.sources.parquet import table_path
+from wattledger.sources.parquet import read_table, table_path
 from wattledger.sources.warehouse import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], int | None]
 
+_DEFAULT_NAME = "energy"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wattledger").setLevel(logging.INFO)
-    return args.command(Warehouse(get_session(), args.warehouse), args) or 0
+    warehouse = Warehouse(get_session(), args.warehouse, name=args.name)
+    if warehouse.names is None:
+        warehouse = Warehouse(warehouse.spark, args.warehouse, name=_DEFAULT_NAME)
+    return int(args.command(warehouse, args) or 0)
 
 
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Start a warehouse from the Parquet tables in a folder, without copying them."""
+    """Start a warehouse with copies of the Parquet tables in a folder."""
     files, stored = Files(warehouse.spark, args.inputs), warehouse.latest()
     tables = (*SOURCES, catalog.FUEL_FACTORS, catalog.GRID_REGIONS)
     found = [table for table in tables if files.exists(table_path(args.inputs, table))]
     if not found:
         raise SystemExit(f"no input tables in {args.inputs}")
-    attach_inputs(warehouse, args.inputs, *(table for table in found if not stored.has(table)))
+    copy_inputs(warehouse, args.inputs, *(table for table in found if not stored.has(table)))
     for table in found:
-        print(f"{table.name}: {'already stored' if stored.has(table) else 'attached'}")
+        print(f"{table.name}: {'already stored' if stored.has(table) else 'copied'}")
 
 
 def _factors(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -54,38 +63,54 @@ def _factors(warehouse: Warehouse, args: argparse.Namespace) -> None:
     load_factor_csv(warehouse, args.csv).show(truncate=False)
 
 
-def _load(warehouse: Warehouse, args: argparse.Namespace) -> int:
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Land one delivery in the source tables. Exits with 1 if it is refused as stale."""
     waiting = {each.batch_id: each for each in read_deliveries(warehouse.spark, args.deliveries)}
     if args.batch_id not in waiting:
         raise SystemExit(f"no delivery {args.batch_id} in {args.deliveries}")
     receipt = load_delivery(warehouse, waiting[args.batch_id])
-    receipt.summary().show(truncate=False)
-    return int(not receipt.loaded)
+    _print_receipt(receipt)
+    return not receipt.loaded
 
 
-def _build(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Bring all tables up to date and check them. Exits with 1 if the gate blocks."""
-    options = BuildOptions(
-        full_refresh=args.full_refresh,
-        by_watermark=not args.touched_hours,
-        gate=args.gate,
-        allowed_percent=args.allowed_percent,
-        view_prefix=None,
-    )
-    report = build(warehouse, options)
-    for check in report.failed_checks:
-        print(f"{check.relation}: {check.check_name}({check.column_name}) found {check.failures}")
-    for table in sorted(report.blocked | report.skipped, key=lambda table: table.name):
-        print(f"{table.name}: {report.status(table)}")
-    print(f"{len(report.failed_checks)} of {len(report.results)} checks found failures")
-    return int(report.failed)
+def _build(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Bring all tables up to date and check them. Exits with 1 if a check fails."""
+    report = build(warehouse, _options(args))
+    _print_build(report)
+    return report.failed
 
 
-def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load every new delivery and refresh after each. Safe to repeat after a crash."""
-    for receipt in run_deliveries(warehouse, read_deliveries(warehouse.spark, args.deliveries)):
-        print(f"delivery {receipt.delivery.batch_id}: {receipt.status}")
+def _run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Load, build and check after every new delivery. Exits with 1 if a check fails."""
+    deliveries = read_deliveries(warehouse.spark, args.deliveries)
+    report = run_deliveries(warehouse, deliveries, _options(args))
+    for receipt in report.receipts:
+        _print_receipt(receipt)
+    for last_build in report.builds[-1:]:
+        _print_build(last_build)
+    return report.failed
+
+
+def _check(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Check the relations as they are stored, without building. Exits with 1 if a check fails."""
+    suite = select_checks(FULL_SUITE, args.relation, args.check)
+    report = audit(warehouse, suite, args.allowed_percent)
+    _print_checks(report)
+    return report.failed
+
+
+def _upload(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Apply uploaded meter files. Exits with 1 if a file is malformed; the others still count."""
+    lines = read_table(warehouse.spark, args.inputs, catalog.METER_CSV_LINES)
+    receipts, failed_files = apply_uploads(warehouse, lines)
+    receipts.groupBy("outcome").count().show()
+    failed_files.show(truncate=False)
+    return not failed_files.isEmpty()
+
+
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Delete readings from the logs and restate everything that rested on them."""
+    withdraw(warehouse, args.generation, args.load)
 
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -98,9 +123,9 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show the start of a report on the stored marts, or write all of it as CSV."""
-    if args.name == "windows":
+    if args.report == "windows":
         report = reports.window_report(warehouse.read(catalog.CLEANER_WINDOWS))
-    elif args.name == "facilities":
+    elif args.report == "facilities":
         report = reports.facility_report(warehouse.read(catalog.FACILITY_DAILY))
     else:
         names = warehouse.read(catalog.DIM_FACILITIES)
@@ -111,17 +136,45 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
         report.show(args.rows, truncate=60)
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a query on the relations by name, also where no catalog outlives an application."""
+    warehouse.names.renew(warehouse.latest())
+    warehouse.spark.sql(args.query).show(args.rows, truncate=60)
+
+
 def _migrate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Copy the sources through CSV into a second warehouse, build it and reconcile the two."""
     migrate(warehouse, Warehouse(warehouse.spark, args.target), args.csv)
 
 
-def _tidy(warehouse: Warehouse, _args: argparse.Namespace) -> None:
-    """Compact the two logs, and list the folders that are no longer needed."""
-    for table in (catalog.GRID_GENERATION, catalog.FACILITY_LOAD):
-        compact(warehouse, table)
-    for folder in superseded_folders(warehouse):
-        print(folder)
+def _options(args: argparse.Namespace) -> BuildOptions:
+    return BuildOptions(
+        full_refresh=args.full_refresh,
+        totals=True,
+        gate=args.gate,
+        allowed_percent=args.allowed_percent,
+    )
+
+
+def _print_receipt(receipt: Receipt) -> None:
+    print(f"delivery {receipt.batch_id}: {receipt.status}")
+    for line in receipt.lines:
+        print(
+            f"  {line.table_name}: {line.offered_rows} offered, {line.inserted_rows} inserted,"
+            f" {line.updated_rows} updated, {line.rows_after} stored"
+        )
+
+
+def _print_build(report: BuildReport) -> None:
+    for table in sorted(report.blocked | report.skipped, key=lambda table: table.name):
+        print(f"{table.name}: {report.status(table)}")
+    _print_checks(report)
+
+
+def _print_checks(report: CheckReport) -> None:
+    for check in report.failed_checks:
+        print(f"{check.relation}: {check.check_name}({check.column_name}) found {check.failures}")
+    print(f"{len(report.failed_checks)} of {len(report.results)} checks found failures")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,36 +185,43 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         subparser.add_argument("warehouse", help="folder of the warehouse")
+        subparser.add_argument("--name", help="prefix of its namespaces in Spark's catalog")
         return subparser.add_argument
 
     add("init", _init)("inputs", help="folder with <table>.parquet")
     add("factors", _factors)("csv", help="headed CSV file")
-
-    argument = add("load", _load)
-    argument("deliveries", help="folder with the three tables of batches")
-    argument("batch_id", type=int)
-
-    argument = add("build", _build)
-    argument("--full-refresh", action="store_true", help="rebuild all facts and marts")
-    argument("--touched-hours", action="store_true", help="pick up backdated generation too")
-    argument("--gate", action="store_true", help="build nothing downstream of a failed check")
-    argument("--allowed-percent", type=float, default=0, help="failures that the gate lets pass")
-
-    add("run", _run)("deliveries", help="folder with the three tables of batches")
+    add("upload", _upload)("inputs", help="folder with meter_csv_lines.parquet")
+
+    load, run = add("load", _load), add("run", _run)
+    building, check = add("build", _build), add("check", _check)
+    for argument in (load, run):
+        argument("deliveries", help="folder with the three tables of batches")
+    for argument in (building, run):
+        argument("--full-refresh", action="store_true", help="ignore the grid fact's watermark")
+        argument("--gate", action="store_true", help="build nothing downstream of a failed check")
+    for argument in (building, run, check):
+        argument("--allowed-percent", type=float, default=0, help="failures that a check lets pass")
+    load("batch_id", type=int)
+    check("--relation", action="append", default=[], help="check only this relation; repeatable")
+    check("--check", action="append", default=[], help="run only this check; repeatable")
+
+    argument = add("withdraw", _withdraw)
+    argument("--generation", default="false", help="SQL condition on the generation log")
+    argument("--load", default="false", help="SQL condition on the meter log")
 
     argument = add("backfill", _backfill)
     argument("first", type=date.fromisoformat, help="first UTC date")
     argument("last", type=date.fromisoformat, help="last UTC date")
     argument("--factor-versions", help="headed CSV file")
 
-    argument = add("report", _report)
-    argument("name", choices=["facilities", "named", "windows"])
-    argument("--rows", type=int, default=20, help="rows to show")
-    argument("--csv", help="new folder for the whole report")
+    report, sql = add("report", _report), add("sql", _sql)
+    report("report", choices=["facilities", "named", "windows"])
+    report("--csv", help="new folder for the whole report")
+    sql("query", help="such as: SELECT * FROM energy_marts.region_daily")
+    for argument in (report, sql):
+        argument("--rows", type=int, default=20, help="rows to show")
 
     argument = add("migrate", _migrate)
     argument("target", help="folder of the second warehouse")
     argument("csv", help="new folder for the CSV files")
-
-    add("tidy", _tidy)
     return parser

@@ -1,4 +1,4 @@
-"""Cleaning of labels and names. IDs are never cleaned."""
+"""Cleaning of labels and names, as SQL that operators and views share. IDs are never cleaned."""
 
 from __future__ import annotations
 
@@ -8,20 +8,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode's space separators: plain, no-break, em and so on. Tabs and line breaks are not spaces.
-_SPACES = "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c) == "Zs")
+_SPACES = "".join(rf"\u{c:04x}" for c in range(0x3001) if unicodedata.category(chr(c)) == "Zs")
 
 
-def trim_spaces(text: Column | str) -> Column:
-    """Remove space separators from both ends of the text."""
-    return F.btrim(text, F.lit(_SPACES))
+def trim_spaces_sql(column: str) -> str:
+    """The column without space separators at either end."""
+    return f"btrim(`{column}`, '{_SPACES}')"
 
 
-def region_label(text: Column | str) -> Column:
+def region_label_sql(column: str) -> str:
     """A region in its canonical form: trimmed and upper case."""
     # Mapping the letter i by hand keeps a Turkish JVM locale from dotting its capital.
-    return F.upper(F.replace(trim_spaces(text), F.lit("i"), F.lit("I")))
+    return f"upper(replace({trim_spaces_sql(column)}, 'i', 'I'))"
 
 
-def fuel_label(text: Column | str) -> Column:
+def fuel_label_sql(column: str) -> str:
     """A fuel in its canonical form: trimmed and lower case, whatever the locale."""
-    return F.lower(F.replace(trim_spaces(text), F.lit("I"), F.lit("i")))
+    return f"lower(replace({trim_spaces_sql(column)}, 'I', 'i'))"
+
+
+def trim_spaces(column: str) -> Column:
+    """`trim_spaces_sql` as a column."""
+    return F.expr(trim_spaces_sql(column))
+
+
+def region_label(column: str) -> Column:
+    """`region_label_sql` as a column."""
+    return F.expr(region_label_sql(column))
+
+
+def fuel_label(column: str) -> Column:
+    """`fuel_label_sql` as a column."""
+    return F.expr(fuel_label_sql(column))

@@ -16,6 +16,8 @@ from wattledger.operators.keyed import first_per_key, join_on_key
 from wattledger.operators.revisions import latest_generation
 from wattledger.operators.staging import stage_generation
 
+_IN_PERIOD = "valid_from <= hour_utc AND (valid_to IS NULL OR hour_utc < valid_to)"
+
 
 def with_factors(readings: DataFrame, factors: DataFrame) -> DataFrame:
     """Give each generation reading its fuel's factor.
@@ -28,15 +30,32 @@ def with_factors(readings: DataFrame, factors: DataFrame) -> DataFrame:
 
 def with_dated_factors(readings: DataFrame, versions: DataFrame) -> DataFrame:
     """Like `with_factors`, with the factor version that was in force in the reading's hour."""
+    applies = F.expr(f"fuel_type = factor_fuel AND {_IN_PERIOD}")
+    matched = readings.join(_factor_periods(versions), applies, "left")
+    return matched.drop("factor_fuel", "valid_from", "valid_to")
+
+
+def with_factors_by_date(
+    readings: DataFrame, factors: DataFrame, versions: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """`with_dated_factors` on each `date_utc` in `dates`, and `with_factors` on all others."""
+    fixed = factors.selectExpr("*", "true AS fuel_listed", "false AS is_dated")
+    periods = _factor_periods(versions).selectExpr("*", "true AS is_dated")
+    both = periods.unionByName(fixed.withColumnRenamed("fuel_type", "factor_fuel"), True)
+    applies = F.expr(
+        "fuel_type = factor_fuel AND is_dated = (date_utc IS NOT NULL)"
+        f" AND (NOT is_dated OR {_IN_PERIOD})"
+    )
+    marked = readings.join(dates, F.expr("date(hour_utc) = date_utc"), "left")
+    matched = marked.join(both, applies, "left")
+    return matched.drop("date_utc", "is_dated", "factor_fuel", "valid_from", "valid_to")
+
+
+def _factor_periods(versions: DataFrame) -> DataFrame:
     in_force = first_per_key(versions, ["fuel_type", "valid_from"], ["version_no DESC"])
     next_start = F.lead("valid_from").over(Window.partitionBy("fuel_type").orderBy("valid_from"))
     periods = in_force.withColumns({"valid_to": next_start, "fuel_listed": F.lit(True)})
-    applies = F.expr(
-        "fuel_type = factor_fuel AND valid_from <= hour_utc"
-        " AND (valid_to IS NULL OR hour_utc < valid_to)"
-    )
-    matched = readings.join(periods.withColumnRenamed("fuel_type", "factor_fuel"), applies, "left")
-    return matched.drop("factor_fuel", "valid_from", "valid_to", "version_no")
+    return periods.drop("version_no").withColumnRenamed("fuel_type", "factor_fuel")
 
 
 def grid_totals(factored: DataFrame) -> DataFrame:
@@ -61,13 +80,18 @@ def grid_totals(factored: DataFrame) -> DataFrame:
 
 
 def grid_intensity(factored: DataFrame) -> DataFrame:
+    """The grid fact of current readings that carry their factors."""
+    return with_rates(grid_totals(factored))
+
+
+def with_rates(totals: DataFrame) -> DataFrame:
     """The grid fact: `grid_totals` with a row key, the intensity and the carbon-free share."""
     derived = {
         "grid_hour_id": row_key(*GRID_FACT.key),
         "production_co2_kg_per_mwh": ratio("estimated_co2_kg", "generation_mwh"),
         "carbon_free_share": ratio("carbon_free_generation_mwh", "generation_mwh"),
     }
-    return grid_totals(factored).withColumns(derived).select(*GRID_FACT.columns)
+    return totals.withColumns(derived).select(*GRID_FACT.columns)
 
 
 def grid_fact(generation: DataFrame, factors: DataFrame) -> DataFrame:

@@ -6,12 +6,34 @@ in one pass what its deliveries would give one after the other.
 
 from __future__ import annotations
 
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import bloom_prefilter
 from wattledger.operators.keyed import first_per_key
 
 
+class Tally(NamedTuple):
+    """How many rows a table has, and when the last of them arrived."""
+
+    rows: int = 0
+    last_arrival: datetime | None = None
+
+    def plus(self, other: Tally) -> Tally:
+        """The tally of both tables' rows."""
+        arrivals = filter(None, (self.last_arrival, other.last_arrival))
+        return Tally(self.rows + other.rows, max(arrivals, default=None))
+
+
+def tally(rows: DataFrame) -> Tally:
+    """Count the rows and find their latest `ingested_at`, if they have that column."""
+    last_arrival = "max(ingested_at)" if "ingested_at" in rows.columns else "NULL"
+    return Tally(*rows.selectExpr("count(*)", last_arrival).first())
+
+
 def unseen_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row for each delivered reading ID that is not stored yet, in the stored columns.
 
@@ -21,9 +43,9 @@ def unseen_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     values = [name for name in stored.columns if name not in ("reading_id", "ingested_at")]
     order = _delivery_order(delivered) + [f"{name} NULLS LAST" for name in ("ingested_at", *values)]
     offered = first_per_key(delivered, ["reading_id"], order).select(*stored.columns)
-    # An anti join can broadcast only the side it subtracts. Finding the resent IDs first lets a
-    # small delivery be broadcast against the log, which is then scanned but never shuffled.
-    resent = stored.select("reading_id").join(offered, "reading_id", "left_semi")
+    # An ID may be resent at any age, so the log's IDs are scanned. Only those that pass a filter
+    # of the delivered ones go on to the join.
+    resent = bloom_prefilter(stored.select("reading_id"), delivered, ["reading_id"])
     return offered.join(resent, "reading_id", "left_anti")
 
 
@@ -51,13 +73,10 @@ def with_facilities_upserted(register: DataFrame, delivered: DataFrame) -> DataF
     return winners.select(*register.columns)
 
 
-def is_stale(stored: DataFrame, delivered: DataFrame) -> bool:
+def is_stale(stored: Tally, delivered: Tally) -> bool:
     """Whether the delivery's last arrival is before the log's. False if either has none."""
-    stored_last, delivered_last = (
-        rows.agg(F.max("ingested_at")).scalar() for rows in (stored, delivered)
-    )
-    [(stale,)] = stored.sparkSession.sql("SELECT 1").select(delivered_last < stored_last).collect()
-    return bool(stale)
+    are_known = stored.last_arrival is not None and delivered.last_arrival is not None
+    return are_known and delivered.last_arrival < stored.last_arrival
 
 
 def _delivery_order(delivered: DataFrame) -> list[str]:

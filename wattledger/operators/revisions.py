@@ -16,23 +16,23 @@ from wattledger.catalog import LATEST_GENERATION, LATEST_LOAD
 from wattledger.functions.clock import timestamp
 from wattledger.operators.keyed import first_per_key, join_on_key, top_per_key
 from wattledger.operators.staging import stage_generation, stage_load
-from wattledger.runtime.frames import spread_if_narrow
+
+NEWEST_FIRST = ("ingested_at DESC NULLS LAST", "reading_id DESC")
 
 
 def latest_revision(revisions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current revision of each key, whole, even where its amount is null or negative."""
-    return first_per_key(revisions, key, ["ingested_at DESC NULLS LAST", "reading_id DESC"])
+    return first_per_key(revisions, key, NEWEST_FIRST)
 
 
 def latest_generation(generation: DataFrame) -> DataFrame:
     """The current, staged reading of each region, hour and fuel in a raw generation log."""
-    staged = stage_generation(spread_if_narrow(generation, "hour_utc"))
-    return latest_revision(staged, LATEST_GENERATION.key)
+    return latest_revision(stage_generation(generation), LATEST_GENERATION.key)
 
 
 def latest_load(load: DataFrame) -> DataFrame:
     """The current, staged reading of each facility and hour in a raw meter log."""
-    return latest_revision(stage_load(spread_if_narrow(load, "hour_utc")), LATEST_LOAD.key)
+    return latest_revision(stage_load(load), LATEST_LOAD.key)
 
 
 def known_at(rows: DataFrame, time: datetime, column: str = "ingested_at") -> DataFrame:

@@ -10,7 +10,6 @@ from wattledger.operators.components import connected_components
 from wattledger.operators.facility import CO2, facility_daily
 from wattledger.operators.revisions import latest_revision
 from wattledger.operators.staging import stage_transfers
-from wattledger.runtime.frames import spread_if_narrow
 
 CONSUMPTION_INTENSITY = "consumption_co2_kg_per_mwh"
 
@@ -22,7 +21,7 @@ def current_flows(transfers: DataFrame) -> DataFrame:
 
     Revisions are resolved first, so a transfer that was corrected to zero is gone.
     """
-    staged = stage_transfers(spread_if_narrow(transfers, "hour_utc"))
+    staged = stage_transfers(transfers)
     current = latest_revision(staged, ["from_region", "to_region", "hour_utc"])
     return current.where("transfer_mwh > 0 AND NOT from_region <=> to_region")
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import at_hour
-from wattledger.runtime.frames import spread_if_narrow
 
 JOB_HOURS = 3
 JOB_POWER_MW = 1.0
@@ -44,8 +43,7 @@ def window_candidates(grid: DataFrame, durations: Sequence[int] = (JOB_HOURS,))
     matched = summed("int(get(intensities, {}) IS NOT NULL)")
     dated = grid.where("hour_utc IS NOT NULL").withColumn("date_utc", F.to_date("hour_utc"))
     return (
-        spread_if_narrow(dated, *_DAY)
-        .selectExpr(
+        dated.selectExpr(
             *_DAY,
             "hour_utc AS start_hour_utc",
             f"{ahead('hour_utc')} AS hours",

@@ -6,18 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wattledger.catalog import (
-    CLEANER_WINDOWS,
-    FACILITY_DAILY,
-    FACILITY_FACT,
-    FACTOR_VERSIONS,
-    GRID_FACT,
-)
-from wattledger.operators.facility import INTENSITY, facility_daily, with_emissions
-from wattledger.operators.windows import cleaner_windows
-from wattledger.plans.refresh import grid_hours, is_up_to_date
-from wattledger.runtime.threads import run_together
-from wattledger.sources.days import day_range
+from wattledger.catalog import BACKFILLED_DATES, FACTOR_VERSIONS
+from wattledger.plans.refresh import require_built, restate_days
+from wattledger.runtime.frames import small_frame
+from wattledger.sources.days import NO_DAYS, day_range
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -26,25 +18,16 @@ def backfill(
 ) -> None:
     """Recompute the grid fact from `first` through `last`, and let the fact and marts follow.
 
-    No other date is read or written, and all four tables change at once. `factor_versions` are
-    stored, so that later corrections to these dates do not fall back to the fixed factors.
+    No other date is written, and all tables change at once. `factor_versions` are stored with the
+    dates, so later corrections and full refreshes use them on every date that was backfilled
+    with dated factors, and the fixed factors on all others.
     """
     days = day_range(first, last)
     with warehouse.transaction() as tx:
-        # Taking in the new readings of some dates would move the watermark past those of others.
-        if not is_up_to_date(tx, GRID_FACT):
-            raise ValueError("build the warehouse before a backfill: it has unprocessed readings")
+        require_built(tx)
         if factor_versions is not None:
+            dates = [(date.fromisoformat(day),) for day in days]
+            dates = small_frame(tx.spark, dates, BACKFILLED_DATES.schema)
+            tx.replace(BACKFILLED_DATES, tx.read(BACKFILLED_DATES).union(dates).distinct())
             tx.replace(FACTOR_VERSIONS, factor_versions)
-        tx.replace(GRID_FACT, grid_hours(tx, days), days)
-        grid = tx.read(GRID_FACT, days)
-
-        def restate_facilities() -> None:
-            located = warehouse.read(FACILITY_FACT, days).drop(INTENSITY, "carbon_free_share")
-            tx.replace(FACILITY_FACT, with_emissions(located, grid), days)
-            tx.replace(FACILITY_DAILY, facility_daily(tx.read(FACILITY_FACT, days)), days)
-
-        def restate_windows() -> None:
-            tx.replace(CLEANER_WINDOWS, cleaner_windows(grid), days)
-
-        run_together(tx.spark, restate_facilities, restate_windows)
+        restate_days(tx, days, NO_DAYS)

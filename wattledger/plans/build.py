@@ -12,13 +12,25 @@ from pyspark.sql import DataFrame
 
 from wattledger import catalog
 from wattledger.catalog import Table
+from wattledger.operators.grid import with_rates
+from wattledger.operators.history import current_facilities
 from wattledger.plans import refresh
-from wattledger.plans.load import Delivery, Receipt, is_pending, load_delivery
-from wattledger.plans.relations import UPSTREAM, publish_view, relation, with_upstream
-from wattledger.quality.rules import CheckResult, Suite, Verdict, run_checks
+from wattledger.plans.audit import CheckReport, record_checks
+from wattledger.plans.load import UNBUILT_DELIVERY, Delivery, Receipt, load_delivery, status_of
+from wattledger.plans.relations import (
+    INTERMEDIATE,
+    STAGED_FROM,
+    UPSTREAM,
+    VIEWS,
+    Relations,
+    control_totals,
+    with_upstream,
+)
+from wattledger.quality.rules import Suite, Verdict, run_checks
 from wattledger.quality.suites import FULL_SUITE
-from wattledger.runtime.frames import small_frame
+from wattledger.runtime.scratch import Keep, workspace
 from wattledger.runtime.threads import in_background, run_together
+from wattledger.sources.names import publish_view
 from wattledger.sources.warehouse import Transaction, Warehouse
 
 _GRID_BRANCH = (
@@ -31,15 +43,9 @@ _GRID_BRANCH = (
 _METER_BRANCH = (catalog.STAGE_FACILITY_LOAD, catalog.LATEST_LOAD)
 _REGISTER_BRANCH = (catalog.STAGE_FACILITIES, catalog.FACILITY_HISTORY, catalog.DIM_FACILITIES)
 _WINDOW_BRANCH = (catalog.CLEANER_WINDOWS,)
+_REGION_BRANCH = (catalog.REGION_DAILY,)
 _FACILITY_BRANCH = (catalog.FACILITY_FACT, catalog.FACILITY_DAILY)
 
-# A source is checked in one query with its staged view, which then shuffles their IDs only once.
-_STAGED_FROM = {
-    catalog.STAGE_GENERATION: catalog.GRID_GENERATION,
-    catalog.STAGE_FACILITY_LOAD: catalog.FACILITY_LOAD,
-    catalog.STAGE_FACILITIES: catalog.FACILITIES,
-}
-
 
 @dataclass(frozen=True)
 class BuildOptions:
@@ -47,55 +53,37 @@ class BuildOptions:
 
     Attributes:
         factors: Emission factors to store first. By default the stored ones are used.
-        full_refresh: Rebuild facts and marts entirely. The history keeps all its versions.
-        by_watermark: Select grid hours by arrival time; if false, by what the loads touched.
+        full_refresh: Rebuild the grid fact too, ignoring its watermark. The history is kept.
         observe_register: Record the stored register in the facility history.
         observed_at: When it counts as observed. By default, now.
         targets: Build only these relations and those that they are computed from.
         suite: The checks to run and record.
+        totals: Record the control totals of every relation that is built.
         gate: Build nothing downstream of a relation that has a blocking check.
         allowed_percent: A check blocks when its failures exceed this percentage of the rows.
-        view_prefix: Put before the names of the session's views. `None` registers no views.
     """
 
     factors: DataFrame | None = None
     full_refresh: bool = False
-    by_watermark: bool = True
     observe_register: bool = True
     observed_at: datetime | None = None
     targets: tuple[Table, ...] = tuple(UPSTREAM)
     suite: Suite = field(default_factory=FULL_SUITE.copy)
+    totals: bool = False
     gate: bool = False
     allowed_percent: float = 0
-    view_prefix: str | None = ""
 
 
-TABLES_ONLY = BuildOptions(suite={}, view_prefix=None)
+TABLES_ONLY = BuildOptions(suite={})
 
 
 @dataclass(frozen=True)
-class BuildReport:
+class BuildReport(CheckReport):
     """What a build checked, and which relations its quality gate stopped at or skipped."""
 
-    verdicts: dict[Table, Verdict]
     blocked: frozenset[Table]
     skipped: frozenset[Table]
 
-    @property
-    def failed(self) -> bool:
-        """Whether a check blocked at the quality gate."""
-        return bool(self.blocked)
-
-    @property
-    def results(self) -> list[CheckResult]:
-        """The result of every check that ran."""
-        return sorted(result for verdict in self.verdicts.values() for result in verdict.results)
-
-    @property
-    def failed_checks(self) -> list[CheckResult]:
-        """The checks that found any failure, whether or not they blocked."""
-        return [result for result in self.results if not result.passed]
-
     def status(self, table: Table) -> str:
         """A relation's outcome at the gate: 'skipped', 'failed' or 'passed'."""
         if table in self.skipped:
@@ -103,54 +91,69 @@ class BuildReport:
         return "failed" if table in self.blocked else "passed"
 
 
+@dataclass(frozen=True)
+class RunReport:
+    """What became of each delivery of a recurring run, and what each of its builds found."""
+
+    receipts: list[Receipt]
+    builds: list[BuildReport]
+
+    @property
+    def failed(self) -> bool:
+        """Whether a check failed in any of the builds."""
+        return any(report.failed for report in self.builds)
+
+
 def build(warehouse: Warehouse, options: BuildOptions | None = None) -> BuildReport:
     """Build the warehouse, or bring a built one up to date, and publish the result at once.
 
-    Building again without new data changes no relation. A relation that the gate skips keeps
-    the rows it had, and catches up in the next build that reaches it.
+    Building again without new data changes no row. A relation that the gate skips keeps the
+    rows it had, and catches up in the next build that reaches it.
     """
-    options = options or BuildOptions()
-    with warehouse.transaction() as tx, in_background(tx.spark) as start:
-        run = _BuildRun(tx, options, start)
+    spark, options = warehouse.spark, options or BuildOptions()
+    with warehouse.transaction() as tx, workspace(spark) as keep, in_background(spark) as start:
+        run = _BuildRun(tx, options, keep, start)
         run.build_branches(_GRID_BRANCH, _METER_BRANCH, _REGISTER_BRANCH)
-        run.build_branches(_WINDOW_BRANCH, _FACILITY_BRANCH)
+        run.build_branches(_WINDOW_BRANCH, _REGION_BRANCH, _FACILITY_BRANCH)
+        if options.totals:
+            tx.replace(catalog.CONTROL_TOTALS, control_totals(run.relations, run.built))
         report = run.report()
-        if report.results:
-            results = small_frame(tx.spark, report.results, catalog.CHECK_RESULTS.schema)
-            tx.replace(catalog.CHECK_RESULTS, results.coalesce(1))
-    if options.view_prefix is not None:
-        for table in run.built:
-            publish_view(warehouse, table, options.view_prefix)
+        record_checks(tx, report.results, tx.marks.pop(UNBUILT_DELIVERY, None))
     return report
 
 
 def run_deliveries(
-    warehouse: Warehouse, deliveries: Iterable[Delivery], options: BuildOptions = TABLES_ONLY
-) -> list[Receipt]:
-    """The recurring run: load each new delivery and carry its corrections through to the marts.
+    warehouse: Warehouse, deliveries: Iterable[Delivery], options: BuildOptions | None = None
+) -> RunReport:
+    """The recurring run: load each new delivery, carry it through to the marts and check them.
 
-    After a crash, call it again with the same deliveries. It first finishes the build that was
-    owed, and passes over the deliveries that are already loaded.
+    A delivery is new until it has been loaded or refused, whatever its ID. After a crash, call
+    this again with the same deliveries; it first finishes the build that was owed.
     """
-    build(warehouse, options)
-    receipts = []
+    options, stored, report = options or BuildOptions(), warehouse.latest(), RunReport([], [])
+    is_complete = all(table in VIEWS or stored.has(table) for table in options.targets)
+    awaits_first_build = stored.has(catalog.GRID_GENERATION) and not is_complete
+    if awaits_first_build or UNBUILT_DELIVERY in stored.marks:
+        report.builds.append(build(warehouse, options))
     for delivery in deliveries:
-        if is_pending(warehouse.latest(), delivery):
-            receipts.append(load_delivery(warehouse, delivery))
-            if receipts[-1].loaded:
-                build(warehouse, options)
-    return receipts
+        if status_of(warehouse.latest(), delivery) is None:
+            report.receipts.append(load_delivery(warehouse, delivery))
+            if report.receipts[-1].loaded:
+                report.builds.append(build(warehouse, options))
+    return report
 
 
 class _BuildRun:
     """One build in progress. Checks run in the background unless the gate has to wait for them."""
 
     def __init__(
-        self, tx: Transaction, options: BuildOptions, start: Callable[..., Future]
+        self, tx: Transaction, options: BuildOptions, keep: Keep, start: Callable[..., Future]
     ) -> None:
         self.tx = tx
         self.options = options
+        self.keep = keep
         self.start = start
+        self.relations = Relations(tx)
         self.wanted = with_upstream(options.targets)
         self.built: set[Table] = set()
         self.verdicts: dict[Table, Future[dict[Table, Verdict]]] = {}
@@ -161,6 +164,7 @@ class _BuildRun:
     def report(self) -> BuildReport:
         return BuildReport(
             {table: self._verdict(table) for table in self.verdicts},
+            self.options.allowed_percent,
             blocked=frozenset(filter(self._blocks, self.built)),
             skipped=frozenset(self.wanted - self.built),
         )
@@ -168,14 +172,18 @@ class _BuildRun:
     def _build_branch(self, branch: tuple[Table, ...]) -> None:
         for table in branch:
             if table in self.wanted and all(map(self._has_passed, UPSTREAM[table])):
-                self._update(table)
+                if table in VIEWS:
+                    self._update_view(table)
+                else:
+                    self._update_table(table)
                 self.built.add(table)
                 self._start_checks(table)
 
     def _start_checks(self, table: Table) -> None:
-        together = (table, _STAGED_FROM.get(table))
+        # A source is checked in one query with its staged view, which shuffles their IDs once.
+        together = (table, STAGED_FROM.get(table))
         if suite := {each: rules for each, rules in self.options.suite.items() if each in together}:
-            running = self.start(partial(run_checks, suite, partial(relation, self.tx)))
+            running = self.start(partial(run_checks, suite, self.relations))
             self.verdicts.update(dict.fromkeys(suite, running))
 
     def _verdict(self, table: Table) -> Verdict:
@@ -189,24 +197,33 @@ class _BuildRun:
             return False
         return bool(self._verdict(table).blocking(self.options.allowed_percent))
 
-    def _update(self, table: Table) -> None:
+    def _update_view(self, view: Table) -> None:
+        if view in (catalog.STAGE_GENERATION, catalog.STAGE_FACILITY_LOAD):
+            self.tx.require(STAGED_FROM[view])
+        if view in INTERMEDIATE and (view in self.options.suite or self.options.totals):
+            self.relations.share(view, self.keep)
+        publish_view(self.tx, view)
+
+    def _update_table(self, table: Table) -> None:
         tx, options = self.tx, self.options
         match table:
             case catalog.FUEL_FACTORS if options.factors is not None:
                 tx.replace(table, options.factors)
-            case catalog.FUEL_FACTORS if not tx.has(catalog.FACTOR_VERSIONS):
+            case catalog.FUEL_FACTORS:
                 tx.require(table)
-            case catalog.STAGE_GENERATION | catalog.STAGE_FACILITY_LOAD:
-                tx.require(_STAGED_FROM[table])
             case catalog.FACILITY_HISTORY if options.observe_register:
                 refresh.record_register(tx, options.observed_at or datetime.now(UTC))
             case catalog.DIM_FACILITIES:
-                refresh.refresh_dimension(tx, options.full_refresh)
+                tx.replace(table, current_facilities(tx.read(catalog.FACILITY_HISTORY)))
+            case catalog.GRID_FACT if options.full_refresh or not tx.has(table):
+                tx.replace(table, with_rates(self.relations(catalog.GRID_TOTALS)))
             case catalog.GRID_FACT:
-                refresh.refresh_grid(tx, options.full_refresh, options.by_watermark)
+                refresh.refresh_grid(tx)
             case catalog.CLEANER_WINDOWS:
-                refresh.refresh_windows(tx, options.full_refresh)
+                refresh.refresh_windows(tx)
+            case catalog.REGION_DAILY:
+                refresh.refresh_regions(tx)
             case catalog.FACILITY_FACT:
-                refresh.refresh_facility_fact(tx, options.full_refresh)
+                refresh.refresh_facility_fact(tx, self.relations(catalog.LATEST_LOAD))
             case catalog.FACILITY_DAILY:
-                refresh.refresh_daily(tx, options.full_refresh)
+                refresh.refresh_daily(tx)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,19 @@ from wattledger.catalog import (
     LOAD_BATCHES,
     Table,
 )
-from wattledger.operators.landing import is_stale, unseen_readings, with_facilities_upserted
-from wattledger.runtime.frames import stack
+from wattledger.operators.landing import (
+    Tally,
+    is_stale,
+    tally,
+    unseen_readings,
+    with_facilities_upserted,
+)
+from wattledger.plans.relations import STAGED_FROM
+from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.threads import run_together
 from wattledger.sources.csv_files import read_csv
-from wattledger.sources.parquet import read_table, table_path
+from wattledger.sources.names import publish_view
+from wattledger.sources.parquet import read_table
 from wattledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # Each source table, and the table in which its deliveries wait.
@@ -33,7 +43,11 @@ BACKLOGS = {
 }
 SOURCES = tuple(BACKLOGS)
 
-_LAST_BATCH = "loaded_through_batch"
+# The mark that holds the ID of the last loaded delivery, until a build has followed it.
+UNBUILT_DELIVERY = "unbuilt_delivery"
+
+_SEEN_DELIVERIES = "deliveries"
+_TALLY = "tally"
 
 
 @dataclass(frozen=True)
@@ -50,40 +64,30 @@ class Delivery:
         return (self.generation, self.load, self.facilities)[SOURCES.index(table)]
 
 
+class ReceiptLine(NamedTuple):
+    """What a delivery did to one source table."""
+
+    batch_id: int
+    table_name: str
+    status: str
+    offered_rows: int
+    inserted_rows: int
+    updated_rows: int
+    rows_after: int
+
+
 @dataclass(frozen=True)
 class Receipt:
-    """What became of a delivery, and the warehouse before and after it."""
+    """What became of a delivery: it was 'loaded' or 'refused'."""
 
-    delivery: Delivery
-    loaded: bool
-    before: Snapshot
-    after: Snapshot
+    batch_id: int
+    status: str
+    lines: list[ReceiptLine]
 
     @property
-    def status(self) -> str:
-        """Either 'loaded' or 'refused'."""
-        return "loaded" if self.loaded else "refused"
-
-    def summary(self) -> DataFrame:
-        """A row per source table, counting the rows offered, inserted, updated and now stored."""
-        return stack(self._table_summary(table) for table in SOURCES)
-
-    def _table_summary(self, table: Table) -> DataFrame:
-        before, after = self.before.read(table), self.after.read(table)
-        counted = {"offered": self.delivery.rows_for(table), "before": before, "after": after}
-        if table == FACILITIES and self.loaded:
-            stamps = before.selectExpr("facility_id", "updated_at AS stored_at")
-            counted["updated"] = after.join(stamps, "facility_id").where("updated_at > stored_at")
-        roles = stack(rows.select(F.lit(role).alias("role")) for role, rows in counted.items())
-        return roles.selectExpr(
-            f"bigint({self.delivery.batch_id:d}) AS batch_id",
-            f"'{table.name}' AS table_name",
-            f"'{self.status}' AS status",
-            "count_if(role = 'offered') AS offered_rows",
-            "count_if(role = 'after') - count_if(role = 'before') AS inserted_rows",
-            "count_if(role = 'updated') AS updated_rows",
-            "count_if(role = 'after') AS rows_after",
-        )
+    def loaded(self) -> bool:
+        """Whether the delivery was landed."""
+        return self.status == "loaded"
 
 
 def batch_ids(*backlogs: DataFrame) -> list[int]:
@@ -92,9 +96,16 @@ def batch_ids(*backlogs: DataFrame) -> list[int]:
     return sorted(batch_id for (batch_id,) in found.collect())
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
-    """The deliveries that wait in an input folder, in order."""
-    backlogs = [read_table(spark, folder, table) for table in BACKLOGS.values()]
+def read_deliveries(
+    spark: SparkSession, folder: str, sources: tuple[Table, ...] = SOURCES
+) -> list[Delivery]:
+    """The deliveries that wait in an input folder for the given source tables, in order."""
+    backlogs = [
+        read_table(spark, folder, waiting)
+        if source in sources
+        else small_frame(spark, [], waiting.schema)
+        for source, waiting in BACKLOGS.items()
+    ]
     return [
         Delivery(batch_id, *(rows.where(F.col("batch_id") == batch_id) for rows in backlogs))
         for batch_id in batch_ids(*backlogs)
@@ -105,39 +116,91 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery) -> Receipt:
     """Land a delivery in all three source tables or in none, creating those that are missing.
 
     A stale delivery, whose generation readings all arrived before the last stored one, is
-    refused before anything is written. Loading a delivery again changes nothing.
+    refused before any table is written. Either way its ID is recorded. Loading a delivery again
+    changes no row.
     """
-    before = warehouse.latest()
-    if is_stale(before.read(GRID_GENERATION), delivery.generation):
-        return Receipt(delivery, False, before, before)
     with warehouse.transaction() as tx:
-        run_together(tx.spark, *(partial(land, tx, t, delivery.rows_for(t)) for t in SOURCES))
-        if is_pending(tx, delivery):
-            tx.marks[_LAST_BATCH] = delivery.batch_id
-    return Receipt(delivery, True, before, warehouse.latest())
+        *offered, log = run_together(
+            tx.spark,
+            *(partial(tally, delivery.rows_for(table)) for table in SOURCES),
+            partial(stored_tally, tx, GRID_GENERATION),
+        )
+        status = "refused" if is_stale(log, offered[0]) else "loaded"
 
+        def apply(table: Table, offer: Tally) -> ReceiptLine:
+            before = stored_tally(tx, table).rows
+            line = ReceiptLine(delivery.batch_id, table.name, status, offer.rows, 0, 0, before)
+            if status == "refused":
+                return line
+            changed, after = land(tx, table, delivery.rows_for(table)), stored_tally(tx, table).rows
+            inserted = after - before
+            updated = changed.count() - inserted if table == FACILITIES else 0
+            return line._replace(inserted_rows=inserted, updated_rows=updated, rows_after=after)
 
-def is_pending(snapshot: Snapshot, delivery: Delivery) -> bool:
-    """Whether the delivery comes after every delivery that has been loaded."""
-    return _LAST_BATCH not in snapshot.marks or delivery.batch_id > snapshot.marks[_LAST_BATCH]
+        offers = zip(SOURCES, offered, strict=True)
+        lines = run_together(tx.spark, *(partial(apply, *offer) for offer in offers))
+        if status_of(tx, delivery) != "loaded":
+            tx.marks.setdefault(_SEEN_DELIVERIES, {})[str(delivery.batch_id)] = status
+        if status == "loaded":
+            tx.marks[UNBUILT_DELIVERY] = delivery.batch_id
+            _publish_staged_views(tx)
+    return Receipt(delivery.batch_id, status, lines)
 
 
-def land(tx: Transaction, table: Table, delivered: DataFrame) -> None:
-    """Merge newer records into the register, or append unseen readings to any other table."""
-    if table == FACILITIES:
-        tx.replace(table, with_facilities_upserted(tx.read(table), delivered))
-    else:
-        tx.append(table, unseen_readings(tx.read(table), delivered))
+def status_of(snapshot: Snapshot, delivery: Delivery) -> str | None:
+    """Whether the delivery has been 'loaded' or 'refused'; `None` if it has not been offered."""
+    return snapshot.marks.get(_SEEN_DELIVERIES, {}).get(str(delivery.batch_id))
+
 
+def land(tx: Transaction, table: Table, delivered: DataFrame) -> DataFrame:
+    """Merge newer records into the register, or append unseen readings to any other table.
 
-def attach_inputs(warehouse: Warehouse, folder: str, *tables: Table) -> Warehouse:
-    """Start the given tables off with the Parquet data in an input folder, without a copy."""
+    Returns the rows that the table did not have before.
+    """
+    stored = tx.read(table)
+    if table == FACILITIES:
+        tx.replace(table, with_facilities_upserted(stored, delivered))
+        _note_tally(tx, table, tally(tx.read(table)))
+        return tx.read(table).exceptAll(stored)
+    before = stored_tally(tx, table)
+    appended = tx.append(table, unseen_readings(stored, delivered))
+    _note_tally(tx, table, before.plus(tally(appended)))
+    return appended
+
+
+def stored_tally(tx: Transaction, table: Table) -> Tally:
+    """A stored table's rows and last arrival. It is scanned only if no load wrote it last."""
+    if not tx.has(table):
+        return Tally()
+    if _TALLY not in tx.entry(table).notes:
+        _note_tally(tx, table, tally(tx.read(table)))
+    rows, last_arrival = tx.entry(table).notes[_TALLY]
+    return Tally(rows, last_arrival and datetime.fromisoformat(last_arrival))
+
+
+def copy_inputs(warehouse: Warehouse, folder: str, *tables: Table) -> Warehouse:
+    """Start the given tables off as copies of the Parquet tables in an input folder."""
     with warehouse.transaction() as tx:
-        for table in tables:
-            tx.attach(table, table_path(folder, table))
+
+        def copy(table: Table) -> None:
+            tx.replace(table, read_table(tx.spark, folder, table))
+
+        run_together(tx.spark, *(partial(copy, table) for table in tables))
+        _publish_staged_views(tx)
     return warehouse
 
 
 def load_factor_csv(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the emission-factor lookup with a CSV file. A malformed file leaves it as it is."""
     return warehouse.publish_table(FUEL_FACTORS, read_csv(warehouse.spark, path, FUEL_FACTORS))
+
+
+def _note_tally(tx: Transaction, table: Table, counted: Tally) -> None:
+    rows, last_arrival = counted
+    tx.entry(table).notes[_TALLY] = [rows, last_arrival and last_arrival.isoformat()]
+
+
+def _publish_staged_views(tx: Transaction) -> None:
+    for view, source in STAGED_FROM.items():
+        if tx.has(source):
+            publish_view(tx, view)

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wattledger.catalog import (
+    BACKFILLED_DATES,
+    DATASETS,
     FACILITY_DAILY,
     FACTOR_VERSIONS,
     FUEL_FACTORS,
@@ -20,15 +22,14 @@ from wattledger.operators.facility import facility_daily, facility_hourly
 from wattledger.plans.build import TABLES_ONLY, build
 from wattledger.plans.load import SOURCES, land
 from wattledger.plans.refresh import grid_hours
-from wattledger.plans.relations import relation
+from wattledger.plans.relations import Relations
 from wattledger.quality.coverage import table_profile
-from wattledger.runtime.frames import spread_if_narrow
 from wattledger.runtime.scratch import materialize
 from wattledger.runtime.threads import run_together
 from wattledger.sources.csv_files import read_csv, write_csv
 from wattledger.sources.warehouse import Warehouse
 
-_LOOKUPS = (FUEL_FACTORS, FACTOR_VERSIONS, GRID_REGIONS)
+_LOOKUPS = (FUEL_FACTORS, FACTOR_VERSIONS, BACKFILLED_DATES, GRID_REGIONS, DATASETS)
 
 
 class MigrationError(RuntimeError):
@@ -53,7 +54,7 @@ def migrate(source: Warehouse, target: Warehouse, folder: str) -> None:
     def original_days() -> DataFrame:
         # The source's stored mart may still wait for backdated readings, so it is computed anew.
         stored = source.latest()
-        readings, facilities = (relation(stored, each) for each in (LATEST_LOAD, STAGE_FACILITIES))
+        readings, facilities = map(Relations(stored), (LATEST_LOAD, STAGE_FACILITIES))
         hourly = facility_hourly(readings, facilities, grid_hours(stored))
         return materialize(facility_daily(hourly))
 
@@ -70,8 +71,7 @@ def export_sources(warehouse: Warehouse, folder: str) -> None:
     snapshot = warehouse.latest()
 
     def export(table: Table) -> None:
-        rows = spread_if_narrow(snapshot.read(table), *table.key)
-        write_csv(rows, f"{folder}/{table.name}", keep_empty_text=True)
+        write_csv(snapshot.read(table), f"{folder}/{table.name}", keep_empty_text=True)
 
     run_together(warehouse.spark, *(partial(export, table) for table in SOURCES))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattledger import catalog
 from wattledger.catalog import Table
-from wattledger.plans.relations import relation
+from wattledger.plans.relations import Relations
 from wattledger.quality.faults import with_fault_reasons
 from wattledger.runtime.frames import stack
 from wattledger.runtime.threads import run_together
@@ -59,7 +59,7 @@ def quarantine_readings(warehouse: Warehouse) -> DataFrame:
 
 
 def _write_split(tx: Transaction, split: _Split) -> None:
-    staged = relation(tx, split.staged)
+    staged = Relations(tx)(split.staged)
     judged = with_fault_reasons(staged, split.amount, split.parent.key[0], tx.read(split.parent))
 
     def store(table: Table, condition: str) -> int:

@@ -1,16 +1,15 @@
 """Bringing each stored table up to date with the tables that it is computed from.
 
-A step builds its table in full the first time, or when `full` is set. Later it compares the
-warehouse with the commit in which it last ran, and recomputes only what has been touched since.
-A step that was skipped or interrupted therefore catches up by itself. Within one transaction,
-run a step after the writes to its sources.
+The history is extended and the grid fact is kept by watermark. Everything downstream is recomputed
+from the stored tables: on all days in a build, or on the days that a job knows it has changed.
+Within one transaction, run a step after the writes to its sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,41 +23,32 @@ from wattledger.catalog import (
     FACILITY_FACT,
     FACILITY_HISTORY,
     FACILITY_LOAD,
-    FACTOR_VERSIONS,
-    FUEL_FACTORS,
     GRID_FACT,
     GRID_GENERATION,
     LATEST_GENERATION,
-    Table,
+    REGION_DAILY,
 )
 from wattledger.functions.clock import naive_utc, timestamp
-from wattledger.operators.facility import INTENSITY, facility_daily, facility_hourly
-from wattledger.operators.grid import grid_intensity, with_dated_factors, with_factors
-from wattledger.operators.history import current_facilities, extend_history
-from wattledger.operators.keyed import with_rows_replaced
+from wattledger.operators.facility import facility_daily, facility_hourly
+from wattledger.operators.grid import grid_intensity, region_daily
+from wattledger.operators.history import extend_history
+from wattledger.operators.landing import tally
 from wattledger.operators.revisions import latest_generation, latest_load, latest_revision
 from wattledger.operators.staging import stage_generation
 from wattledger.operators.windows import cleaner_windows
-from wattledger.plans.patching import patch_facility_fact
-from wattledger.plans.scope import Scope
-from wattledger.runtime.frames import spread_if_narrow
+from wattledger.plans.load import stored_tally
+from wattledger.plans.relations import with_stored_factors
+from wattledger.plans.scope import Scope, scope_of
+from wattledger.quality.rules import with_failed_checks
+from wattledger.quality.suites import REGION_SUITE
+from wattledger.runtime.threads import run_together
 from wattledger.sources.days import ALL_DAYS, Days
 from wattledger.sources.warehouse import Snapshot, Transaction
 
 _EARLIEST_WATERMARK = datetime(1900, 1, 1)
 _OBSERVED_THROUGH = "register_observed_through"
-_BUILT = "built:"
-
-# Each derived table, and the stored tables whose changes it follows.
-_FOLLOWS = {
-    FACILITY_HISTORY: (FACILITIES,),
-    DIM_FACILITIES: (FACILITY_HISTORY,),
-    GRID_FACT: (GRID_GENERATION,),
-    AUDITED_GRID_FACT: (GRID_GENERATION,),
-    CLEANER_WINDOWS: (GRID_FACT,),
-    FACILITY_FACT: (FACILITY_LOAD, GRID_FACT, DIM_FACILITIES),
-    FACILITY_DAILY: (FACILITY_FACT,),
-}
+_IS_RECORDED = "is_recorded"
+_WATERMARK = "watermark"
 
 
 # Facility history
@@ -79,11 +69,11 @@ def record_states(tx: Transaction, states: DataFrame, times: Sequence[datetime])
 
 
 def record_register(tx: Transaction, observed_at: datetime) -> None:
-    """Extend the history by the stored register, if that has changed since it was recorded.
+    """Extend the history by the stored register, if that has been written since it was recorded.
 
     An empty register closes every version, but an absent one says nothing about any facility.
     """
-    if not tx.has(FACILITIES) or is_up_to_date(tx, FACILITY_HISTORY):
+    if not tx.has(FACILITIES) or _IS_RECORDED in tx.entry(FACILITIES).notes:
         return
     observed_at = naive_utc(observed_at)
     recorded = tx.marks.get(_OBSERVED_THROUGH)
@@ -91,166 +81,122 @@ def record_register(tx: Transaction, observed_at: datetime) -> None:
         raise ValueError(f"the history already reaches {recorded}; observe the register later")
     state = tx.read(FACILITIES).withColumn("observed_at", timestamp(observed_at))
     record_states(tx, state, [observed_at])
-    _mark_built(tx, FACILITY_HISTORY)
-
-
-def refresh_dimension(tx: Transaction, full: bool = False) -> None:
-    """Rewrite the facility dimension from the history's open versions."""
-    if full or not is_up_to_date(tx, DIM_FACILITIES):
-        tx.replace(DIM_FACILITIES, current_facilities(tx.read(FACILITY_HISTORY)))
-        _mark_built(tx, DIM_FACILITIES)
+    tx.entry(FACILITIES).notes[_IS_RECORDED] = True
 
 
 # Grid fact
 
 
-def with_stored_factors(snapshot: Snapshot, readings: DataFrame) -> DataFrame:
-    """Apply the dated factors once the warehouse has some, and until then the fixed ones."""
-    if snapshot.has(FACTOR_VERSIONS):
-        return with_dated_factors(readings, snapshot.read(FACTOR_VERSIONS))
-    return with_factors(readings, snapshot.read(FUEL_FACTORS))
-
-
 def grid_hours(snapshot: Snapshot, days: Days = ALL_DAYS) -> DataFrame:
     """The grid fact on the given days, computed afresh from the stored log."""
     readings = latest_generation(snapshot.read(GRID_GENERATION, days))
     return grid_intensity(with_stored_factors(snapshot, readings))
 
 
-def reaches_watermark(fact: DataFrame) -> Column:
-    """Whether a row arrived at or after the last arrival in `fact`, or 1900 if it has none."""
-    watermark = fact.agg(F.coalesce(F.max("ingested_at"), timestamp(_EARLIEST_WATERMARK)))
-    return F.col("ingested_at") >= watermark.scalar()
+def watermark_of(fact: DataFrame) -> datetime:
+    """The last arrival in a fact, or the start of 1900 if it has none."""
+    return tally(fact).last_arrival or _EARLIEST_WATERMARK
 
 
-def refresh_grid(tx: Transaction, full: bool = False, by_watermark: bool = True) -> None:
-    """Replace hours of the grid fact, however old, each recomputed from all its fuels.
+def stored_watermark(snapshot: Snapshot) -> datetime:
+    """The watermark of the stored grid fact, which is scanned only if no refresh wrote it last."""
+    noted = snapshot.entry(GRID_FACT).notes.get(_WATERMARK)
+    return datetime.fromisoformat(noted) if noted else watermark_of(snapshot.read(GRID_FACT))
 
-    By watermark, those are the hours with an arrival at or after the fact's last one, so that
-    backdated and undated readings wait for a full refresh. Otherwise they are all hours whose
-    readings were added to or deleted from, which keeps the fact equal to a full rebuild.
-    """
-    _refresh_grid_table(tx, GRID_FACT, {}, full, by_watermark)
 
+def reaches(watermark: datetime) -> Column:
+    """Whether a row arrived at or after the watermark. Parquet skips the files that are older."""
+    return F.col("ingested_at") >= timestamp(watermark)
 
-def refresh_audited_grid(tx: Transaction, batch_id: int | None) -> None:
-    """Recompute every touched hour of the audited grid fact and stamp it with the delivery."""
-    stamp = {"refreshed_by_batch": F.lit(batch_id).cast("long")}
-    _refresh_grid_table(tx, AUDITED_GRID_FACT, stamp, full=False, by_watermark=False)
 
+def refresh_grid(tx: Transaction, full: bool = False) -> Days:
+    """Replace the hours that have an arrival at or after the watermark, and return their days.
 
-def _refresh_grid_table(
-    tx: Transaction, table: Table, stamp: dict[str, Column], full: bool, by_watermark: bool
-) -> None:
-    before = _last_built(tx, table, full)
-    if _is_current(tx, table, before):
-        return
-    if before is None:
-        tx.replace(table, grid_hours(tx).withColumns(stamp))
-    else:
-        changes = _changed_rows(tx, before, GRID_GENERATION, GRID_GENERATION.columns)
-        days = tx.changed_days(GRID_GENERATION, before)
-        touched = Scope(stage_generation(changes).select(*table.key).distinct(), days)
-        log = stage_generation(spread_if_narrow(tx.read(GRID_GENERATION, days), "hour_utc"))
-        readings = latest_revision(touched.inside(log), LATEST_GENERATION.key)
-        hours = grid_intensity(with_stored_factors(tx, readings)).withColumns(stamp)
-        tx.require_stored_columns(table, hours)
-        if by_watermark:
-            # An untouched hour that reaches the watermark is already stored as it would come out.
-            selected = hours.where(reaches_watermark(tx.read(table)))
-            tx.replace(table, with_rows_replaced(tx.read(table, days), selected, table.key), days)
-        else:
-            touched.replace(tx, table, hours)
-    _mark_built(tx, table)
+    Such an hour may be of any age, and is recomputed from all its fuels. Backdated and undated
+    readings wait for a `full` refresh, which is also what an absent fact gets.
+    """
+    if full or not tx.has(GRID_FACT):
+        tx.replace(GRID_FACT, grid_hours(tx))
+        return ALL_DAYS
+    watermark = stored_watermark(tx)
+    arrivals = tx.read(GRID_GENERATION).where(reaches(watermark))
+    with scope_of(stage_generation(arrivals), GRID_FACT.key) as touched:
+        touched.replace(tx, GRID_FACT, touched_hours(tx, touched))
+    if last_arrival := tally(arrivals).last_arrival:
+        tx.entry(GRID_FACT).notes[_WATERMARK] = last_arrival.isoformat()
+    return touched.days
+
+
+def refresh_audited_grid(tx: Transaction, appended: DataFrame, batch_id: int | None) -> None:
+    """Recompute every hour that newly appended readings touch, and stamp it with their delivery."""
+    stamp = F.lit(batch_id).cast("long").alias("refreshed_by_batch")
+    with scope_of(stage_generation(appended), GRID_FACT.key) as touched:
+        touched.replace(tx, AUDITED_GRID_FACT, touched_hours(tx, touched).select("*", stamp))
+
+
+def touched_hours(snapshot: Snapshot, touched: Scope) -> DataFrame:
+    """The grid fact's rows for some region-hours, from the log's partitions of their days."""
+    revisions = touched.inside(stage_generation(snapshot.read(GRID_GENERATION, touched.days)))
+    readings = latest_revision(revisions, LATEST_GENERATION.key)
+    return grid_intensity(with_stored_factors(snapshot, readings))
 
 
 # Facility fact and marts
 
 
-def refresh_facility_fact(tx: Transaction, full: bool = False) -> None:
-    """Carry changed meter readings, grid hours and facility regions into the facility fact."""
-    before = _last_built(tx, FACILITY_FACT, full)
-    if _is_current(tx, FACILITY_FACT, before):
-        return
-    # A fact that is too small to be split by day is rebuilt faster than its changes are found.
-    if before is None or not tx.is_split(FACILITY_FACT):
-        readings, grid = latest_load(tx.read(FACILITY_LOAD)), tx.read(GRID_FACT)
-        tx.replace(FACILITY_FACT, facility_hourly(readings, tx.read(DIM_FACILITIES), grid))
-    else:
-        rates = [*GRID_FACT.key, INTENSITY, "carbon_free_share"]
-        patch_facility_fact(
-            tx,
-            metered=_changed_rows(tx, before, FACILITY_LOAD, FACILITY_LOAD.columns),
-            repriced=_changed_rows(tx, before, GRID_FACT, rates),
-            moved=_changed_rows(tx, before, DIM_FACILITIES, ["facility_id", "region"]),
-        )
-    _mark_built(tx, FACILITY_FACT)
-
-
-def refresh_daily(tx: Transaction, full: bool = False) -> None:
-    """Sum the days of the facility fact that have been rewritten."""
-    _refresh_by_day(tx, FACILITY_DAILY, facility_daily, full)
+def refresh_facility_fact(tx: Transaction, readings: DataFrame, days: Days = ALL_DAYS) -> None:
+    """Match the current meter `readings` of those days with the stored regions and grid hours."""
+    hourly = facility_hourly(readings, tx.read(DIM_FACILITIES), tx.read(GRID_FACT, days))
+    tx.replace(FACILITY_FACT, hourly, days)
 
 
-def refresh_windows(tx: Transaction, full: bool = False) -> None:
-    """Choose the windows anew on the days of the grid fact that have been rewritten."""
-    _refresh_by_day(tx, CLEANER_WINDOWS, cleaner_windows, full)
+def refresh_daily(tx: Transaction, days: Days = ALL_DAYS) -> None:
+    """Sum those days of the stored facility fact."""
+    tx.replace(FACILITY_DAILY, facility_daily(tx.read(FACILITY_FACT, days)), days)
 
 
-def _refresh_by_day(
-    tx: Transaction, mart: Table, compute: Callable[[DataFrame], DataFrame], full: bool
-) -> None:
-    before = _last_built(tx, mart, full)
-    if not _is_current(tx, mart, before):
-        [fact] = _FOLLOWS[mart]
-        days = ALL_DAYS if before is None else tx.changed_days(fact, before)
-        tx.replace(mart, compute(tx.read(fact, days)), days)
-        _mark_built(tx, mart)
+def refresh_windows(tx: Transaction, days: Days = ALL_DAYS) -> None:
+    """Choose the windows on those days of the stored grid fact."""
+    tx.replace(CLEANER_WINDOWS, cleaner_windows(tx.read(GRID_FACT, days)), days)
 
 
-# What has changed since a table was last built
+def regional_mart(grid: DataFrame) -> DataFrame:
+    """The region-days of a grid fact, each with the number of row checks that it fails."""
+    return with_failed_checks(region_daily(grid), REGION_SUITE[REGION_DAILY])
 
 
-def comparison_commits(snapshot: Snapshot) -> set[int]:
-    """The earlier commits that the next refresh compares with, whose files it may read."""
-    return {number for mark, number in snapshot.marks.items() if mark.startswith(_BUILT)}
+def refresh_regions(tx: Transaction, days: Days = ALL_DAYS) -> None:
+    """Sum those days of the stored grid fact."""
+    tx.replace(REGION_DAILY, regional_mart(tx.read(GRID_FACT, days)), days)
 
 
-def is_up_to_date(tx: Transaction, table: Table) -> bool:
-    """Whether a derived table has been built, and none of its sources has changed since."""
-    return _is_current(tx, table, _last_built(tx, table))
+# Restating some days
 
 
-@contextmanager
-def rearranging_files(tx: Transaction) -> Iterator[None]:
-    """For writes that change no row: tables that were up to date before them stay so."""
-    current = [table for table in _FOLLOWS if is_up_to_date(tx, table)]
-    yield
-    for table in current:
-        _mark_built(tx, table)
+def restate_facilities(tx: Transaction, days: Days) -> None:
+    """Recompute those days of the facility fact and the daily mart from the stored meter log."""
+    tx.require(FACILITY_DAILY)
+    refresh_facility_fact(tx, latest_load(tx.read(FACILITY_LOAD, days)), days)
+    refresh_daily(tx, days)
 
 
-def _last_built(tx: Transaction, table: Table, full: bool = False) -> Snapshot | None:
-    number = tx.marks.get(_BUILT + table.name)
-    if full or number is None or number == tx.number:
-        return None
-    return tx.warehouse.at(number)
+def restate_days(tx: Transaction, grid_days: Days, meter_days: Days) -> None:
+    """Recompute the facts and marts on the days whose generation or meter readings have changed."""
+    tx.replace(GRID_FACT, grid_hours(tx, grid_days), grid_days)
+    run_together(
+        tx.spark,
+        partial(restate_facilities, tx, grid_days | meter_days),
+        partial(refresh_windows, tx, grid_days),
+        partial(refresh_regions, tx, grid_days),
+    )
 
 
-def _mark_built(tx: Transaction, table: Table) -> None:
-    tx.marks[_BUILT + table.name] = tx.number
+def require_built(tx: Transaction) -> None:
+    """Raise unless the grid fact has caught up with the log.
 
-
-def _is_current(tx: Transaction, table: Table, before: Snapshot | None) -> bool:
-    return before is not None and not any(tx.changed_days(each, before) for each in _FOLLOWS[table])
-
-
-def _changed_rows(
-    now: Snapshot, before: Snapshot, table: Table, columns: Sequence[str]
-) -> DataFrame:
-    """The rows that only one snapshot has, in `columns`, which must include the table's key."""
-    written = now.read_unshared(table, before).select(*columns)
-    if before.folders(table).keys() <= now.folders(table).keys():
-        return written
-    superseded = before.read_unshared(table, now).select(*columns)
-    return written.union(superseded).groupBy(*columns).count().where("count = 1").drop("count")
+    Restating some days would otherwise move the watermark past the new readings of other days.
+    """
+    tx.require(GRID_FACT)
+    last_arrival = stored_tally(tx, GRID_GENERATION).last_arrival
+    if last_arrival and last_arrival > stored_watermark(tx):
+        raise ValueError("build the warehouse first: it has unprocessed readings")

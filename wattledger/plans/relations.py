@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from wattledger import catalog
 from wattledger.catalog import Table
 from wattledger.operators.facility import CO2
-from wattledger.operators.grid import grid_totals
-from wattledger.operators.revisions import latest_generation, latest_load
+from wattledger.operators.grid import grid_totals, with_factors, with_factors_by_date
+from wattledger.operators.revisions import latest_revision
 from wattledger.operators.staging import stage_facilities, stage_generation, stage_load
-from wattledger.plans.refresh import with_stored_factors
 from wattledger.runtime.frames import stack
-from wattledger.sources.warehouse import Snapshot, Warehouse
+from wattledger.runtime.scratch import Keep
+from wattledger.sources.warehouse import Snapshot
 
 # Every relation, after those that it is computed from.
 UPSTREAM: dict[Table, tuple[Table, ...]] = {
@@ -32,50 +31,58 @@ UPSTREAM: dict[Table, tuple[Table, ...]] = {
     catalog.CLEANER_WINDOWS: (catalog.GRID_FACT,),
     catalog.FACILITY_FACT: (catalog.LATEST_LOAD, catalog.DIM_FACILITIES, catalog.GRID_FACT),
     catalog.FACILITY_DAILY: (catalog.FACILITY_FACT,),
+    catalog.REGION_DAILY: (catalog.GRID_FACT,),
 }
 
+# The relations behind the facility and window reports: all but the regional mart.
+CORE_RELATIONS = tuple(table for table in UPSTREAM if table != catalog.REGION_DAILY)
 
-class View(NamedTuple):
-    """A relation that is computed on every read, from the stored tables in `sources`."""
-
-    define: Callable[[Snapshot], DataFrame]
-    sources: tuple[Table, ...]
-
-
-def _over(source: Table, operator: Callable[[DataFrame], DataFrame]) -> View:
-    return View(lambda snapshot: operator(snapshot.read(source)), (source,))
-
-
-def _grid_totals(snapshot: Snapshot) -> DataFrame:
-    return grid_totals(with_stored_factors(snapshot, relation(snapshot, catalog.LATEST_GENERATION)))
-
-
-VIEWS: dict[Table, View] = {
-    catalog.STAGE_GENERATION: _over(catalog.GRID_GENERATION, stage_generation),
-    catalog.STAGE_FACILITY_LOAD: _over(catalog.FACILITY_LOAD, stage_load),
-    catalog.STAGE_FACILITIES: _over(catalog.FACILITIES, stage_facilities),
-    catalog.LATEST_GENERATION: _over(catalog.GRID_GENERATION, latest_generation),
-    catalog.LATEST_LOAD: _over(catalog.FACILITY_LOAD, latest_load),
-    catalog.GRID_TOTALS: View(
-        _grid_totals, (catalog.GRID_GENERATION, catalog.FUEL_FACTORS, catalog.FACTOR_VERSIONS)
-    ),
+STAGED_FROM = {
+    catalog.STAGE_GENERATION: catalog.GRID_GENERATION,
+    catalog.STAGE_FACILITY_LOAD: catalog.FACILITY_LOAD,
+    catalog.STAGE_FACILITIES: catalog.FACILITIES,
 }
-
-# The relations that a build computes and stores: the history, dimension, facts and marts.
-DERIVED_TABLES = tuple(table for table in UPSTREAM if UPSTREAM[table] and table not in VIEWS)
-
-
-def relation(snapshot: Snapshot, table: Table) -> DataFrame:
-    """The rows of a view or a stored table."""
-    return VIEWS[table].define(snapshot) if table in VIEWS else snapshot.read(table)
-
-
-def publish_view(warehouse: Warehouse, table: Table, prefix: str = "") -> DataFrame:
-    """Let Spark SQL query a relation by name. The view shows rows as they are landed."""
-    define, sources = VIEWS.get(table) or _over(table, lambda rows: rows)
-    return warehouse.publish_view(
-        prefix + table.name, lambda snapshot: define(snapshot).to(table.schema), sources
-    )
+# The views that take a shuffle to compute.
+INTERMEDIATE = catalog.LAYERS["intermediate"]
+VIEWS = (*STAGED_FROM, *INTERMEDIATE)
+
+
+class Relations:
+    """Gives the rows of any view or stored table of a snapshot."""
+
+    def __init__(self, snapshot: Snapshot) -> None:
+        self._snapshot = snapshot
+        self._shared: dict[Table, DataFrame] = {}
+
+    def __call__(self, table: Table) -> DataFrame:
+        if table in self._shared:
+            return self._shared[table]
+        match table:
+            case catalog.STAGE_GENERATION:
+                return stage_generation(self(catalog.GRID_GENERATION))
+            case catalog.STAGE_FACILITY_LOAD:
+                return stage_load(self(catalog.FACILITY_LOAD))
+            case catalog.STAGE_FACILITIES:
+                return stage_facilities(self(catalog.FACILITIES))
+            case catalog.LATEST_GENERATION | catalog.LATEST_LOAD:
+                return latest_revision(self(*UPSTREAM[table]), table.key)
+            case catalog.GRID_TOTALS:
+                readings = self(catalog.LATEST_GENERATION)
+                return grid_totals(with_stored_factors(self._snapshot, readings))
+        return self._snapshot.read(table)
+
+    def share(self, view: Table, keep: Keep) -> None:
+        """Compute a view now, once for all that read it from here on."""
+        self._shared[view] = keep(self(view))
+
+
+def with_stored_factors(snapshot: Snapshot, readings: DataFrame) -> DataFrame:
+    """Apply the dated factors on the dates that were backfilled with them, else the fixed ones."""
+    factors = snapshot.read(catalog.FUEL_FACTORS)
+    if not snapshot.has(catalog.BACKFILLED_DATES):
+        return with_factors(readings, factors)
+    versions, dates = map(snapshot.read, (catalog.FACTOR_VERSIONS, catalog.BACKFILLED_DATES))
+    return with_factors_by_date(readings, factors, versions, dates)
 
 
 def with_upstream(targets: Iterable[Table]) -> set[Table]:
@@ -87,14 +94,19 @@ def with_upstream(targets: Iterable[Table]) -> set[Table]:
     return needed
 
 
-def control_totals(snapshot: Snapshot, tables: Iterable[Table]) -> DataFrame:
+def sources_of(table: Table) -> set[Table]:
+    """The landed tables that a relation rests on, directly or through others."""
+    return {STAGED_FROM.get(each, each) for each in with_upstream([table]) if not UPSTREAM[each]}
+
+
+def control_totals(relations: Relations, tables: Iterable[Table]) -> DataFrame:
     """Each relation's rows, MWh and CO2, to see at a glance that nothing was lost on the way."""
 
     def total(table: Table, *candidates: str) -> str:
         return next((f"sum({c})" for c in candidates if c in table.columns), "double(NULL)")
 
     return stack(
-        relation(snapshot, table).selectExpr(
+        relations(table).selectExpr(
             f"'{table.name}' AS relation",
             "count(*) AS row_count",
             f"{total(table, 'generation_mwh', 'load_mwh')} AS total_mwh",

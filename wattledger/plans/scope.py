@@ -1,14 +1,17 @@
-"""Replacing part of a stored table: some keys, on the few days that hold them."""
+"""Replacing part of a stored table: some keys, on the days that hold them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.catalog import Table
-from wattledger.operators.keyed import join_on_key, with_rows_replaced
+from wattledger.operators.keyed import join_on_key, without_keys_in
+from wattledger.operators.revisions import latest_revision
 from wattledger.runtime.scratch import materialized
 from wattledger.sources.days import ALL_DAYS, Days, days_of
 from wattledger.sources.warehouse import Snapshot, Transaction
@@ -35,7 +38,7 @@ class Scope:
     def replace(self, tx: Transaction, table: Table, rows: DataFrame) -> None:
         """Store `rows` in place of the table's rows in scope. A key without a new row goes."""
         kept = self._filter(tx.read(table, self.days), "left_anti")
-        tx.replace(table, kept.unionByName(rows), self.days)
+        tx.replace(table, rows, self.days, carried=kept)
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         key = self.keys.columns
@@ -45,6 +48,17 @@ class Scope:
         return join_on_key(dated, self.keys, key, how).drop("date_utc")
 
 
+@contextmanager
+def scope_of(rows: DataFrame, key: Sequence[str], dated_by: str = "hour_utc") -> Iterator[Scope]:
+    """The scope of the rows' keys.
+
+    The keys are stored while the block runs. Spark thus knows their size, and if it broadcasts
+    them, the stored rows out of scope pass from the old files to the new without a shuffle.
+    """
+    with materialized(rows.select(*key).distinct()) as keys:
+        yield Scope(keys, days_of(keys, dated_by))
+
+
 def merge_rows(tx: Transaction, table: Table, delta: DataFrame) -> None:
     """Store `delta`, replacing the rows that have its keys. Doing so again changes nothing.
 
@@ -53,4 +67,17 @@ def merge_rows(tx: Transaction, table: Table, delta: DataFrame) -> None:
     tx.require_stored_columns(table, delta)
     with materialized(delta) as rows:
         days = days_of(rows, table.dated_by) if table.dated_by else ALL_DAYS
-        tx.replace(table, with_rows_replaced(tx.read(table, days), rows, table.key), days)
+        Scope(rows.select(*table.key), days).replace(tx, table, rows)
+
+
+def merge_revisions(tx: Transaction, table: Table, revisions: DataFrame) -> Days:
+    """Fold staged revisions into a table of current readings, and return their days."""
+    touched = Scope(revisions.select(*table.key), days_of(revisions, table.dated_by))
+    contenders = touched.read(tx, table).unionByName(revisions.select(*table.columns))
+    touched.replace(tx, table, latest_revision(contenders, table.key))
+    return touched.days
+
+
+def append_new_keys(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    """Append the rows whose key the table does not have yet."""
+    tx.append(table, without_keys_in(rows, tx.read(table), table.key))

@@ -1,19 +1,46 @@
-"""Importing uploaded meter files: a file is taken whole or not at all."""
+"""Importing uploaded meter files, each whole or not at all, and carrying them to the marts."""
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattledger.catalog import REJECTED_LINES, UPLOADED_READINGS
-from wattledger.operators.keyed import without_keys_in
+from wattledger.catalog import (
+    FACILITY_DAILY,
+    FACILITY_LOAD,
+    LATEST_LOAD,
+    REJECTED_LINES,
+    UPLOADED_READINGS,
+    UPLOADS_SET_ASIDE,
+)
+from wattledger.functions.clock import hour_start
+from wattledger.operators.facility import CO2
+from wattledger.operators.joins import bloom_prefilter
+from wattledger.operators.keyed import join_on_key
+from wattledger.operators.revisions import latest_revision
 from wattledger.plans.load import land
-from wattledger.runtime.frames import spread_if_narrow
+from wattledger.plans.refresh import restate_facilities
+from wattledger.plans.scope import append_new_keys
 from wattledger.runtime.scratch import materialize
 from wattledger.runtime.threads import run_together
-from wattledger.sources.meter_uploads import accepted_readings, parse_lines, with_file_verdicts
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.days import days_of
+from wattledger.sources.meter_uploads import (
+    accepted_readings,
+    parse_lines,
+    with_file_verdicts,
+    with_utc_hours,
+)
+from wattledger.sources.warehouse import Transaction, Warehouse
+
+
+class UploadReport(NamedTuple):
+    """What became of each reading of the accepted files, and which files failed."""
+
+    receipts: DataFrame
+    failed_files: DataFrame
 
 
 def import_uploads(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -22,13 +49,74 @@ def import_uploads(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Returns every parsed line with `malformed` and `file_accepted`. Importing the same lines
     again stores nothing new.
     """
-    judged = with_file_verdicts(materialize(parse_lines(spread_if_narrow(lines, "line_id"))))
-    malformed = judged.where("malformed").select(*REJECTED_LINES.columns)
     with warehouse.transaction() as tx:
-        unreported = without_keys_in(malformed, tx.read(REJECTED_LINES), REJECTED_LINES.key)
-        run_together(
-            tx.spark,
-            partial(land, tx, UPLOADED_READINGS, accepted_readings(judged)),
-            partial(tx.append, REJECTED_LINES, unreported),
-        )
-    return judged.drop("line_text")
+        return _import(tx, lines).drop("line_text")
+
+
+def apply_uploads(warehouse: Warehouse, lines: DataFrame) -> UploadReport:
+    """Import meter files, append their usable readings to the log, and restate the days of those.
+
+    A reading is set aside, with that `outcome`, if its local hour is not exactly one UTC time, if
+    that is 'off_hour', or if its ID is 'already_stored'. The others become 'current' or are
+    'superseded' like any revision. A current one's receipt names the reading that it replaced
+    and the day's new CO2. All of it is published at once; uploading again changes no figure.
+    """
+    with warehouse.transaction() as tx:
+        judged, before = _import(tx, lines), warehouse.latest()
+        readings = materialize(_with_obstacle(accepted_readings(judged), tx.read(FACILITY_LOAD)))
+        set_aside = readings.where("outcome IS NOT NULL").select(*UPLOADS_SET_ASIDE.columns)
+        append_new_keys(tx, UPLOADS_SET_ASIDE, set_aside)
+        usable = readings.where("outcome IS NULL").select(*FACILITY_LOAD.columns)
+        appended = tx.append(FACILITY_LOAD, usable)
+        days = days_of(appended, FACILITY_LOAD.dated_by)
+        restate_facilities(tx, days)
+
+    effects = _effects(appended, before.read(FACILITY_LOAD, days), tx.read(FACILITY_DAILY, days))
+    receipts = readings.join(effects, "reading_id", "left").selectExpr(
+        "reading_id",
+        "facility_id",
+        "hour_utc",
+        "load_mwh",
+        "coalesce(outcome, effect, 'superseded') AS outcome",
+        "replaced_reading_id",
+        "day_co2_kg",
+    )
+    failed = judged.where("malformed").groupBy("file_name")
+    return UploadReport(receipts, failed.agg(F.count("*").alias("malformed_lines")))
+
+
+def _import(tx: Transaction, lines: DataFrame) -> DataFrame:
+    judged = with_file_verdicts(materialize(parse_lines(lines)))
+    malformed = judged.where("malformed").select(*REJECTED_LINES.columns)
+    run_together(
+        tx.spark,
+        partial(land, tx, UPLOADED_READINGS, accepted_readings(judged)),
+        partial(append_new_keys, tx, REJECTED_LINES, malformed),
+    )
+    return judged
+
+
+def _with_obstacle(uploaded: DataFrame, log: DataFrame) -> DataFrame:
+    """The readings in UTC, with the `outcome` of those that cannot be appended."""
+    ids = log.selectExpr("reading_id", "true AS stored")
+    marked = uploaded.join(bloom_prefilter(ids, uploaded, ["reading_id"]), "reading_id", "left")
+    outcome = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("hour_utc") != hour_start("hour_utc"), "off_hour")
+        .when(F.col("stored"), "already_stored")
+    )
+    return with_utc_hours(marked).withColumn("outcome", outcome)
+
+
+def _effects(appended: DataFrame, earlier_log: DataFrame, daily: DataFrame) -> DataFrame:
+    """The appended readings that are now current, with what they replaced and their day's CO2."""
+    key = LATEST_LOAD.key
+    rivals = latest_revision(bloom_prefilter(earlier_log, appended, key), key)
+    contenders = appended.selectExpr("*", "'current' AS effect").unionByName(rivals, True)
+    winners = latest_revision(contenders, key).where("effect IS NOT NULL")
+    replaced = rivals.selectExpr(*key, "reading_id AS replaced_reading_id")
+    dated = join_on_key(winners.selectExpr("*", "date(hour_utc) date_utc"), replaced, key, "left")
+    totals = daily.selectExpr(*FACILITY_DAILY.key, f"{CO2} AS day_co2_kg")
+    return join_on_key(dated, totals, FACILITY_DAILY.key, "left").select(
+        "reading_id", "effect", "replaced_reading_id", "day_co2_kg"
+    )

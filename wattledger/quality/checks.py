@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.facility import CO2, INTENSITY
+from wattledger.operators.joins import sparse_semi_join
+from wattledger.runtime.scratch import materialize
 
 HOURS_PER_DAY = 24
 TOLERANCE_KG = 1e-6
@@ -41,9 +43,18 @@ def resent_readings(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def unknown_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The non-null values of `column` that `parent` lacks, each with the `count` of its rows.
+
+    Counting first means that a value which fills most of the rows is looked up just once.
+    """
+    counts = rows.where(F.isnotnull(column)).groupBy(column).count()
+    return counts.join(parent.select(column), column, "left_anti")
+
+
 def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The rows whose non-null `column` occurs nowhere in the same column of `parent`."""
-    return rows.where(F.isnotnull(column)).join(parent.select(column), column, "left_anti")
+    return sparse_semi_join(rows, materialize(unknown_keys(rows, column, parent)), [column])
 
 
 def incomplete_grid_days(grid: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:

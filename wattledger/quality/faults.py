@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.quality.checks import unknown_keys
+from wattledger.runtime.scratch import materialize
+
 # Keeps a reading of exactly the limit from being flagged through floating-point error.
 _SPIKE_SLACK_MWH = 1e-9
 
@@ -13,16 +16,16 @@ def with_fault_reasons(staged: DataFrame, amount: str, key: str, parent: DataFra
     """Add `reasons`: the reading's faults separated by commas, or empty text if it has none.
 
     The faults are 'null_value' in any column, a 'negative' amount, and an 'unknown_key' that
-    `parent` does not list.
+    `parent` does not list. The unknown keys are found first, and only they are joined to the log.
     """
     faults = {
         "null_value": F.expr(" OR ".join(f"`{name}` IS NULL" for name in staged.columns)),
         "negative": F.col(amount) < 0,
-        "unknown_key": F.isnotnull(key) & F.isnull("is_listed"),
+        "unknown_key": F.col("is_unknown"),
     }
     reasons = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
-    listed = parent.selectExpr(key, "true AS is_listed")
-    return staged.join(listed, key, "left").select(*staged.columns, reasons.alias("reasons"))
+    unknown = materialize(unknown_keys(staged, key, parent)).selectExpr(key, "true AS is_unknown")
+    return staged.join(unknown, key, "left").select(*staged.columns, reasons.alias("reasons"))
 
 
 def meter_spikes(readings: DataFrame, multiple: float = 5.0, min_readings: int = 7) -> DataFrame:

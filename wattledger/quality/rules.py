@@ -98,6 +98,12 @@ def run_checks(suite: Suite, relation: Callable[[Table], DataFrame]) -> dict[Tab
     }
 
 
+def with_failed_checks(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add `failed_checks`: how many of the row rules each row breaks."""
+    broken = (f"if({rule.condition}, 1L, 0L)" for rule in rules if isinstance(rule, RowRule))
+    return rows.selectExpr("*", f"{' + '.join(broken)} AS failed_checks")
+
+
 def _failure_counts(
     table: Table, rules: Sequence[Rule], relation: Callable[[Table], DataFrame]
 ) -> DataFrame:
@@ -165,8 +171,7 @@ def relationships(column: str, parent: Table) -> TableRule:
 
 
 def _unlisted_values(column: str, rows: DataFrame, listing: DataFrame) -> DataFrame:
-    # Counting first means that a value which fills most of the relation is looked up just once.
-    return checks.orphans(rows.groupBy(column).count(), column, listing)
+    return checks.unknown_keys(rows, column, listing)
 
 
 # Rules of the energy domain

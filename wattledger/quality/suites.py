@@ -99,4 +99,16 @@ FACILITY_SUITE: Suite = {
     ],
 }
 
-FULL_SUITE: Suite = INPUT_SUITE | GRID_SUITE | FACILITY_SUITE
+_REGION_AMOUNTS = ("generation_mwh", "estimated_co2_kg", "generation_weighted_co2_kg_per_mwh")
+
+REGION_SUITE: Suite = {
+    catalog.REGION_DAILY: [
+        unique_grain(catalog.REGION_DAILY.key),
+        *map(not_null, (*catalog.REGION_DAILY.key, *_REGION_AMOUNTS)),
+        *map(non_negative, _REGION_AMOUNTS),
+        rules.region_days(),
+    ],
+}
+
+CORE_SUITE: Suite = INPUT_SUITE | GRID_SUITE | FACILITY_SUITE
+FULL_SUITE: Suite = CORE_SUITE | REGION_SUITE

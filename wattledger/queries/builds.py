@@ -3,39 +3,72 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger import catalog
+from wattledger.catalog import Table
+from wattledger.functions.clock import timestamp
 from wattledger.operators.diff import table_diff
 from wattledger.operators.grid import grid_fact
 from wattledger.operators.history import observation_times
 from wattledger.plans import refresh
 from wattledger.plans.backfill import backfill
 from wattledger.plans.build import TABLES_ONLY, BuildOptions, build, run_deliveries
+from wattledger.plans.deletion import withdraw
 from wattledger.plans.drills import restart_drill
-from wattledger.plans.load import BACKLOGS, SOURCES, land
-from wattledger.plans.relations import DERIVED_TABLES, UPSTREAM, control_totals
+from wattledger.plans.load import BACKLOGS, SOURCES, land, read_deliveries
+from wattledger.plans.relations import CORE_RELATIONS, UPSTREAM, VIEWS, Relations, control_totals
+from wattledger.plans.uploads import apply_uploads
+from wattledger.quality.suites import CORE_SUITE, REGION_SUITE
 from wattledger.queries.inputs import Inputs
 from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.threads import run_together
 from wattledger.sources.warehouse import Warehouse
 
 BACKFILL_FIRST, BACKFILL_LAST = date(2025, 4, 1), date(2025, 4, 6)
+WITHDRAWN_FROM, WITHDRAWN_UNTIL = datetime(2025, 4, 1), datetime(2025, 4, 2, 6)
 
 _GATE_REPORT = (
     "allowed_percent int, relation string, status string, row_count bigint, blocking_checks bigint"
 )
+_NAMED_COUNTS = (
+    "layer string, relation string, kind string,"
+    " rows_built bigint, rows_landed bigint, rows_rebuilt bigint"
+)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Build every relation and record every check, then return each relation's control totals."""
+    """Build every relation and record every check, then return the core's control totals."""
     inputs = Inputs(spark, folder)
-    warehouse = inputs.warehouse(*SOURCES, catalog.GRID_REGIONS)
-    build(warehouse, BuildOptions(factors=inputs.read(catalog.FUEL_FACTORS)))
-    return control_totals(warehouse.latest(), UPSTREAM)
+    warehouse = inputs.warehouse(*SOURCES, catalog.GRID_REGIONS, named=True)
+    build(warehouse, BuildOptions(factors=inputs.read(catalog.FUEL_FACTORS), totals=True))
+    is_core = F.col("relation").isin([table.name for table in CORE_RELATIONS])
+    return warehouse.read(catalog.CONTROL_TOTALS).where(is_core)
+
+
+def query_warehouse_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """What a second session counts by name after a build, after landing, and after a rebuild."""
+    inputs, reader = Inputs(spark, folder), spark.newSession()
+    warehouse = inputs.warehouse(*SOURCES, catalog.FUEL_FACTORS, named=True)
+    names = {table: warehouse.names.of(table) for table in (*SOURCES, *CORE_RELATIONS)}
+    counting = " UNION ALL ".join(f"SELECT '{n}', count(*) FROM {n}" for n in names.values())
+
+    build(warehouse, TABLES_ONLY)
+    counts = [dict(reader.sql(counting).collect())]
+    _land_backlogs(inputs, warehouse, *SOURCES)
+    counts.append(dict(reader.sql(counting).collect()))
+    build(warehouse, replace(TABLES_ONLY, full_refresh=True))
+    counts.append(dict(reader.sql(counting).collect()))
+
+    rows = []
+    for table, name in names.items():
+        kind = "view" if reader.catalog.getTable(name).tableType == "VIEW" else "table"
+        rows.append((catalog.LAYER_OF[table], table.name, kind, *(each[name] for each in counts)))
+    return small_frame(spark, rows, _NAMED_COUNTS)
 
 
 def build_with_quality_gate(
@@ -52,7 +85,8 @@ def incremental_delta(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     rebuilt = grid_fact(inputs.landed(catalog.GRID_GENERATION), inputs.read(catalog.FUEL_FACTORS))
     # A fact's last arrival is that of the log from which it was built.
-    return rebuilt.where(refresh.reaches_watermark(inputs.read(catalog.GRID_GENERATION)))
+    watermark = refresh.watermark_of(inputs.read(catalog.GRID_GENERATION))
+    return rebuilt.where(refresh.reaches(watermark))
 
 
 def grid_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,12 +116,12 @@ def changed_hours_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored grid fact after recomputing just the hours that each delivery touched."""
     inputs = Inputs(spark, folder)
     warehouse = inputs.warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS)
-    with warehouse.transaction() as tx:
-        refresh.refresh_audited_grid(tx, batch_id=None)
+    first = refresh.grid_hours(warehouse.latest())
+    unstamped = first.selectExpr("*", "bigint(NULL) AS refreshed_by_batch")
+    warehouse.publish_table(catalog.AUDITED_GRID_FACT, unstamped)
     for batch_id, batch in inputs.batches(catalog.GRID_GENERATION).items():
         with warehouse.transaction() as tx:
-            land(tx, catalog.GRID_GENERATION, batch)
-            refresh.refresh_audited_grid(tx, batch_id)
+            refresh.refresh_audited_grid(tx, land(tx, catalog.GRID_GENERATION, batch), batch_id)
     return warehouse.read(catalog.AUDITED_GRID_FACT)
 
 
@@ -95,10 +129,27 @@ def late_correction_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily mart after the recurring run has worked through all deliveries."""
     inputs = Inputs(spark, folder)
     warehouse = inputs.warehouse(*SOURCES, catalog.FUEL_FACTORS)
-    run_deliveries(warehouse, inputs.deliveries())
+    run_deliveries(warehouse, inputs.deliveries(), TABLES_ONLY)
     return warehouse.read(catalog.FACILITY_DAILY)
 
 
+def delivery_quality_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored record of what each delivery of the recurring run broke or mended."""
+    inputs = Inputs(spark, folder)
+    warehouse = inputs.warehouse(*SOURCES, catalog.FUEL_FACTORS, catalog.GRID_REGIONS)
+    run_deliveries(warehouse, inputs.deliveries(), BuildOptions(suite=CORE_SUITE))
+    return warehouse.read(catalog.CHECK_HISTORY)
+
+
+def maintain_regional_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored regional mart after the recurring run has worked through the new generation."""
+    warehouse = Inputs(spark, folder).warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS)
+    deliveries = read_deliveries(spark, folder, (catalog.GRID_GENERATION,))
+    options = BuildOptions(targets=(catalog.REGION_DAILY,), suite=REGION_SUITE)
+    run_deliveries(warehouse, deliveries, options)
+    return warehouse.read(catalog.REGION_DAILY)
+
+
 def resume_interrupted_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored facility fact after a recurring run that was broken off twice and restarted."""
     inputs = Inputs(spark, folder)
@@ -119,10 +170,10 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
             lambda: refresh.record_states(tx, states, observation_times(states)),
             partial(refresh.refresh_grid, tx),
         )
-    with warehouse.transaction() as tx:
-        run_together(spark, *(partial(land, tx, log, inputs.read(BACKLOGS[log])) for log in logs))
+    _land_backlogs(inputs, warehouse, *logs)
     build(warehouse, replace(TABLES_ONLY, full_refresh=True, observe_register=False))
-    return control_totals(warehouse.latest(), DERIVED_TABLES)
+    derived = [table for table in CORE_RELATIONS if UPSTREAM[table] and table not in VIEWS]
+    return control_totals(Relations(warehouse.latest()), derived)
 
 
 def factor_change_backfill(
@@ -130,12 +181,36 @@ def factor_change_backfill(
 ) -> DataFrame:
     """The stored daily mart after a range of dates has been restated with the dated factors."""
     inputs = Inputs(spark, folder)
-    warehouse = inputs.warehouse(*SOURCES, catalog.FUEL_FACTORS)
-    build(warehouse, TABLES_ONLY)
+    warehouse = inputs.built_warehouse()
     backfill(warehouse, first, last, inputs.read(catalog.FACTOR_VERSIONS))
     return warehouse.read(catalog.FACILITY_DAILY)
 
 
+def withdraw_readings(
+    spark: SparkSession,
+    folder: str,
+    arrived_from: datetime = WITHDRAWN_FROM,
+    arrived_until: datetime = WITHDRAWN_UNTIL,
+) -> DataFrame:
+    """The stored daily mart after the readings that arrived in a span of time are withdrawn."""
+    warehouse, arrival = Inputs(spark, folder).built_warehouse(), F.col("ingested_at")
+    withdrawn = (arrival >= timestamp(arrived_from)) & (arrival < timestamp(arrived_until))
+    withdraw(warehouse, generation=withdrawn, load=withdrawn)
+    return warehouse.read(catalog.FACILITY_DAILY)
+
+
+def apply_meter_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the uploaded meter files through to the daily mart; a receipt for each reading."""
+    inputs = Inputs(spark, folder)
+    return apply_uploads(inputs.built_warehouse(), inputs.read(catalog.METER_CSV_LINES)).receipts
+
+
+def _land_backlogs(inputs: Inputs, warehouse: Warehouse, *sources: Table) -> None:
+    with warehouse.transaction() as tx:
+        landings = (partial(land, tx, table, inputs.read(BACKLOGS[table])) for table in sources)
+        run_together(inputs.spark, *landings)
+
+
 def _refreshed_by_watermark(inputs: Inputs) -> Warehouse:
     warehouse = inputs.warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS)
     with warehouse.transaction() as tx:
@@ -152,11 +227,10 @@ def _gated_build(inputs: Inputs, percent: int) -> DataFrame:
         factors=inputs.read(catalog.FUEL_FACTORS),
         gate=True,
         allowed_percent=percent,
-        view_prefix=f"gate_{percent}_",
     )
-    report = build(inputs.warehouse(*SOURCES, catalog.GRID_REGIONS), options)
+    report = build(inputs.warehouse(*SOURCES, catalog.GRID_REGIONS, named=True), options)
     rows = []
-    for table in UPSTREAM:
+    for table in CORE_RELATIONS:
         verdict = report.verdicts.get(table)
         counts = (verdict.row_count, len(verdict.blocking(percent))) if verdict else (None, None)
         rows.append((percent, table.name, report.status(table), *counts))

@@ -166,7 +166,7 @@ def check_one_current(spark: SparkSession, folder: str) -> DataFrame:
 def _run_suite(inputs: Inputs, suite: rules.Suite, *tables: Table) -> DataFrame:
     warehouse = inputs.warehouse(*tables)
     targets = tuple(table for table in suite if table in UPSTREAM)
-    report = build(warehouse, BuildOptions(targets=targets, suite=suite, view_prefix=None))
+    report = build(warehouse, BuildOptions(targets=targets, suite=suite))
     if report.failed_checks:
         log.warning("%d of %d checks failed", len(report.failed_checks), len(report.results))
     return warehouse.read(catalog.CHECK_RESULTS)

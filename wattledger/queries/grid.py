@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import catalog
 from wattledger.operators import grid, tracing, transfers
+from wattledger.plans.refresh import regional_mart
 from wattledger.queries.inputs import Inputs
 
 TRACED_REGION = "ORVANE"
@@ -46,7 +47,8 @@ def grid_intensity_dated_factors(spark: SparkSession, folder: str) -> DataFrame:
 def region_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Store each region's daily generation, CO2 and generation-weighted intensity."""
     inputs = Inputs(spark, folder)
-    return inputs.warehouse().publish_table(catalog.REGION_DAILY, grid.region_daily(inputs.grid()))
+    stored = inputs.warehouse().publish_table(catalog.REGION_DAILY, regional_mart(inputs.grid()))
+    return stored.drop("failed_checks")
 
 
 def fuel_mix_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:

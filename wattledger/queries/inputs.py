@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,16 @@ from wattledger.operators.history import facility_history
 from wattledger.operators.landing import with_facilities_upserted, with_readings_landed
 from wattledger.operators.revisions import latest_generation, latest_load
 from wattledger.operators.staging import stage_facilities, stage_generation, stage_load
-from wattledger.plans.load import BACKLOGS, Delivery, attach_inputs, batch_ids, read_deliveries
-from wattledger.runtime.scratch import new_folder
+from wattledger.plans.build import TABLES_ONLY, build
+from wattledger.plans.load import (
+    BACKLOGS,
+    SOURCES,
+    Delivery,
+    batch_ids,
+    copy_inputs,
+    read_deliveries,
+)
+from wattledger.runtime.scratch import temporary_folder
 from wattledger.sources.parquet import read_table
 from wattledger.sources.warehouse import Warehouse
 
@@ -31,10 +40,20 @@ class Inputs:
         """An input table as it is."""
         return read_table(self.spark, self.folder, table)
 
-    def warehouse(self, *tables: Table) -> Warehouse:
-        """A new warehouse that starts with the given input tables."""
-        empty = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
-        return attach_inputs(empty, self.folder, *tables)
+    def warehouse(self, *tables: Table, named: bool = False) -> Warehouse:
+        """A new warehouse with copies of the given inputs. It lasts as long as the application.
+
+        A `named` one is also in Spark's catalog, under a prefix that no other has.
+        """
+        location = temporary_folder(self.spark, "warehouse").location
+        name = f"energy_{uuid4().hex[:12]}" if named else None
+        return copy_inputs(Warehouse(self.spark, location, name=name), self.folder, *tables)
+
+    def built_warehouse(self, *more_tables: Table) -> Warehouse:
+        """A warehouse of the sources and factors after its first build, without checks."""
+        warehouse = self.warehouse(*SOURCES, catalog.FUEL_FACTORS, *more_tables)
+        build(warehouse, TABLES_ONLY)
+        return warehouse
 
     def deliveries(self) -> list[Delivery]:
         """The deliveries that wait for the three source tables, in order."""

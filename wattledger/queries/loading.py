@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import catalog
 from wattledger.catalog import Table
+from wattledger.plans.deletion import delete_where
 from wattledger.plans.load import SOURCES, land, load_delivery
-from wattledger.plans.maintenance import delete_where
 from wattledger.plans.migrate import migrate
 from wattledger.plans.uploads import import_uploads
 from wattledger.queries.inputs import Inputs
-from wattledger.runtime.frames import small_frame, stack
+from wattledger.runtime.frames import small_frame
 from wattledger.runtime.scratch import new_folder
 from wattledger.sources import meter_uploads
 from wattledger.sources.csv_files import export_table, read_csv
@@ -26,8 +26,8 @@ def load_source_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load each delivery into the three source tables, or refuse it as stale, and report counts."""
     inputs = Inputs(spark, folder)
     warehouse = inputs.warehouse(*SOURCES)
-    summaries = [load_delivery(warehouse, each).summary() for each in inputs.deliveries()]
-    return stack([small_frame(spark, [], _RECEIPTS), *summaries])
+    receipts = [load_delivery(warehouse, delivery) for delivery in inputs.deliveries()]
+    return small_frame(spark, (line for receipt in receipts for line in receipt.lines), _RECEIPTS)
 
 
 def land_generation(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def local_meter_hours_to_utc(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted uploads in UTC, flagging the local hours that clock changes skip or repeat."""
     parsed = meter_uploads.parse_lines(Inputs(spark, folder).read(catalog.METER_CSV_LINES))
     accepted = meter_uploads.accepted_readings(meter_uploads.with_file_verdicts(parsed))
-    return meter_uploads.with_utc_hours(accepted)
+    return meter_uploads.with_utc_hours(accepted).drop("load_kwh", "ingested_at")
 
 
 def _land_batches(inputs: Inputs, source: Table) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger import catalog
 from wattledger.learning import load_shapes, seasonal
 from wattledger.learning.marginal import marginal_intensity
+from wattledger.plans.forecasts import record_error
 from wattledger.queries.inputs import Inputs
-from wattledger.runtime.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 FIRST_FORECAST_DAY = date(2025, 4, 5)
 
@@ -21,9 +18,10 @@ FIRST_FORECAST_DAY = date(2025, 4, 5)
 def forecast_grid_intensity(
     spark: SparkSession, folder: str, first_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
-    """Two days of hourly intensity per region, learned from earlier hours. Logs its error."""
-    forecasts = seasonal.forecast_intensity(Inputs(spark, folder).grid(), first_day)
-    return _with_error_logged(forecasts, seasonal.GRID_INTENSITY)
+    """Two days of hourly intensity per region, learned from earlier hours, with its error."""
+    inputs = Inputs(spark, folder)
+    forecasts = seasonal.forecast_intensity(inputs.grid(), first_day)
+    return record_error(inputs.warehouse(), forecasts, seasonal.GRID_INTENSITY, first_day)
 
 
 def forecast_error_by_region(
@@ -37,10 +35,10 @@ def forecast_error_by_region(
 def forecast_facility_load(
     spark: SparkSession, folder: str, first_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
-    """Two days of hourly load per facility, learned from earlier hours. Logs its error."""
-    model = seasonal.FACILITY_LOAD
-    forecasts = seasonal.forecast(Inputs(spark, folder).latest_load(), model, first_day)
-    return _with_error_logged(forecasts, model)
+    """Two days of hourly load per facility, learned from earlier hours, with its error."""
+    inputs, model = Inputs(spark, folder), seasonal.FACILITY_LOAD
+    forecasts = seasonal.forecast(inputs.latest_load(), model, first_day)
+    return record_error(inputs.warehouse(), forecasts, model, first_day)
 
 
 def forecast_cleaner_windows(
@@ -62,10 +60,3 @@ def load_shape_clusters(spark: SparkSession, folder: str, clusters: int = 5) ->
         inputs.latest_load(), inputs.staged_facilities(), inputs.read(catalog.GRID_REGIONS)
     )
     return load_shapes.cluster_profiles(profiles, clusters)
-
-
-def _with_error_logged(forecasts: DataFrame, model: seasonal.SeasonalModel) -> DataFrame:
-    stored = materialize(forecasts)
-    error = seasonal.held_out_error(stored, model).first()
-    log.info("held-out error of the %s forecast: %s", model.value, error.asDict())
-    return stored

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger import catalog
 from wattledger.catalog import Table
 from wattledger.functions.keys import row_key
-from wattledger.operators import revisions, staging
-from wattledger.plans.relations import VIEWS, publish_view
+from wattledger.operators import revisions
+from wattledger.plans.relations import STAGED_FROM
 from wattledger.queries.inputs import Inputs
-from wattledger.runtime.frames import spread_if_narrow, stack_labelled
+from wattledger.runtime.frames import stack_labelled
 
 
 def stage_generation(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,7 @@ def latest_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_trail(spark: SparkSession, folder: str, shown: int = 10) -> DataFrame:
     """How each corrected generation reading got to its value: its first revisions, in order."""
-    log = spread_if_narrow(Inputs(spark, folder).read(catalog.GRID_GENERATION), "hour_utc")
-    staged = staging.stage_generation(log)
+    staged = Inputs(spark, folder).staged_generation()
     return revisions.revision_trail(staged, catalog.LATEST_GENERATION.key, shown)
 
 
@@ -57,4 +56,4 @@ def grain_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_view(inputs: Inputs, table: Table) -> DataFrame:
-    return publish_view(inputs.warehouse(*VIEWS[table].sources), table)
+    return inputs.spark.table(inputs.warehouse(STAGED_FROM[table], named=True).names.of(table))

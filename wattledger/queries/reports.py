@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger import catalog
 from wattledger.operators import reports
 from wattledger.operators.facility import facility_daily, facility_fact
+from wattledger.operators.joins import bloom_prefilter
 from wattledger.queries.facilities import facility_emissions_daily
 from wattledger.queries.inputs import Inputs
 from wattledger.queries.windows import cleaner_windows
-from wattledger.sources.days import day_range, falls_on
+from wattledger.sources.days import falls_on
 
 LOOKUP_FACILITY = "S0000000"
 LOOKUP_DATE = date(2025, 3, 26)
@@ -37,12 +38,10 @@ def report_named_emissions(spark: SparkSession, folder: str) -> DataFrame:
 def point_lookup(
     spark: SparkSession, folder: str, facility_id: str = LOOKUP_FACILITY, day: date = LOOKUP_DATE
 ) -> DataFrame:
-    """One facility's figures on one UTC day, computed from that day's readings alone."""
-    inputs, on_day = Inputs(spark, folder), falls_on("hour_utc", day_range(day, day))
-    hourly = facility_fact(
-        inputs.read(catalog.GRID_GENERATION).where(on_day),
-        inputs.read(catalog.FACILITY_LOAD).where(on_day),
-        inputs.read(catalog.FACILITIES),
-        inputs.read(catalog.FUEL_FACTORS),
-    )
-    return reports.look_up(facility_daily(hourly), {"facility_id": facility_id})
+    """One facility's figures on one UTC day, from its own and its region's readings of that day."""
+    inputs, on_day = Inputs(spark, folder), falls_on("hour_utc", day)
+    record = reports.look_up(inputs.staged_facilities(), {"facility_id": facility_id})
+    load = reports.look_up(inputs.read(catalog.FACILITY_LOAD), {"facility_id": facility_id})
+    generation = bloom_prefilter(inputs.staged_generation().where(on_day), record, ["region"])
+    factors = inputs.read(catalog.FUEL_FACTORS)
+    return facility_daily(facility_fact(generation, load.where(on_day), record, factors))

@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Spark cuts files into splits of at least 4 MiB, so a scan of this size gets three tasks at most.
-NARROW_SCAN_BYTES = 12 * 1024 * 1024
-# More tasks than this would cost such a scan more to start than they save.
-_MAX_SPREAD = 32
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the given frames, matched by column name."""
@@ -35,21 +30,3 @@ def small_frame(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` reads. Spark counts an unknown size as enormous."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def spread_if_narrow(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash a scan that is too small to be split over all cores; leave any other as it is.
-
-    Later steps that group by `columns` reuse the partitioning. Large inputs already occupy the
-    cluster, and must be reduced before their first shuffle because a key may be hot.
-    """
-    if input_bytes(rows) > NARROW_SCAN_BYTES:
-        return rows
-    partitions = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD)
-    return rows.repartition(partitions, *columns)

@@ -34,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that outlives the application."""
-    return OwnFolder(spark, shared_folder(spark), label).location
+    """An unused path in the shared folder, for output that lasts as long as the application."""
+    return f"{temporary_folder(spark, label).location}/files"
 
 
 def temporary_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and tells the planner the true size of the rows, which it checks
     before it decides to broadcast them. The files last as long as the application.
     """
-    return _write_and_read(rows, f"{temporary_folder(rows.sparkSession, 'rows').location}/0")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager

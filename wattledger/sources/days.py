@@ -1,22 +1,24 @@
-"""Sets of UTC days, the unit in which stored tables are read and rewritten.
+"""Sets of UTC days, the unit in which stored tables are partitioned and rewritten.
 
 A day is named by its ISO date. Such a set grows with the calendar and not with the data.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.clock import timestamp
+
 Days = frozenset[str]
 
-UNDATED = "undated"
-ANY_DAY = "any"
+# Spark's name for the partition of null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 NO_DAYS: Days = frozenset()
-ALL_DAYS: Days = frozenset({ANY_DAY})
+ALL_DAYS: Days = frozenset({"all"})
 
 
 def day_range(first: date, last: date) -> Days:
@@ -26,21 +28,19 @@ def day_range(first: date, last: date) -> Days:
     return frozenset(str(first + timedelta(offset)) for offset in range((last - first).days + 1))
 
 
-def rows_per_day(rows: DataFrame, column: str) -> dict[str, int]:
-    """How many rows a time or date column puts on each day; `UNDATED` stands for null."""
-    counts = rows.groupBy(F.to_date(column).alias("day")).count()
-    return {day or UNDATED: n for day, n in counts.selectExpr("string(day)", "`count`").collect()}
+def days_of(rows: DataFrame, column: str) -> Days:
+    """The days on which a time or date column falls; `UNDATED` stands for null."""
+    days = rows.select(F.to_date(column).alias("day")).distinct().selectExpr("string(day)")
+    return frozenset(day or UNDATED for (day,) in days.collect())
 
 
-def days_of(rows: DataFrame, column: str) -> Days:
-    """The days on which a time or date column falls."""
-    return frozenset(rows_per_day(rows, column))
+def is_among(dates: Column, days: Days) -> Column:
+    """Whether a date is one of the days."""
+    listed = dates.isin([date.fromisoformat(day) for day in sorted(days - {UNDATED})])
+    return listed | dates.isNull() if UNDATED in days else listed
 
 
-def falls_on(column: str, days: Days) -> Column:
-    """Whether a time or date column falls on one of the days. Never null."""
-    if ANY_DAY in days:
-        return F.lit(True)
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(days - {UNDATED}))
-    listed = f"date(`{column}`) IN ({dates})" if dates else "false"
-    return F.expr(f"if(`{column}` IS NULL, {UNDATED in days}, {listed})")
+def falls_on(column: str, day: date) -> Column:
+    """Whether a time falls on the day, as two bounds that a Parquet scan can skip data by."""
+    start = datetime.combine(day, time.min)
+    return (F.col(column) >= timestamp(start)) & (F.col(column) < timestamp(start + timedelta(1)))

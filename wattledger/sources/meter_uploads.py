@@ -66,7 +66,7 @@ def accepted_readings(judged: DataFrame) -> DataFrame:
 
 
 def with_utc_hours(readings: DataFrame) -> DataFrame:
-    """Convert uploaded readings to UTC and MWh, dropping none.
+    """Add `hour_utc`, `load_mwh` and `status` to uploaded readings, dropping none.
 
     `status` is 'no_time', 'unknown_zone' or 'skipped' (by a clock change) where there is no UTC
     time, 'ambiguous' where the earlier of two was taken, and otherwise 'ok'.
@@ -83,10 +83,7 @@ def with_utc_hours(readings: DataFrame) -> DataFrame:
         readings.withColumn("zone", iana_zone(readings.sparkSession, "time_zone"))
         .withColumn("status", status)
         .select(
-            "reading_id",
-            "facility_id",
-            "local_hour",
-            "time_zone",
+            *readings.columns,
             F.when(F.col("status") != "skipped", to_utc(local, zone)).alias("hour_utc"),
             kwh_to_mwh(F.col("load_kwh")).alias("load_mwh"),
             "status",

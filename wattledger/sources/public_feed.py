@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.casts import utc_clock
+from wattledger.sources.datasets import Dataset
 
 _FIELDS = ("period", "area", "fuel", "value", "unit", "published", "revision")
 
@@ -34,8 +35,7 @@ class Feed:
     """A published data set. Codes that the two mappings lack are kept as they are."""
 
     dataset: str
-    release: str
-    licence: str
+    provenance: Dataset
     fuels: Mapping[str, str] = field(default_factory=dict)
     regions: Mapping[str, str] = field(default_factory=dict)
 
@@ -72,8 +72,8 @@ def map_feed(lines: DataFrame, feed: Feed) -> DataFrame:
         mwh.alias("generation_mwh"),
         published.alias("ingested_at"),
         F.lit(feed.dataset).alias("dataset"),
-        F.lit(feed.release).alias("release"),
-        F.lit(feed.licence).alias("licence"),
+        F.lit(feed.provenance.release).alias("release"),
+        F.lit(feed.provenance.license).alias("license"),
         "file_name",
         "feed_record",
         F.concat_ws(",", *(F.when(found, name) for name, found in faults.items())).alias("reasons"),

@@ -1,13 +1,13 @@
 """A folder of Parquet tables that are published together or not at all.
 
-Plain Parquet has no transactions, so jobs follow the write-then-publish pattern. Spark writes
-every result to a new folder, split by UTC day unless it is small. One JSON file then lists the
-folders that make up each table::
+Plain Parquet has no transactions, so jobs write first and publish afterwards. Spark writes every
+result to a new folder, partitioned by UTC day if the table is dated. One small file then names
+the folders that make up each table::
 
-    <location>/<table>/<write id>/day=2025-03-24/part-....parquet
+    <location>/<table>/write_id=<id>/day=2025-03-24/part-....parquet
     <location>/_commits/00000007.json
 
-Readers follow the newest listing, so a job that stops halfway changes nothing that they see.
+Readers follow the newest such file, so a job that stops halfway changes nothing that they see.
 Files are never overwritten or removed. One job at a time may write to a warehouse.
 """
 
@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from typing import Literal
 from uuid import uuid4
 
@@ -27,18 +28,16 @@ from pyspark.sql.types import StructType
 
 from wattledger.catalog import Table
 from wattledger.runtime.files import Files
-from wattledger.runtime.frames import input_bytes, small_frame, stack
-from wattledger.sources.days import ALL_DAYS, ANY_DAY, NO_DAYS, UNDATED, Days, days_of, falls_on
+from wattledger.runtime.frames import small_frame, stack
+from wattledger.sources.days import ALL_DAYS, Days, is_among
+from wattledger.sources.names import CatalogNames
 
 log = logging.getLogger(__name__)
 
 WritePhase = Literal["writing", "written"]
 WriteListener = Callable[[Table, WritePhase], None]
 
-# A write that reads less than this is not split by day, which would only yield tiny files.
-SPLIT_BYTES = 64 * 1024 * 1024
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NAME = "catalog_name"
 
 
 class SchemaDriftError(ValueError):
@@ -51,16 +50,12 @@ class SchemaDriftError(ValueError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in a listing.
-
-    `folders` maps each path to the day that it holds, or to `ANY_DAY` if it is not split.
-    `changed_in` maps each day to the last commit that changed its rows.
-    """
+    """A table's entry in a commit. Jobs note what they know of its rows; a write clears that."""
 
     description: str
     schema: dict
-    folders: dict[str, str]
-    changed_in: dict[str, int]
+    folders: list[str]
+    notes: dict = field(default_factory=dict)
 
 
 class Snapshot:
@@ -70,11 +65,7 @@ class Snapshot:
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        number: int,
-        tables: dict[str, StoredTable],
-        marks: dict[str, int | str],
+        self, warehouse: Warehouse, number: int, tables: dict[str, StoredTable], marks: dict
     ) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -91,127 +82,83 @@ class Snapshot:
         if not self.has(table):
             raise LookupError(f"{table.name} has not been published in {self.warehouse.location}")
 
-    def folders(self, table: Table) -> dict[str, str]:
-        """The table's folders, each with the day that it holds."""
-        return self.tables[table.name].folders if self.has(table) else {}
-
-    def stored_days(self, table: Table) -> Days:
-        """The days of the table's folders, among them `ANY_DAY` if one is not split."""
-        return frozenset(self.folders(table).values())
-
-    def is_split(self, table: Table) -> bool:
-        """Whether the table has grown large enough to have folders for single days."""
-        return bool(self.stored_days(table) - ALL_DAYS)
-
-    def schema(self, table: Table) -> StructType:
-        """The stored schema, or the declared one while the table is absent."""
-        if not self.has(table):
-            return table.schema
-        return StructType.fromJson(self.tables[table.name].schema)
+    def entry(self, table: Table) -> StoredTable:
+        """The table's entry, or an empty one with the declared schema while it is absent."""
+        return self.tables.get(table.name) or _entry(table, [])
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
-        """The rows on `days`, without opening other days' files. An absent table is empty."""
-        folders = self.folders(table) if days else {}
-        if ANY_DAY in days:
-            return self._scan(table, folders)
-        rows = self._scan(table, (path for path in folders if folders[path] in days | ALL_DAYS))
-        return rows.where(falls_on(table.dated_by, days)) if ANY_DAY in folders.values() else rows
-
-    def read_unsplit(self, table: Table) -> DataFrame:
-        """The rows in folders that are not split by day."""
-        folders = self.folders(table)
-        return self._scan(table, (path for path in folders if folders[path] == ANY_DAY))
-
-    def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
-        """The rows in folders that `other` does not list, such as those appended after it."""
-        return self._scan(table, self.folders(table).keys() - other.folders(table).keys())
-
-    def changed_days(self, table: Table, since: Snapshot) -> Days:
-        """The days whose rows were changed after an earlier snapshot. No data is read."""
-        return frozenset(day for day, n in self._changed_in(table).items() if n > since.number)
-
-    def _changed_in(self, table: Table) -> dict[str, int]:
-        return self.tables[table.name].changed_in if self.has(table) else {}
-
-    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        paths = [self.warehouse.resolve(folder) for folder in sorted(folders)]
-        if not paths:
-            return small_frame(self.spark, [], self.schema(table))
-        return self.spark.read.schema(self.schema(table)).parquet(*paths)
+        """The table's rows, or those on `days`. An absent table is empty."""
+        return self._scan(table, self.entry(table).folders, days)
+
+    def partitions(self, table: Table, folder: str) -> list[str]:
+        """The partition folders that one of a table's folders stands for."""
+        if table.dated_by is None or "/" in folder:
+            return [folder]
+        names = self.warehouse.files.names(self.warehouse.resolve(f"{table.name}/{folder}"))
+        return [f"{folder}/{name}" for name in names if name.startswith("day=")]
+
+    def _scan(self, table: Table, folders: list[str], days: Days = ALL_DAYS) -> DataFrame:
+        schema = StructType.fromJson(self.entry(table).schema)
+        if not folders or not days:
+            return small_frame(self.spark, [], schema)
+        root = self.warehouse.resolve(table.name)
+        reader = self.spark.read.schema(StructType([*schema, *table.partitioning]))
+        rows = reader.option("basePath", root).parquet(*(f"{root}/{each}" for each in folders))
+        if days != ALL_DAYS:
+            rows = rows.where(is_among(F.col("day"), days))
+        return rows.select(*schema.names)
 
 
 class Transaction(Snapshot):
     """The next commit in the making. It reads its own writes; nobody else does yet."""
 
-    def attach(self, table: Table, path: str) -> None:
-        """Use existing Parquet data as the table, without a copy. It must not change afterwards."""
-        self._list(table, {Files(self.spark, path).absolute(path): ANY_DAY}, ALL_DAYS)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table, creating it if it is absent."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to the table, creating it if it is absent, and return them as written."""
         self.require_stored_columns(table, rows)
         written = self._write(table, rows)
-        if days := self._days_in(table, written):
-            self._list(table, self.folders(table) | written, days)
-        elif not self.has(table):
-            self._list(table, {}, NO_DAYS)
+        self.tables[table.name] = _entry(table, self.entry(table).folders + written)
+        return self._scan(table, written)
 
     def replace(
         self, table: Table, rows: DataFrame, days: Days = ALL_DAYS, carried: DataFrame | None = None
     ) -> None:
-        """Store `rows` in place of everything on `days`. Other days keep their own folders.
+        """Store `rows` in place of everything on `days`. Other days keep their files.
 
         `carried` are stored rows of those days that stay. They come from their files grouped by
         day, so they are written without a shuffle.
         """
-        kept: dict[str, str] = {}
-        if ANY_DAY not in days:
+        kept = []
+        if days != ALL_DAYS:
             self.require_stored_columns(table, rows)
-            folders = self.folders(table)
-            kept = {path: day for path, day in folders.items() if day not in days | ALL_DAYS}
-            if ANY_DAY in folders.values():
-                others = self.read_unsplit(table).where(~falls_on(table.dated_by, days))
-                rows = rows.unionByName(others)
-        self._list(table, kept | self._write(table, rows, carried), days)
+            for folder in self.entry(table).folders:
+                parts = self.partitions(table, folder)
+                others = [part for part in parts if part.rpartition("=")[2] not in days]
+                kept += [folder] if others == parts else others
+        written = self._write(table, rows, carried) if days else []
+        self.tables[table.name] = _entry(table, kept + written)
 
     def require_stored_columns(self, table: Table, rows: DataFrame) -> None:
         """Raise `SchemaDriftError` unless `rows` has the stored column names and types."""
-        _require_columns(table, self.schema(table), rows)
+        _require_columns(table, StructType.fromJson(self.entry(table).schema), rows)
 
-    def _write(
-        self, table: Table, rows: DataFrame, carried: DataFrame | None = None
-    ) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, carried: DataFrame | None = None) -> list[str]:
         _require_columns(table, table.schema, rows)
-        folder = f"{table.name}/{uuid4().hex}"
-        path = self.warehouse.resolve(folder)
+        folder = f"write_id={uuid4().hex}"
         parts = [part.to(table.schema) for part in (rows, carried) if part is not None]
-        self.warehouse.on_write(table, "writing")
-        if table.dated_by is None or input_bytes(stack(parts)) < self.warehouse.split_bytes:
-            stack(parts).write.parquet(path)
-            written = {folder: ANY_DAY}
+        if table.dated_by is None:
+            writer = stack(parts).write
         else:
             new, *old = (part.withColumn("day", F.to_date(table.dated_by)) for part in parts)
             # Rebalancing gathers each day into few files, and splits a large day over many tasks.
-            stack([new.hint("rebalance", "day"), *old]).write.partitionBy("day").parquet(path)
-            written = {
-                f"{folder}/{name}": name.removeprefix("day=").replace(_NULL_PARTITION, UNDATED)
-                for name in self.warehouse.files.names(path)
-                if name.startswith("day=")
-            }
+            writer = stack([new.hint("rebalance", "day"), *old]).write.partitionBy("day")
+        self.warehouse.on_write(table, "writing")
+        writer.parquet(self.warehouse.resolve(f"{table.name}/{folder}"))
         self.warehouse.on_write(table, "written")
-        return written
+        return [folder] if self.partitions(table, folder) else []
 
-    def _days_in(self, table: Table, written: dict[str, str]) -> Days:
-        days = frozenset(written.values())
-        if table.dated_by and ANY_DAY in days:
-            # The write was not split because it is small, so one task can read it back.
-            return days_of(self._scan(table, written).coalesce(1), table.dated_by)
-        return days
 
-    def _list(self, table: Table, folders: dict[str, str], changed: Days) -> None:
-        changed_in = self._changed_in(table) | dict.fromkeys(sorted(changed), self.number)
-        schema = table.schema.jsonValue()
-        self.tables[table.name] = StoredTable(table.description, schema, folders, changed_in)
+def _entry(table: Table, folders: list[str]) -> StoredTable:
+    return StoredTable(table.description, table.schema.jsonValue(), folders)
 
 
 def _require_columns(table: Table, expected: StructType, rows: DataFrame) -> None:
@@ -227,52 +174,47 @@ def _log_write(table: Table, phase: WritePhase) -> None:
 
 
 class Warehouse:
-    """The tables under `location`. `on_write` hears of each write before and after it runs."""
+    """The tables under `location`. `on_write` hears of each write before and after it runs.
+
+    With a `name`, they are also kept in Spark's catalog; see `CatalogNames`. The name is stored
+    with the next commit, so that every later writer keeps the catalog current too.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         on_write: WriteListener = _log_write,
-        split_bytes: int = SPLIT_BYTES,
+        name: str | None = None,
     ) -> None:
         self.spark = spark
         self.files = Files(spark, str(location))
         self.location = self.files.absolute(str(location))
         self.on_write = on_write
-        self.split_bytes = split_bytes
-        self._views: dict[str, tuple[Callable[[Snapshot], DataFrame], tuple[Table, ...]]] = {}
+        self._names = CatalogNames(name) if name else None
         commits = self.files.names(self.resolve("_commits"))
-        numbers = [int(name.removesuffix(".json")) for name in commits if name[0].isdigit()]
-        self._latest = self.at(max(numbers, default=0))
+        numbers = [int(file.removesuffix(".json")) for file in commits if file[0].isdigit()]
+        self._latest = self._read_commit(max(numbers)) if numbers else Snapshot(self, 0, {}, {})
+
+    @property
+    def names(self) -> CatalogNames | None:
+        """The warehouse's names in Spark's catalog, if it has been given any."""
+        if self._names is None and (stored := self.latest().marks.get(_NAME)):
+            self._names = CatalogNames(stored)
+        return self._names
 
     def reopen(self, on_write: WriteListener = _log_write) -> Warehouse:
         """The same warehouse as a new process would find it, knowing only what is stored."""
-        return Warehouse(self.spark, self.location, on_write, self.split_bytes)
+        return Warehouse(self.spark, self.location, on_write)
 
     def resolve(self, path: str) -> str:
-        """The full path of a folder in the warehouse. Attached paths are already full."""
-        return path if ":/" in path else f"{self.location}/{path}"
-
-    def at(self, number: int) -> Snapshot:
-        """The warehouse after the given commit; commit 0 is the empty warehouse."""
-        if number == 0:
-            return Snapshot(self, 0, {}, {})
-        listing = json.loads(self.files.read_text(self._commit_path(number)))
-        tables = {name: StoredTable(**entry) for name, entry in listing["tables"].items()}
-        return Snapshot(self, number, tables, listing["marks"])
+        """The full path of something in the warehouse."""
+        return f"{self.location}/{path}"
 
     def latest(self) -> Snapshot:
-        """The warehouse after its newest commit, to which the published views now point too."""
-        known = self._latest
-        number = known.number
-        while self.files.exists(self._commit_path(number + 1)):
-            number += 1
-        if number != known.number:
-            self._latest = self.at(number)
-            for name, (define, sources) in self._views.items():
-                if any(self._latest.changed_days(source, known) for source in sources):
-                    define(self._latest).createOrReplaceTempView(name)
+        """The warehouse after its newest commit."""
+        while self.files.exists(self._commit_path(following := self._latest.number + 1)):
+            self._latest = self._read_commit(following)
         return self._latest
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
@@ -284,15 +226,18 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the `with` block when it ends, or none if it raises."""
-        base = self.latest()
-        pending = Transaction(self, base.number + 1, dict(base.tables), dict(base.marks))
+        base, names = self.latest(), self.names
+        pending = Transaction(self, base.number + 1, deepcopy(base.tables), deepcopy(base.marks))
+        if names:
+            names.claim(self)
+            pending.marks[_NAME] = names.prefix
         yield pending
-        if (pending.tables, pending.marks) == (base.tables, base.marks):
-            return
-        tables = {name: asdict(entry) for name, entry in pending.tables.items()}
-        listing = json.dumps({"tables": tables, "marks": pending.marks}, indent=1)
-        self.files.publish_text(self._commit_path(pending.number), listing)
-        self.latest()
+        if (pending.tables, pending.marks) != (base.tables, base.marks):
+            tables = {name: asdict(entry) for name, entry in pending.tables.items()}
+            commit = json.dumps({"tables": tables, "marks": pending.marks})
+            self.files.publish_text(self._commit_path(pending.number), commit)
+        if names:
+            names.renew(self.latest())
 
     def publish_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table as a whole and return it as read back."""
@@ -300,17 +245,10 @@ class Warehouse:
             tx.replace(table, rows)
         return self.read(table)
 
-    def publish_view(
-        self, name: str, define: Callable[[Snapshot], DataFrame], sources: tuple[Table, ...]
-    ) -> DataFrame:
-        """Register a session view that follows every commit to `sources`.
-
-        It shows this object's commits at once, and another process's at the next `latest()`.
-        """
-        self._views[name] = (define, sources)
-        rows = define(self.latest())
-        rows.createOrReplaceTempView(name)
-        return rows
+    def _read_commit(self, number: int) -> Snapshot:
+        commit = json.loads(self.files.read_text(self._commit_path(number)))
+        tables = {name: StoredTable(**entry) for name, entry in commit["tables"].items()}
+        return Snapshot(self, number, tables, commit["marks"])
 
     def _commit_path(self, number: int) -> str:
         return self.resolve(f"_commits/{number:08d}.json")

@@ -16,8 +16,9 @@ from wattledger.operators.staging import stage_generation, stage_load
 from wattledger.operators.windows import cleaner_windows
 from wattledger.plans import refresh
 from wattledger.plans.load import land
-from wattledger.plans.patching import merge_revisions
-from wattledger.plans.scope import Scope
+from wattledger.plans.provenance import describe_sources
+from wattledger.plans.relations import with_stored_factors
+from wattledger.plans.scope import Scope, append_new_keys, merge_revisions
 from wattledger.quality.coverage import arrival_quality
 from wattledger.runtime.scratch import materialized
 from wattledger.runtime.threads import run_together
@@ -99,16 +100,24 @@ def keep_facility_history(states: DataFrame) -> StreamJob:
 def monitor_meter_arrivals(load: DataFrame) -> StreamJob:
     """Add each increment's faulty and late readings to the counts per hour of arrival.
 
-    The warehouse must hold the facility register.
+    The warehouse must hold the facility register. Counting a file twice would change the result,
+    so the counted files are stored too, and a stream with a new checkpoint passes over them.
     """
     table = catalog.METER_ARRIVALS
 
-    def apply(tx: Transaction, readings: DataFrame) -> None:
+    def apply(tx: Transaction, increment: DataFrame) -> None:
+        files = increment.select("file_name").distinct()
+        repeats = tx.read(catalog.COUNTED_FILES).join(files, "file_name", "left_semi")
+        with materialized(repeats) as counted_before:
+            add_counts(tx, increment.join(counted_before, "file_name", "left_anti"))
+            tx.append(catalog.COUNTED_FILES, files.subtract(counted_before))
+
+    def add_counts(tx: Transaction, readings: DataFrame) -> None:
         counts = tx.read(table).unionByName(arrival_quality(readings, tx.read(catalog.FACILITIES)))
         totals = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
         tx.replace(table, counts.groupBy(*table.key).agg(*totals))
 
-    return StreamJob(table.name, load, apply)
+    return StreamJob(table.name, load.selectExpr("*", "_metadata.file_path AS file_name"), apply)
 
 
 def land_public_feed(spark: SparkSession, pages: str, feed: Feed) -> StreamJob:
@@ -128,7 +137,8 @@ def land_public_feed(spark: SparkSession, pages: str, feed: Feed) -> StreamJob:
                 tx.spark,
                 partial(land, tx, catalog.GRID_GENERATION, usable),
                 partial(land, tx, catalog.FEED_PROVENANCE, usable),
-                partial(tx.append, catalog.FEED_REJECTS, rejected),
+                partial(append_new_keys, tx, catalog.FEED_REJECTS, rejected),
+                partial(describe_sources, tx, {catalog.GRID_GENERATION: feed.provenance}),
             )
 
     return StreamJob(f"feed_{feed.dataset}", lines, apply)
@@ -146,7 +156,7 @@ def _update_load(tx: Transaction, revisions: DataFrame) -> Scope:
 
 def _update_grid(tx: Transaction, revisions: DataFrame) -> Scope:
     touched = _fold_in(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region")
-    readings = refresh.with_stored_factors(tx, touched.read(tx, catalog.LATEST_GENERATION))
+    readings = with_stored_factors(tx, touched.read(tx, catalog.LATEST_GENERATION))
     touched.replace(tx, catalog.GRID_FACT, grid_intensity(readings))
     return touched
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.catalog import Table
 from wattledger.functions.clock import literal
 from wattledger.runtime.files import Files
-from wattledger.runtime.scratch import new_folder
+from wattledger.runtime.scratch import temporary_folder
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.sink import StreamJob, read_inbox
 
@@ -22,7 +22,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, table: Table, order_by: str, increments: int = 3) -> None:
         spark = rows.sparkSession
-        folder = new_folder(spark, "replay")
+        folder = temporary_folder(spark, "replay").location
         self._files = Files(spark, folder)
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
 

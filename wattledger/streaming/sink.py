@@ -34,26 +34,36 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[Transaction, DataFrame], object]
 
-    def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream from its checkpoint, which lies in the warehouse.
+    def start(
+        self, warehouse: Warehouse, every: str | None = None, checkpoint: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume the stream from its `checkpoint`, by default one in the warehouse.
 
         It looks for new files at the interval `every`, such as '5 minutes'. Without one, it
         takes the files that have arrived and stops.
         """
+
+        def commit(increment: DataFrame, number: int) -> None:
+            query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.commit(warehouse, increment, query_id, number)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.rows.writeStream.foreachBatch(lambda rows, no: self.commit(warehouse, rows, no))
-            .option("checkpointLocation", warehouse.resolve(f"_streams/{self.name}"))
+            self.rows.writeStream.foreachBatch(commit)
+            .option("checkpointLocation", checkpoint or warehouse.resolve(f"_streams/{self.name}"))
             .trigger(**trigger)
             .start()
         )
 
-    def commit(self, warehouse: Warehouse, increment: DataFrame, number: int) -> None:
+    def commit(
+        self, warehouse: Warehouse, increment: DataFrame, query_id: str, number: int
+    ) -> None:
         """Publish an increment together with its number, unless that was done before.
 
-        Spark offers an increment again when it failed before recording that it was done.
+        Spark offers an increment again when it failed before recording that it was done. A new
+        checkpoint counts from 0 again, under a new query ID.
         """
-        mark = f"stream:{self.name}"
+        mark = f"stream:{self.name}:{query_id}"
         with warehouse.transaction() as tx:
             if number > tx.marks.get(mark, -1):
                 self.apply(tx, increment)
