@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from wattledger.llm.key_lookup import summed_weights
 from wattledger.llm.lm_scoring import score_texts
 from wattledger.llm.ngram_model import train_model
 
@@ -96,3 +97,11 @@ def test_without_training_every_token_is_unknown(spark):
 def test_the_alphabet_must_fit_in_the_keys(spark):
     with pytest.raises(ValueError, match="do not fit"):
         train_model(documents(spark, []), order=5)
+
+
+def test_parcels_give_the_sums_of_a_join(spark):
+    weights = spark.range(0, 9000, 3).selectExpr("id * id * 10000000000 AS key", "id / 7 AS weight")
+    keys = "transform(sequence(1, id % 5), n -> (id div 3 + n) * (id div 3 + n) * 10000000000)"
+    lists = spark.range(30_000).selectExpr("-id AS row", f"if(id % 5 > 0, {keys}, array()) AS keys")
+    joined = lists.selectExpr("row", "explode(keys) AS key").join(weights, "key", "left").fillna(0)
+    assert_same_rows(summed_weights(lists, weights, shards=5), joined.groupBy("row").sum("weight"))

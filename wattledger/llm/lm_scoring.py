@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.backoff_automaton import BackoffAutomaton
 from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets
+from wattledger.llm.key_lookup import shard_count, summed_weights
 from wattledger.llm.ngram_model import NgramModel, count_cutoff
 from wattledger.llm.ngrams import Alphabet, KeyFilter
 from wattledger.runtime.scratch import materialize, materialized
@@ -42,7 +43,7 @@ def score_texts(
     cutoff = count_cutoff(model.ngrams.where(~is_unigram), resident_arcs, F.lit(1))
     is_resident = is_unigram | (F.col("count") > cutoff)
     resident = model.ngrams.where(is_resident).select("key", "log_prob", "backoff")
-    stored = model.ngrams.where(~is_resident).select("key", "gain")
+    stored = model.ngrams.where(~is_resident).selectExpr("key", "gain AS weight")
 
     broadcast = docs.sparkSession.sparkContext.broadcast
     automaton = broadcast(BackoffAutomaton(resident.toArrow(), model.order, model.bits))
@@ -86,8 +87,10 @@ def _completed(texts: DataFrame, model: NgramModel, stored: DataFrame) -> DataFr
     words = texts.select("row", F.explode("rare_words").alias("word"))
     known = words.join(model.rare_words, "word")
     shares = known.groupBy("row").agg(F.count("*").alias("seen"), F.sum("log_share").alias("share"))
-    ngrams = texts.select("row", F.explode("lacking").alias("key")).join(stored, "key")
-    gains = ngrams.groupBy("row").agg(F.sum("gain").alias("gain"))
+    tokens = texts.agg(F.sum("n_tokens")).first()[0] or 0
+    shards = shard_count(texts.sparkSession, max(tokens, model.train_tokens))
+    lacking = texts.selectExpr("row", "lacking AS keys")
+    gains = summed_weights(lacking, stored, shards).withColumnRenamed("weight", "gain")
 
     unknown = F.col("n_rare") - F.col("seen")
     spelling = F.col("share") + unknown * model.unknown_log_share

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets, split_words
+from wattledger.llm.key_lookup import shard_count, shard_of
 from wattledger.llm.ngrams import END, RARE, Alphabet, KeyFilter
 from wattledger.llm.ranks import running_totals
 from wattledger.runtime.frames import small_frame, stack
@@ -34,9 +35,6 @@ PRIOR = 0.1
 _END_WORD = "\n"
 _SYMBOLS = "key long, count long, mass double"
 _COUNTING_BYTES = 4 * MEBIBYTE
-_NGRAMS_PER_TASK = 2_000_000
-_MAX_SHARDS = 1 << 16
-_SCATTER = 0x1E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -93,7 +91,7 @@ def train_model(
     tokens, ends, rare_tokens, distinct, distinct_rare = (total or 0 for total in totals)
     rare_mass = rare_tokens + PRIOR * (distinct_rare + 1)
 
-    shards = min(tokens // _NGRAMS_PER_TASK + spark.sparkContext.defaultParallelism, _MAX_SHARDS)
+    shards = shard_count(spark, tokens)
     with workspace(spark) as keep:
         named = keep(_numbered(words.where(~is_rare & ~is_end), keep))
         spellings = named.select("key", "word").toArrow().sort_by("key")["word"]
@@ -171,7 +169,7 @@ def _count_ngrams(
         is_known = known.value.may_hold(suffixes)
         candidates = keys[is_known & np.roll(is_known, 1) & (keys > 0)]
         keys, counts = np.unique(candidates, return_counts=True)
-        shard = ((keys * _SCATTER >> 32) % shards).astype(np.uint16)
+        shard = shard_of(keys, shards)
         by_shard, sizes = np.argsort(shard, kind="stable"), np.bincount(shard)
         bounds = offsets(sizes[sizes > 0])
         return {

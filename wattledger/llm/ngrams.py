@@ -66,22 +66,29 @@ class Alphabet:
 
 
 class KeyFilter:
-    """A bitmap of 16 MiB that holds every `key` of a table, and by chance some other keys.
+    """A Bloom filter of 16 MiB that holds every `key` of a table, and by chance some other keys.
 
     It only spares the shuffle of keys that cannot matter; no result depends on how full it is.
     """
 
-    # The greatest prime below 2**27.
-    _SLOTS = 134_217_689
+    # Primes far from any simple multiple of a power of two, which would repeat the keys' patterns.
+    _SIZES = (66_307_847, 65_880_401)
 
     def __init__(self, table: DataFrame) -> None:
-        slots = table.select((F.col("key") % self._SLOTS).cast("int").alias("slot"))
-        words = slots.groupBy(F.shiftright("slot", 6).alias("word"))
-        filled = words.agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits")).toArrow()
-        self._words = np.zeros(self._SLOTS // 64 + 1, np.int64)
-        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        slots = F.array(*(F.col("key") % size for size in self._SIZES)).cast("array<int>")
+        filled = (
+            table.select(F.posexplode(slots).alias("part", "slot"))
+            .groupBy("part", F.shiftright("slot", 6).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
+        )
+        part, word, bits = (column.to_numpy() for column in filled.toArrow().columns)
+        self._parts = np.zeros((len(self._SIZES), max(self._SIZES) // 64 + 1), np.int64)
+        self._parts[part, word] = bits
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False for keys that are certainly not in the table, and for 0."""
-        slots = keys - keys // self._SLOTS * self._SLOTS
-        return (self._words[slots >> 6] >> (slots & 63) & 1).astype(bool) & (keys > 0)
+        found = keys > 0
+        for size, words in zip(self._SIZES, self._parts, strict=True):
+            slots = keys - keys // size * size
+            found &= (words[slots >> 6] >> (slots & 63) & 1).astype(bool)
+        return found
