@@ -1,4 +1,4 @@
-"""Finding licence notices that the tests plant in made-up prose, some of them garbled on purpose."""
+"""Finding licence notices that the tests plant in made-up prose, some garbled on purpose."""
 
 import re
 

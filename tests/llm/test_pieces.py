@@ -61,9 +61,9 @@ def test_a_disagreement_with_the_library_is_an_error(model):
 def test_whole_documents_make_the_round_trip(spark, codec):
     texts = [*ODD_TEXTS, prose(0, 200_000), "ab" * 20_000, " " * 1001]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
-    ids = [codec.library.encode(text or "") for _, text in rows]
+    ids = {text: codec.library.encode(text or "") for _, text in rows}
     encoded = encode_documents(documents(spark, rows), with_decoded=True)
-    assert_same_rows(encoded, [(n, i, len(i), t or "") for (n, t), i in zip(rows, ids, strict=True)])
+    assert_same_rows(encoded, [(n, ids[text], len(ids[text]), text or "") for n, text in rows])
     assert_same_rows(decode_documents(encoded), [(n, text or "") for n, text in rows])
 
 

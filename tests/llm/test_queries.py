@@ -34,7 +34,8 @@ def test_duplicates_match_their_statement(spark, folder, query, sql):
         connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
         expected = pa.table(connection.sql(sql))
     found = query(spark, folder).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(tuples(found), tuples(expected))
 
 
