@@ -259,6 +259,10 @@ def test_a_backfill_restates_its_dates_only_and_outlasts_later_corrections(built
     build(built, replace(TABLES_ONLY, factors=factors, full_refresh=True))
     assert daily_co2(built) == {DAY: 100, NEXT_DAY: 200}
 
+    backfill(built, DAY, DAY, frame(catalog.FACTOR_VERSIONS))
+    build(built, replace(TABLES_ONLY, full_refresh=True))
+    assert daily_co2(built) == {DAY: None, NEXT_DAY: 200}
+
 
 @pytest.fixture
 def corrections(delivery):

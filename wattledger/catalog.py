@@ -187,11 +187,11 @@ FACTOR_VERSIONS = Table(
     ("fuel_type", "valid_from", "version_no", "co2_kg_per_mwh", "is_carbon_free"),
     key=("fuel_type", "valid_from", "version_no"),
 )
-BACKFILLED_DATES = Table(
-    "backfilled_dates",
-    "The dates on which the factors with effective dates apply instead of the fixed ones.",
-    ("date_utc",),
-    key=("date_utc",),
+BACKFILLED_FACTORS = Table(
+    "backfilled_factors",
+    "The factors that replace the fixed ones on a backfilled date; a row of nulls if it has none.",
+    ("date_utc", "fuel_type", "valid_from", "valid_to", "co2_kg_per_mwh", "is_carbon_free"),
+    key=("date_utc", "fuel_type", "valid_from"),
 )
 GRID_REGIONS = Table(
     "grid_regions",
@@ -513,7 +513,7 @@ METER_ARRIVALS = Table(
 
 LAYERS = {
     "raw": (GRID_GENERATION, FACILITY_LOAD, FACILITIES),
-    "reference": (FUEL_FACTORS, FACTOR_VERSIONS, BACKFILLED_DATES, GRID_REGIONS, DATASETS),
+    "reference": (FUEL_FACTORS, BACKFILLED_FACTORS, GRID_REGIONS, DATASETS),
     "staging": (STAGE_GENERATION, STAGE_FACILITY_LOAD, STAGE_FACILITIES),
     "intermediate": (LATEST_GENERATION, LATEST_LOAD, GRID_TOTALS),
     "snapshots": (FACILITY_HISTORY,),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,20 +35,27 @@ def with_dated_factors(readings: DataFrame, versions: DataFrame) -> DataFrame:
     return matched.drop("factor_fuel", "valid_from", "valid_to")
 
 
-def with_factors_by_date(
-    readings: DataFrame, factors: DataFrame, versions: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """`with_dated_factors` on each `date_utc` in `dates`, and `with_factors` on all others."""
-    fixed = factors.selectExpr("*", "true AS fuel_listed", "false AS is_dated")
-    periods = _factor_periods(versions).selectExpr("*", "true AS is_dated")
-    both = periods.unionByName(fixed.withColumnRenamed("fuel_type", "factor_fuel"), True)
+def factors_on_dates(versions: DataFrame, first: date, last: date) -> DataFrame:
+    """For each `date_utc` of a range, the factor periods that overlap it, or a row of nulls."""
+    dates = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date_utc")
+    overlaps = "date(valid_from) <= date_utc AND (valid_to IS NULL OR date_utc <= date(valid_to))"
+    periods = _factor_periods(versions).select("*", dates).where(overlaps)
+    listed = versions.sparkSession.sql("SELECT 1").select(dates).join(periods, "date_utc", "left")
+    return listed.withColumnRenamed("factor_fuel", "fuel_type").drop("fuel_listed")
+
+
+def with_factors_by_date(readings: DataFrame, factors: DataFrame, dated: DataFrame) -> DataFrame:
+    """Like `with_factors`, except on the dates that have their own from `factors_on_dates`."""
+    both = dated.unionByName(factors, True).selectExpr("*", "true AS fuel_listed")
+    both = both.withColumnsRenamed({"fuel_type": "factor_fuel", "date_utc": "factor_date"})
     applies = F.expr(
-        "fuel_type = factor_fuel AND is_dated = (date_utc IS NOT NULL)"
-        f" AND (NOT is_dated OR {_IN_PERIOD})"
+        "fuel_type = factor_fuel AND date_utc <=> factor_date"
+        f" AND (date_utc IS NULL OR {_IN_PERIOD})"
     )
+    dates = dated.select("date_utc").distinct()
     marked = readings.join(dates, F.expr("date(hour_utc) = date_utc"), "left")
     matched = marked.join(both, applies, "left")
-    return matched.drop("date_utc", "is_dated", "factor_fuel", "valid_from", "valid_to")
+    return matched.drop("date_utc", "factor_date", "factor_fuel", "valid_from", "valid_to")
 
 
 def _factor_periods(versions: DataFrame) -> DataFrame:

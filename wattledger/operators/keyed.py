@@ -42,14 +42,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, key, order, 1, "place_in_key").drop("place_in_key")
 
 
-def with_rows_replaced(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `delta`, which is evaluated once, and those of `stored` with other keys."""
-    both = stored.selectExpr("*", "true AS is_stored").unionByName(
-        delta.selectExpr("*", "false AS is_stored")
-    )
-    return first_per_key(both, key, ["is_stored"]).drop("is_stored")
-
-
 def _hour_first(key: Sequence[str]) -> list[str]:
     # Sorting is quickest when the first key differs within eight bytes, as hours do and IDs don't.
     return sorted(key, key=lambda name: name != "hour_utc")

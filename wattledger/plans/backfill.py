@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattledger.catalog import BACKFILLED_DATES, FACTOR_VERSIONS
+from wattledger.catalog import BACKFILLED_FACTORS
+from wattledger.operators.grid import factors_on_dates
 from wattledger.plans.refresh import require_built, restate_days
-from wattledger.runtime.frames import small_frame
 from wattledger.sources.days import NO_DAYS, day_range
 from wattledger.sources.warehouse import Warehouse
 
@@ -18,16 +19,15 @@ def backfill(
 ) -> None:
     """Recompute the grid fact from `first` through `last`, and let the fact and marts follow.
 
-    No other date is written, and all tables change at once. `factor_versions` are stored with the
-    dates, so later corrections and full refreshes use them on every date that was backfilled
-    with dated factors, and the fixed factors on all others.
+    No other date is written, and all tables change at once. Each date keeps the `factor_versions`
+    that it was last backfilled with, for later corrections and full refreshes. All other dates
+    go on using the fixed factors.
     """
     days = day_range(first, last)
     with warehouse.transaction() as tx:
         require_built(tx)
         if factor_versions is not None:
-            dates = [(date.fromisoformat(day),) for day in days]
-            dates = small_frame(tx.spark, dates, BACKFILLED_DATES.schema)
-            tx.replace(BACKFILLED_DATES, tx.read(BACKFILLED_DATES).union(dates).distinct())
-            tx.replace(FACTOR_VERSIONS, factor_versions)
+            others = tx.read(BACKFILLED_FACTORS).where(~F.col("date_utc").between(first, last))
+            own = factors_on_dates(factor_versions, first, last)
+            tx.replace(BACKFILLED_FACTORS, others.unionByName(own))
         restate_days(tx, days, NO_DAYS)

@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wattledger.catalog import (
-    BACKFILLED_DATES,
+    BACKFILLED_FACTORS,
     DATASETS,
     FACILITY_DAILY,
-    FACTOR_VERSIONS,
     FUEL_FACTORS,
     GRID_REGIONS,
     LATEST_LOAD,
@@ -29,7 +28,7 @@ from wattledger.runtime.threads import run_together
 from wattledger.sources.csv_files import read_csv, write_csv
 from wattledger.sources.warehouse import Warehouse
 
-_LOOKUPS = (FUEL_FACTORS, FACTOR_VERSIONS, BACKFILLED_DATES, GRID_REGIONS, DATASETS)
+_LOOKUPS = (FUEL_FACTORS, BACKFILLED_FACTORS, GRID_REGIONS, DATASETS)
 
 
 class MigrationError(RuntimeError):

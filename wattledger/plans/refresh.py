@@ -181,14 +181,14 @@ def restate_facilities(tx: Transaction, days: Days) -> None:
 
 
 def restate_days(tx: Transaction, grid_days: Days, meter_days: Days) -> None:
-    """Recompute the facts and marts on the days whose generation or meter readings have changed."""
+    """Recompute the stored facts and marts on the days whose readings have changed."""
     tx.replace(GRID_FACT, grid_hours(tx, grid_days), grid_days)
-    run_together(
-        tx.spark,
-        partial(restate_facilities, tx, grid_days | meter_days),
-        partial(refresh_windows, tx, grid_days),
-        partial(refresh_regions, tx, grid_days),
-    )
+    steps = {
+        FACILITY_DAILY: partial(restate_facilities, tx, grid_days | meter_days),
+        CLEANER_WINDOWS: partial(refresh_windows, tx, grid_days),
+        REGION_DAILY: partial(refresh_regions, tx, grid_days),
+    }
+    run_together(tx.spark, *(step for mart, step in steps.items() if tx.has(mart)))
 
 
 def require_built(tx: Transaction) -> None:

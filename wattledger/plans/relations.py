@@ -79,10 +79,9 @@ class Relations:
 def with_stored_factors(snapshot: Snapshot, readings: DataFrame) -> DataFrame:
     """Apply the dated factors on the dates that were backfilled with them, else the fixed ones."""
     factors = snapshot.read(catalog.FUEL_FACTORS)
-    if not snapshot.has(catalog.BACKFILLED_DATES):
+    if not snapshot.has(catalog.BACKFILLED_FACTORS):
         return with_factors(readings, factors)
-    versions, dates = map(snapshot.read, (catalog.FACTOR_VERSIONS, catalog.BACKFILLED_DATES))
-    return with_factors_by_date(readings, factors, versions, dates)
+    return with_factors_by_date(readings, factors, snapshot.read(catalog.BACKFILLED_FACTORS))
 
 
 def with_upstream(targets: Iterable[Table]) -> set[Table]:

@@ -30,8 +30,8 @@ def publish_view(tx: Snapshot, view: Table) -> None:
 class CatalogNames:
     """The names `<prefix>_<layer>.<relation>`, such as `energy_marts.cleaner_windows`.
 
-    The catalog follows a commit one table at a time. Only `Warehouse.latest` shows all its changes
-    at the same instant.
+    The catalog follows a commit one table at a time, and drops outdated partitions just before it
+    adds the new ones. Only `Warehouse.latest` shows all of a commit at the same instant.
     """
 
     def __init__(self, prefix: str) -> None:
@@ -63,16 +63,18 @@ class CatalogNames:
         """Make the catalog show the snapshot. A first call also mends what a crash left behind."""
         self.claim(snapshot.warehouse)
         for table in catalog.LAYER_OF:
-            if snapshot.has(table) or table.name in snapshot.marks.get(_VIEWS, ()):
+            # A stream may keep its own stored copy of a view; the name stays with the view.
+            is_table = snapshot.has(table) and table not in VIEW_TEXTS
+            if is_table or table.name in snapshot.marks.get(_VIEWS, ()):
                 self._create(snapshot, table)
-            if snapshot.has(table) and self._folders.get(table) != snapshot.entry(table).folders:
+            if is_table and self._folders.get(table) != snapshot.entry(table).folders:
                 self._set_partitions(snapshot, table)
 
     def _create(self, snapshot: Snapshot, table: Table) -> None:
         if table in self._created:
             return
         name, comment = self.of(table), f"COMMENT {_quoted(table.description)}"
-        if table in VIEW_TEXTS and not snapshot.has(table):
+        if table in VIEW_TEXTS:
             text = VIEW_TEXTS[table]
             sources = [each for each in catalog.LAYER_OF if each.name in text.get_identifiers()]
             for source in sources:

@@ -37,13 +37,11 @@ _TEXTS = {
     catalog.LATEST_GENERATION: _latest(catalog.LATEST_GENERATION, catalog.STAGE_GENERATION),
     catalog.LATEST_LOAD: _latest(catalog.LATEST_LOAD, catalog.STAGE_FACILITY_LOAD),
     catalog.GRID_TOTALS: """
-        WITH factors AS (
-            SELECT fuel_type AS fuel, co2_kg_per_mwh, is_carbon_free, true AS is_dated, valid_from,
-                lead(valid_from) OVER (PARTITION BY fuel_type ORDER BY valid_from, version_no)
-                    AS valid_to
-            FROM $factor_versions
+        WITH factors (factor_date, fuel, valid_from, valid_to, co2_kg_per_mwh, is_carbon_free) AS (
+            SELECT date_utc, fuel_type, valid_from, valid_to, co2_kg_per_mwh, is_carbon_free
+            FROM $backfilled_factors
             UNION ALL
-            SELECT fuel_type, co2_kg_per_mwh, is_carbon_free, false, NULL, NULL FROM $fuel_factors
+            SELECT NULL, fuel_type, NULL, NULL, co2_kg_per_mwh, is_carbon_free FROM $fuel_factors
         )
         SELECT region, hour_utc, sum(generation_mwh) AS generation_mwh,
             if(count(fuel) = count(*), sum(generation_mwh * co2_kg_per_mwh), NULL)
@@ -52,9 +50,9 @@ _TEXTS = {
                 AS carbon_free_generation_mwh,
             count(*) AS fuel_count, max(ingested_at) AS ingested_at
         FROM $latest_generation
-        LEFT JOIN $backfilled_dates ON date_utc = date(hour_utc)
-        LEFT JOIN factors ON fuel = fuel_type AND is_dated = (date_utc IS NOT NULL)
-            AND (NOT is_dated OR valid_from <= hour_utc AND coalesce(hour_utc < valid_to, true))
+        LEFT JOIN (SELECT DISTINCT date_utc FROM $backfilled_factors) ON date_utc = date(hour_utc)
+        LEFT JOIN factors ON fuel = fuel_type AND factor_date <=> date_utc
+            AND (date_utc IS NULL OR valid_from <= hour_utc AND coalesce(hour_utc < valid_to, true))
         GROUP BY region, hour_utc""",
 }
 
