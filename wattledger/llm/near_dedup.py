@@ -4,8 +4,9 @@
 2. Each is compared with its longest-common-prefix neighbour, with the document that lies deepest
    in its regions (its hub), and with a block of others that have the same hub. That connects
    nearly every group of copies, with work in proportion to its size.
-3. Where a region still holds several components, the search widens to the whole region: the
-   documents outside its largest component visit its other blocks. No crowd hides a link.
+3. Where a region still holds several components, a count of the shingles that cross between
+   components rules out most of its documents, such as those that merely share a passage. Any
+   that remain outside the largest component visit its other blocks. No crowd hides a link.
 
 Every link is confirmed on the full sets, so none is false. One is missed only if the two
 documents share no region in any tree, which `Forest.max_miss` bounds.
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,19 +92,20 @@ def _link_classes(
     leaves = keep(forest_leaves(classes, similarity.forest, similarity.threshold))
     members = keep(_with_block(keep(_with_hub(leaves)), similarity.block_shingles))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    involved = sparse_semi_join(texts, members, ["doc_id"])
-    confirm = partial(
-        confirmed_links,
-        sets=keep(shingles.shingle_sets(involved, similarity.shingle_words)),
-        threshold=Fraction(similarity.threshold).limit_denominator(),
-        block_weight=similarity.block_shingles,
-    )
+    involved = sparse_semi_join(texts, members, ["doc_id"]).distinct()
+    sets = keep(shingles.shingle_sets(involved, similarity.shingle_words))
+    threshold = Fraction(similarity.threshold).limit_denominator()
+
+    def confirm(seats: DataFrame) -> DataFrame:
+        return confirmed_links(seats, sets, threshold, similarity.block_shingles)
+
     first = connected_components(confirm(_nearest_seats(members)), "doc_id", "other")
 
     placed = _with_component(members.select("doc_id", "block"), first)
     placed = keep(leaves.select("region", "doc_id").join(placed, "doc_id"))
-    more = confirm(_widened_seats(placed, keep))
-    return connected_components(more.union(first), "doc_id", "other")
+    unsettled = _unsettled(keep(_in_divided_regions(placed)), sets, threshold, keep)
+    more = keep(confirm(_widened_seats(unsettled)))
+    return first if more.isEmpty() else connected_components(more.union(first), "doc_id", "other")
 
 
 def _with_hub(leaves: DataFrame) -> DataFrame:
@@ -133,18 +134,45 @@ def _nearest_seats(members: DataFrame) -> DataFrame:
     return seats.groupBy("block", "doc_id").agg(F.bool_and("is_guest").alias("is_guest"))
 
 
-def _widened_seats(placed: DataFrame, keep: Keep) -> DataFrame:
-    """Seats at which any two documents of a region meet, if blocks and components part them."""
-    parts = placed.groupBy("region", "component").count().groupBy("region")
-    divided = parts.agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.count("*").alias("parts"),
-    ).where("parts > 1")
-    unsettled = salted_lookup(placed, divided, ["region"], "doc_id", "inner")
-    unsettled = keep(
-        unsettled.selectExpr("region", "block", "doc_id", "component = largest AS is_inside")
+def _in_divided_regions(placed: DataFrame) -> DataFrame:
+    """The rows of the regions that have more than one component and more than one block."""
+    is_divided = F.expr("min(component) < max(component) AND min(block) < max(block) AS divided")
+    divided = placed.groupBy("region").agg(is_divided).where("divided").drop("divided")
+    return salted_lookup(placed, divided, ["region"], "doc_id", "inner")
+
+
+def _unsettled(divided: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The rows that may yet link with another component, and whether theirs is the largest.
+
+    Such a link can use only shingles that occur in several components. All other shingles of
+    either document only add to the union, which gives an exact upper bound on the similarity.
+    """
+    owned = sets.join(divided.select("doc_id", "component").distinct(), "doc_id").selectExpr(
+        "doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
+    crosses = F.expr("min(component) < max(component) AS crosses")
+    crossing = owned.groupBy("shingle").agg(crosses).where("crosses").drop("crosses")
+    shared = salted_lookup(owned, crossing, ["shingle"], "doc_id", "inner")
+    usable = shared.groupBy("doc_id", "size").agg(F.count("*").alias("usable"))
+    counted = keep(divided.join(usable, "doc_id"))
+
+    parts = counted.groupBy("region", "component").agg(
+        F.count("*").alias("members"), F.expr("min(size - usable) AS unusable")
+    )
+    regions = parts.groupBy("region").agg(
+        F.max(F.struct("members", "component"))["component"].alias("largest"),
+        F.min("unusable").alias("unusable"),
     )
+    least_union = F.col("size") + F.col("unusable")
+    return keep(
+        salted_lookup(counted, regions, ["region"], "doc_id")
+        .where(F.col("usable") * threshold.denominator >= least_union * threshold.numerator)
+        .selectExpr("region", "block", "doc_id", "component = largest AS is_inside")
+    )
+
 
+def _widened_seats(unsettled: DataFrame) -> DataFrame:
+    """Seats at which any two documents of a region meet, if blocks and components part them."""
     blocks = unsettled.groupBy("region", "block").agg(F.bool_or("is_inside").alias("has_inside"))
     outsiders = unsettled.where("NOT is_inside").selectExpr("region", "doc_id", "block AS own")
     # A block's members have met already, and two outsiders need to meet in only one block.
