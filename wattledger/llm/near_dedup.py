@@ -147,8 +147,10 @@ def _unsettled(divided: DataFrame, sets: DataFrame, threshold: Fraction, keep: K
     Such a link can use only shingles that occur in several components. All other shingles of
     either document only add to the union, which gives an exact upper bound on the similarity.
     """
-    owned = sets.join(divided.select("doc_id", "component").distinct(), "doc_id").selectExpr(
-        "doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
+    owned = (
+        sets.withColumn("size", F.size("shingles"))
+        .join(divided.select("doc_id", "component").distinct(), "doc_id")
+        .selectExpr("doc_id", "component", "size", "explode(shingles) AS shingle")
     )
     crosses = F.expr("min(component) < max(component) AS crosses")
     crossing = owned.groupBy("shingle").agg(crosses).where("crosses").drop("crosses")
