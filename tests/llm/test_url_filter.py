@@ -59,6 +59,15 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert blocked == {"bad.test", "shill.test", "www.shill.test", "shill-of-shill.test"}
 
 
+def test_distrust_that_many_hosts_share_blocks_none_of_them(spark):
+    rows = [(n, f"http://h{n}.test/", '<a href="//h0.test/">') for n in range(200)]
+    judged = judge_pages(pages(spark, rows), {"h0.test/": BLOCK}, steps=2)
+    assert by_key(judged.where("distrust > 0").groupBy("verdict").count(), "verdict", "count") == {
+        BLOCK: 1,
+        ALLOW: 199,
+    }
+
+
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = """<A class=x HREF = 'HTTPS://One.test/a'><a href=//two.test?q><a href="/local">
         <a data-href="http://no.test"><link href="http://no.test"><a href="mailto:x@no.test">"""

@@ -33,6 +33,7 @@ def url_path(url: Column | str) -> Column:
 def judge_pages(
     pages: DataFrame,
     rules: Mapping[str, str],
+    max_distrust: float = 0.001,
     max_distrust_share: float = 0.5,
     damping: float = 0.85,
     steps: int = 20,
@@ -44,10 +45,10 @@ def judge_pages(
     its own. The longest that fits decides; of two equally long ones, the one that blocks.
 
     The shares of a host's pages that the rules allow and block seed its trust and distrust, which
-    spread over hyperlinks and between a site's hosts. A page without a rule is blocked if
-    distrust is more than `max_distrust_share` of its host's two scores, so a host that neither
-    reaches is allowed. So is a page with a null or malformed URL, which has an empty host.
-    Null HTML has no links. Repeated rows and null IDs are judged like any others.
+    spread over hyperlinks and between a site's hosts. A page without a rule is blocked if its
+    host's distrust exceeds both `max_distrust` and `max_distrust_share` of its two scores, so a
+    host far from all seeds is allowed. So is a page with a null or malformed URL, which has an
+    empty host. Null HTML has no links. Repeated rows and null IDs are judged like any others.
     """
     located = pages.select(
         "page_id", url_host("url").alias("host"), url_path("url").alias("path"), "html"
@@ -67,7 +68,8 @@ def judge_pages(
 
     spread = F.struct("page_id", "path")
     scored = salted_lookup(ruled, reputation, ["host"], spread).fillna(0.0, ["trust", "distrust"])
-    distrusted = F.col("distrust") > max_distrust_share * (F.col("trust") + F.col("distrust"))
+    tolerated = max_distrust_share * (F.col("trust") + F.col("distrust"))
+    distrusted = F.col("distrust") > F.greatest(tolerated, F.lit(max_distrust))
     verdict = F.when(F.coalesce("blocks", distrusted), BLOCK).otherwise(ALLOW).alias("verdict")
     return scored.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
