@@ -76,7 +76,7 @@ def test_scores_do_not_depend_on_what_is_broadcast(
 ):
     training = documents(spark, enumerate(TRAINING))
     model = train_model(training, order, min_count, alphabet_size=alphabet_size)
-    named = model.alphabet.value.words.to_pylist()
+    named = model.alphabet.value.to_pylist()
     defined = Definition(TRAINING, order, min_count, named)
     assert len(named) <= alphabet_size and model.train_tokens == defined.words.total()
     for *history, _ in defined.ngrams(TRAINING[20])[::9]:

@@ -8,7 +8,7 @@ back with the sums that this shard contributes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.llm.batches import Columns, map_batches, slices
 
 _KEYS_PER_TASK = 2_000_000
+_BATCHES_PER_OFFER = 100
 _MAX_SHARDS = 1 << 16
 _SCATTER = 0x1E3779B97F4A7C15
 _PARCELS = "shard int, asker long, parcel binary"
@@ -48,8 +49,9 @@ def summed_weights(lists: DataFrame, table: DataFrame, shards: int) -> DataFrame
 
 
 def _offer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    for batch in batches:
-        yield _by_shard(batch["key"].to_numpy(), batch["weight"].to_numpy(), shards, None)
+    while gathered := list(islice(batches, _BATCHES_PER_OFFER)):
+        part = pa.Table.from_batches(gathered)
+        yield _by_shard(part["key"].to_numpy(), part["weight"].to_numpy(), shards, None)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:

@@ -8,7 +8,8 @@ of the whole model, however little of it was broadcast.
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.backoff_automaton import BackoffAutomaton
-from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets
+from wattledger.llm.batches import Columns, lists, map_texts, offsets
 from wattledger.llm.key_lookup import shard_count, summed_weights
-from wattledger.llm.ngram_model import NgramModel, count_cutoff
-from wattledger.llm.ngrams import Alphabet, KeyFilter
+from wattledger.llm.ngram_model import BATCH_BYTES, NgramModel, count_cutoff, symbol_bits
+from wattledger.llm.ngrams import KeyFilter, tape_of
 from wattledger.runtime.scratch import materialize, materialized
 
-# An arc takes 33 bytes in the broadcast, and about as much again in each worker's hash index.
+# An arc takes 24 bytes in the broadcast, and about 90 in a worker that has built the automaton.
 RESIDENT_ARCS = 1_000_000
 
 _TRAVERSED = """doc_id long, n_tokens long, base_score double, score double,
     rare_words array<string>, lacking array<long>"""
 
 
+@dataclass(frozen=True)
+class _ResidentPart:
+    """The n-grams that every worker holds, and a filter of those that are `elsewhere`."""
+
+    ngrams: pa.Table
+    order: int
+    elsewhere: KeyFilter
+
+    @cached_property
+    def automaton(self) -> BackoffAutomaton:
+        return BackoffAutomaton(self.ngrams, self.order, symbol_bits(self.order))
+
+
 def score_texts(
     docs: DataFrame, model: NgramModel, resident_arcs: int = RESIDENT_ARCS
 ) -> DataFrame:
@@ -45,31 +59,28 @@ def score_texts(
     resident = model.ngrams.where(is_resident).select("key", "log_prob", "backoff")
     stored = model.ngrams.where(~is_resident).selectExpr("key", "gain AS weight")
 
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    automaton = broadcast(BackoffAutomaton(resident.toArrow(), model.order, model.bits))
-    elsewhere = broadcast(KeyFilter(stored))
-    work = partial(_traverse, model.alphabet, automaton, elsewhere)
-    traversed = map_texts(docs, work, _TRAVERSED, 2 * MEBIBYTE)
+    part = docs.sparkSession.sparkContext.broadcast(
+        _ResidentPart(elsewhere=KeyFilter(stored), ngrams=resident.toArrow(), order=model.order)
+    )
+    traversed = map_texts(docs, partial(_traverse, model.alphabet, part), _TRAVERSED, BATCH_BYTES)
     with materialized(traversed.withColumn("row", F.monotonically_increasing_id())) as texts:
-        automaton.destroy()
-        elsewhere.destroy()
+        part.destroy()
         return materialize(_completed(texts, model, stored))
 
 
 def _traverse(
-    alphabet: Broadcast[Alphabet],
-    automaton: Broadcast[BackoffAutomaton],
-    elsewhere: Broadcast[KeyFilter],
+    alphabet: Broadcast[pa.Array],
+    part: Broadcast[_ResidentPart],
     doc_ids: pa.Array,
     texts: pa.Array,
 ) -> Columns:
-    tape, machine = alphabet.value.tape(texts), automaton.value
+    tape, machine = tape_of(texts, alphabet.value), part.value.automaton
     log_probs, lengths = machine.traverse(tape.symbols)
 
     lacking = np.zeros((len(lengths), machine.order - 1), np.int64)
     for n, keys in enumerate(tape.ngram_keys(machine.order, machine.bits), 2):
         places = np.flatnonzero(lengths < n)
-        places = places[elsewhere.value.may_hold(keys[places])]
+        places = places[part.value.elsewhere.may_hold(keys[places])]
         lacking[places, n - 2] = keys[places]
     is_lacking = lacking.ravel() > 0
     return {

@@ -23,18 +23,20 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets, split_words
 from wattledger.llm.key_lookup import shard_count, shard_of
-from wattledger.llm.ngrams import END, RARE, Alphabet, KeyFilter
+from wattledger.llm.ngrams import END, RARE, KeyFilter, tape_of
 from wattledger.llm.ranks import running_totals
 from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.scratch import Keep, materialize, workspace
 
+# The text that a task turns into one tape.
+BATCH_BYTES = 4 * MEBIBYTE
+
 # Added to the count of every token, and given to the unknown word.
 PRIOR = 0.1
 
 # No word has white space in it, so this can stand for the end token among them.
 _END_WORD = "\n"
 _SYMBOLS = "key long, count long, mass double"
-_COUNTING_BYTES = 4 * MEBIBYTE
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class NgramModel:
 
     order: int
     train_tokens: int
-    alphabet: Broadcast[Alphabet]
+    alphabet: Broadcast[pa.Array]
     ngrams: DataFrame
     rare_words: DataFrame
     unknown_log_share: float
@@ -95,7 +97,7 @@ def train_model(
     with workspace(spark) as keep:
         named = keep(_numbered(words.where(~is_rare & ~is_end), keep))
         spellings = named.select("key", "word").toArrow().sort_by("key")["word"]
-        alphabet = spark.sparkContext.broadcast(Alphabet(spellings.combine_chunks()))
+        alphabet = spark.sparkContext.broadcast(spellings.combine_chunks())
         special = [(END, ends, ends + PRIOR), (RARE, rare_tokens, rare_mass)]
         symbols = named.drop("word").union(small_frame(spark, special, _SYMBOLS))
         log_prob = F.log10(F.col("mass") / (tokens + PRIOR * (distinct + 1))).alias("log_prob")
@@ -136,7 +138,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
             "count": np.append(np.bincount(words.codes), len(texts)),
         }
 
-    counted = map_texts(docs, work, "word string, count long", _COUNTING_BYTES)
+    counted = map_texts(docs, work, "word string, count long", BATCH_BYTES)
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -150,7 +152,7 @@ def _numbered(words: DataFrame, keep: Keep) -> DataFrame:
 
 def _count_ngrams(
     docs: DataFrame,
-    alphabet: Broadcast[Alphabet],
+    alphabet: Broadcast[pa.Array],
     shorter: DataFrame,
     n: int,
     bits: int,
@@ -164,7 +166,7 @@ def _count_ngrams(
     known = docs.sparkSession.sparkContext.broadcast(KeyFilter(shorter))
 
     def work(_: pa.Array, texts: pa.Array) -> Columns:
-        tape = alphabet.value.tape(texts)
+        tape = tape_of(texts, alphabet.value)
         *_, suffixes, keys = tape.symbols, *tape.ngram_keys(n, bits)
         is_known = known.value.may_hold(suffixes)
         candidates = keys[is_known & np.roll(is_known, 1) & (keys > 0)]
@@ -178,13 +180,11 @@ def _count_ngrams(
             "counts": lists(bounds, counts[by_shard].astype(np.int32)),
         }
 
-    sent = map_texts(docs, work, "shard int, keys array<long>, counts array<int>", _COUNTING_BYTES)
-    entries = (
-        sent.repartitionById(shards, "shard")
-        .select("shard", "counts", F.posexplode("keys").alias("place", "key"))
-        .groupBy("shard", "key")
+    sent = map_texts(docs, work, "shard int, keys array<long>, counts array<int>", BATCH_BYTES)
+    entries = sent.repartitionById(shards, "shard").selectExpr(
+        "shard", "inline(arrays_zip(keys, counts)) AS (key, count)"
     )
-    return entries.agg(F.sum(F.get("counts", "place")).alias("count")).drop("shard")
+    return entries.groupBy("shard", "key").agg(F.sum("count").alias("count")).drop("shard")
 
 
 def _smooth(

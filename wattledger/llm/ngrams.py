@@ -7,12 +7,11 @@ so the keys of all orders are distinct, and 0 is the empty n-gram.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,29 +39,19 @@ class Tape(NamedTuple):
             history = np.roll(np.where(self.symbols == END, 0, keys), 1)
 
 
-class Alphabet:
-    """The words that have symbols of their own."""
-
-    def __init__(self, words: pa.Array) -> None:
-        self.words = words
-
-    def tape(self, texts: pa.Array) -> Tape:
-        """The symbols of the texts' words, with A to Z in lower case."""
-        words = split_words(texts)
-        spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        by_code = np.fromiter(map(self._symbols.get, spellings, repeat(RARE)), np.int64)
-        symbols = by_code[words.codes]
-        is_rare = symbols == RARE
-        return Tape(
-            np.insert(symbols, words.bounds[1:], END),
-            words.bounds + np.arange(len(words.bounds)),
-            lists(offsets(is_rare)[words.bounds], words.distinct.take(words.codes[is_rare])),
-        )
-
-    @cached_property
-    def _symbols(self) -> dict[bytes, int]:
-        spellings = self.words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return {spelling: symbol for symbol, spelling in enumerate(spellings, RARE + 1)}
+def tape_of(texts: pa.Array, alphabet: pa.Array) -> Tape:
+    """The texts' words as symbols. Those of `alphabet` are numbered in its order, after `RARE`."""
+    words = split_words(texts)
+    codes = pc.index_in(alphabet, words.distinct).fill_null(-1).to_numpy()
+    by_code = np.full(len(words.distinct), RARE)
+    by_code[codes[codes >= 0]] = np.flatnonzero(codes >= 0) + RARE + 1
+    symbols = by_code[words.codes]
+    is_rare = symbols == RARE
+    return Tape(
+        np.insert(symbols, words.bounds[1:], END),
+        words.bounds + np.arange(len(words.bounds)),
+        lists(offsets(is_rare)[words.bounds], words.distinct.take(words.codes[is_rare])),
+    )
 
 
 class KeyFilter:
@@ -73,22 +62,25 @@ class KeyFilter:
 
     # Primes far from any simple multiple of a power of two, which would repeat the keys' patterns.
     _SIZES = (66_307_847, 65_880_401)
+    # The size of the bitmaps that Spark builds.
+    _PAGE_BYTES = 4096
 
     def __init__(self, table: DataFrame) -> None:
-        slots = F.array(*(F.col("key") % size for size in self._SIZES)).cast("array<int>")
-        filled = (
+        slots = F.array(*(F.col("key") % size + 1 for size in self._SIZES))
+        pages = (
             table.select(F.posexplode(slots).alias("part", "slot"))
-            .groupBy("part", F.shiftright("slot", 6).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
+            .groupBy("part", F.bitmap_bucket_number("slot") - 1)
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")))
         )
-        part, word, bits = (column.to_numpy() for column in filled.toArrow().columns)
-        self._parts = np.zeros((len(self._SIZES), max(self._SIZES) // 64 + 1), np.int64)
-        self._parts[part, word] = bits
+        page_count = max(self._SIZES) // (8 * self._PAGE_BYTES) + 1
+        self._parts = np.zeros((len(self._SIZES), page_count, self._PAGE_BYTES), np.uint8)
+        for part, page, bits in pages.collect():
+            self._parts[part, page] = np.frombuffer(bits, np.uint8)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False for keys that are certainly not in the table, and for 0."""
         found = keys > 0
-        for size, words in zip(self._SIZES, self._parts, strict=True):
+        for size, pages in zip(self._SIZES, self._parts, strict=True):
             slots = keys - keys // size * size
-            found &= (words[slots >> 6] >> (slots & 63) & 1).astype(bool)
+            found &= (pages.take(slots >> 3) >> (slots & 7).astype(np.uint8) & 1).view(bool)
         return found
