@@ -72,7 +72,7 @@ def text_measures(text: Column, its_words: Column) -> dict[str, Column]:
         "word_chars": F.length(F.concat_ws("", its_words)),
         "n_symbols": count("[#*$%&|<>]"),
         "n_capitals": count(r"\p{Lu}"),
-        "n_letterless_words": count(rf"(?<![^{SPACE}])[^{SPACE}\p{{L}}]++(?![^{SPACE}])"),
+        "n_letterless_words": count(rf"(?:^|[{SPACE}])[^{SPACE}\p{{L}}]++(?![^{SPACE}])"),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_repeat_words": _words_in_repeated_windows(its_words, 3),
@@ -163,21 +163,38 @@ def _first_of(cascade: Sequence[Rule], measures: Measures) -> Column:
 
 
 def _words_in_repeated_windows(its_words: Column, width: int) -> Column:
-    """How many words lie in a run of `width` words that occurs more than once."""
-    count = F.size(its_words) - (width - 1)
+    """How many words lie in a run of `width` words that occurs more than once.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(its_words, start, width))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Numbers sort faster than texts. So each window first becomes one number, with its hash above
+    its start, and only the windows whose hash repeats are compared as texts.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [its_words[start + step] for step in range(width)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
+
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(its_words) - width), as_number)
+    suspects = _with_repeated_key(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_repeated_key(F.transform(suspects, as_text), lambda each: each["phrase"])
+    spans = F.transform(repeated["start"], lambda start: F.sequence(start, start + (width - 1)))
+    covered = F.size(F.array_distinct(F.flatten(spans)))
+    return F.when(F.size(its_words) > width, covered).otherwise(0)
+
+
+def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting the items must order their keys."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(each: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["phrase"] for step in (-1, 1))
-            return (each["phrase"] == before) | (each["phrase"] == after)
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-        starts = F.filter(ordered, has_twin)["start"]
-        spans = F.transform(starts, lambda start: F.sequence(start, start + (width - 1)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(1), count), window)
-    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(items), among)
