@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.backoff_automaton import BackoffAutomaton
-from wattledger.llm.batches import Columns, lists, map_texts, offsets
+from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets
 from wattledger.llm.key_lookup import shard_count, summed_weights
-from wattledger.llm.ngram_model import BATCH_BYTES, NgramModel, count_cutoff, symbol_bits
+from wattledger.llm.ngram_model import NgramModel, count_cutoff, symbol_bits
 from wattledger.llm.ngrams import KeyFilter, tape_of
 from wattledger.runtime.scratch import materialize, materialized
 
@@ -31,7 +31,7 @@ _TRAVERSED = """doc_id long, n_tokens long, base_score double, score double,
     rare_words array<string>, lacking array<long>"""
 
 
-@dataclass(frozen=True)
+@dataclass
 class _ResidentPart:
     """The n-grams that every worker holds, and a filter of those that are `elsewhere`."""
 
@@ -41,7 +41,10 @@ class _ResidentPart:
 
     @cached_property
     def automaton(self) -> BackoffAutomaton:
-        return BackoffAutomaton(self.ngrams, self.order, symbol_bits(self.order))
+        """Built once per worker, which then has no more use for the table."""
+        built = BackoffAutomaton(self.ngrams, self.order, symbol_bits(self.order))
+        del self.ngrams
+        return built
 
 
 def score_texts(
@@ -62,7 +65,7 @@ def score_texts(
     part = docs.sparkSession.sparkContext.broadcast(
         _ResidentPart(elsewhere=KeyFilter(stored), ngrams=resident.toArrow(), order=model.order)
     )
-    traversed = map_texts(docs, partial(_traverse, model.alphabet, part), _TRAVERSED, BATCH_BYTES)
+    traversed = map_texts(docs, partial(_traverse, model.alphabet, part), _TRAVERSED, 2 * MEBIBYTE)
     with materialized(traversed.withColumn("row", F.monotonically_increasing_id())) as texts:
         part.destroy()
         return materialize(_completed(texts, model, stored))

@@ -28,15 +28,13 @@ from wattledger.llm.ranks import running_totals
 from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.scratch import Keep, materialize, workspace
 
-# The text that a task turns into one tape.
-BATCH_BYTES = 4 * MEBIBYTE
-
 # Added to the count of every token, and given to the unknown word.
 PRIOR = 0.1
 
 # No word has white space in it, so this can stand for the end token among them.
 _END_WORD = "\n"
 _SYMBOLS = "key long, count long, mass double"
+_COUNTING_BYTES = 4 * MEBIBYTE
 
 
 @dataclass(frozen=True)
@@ -104,10 +102,12 @@ def train_model(
 
         finished, level = [], symbols.select("key", "count", log_prob, F.lit(0.0).alias("gain"))
         for n in range(2, order + 1):
-            counted = _count_ngrams(docs, alphabet, level, n, bits, shards)
+            known = spark.sparkContext.broadcast(KeyFilter(level))
+            counted = _count_ngrams(docs, alphabet, known, n, bits, shards)
             frequent = counted.where(F.col("count") >= min_count)
             shorter, level = _smooth(level, frequent, n, bits, discount, keep)
             finished.append(shorter)
+            known.destroy()
         ngrams = materialize(stack([*finished, level.withColumn("backoff", F.lit(0.0))]))
 
     log_share = F.log10((F.col("count") + PRIOR) / rare_mass).alias("log_share")
@@ -138,7 +138,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
             "count": np.append(np.bincount(words.codes), len(texts)),
         }
 
-    counted = map_texts(docs, work, "word string, count long", BATCH_BYTES)
+    counted = map_texts(docs, work, "word string, count long", _COUNTING_BYTES)
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -153,17 +153,16 @@ def _numbered(words: DataFrame, keep: Keep) -> DataFrame:
 def _count_ngrams(
     docs: DataFrame,
     alphabet: Broadcast[pa.Array],
-    shorter: DataFrame,
+    known: Broadcast[KeyFilter],
     n: int,
     bits: int,
     shards: int,
 ) -> DataFrame:
-    """The exact `count` of every n-gram whose history and suffix are both in `shorter`.
+    """The exact `count` of every n-gram whose history and suffix are both `known`.
 
     No other can be frequent. Most n-grams occur once in a batch, so a row apiece would be mostly
     overhead: each batch sends one sorted list per shard of the keys instead.
     """
-    known = docs.sparkSession.sparkContext.broadcast(KeyFilter(shorter))
 
     def work(_: pa.Array, texts: pa.Array) -> Columns:
         tape = tape_of(texts, alphabet.value)
@@ -180,11 +179,13 @@ def _count_ngrams(
             "counts": lists(bounds, counts[by_shard].astype(np.int32)),
         }
 
-    sent = map_texts(docs, work, "shard int, keys array<long>, counts array<int>", BATCH_BYTES)
-    entries = sent.repartitionById(shards, "shard").selectExpr(
-        "shard", "inline(arrays_zip(keys, counts)) AS (key, count)"
+    sent = map_texts(docs, work, "shard int, keys array<long>, counts array<int>", _COUNTING_BYTES)
+    entries = (
+        sent.repartitionById(shards, "shard")
+        .select("shard", "counts", F.posexplode("keys").alias("place", "key"))
+        .groupBy("shard", "key")
     )
-    return entries.groupBy("shard", "key").agg(F.sum("count").alias("count")).drop("shard")
+    return entries.agg(F.sum(F.get("counts", "place")).alias("count")).drop("shard")
 
 
 def _smooth(
