@@ -11,14 +11,15 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wattledger.llm.batches import lists, offsets
+from wattledger.llm.batches import MEBIBYTE, lists, offsets
 
 SPACE_MARK = "▁"
 
-_REMEMBERED_SEGMENTS = 500_000
-_REMEMBERED_LENGTH = 32
+_REMEMBERED_BYTES = 16 * MEBIBYTE
+_MERGED = pa.schema({"segment": pa.large_string(), "ids": pa.list_(pa.int32())})
 
 
 class LibraryMismatchError(ValueError):
@@ -68,7 +69,7 @@ class PieceCodec:
                 surfaces.append(piece.replace(SPACE_MARK, " ").encode())
                 self.ids[piece], self.scores[piece] = number, library.get_score(number)
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._remembered: dict[str, tuple[int, ...]] = {}
+        self._remembered = _MERGED.empty_table()
 
         # Pairs of characters that stand side by side in some piece, by their lowest 11 bits.
         self._may_join = np.zeros((2048, 2048), bool)
@@ -84,8 +85,7 @@ class PieceCodec:
         originals = texts.to_pylist()
         segments, bounds = self._segments([self.library.normalize(text) for text in originals])
         distinct = segments.dictionary_encode()
-        ids = self._encode_segments(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.array(ids, pa.list_(pa.int32())).take(distinct.indices)
+        in_order = self._encode_segments(distinct.dictionary).take(distinct.indices)
         encoded = lists(in_order.offsets.to_numpy()[bounds], in_order.values)
         if not self.byte_ids:
             encoded = self._with_unknown_runs_joined(encoded)
@@ -116,17 +116,19 @@ class PieceCodec:
         )
         return segments, np.searchsorted(cuts, text_starts)
 
-    def _encode_segments(self, segments: list[str]) -> list[tuple[int, ...]]:
-        if len(self._remembered) > _REMEMBERED_SEGMENTS:
-            self._remembered.clear()
-        ids = list(map(self._remembered.get, segments))
-        for place in [place for place, known in enumerate(ids) if known is None]:
-            ids[place] = self._piece_ids(merge(segments[place], self.scores))
-            if len(segments[place]) <= _REMEMBERED_LENGTH:
-                self._remembered[segments[place]] = ids[place]
-        return ids
-
-    def _piece_ids(self, pieces: list[str]) -> tuple[int, ...]:
+    def _encode_segments(self, distinct: pa.Array) -> pa.ListArray:
+        """The IDs of each segment. The first segments seen, mostly frequent, are remembered."""
+        known = self._remembered.filter(pc.is_in(self._remembered["segment"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, known["segment"])))
+        spellings = unknown.to_numpy(zero_copy_only=False)
+        ids = [self._piece_ids(merge(segment, self.scores)) for segment in spellings]
+        merged = pa.table([unknown, ids], schema=_MERGED)
+        if self._remembered.nbytes + merged.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, merged]).combine_chunks()
+        both = pa.concat_tables([known, merged])
+        return both["ids"].take(pc.index_in(distinct, both["segment"])).combine_chunks()
+
+    def _piece_ids(self, pieces: list[str]) -> list[int]:
         ids = []
         for piece in pieces:
             if piece in self.ids:
@@ -135,7 +137,7 @@ class PieceCodec:
                 ids.extend(self.byte_ids[byte] for byte in piece.encode())
             else:
                 ids.append(self.library.unk_id())
-        return tuple(ids)
+        return ids
 
     def _with_unknown_runs_joined(self, encoded: pa.ListArray) -> pa.ListArray:
         """Without byte pieces, successive unknown characters of a text are one unknown piece."""
