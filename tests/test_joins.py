@@ -3,7 +3,13 @@
 import pytest
 
 from tests.comparison import assert_same_rows
-from wattledger.operators.joins import bloom_prefilter, salted_lookup, sparse_semi_join
+from wattledger.operators.joins import (
+    bloom_prefilter,
+    bloom_split,
+    salted_lookup,
+    sparse_anti_join,
+    sparse_semi_join,
+)
 
 
 @pytest.fixture
@@ -30,3 +36,17 @@ def test_a_bloom_filter_loses_no_row_however_full_it_is(rows, table):
     crowded = bloom_prefilter(rows, table, ["key"], words=2)
     assert crowded.count() > wanted.count()
     assert_same_rows(crowded.join(table, "key", "left_semi"), wanted)
+
+
+@pytest.mark.parametrize("words", [4, 1024])
+def test_a_bloom_split_puts_each_row_on_one_side(rows, table, words):
+    suspects, cleared = bloom_split(rows, table, ["key"], words)
+    assert_same_rows(suspects.union(cleared), rows)
+    assert cleared.join(table, "key").isEmpty() and not cleared.isEmpty()
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_sparse_anti_join(rows, table):
+    for unwanted in (table, table.limit(0), rows.where("id < 50")):
+        expected = rows.join(unwanted, "key", "left_anti").select(*rows.columns)
+        assert_same_rows(sparse_anti_join(rows, unwanted, ["key"]), expected)

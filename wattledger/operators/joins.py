@@ -33,10 +33,10 @@ def salted_lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def bloom_prefilter(
+def bloom_split(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS
-) -> DataFrame:
-    """The rows whose keys occur in `wanted`, and some others, found without a shuffle of `rows`.
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in `wanted`, and all the others, without a shuffle of `rows`.
 
     Each key sets three bits in one 64-bit word of a broadcast filter. The keys must have the
     same types on both sides; nulls match each other.
@@ -48,9 +48,23 @@ def bloom_prefilter(
     mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, b) for b in bits))
     bloom = wanted.groupBy(word.alias("_bloom_word")).agg(F.bit_or(mask).alias("_bloom_bits"))
     passes = (word == F.col("_bloom_word")) & (F.col("_bloom_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    bloom = F.broadcast(bloom)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def bloom_prefilter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS
+) -> DataFrame:
+    """The rows whose keys occur in `wanted`, and some others: the first half of `bloom_split`."""
+    return bloom_split(rows, wanted, keys, words)[0]
 
 
 def sparse_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `wanted`. Most other rows are dropped before any shuffle."""
     return bloom_prefilter(rows, wanted, keys).join(wanted, list(keys), "left_semi")
+
+
+def sparse_anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in `unwanted`. `rows` is read twice; most skip the shuffle."""
+    suspects, cleared = bloom_split(rows, unwanted, keys)
+    return cleared.unionByName(suspects.join(unwanted, list(keys), "left_anti"))
