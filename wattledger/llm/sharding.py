@@ -55,10 +55,17 @@ def assign_shards(
     return placed.select(*own, *_PLACE)
 
 
-def write_shards(sharded: DataFrame, location: str) -> None:
-    """Write the result of `assign_shards` to a new folder: one Parquet file per shard, in order."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(location)
+def write_shards(sharded: DataFrame, location: str, rows_per_file: int = 250_000) -> None:
+    """Write the result of `assign_shards` to a new folder, with a subfolder for each shard.
+
+    Each Parquet file holds one run of `rows_per_file` slots, in order, so many tasks write a large
+    shard, and a reader can skip files within it too.
+    """
+    if rows_per_file < 1:
+        raise ValueError("a file must have room for a row")
+    run = F.expr(f"slot div {rows_per_file:d}")
+    ordered = sharded.repartitionByRange("shard", run).sortWithinPartitions("shard", "slot")
+    ordered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(location)
 
 
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
