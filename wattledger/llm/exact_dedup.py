@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.batches import Columns, map_batches
 from wattledger.llm.columns import or_empty, pack, unpack, without_spaces
+from wattledger.operators.joins import bloom_split
 from wattledger.runtime.scratch import materialize, materialized
 
 COUNTERS = 10_000
@@ -31,13 +32,7 @@ def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     Each repeat of a row counts in its group and gets the same result.
     """
     keys = materialize(pack(docs, **_keys()).drop("row"))
-    frequent = F.broadcast(frequent_groups(keys, counters))
-    group = Window.partitionBy("digest")
-    others = keys.join(frequent, "digest", "left_anti").withColumns(
-        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
-    )
-    settled = keys.join(frequent, "digest").unionByName(others)
-    return settled.selectExpr(
+    return _with_group(keys, F.broadcast(frequent_groups(keys, counters))).selectExpr(
         "claim.doc_id",
         "winner.doc_id AS keep_id",
         "group_size",
@@ -47,13 +42,20 @@ def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The one row that stays of each group of equal texts, once even if that row is repeated."""
-    packed = pack(docs, **_keys())
-    with materialized(packed.drop("row")) as keys:
+    """The one row that stays of each group of equal texts, once even if that row is repeated.
+
+    The digests alone tell which rows have a copy, so most other texts skip the shuffle.
+    """
+    with materialized(pack(docs, **_keys()).drop("row")) as keys:
         frequent = F.broadcast(frequent_groups(keys, counters))
-    remaining = packed.join(frequent, "digest", "left").where("winner IS NULL OR claim = winner")
+        copies = _with_group(keys, frequent).where("group_size > 1")
+        copied_ids = materialize(copies.select("claim.doc_id"))
+    suspects, unique = bloom_split(pack(docs, doc_id=F.col("doc_id")), copied_ids, ["doc_id"])
+
+    contenders = pack(unpack(suspects), **_keys()).join(frequent, "digest", "left")
+    remaining = contenders.where("winner IS NULL OR claim = winner")
     place = F.row_number().over(Window.partitionBy("digest").orderBy("claim"))
-    return unpack(remaining.withColumn("place", place).where("place = 1"))
+    return unpack(unique).union(unpack(remaining.withColumn("place", place).where("place = 1")))
 
 
 def frequent_groups(keys: DataFrame, counters: int) -> DataFrame:
@@ -88,6 +90,15 @@ def frequent_digests(keys: DataFrame, counters: int) -> DataFrame:
     return merged.orderBy(F.desc("at_least"), "digest").limit(counters).select("digest")
 
 
+def _with_group(keys: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add `winner` and `group_size`: from `frequent` if it has the digest, or else by a shuffle."""
+    group = Window.partitionBy("digest")
+    others = keys.join(frequent, "digest", "left_anti").withColumns(
+        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
+    )
+    return keys.join(frequent, "digest").unionByName(others)
+
+
 def _keys() -> dict[str, Column]:
     """A row's `digest`, and its `claim` to stay: the least claim of a group wins."""
     claim = F.struct(

@@ -25,7 +25,7 @@ from wattledger.llm.columns import pack, unpack
 from wattledger.llm.lsh_forest import Forest, forest_leaves
 from wattledger.llm.set_blocks import DOCUMENT_WEIGHT, confirmed_links
 from wattledger.operators.components import connected_components
-from wattledger.operators.joins import salted_lookup, sparse_semi_join
+from wattledger.operators.joins import salted_lookup, sparse_anti_join, sparse_semi_join
 from wattledger.runtime.scratch import Keep, materialize, workspace
 
 
@@ -75,12 +75,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps; of several with one ID, only one."""
-    ids = find_near_duplicates(docs, similarity).groupBy("doc_id")
+    ids = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = ids.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
     exceptions = materialize(verdicts.where("NOT kept OR repeats > 1"))
 
     packed = pack(docs, doc_id=F.col("doc_id").cast("long"))
-    single = packed.join(exceptions, "doc_id", "left_anti")
+    single = sparse_anti_join(packed, exceptions, ["doc_id"])
     repeated = sparse_semi_join(packed, exceptions.where("kept"), ["doc_id"])
     return unpack(single.unionByName(repeated.dropDuplicates(["doc_id"])))
 
