@@ -1,14 +1,16 @@
-"""The ready-made queries on the sample tables."""
+"""The ready-made queries on the sample tables, and on odd ones."""
 
 import zlib
 from collections import Counter
+from itertools import count, cycle
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, tuples
-from tests.llm.corpus import words_of
+from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, table, words_of
 from wattledger.llm import queries, statements
 
 
@@ -22,18 +24,54 @@ def docs(spark, folder):
     return {row.doc_id: row for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    """Tables made up for the test, with odd texts and URLs, copies, and very unequal sources."""
+    long = prose(0, 400)
+    texts = [*ODD_TEXTS, long, long, long.upper(), f"{long} more", "a line\r\n\n" * 60, "ä" * 50] * 2
+    urls = [
+        *(None, "", "example.org/es/", "://", "http://org", "http://org/", "http://borg/"),
+        *("HTTP://A.Example.ORG/en/19?x#y", "http://example.org/EN/1", "ftp://Ä.com/fr/"),
+        *("http://notexample.org/es/", "http://a.com:80/de/", "http://a.com?to=http://b.org/"),
+    ]
+    sources = cycle([None, "", "B", "a", "ä", "😀", "\uffff"])
+    documents = zip(count(-3), texts, sources, sources)
+    pages = zip(count(-3), cycle(urls), texts)
+
+    location = tmp_path_factory.mktemp("odd")
+    for name, rows, schema in (
+        ("documents", documents, "doc_id long, text string, lang string, source string"),
+        ("pages", pages, "page_id long, url string, html string"),
+    ):
+        table(spark, rows, schema).coalesce(1).write.parquet(f"{location}/{name}.parquet")
+    return str(location)
+
+
+@pytest.mark.parametrize("tables", ["folder", "odd_folder"])
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    ("query", "sql", "unstated"),
     [
-        pytest.param(queries.exact_duplicates, statements.EXACT_DUPLICATES, id="exact"),
-        pytest.param(queries.near_duplicates, statements.NEAR_DUPLICATES, id="near"),
+        pytest.param(queries.exact_duplicates, statements.EXACT_DUPLICATES, "", id="exact"),
+        pytest.param(queries.near_duplicates, statements.NEAR_DUPLICATES, "", id="near"),
+        pytest.param(queries.quality_verdicts, statements.QUALITY_VERDICTS, "", id="quality"),
+        pytest.param(queries.archived_pages, statements.ARCHIVED_PAGES, "record_bytes", id="warc"),
+        pytest.param(queries.source_mix, statements.MIX_TARGETS, "taken copies", id="mix"),
+        pytest.param(
+            queries.url_verdicts, statements.URL_RULES, "verdict trust distrust", id="urls"
+        ),
+        pytest.param(
+            queries.language_model_scores, statements.UNIGRAM_SCORES, "score perplexity", id="model"
+        ),
     ],
 )
-def test_duplicates_match_their_statement(spark, folder, query, sql):
+def test_queries_match_their_statement(spark, request, tables, query, sql, unstated):
+    location = request.getfixturevalue(tables)
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "pages"):
+            rows = pq.read_table(f"{location}/{name}.parquet")
+            connection.register(name, rows.drop_columns(list({*CLASHING} & {*rows.column_names})))
         expected = pa.table(connection.sql(sql))
-    found = query(spark, folder).toArrow()
+    found = query(spark, location).drop(*unstated.split()).toArrow()
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(tuples(found), tuples(expected))

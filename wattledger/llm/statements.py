@@ -1,10 +1,21 @@
-"""Plain SQL (in DuckDB's dialect) that states what some of the queries return, for testing them."""
+"""Plain SQL (in DuckDB's dialect) that states what some of the queries return, for testing them.
+
+Where SQL cannot express an operator's own output, the statement has only the leading columns.
+"""
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_FOLDER = Path(__file__).with_name("sql")
 
-EXACT_DUPLICATES = (_FOLDER / "exact_duplicates.sql").read_text(encoding="utf-8")
-NEAR_DUPLICATES = (_FOLDER / "near_duplicates.sql").read_text(encoding="utf-8")
+def _read(name: str) -> str:
+    return (Path(__file__).with_name("sql") / f"{name}.sql").read_text(encoding="utf-8")
+
+
+ARCHIVED_PAGES = _read("archived_pages")
+EXACT_DUPLICATES = _read("exact_duplicates")
+MIX_TARGETS = _read("mix_targets")
+NEAR_DUPLICATES = _read("near_duplicates")
+QUALITY_VERDICTS = _read("quality_verdicts")
+UNIGRAM_SCORES = _read("unigram_scores")
+URL_RULES = _read("url_rules")
