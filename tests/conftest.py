@@ -78,6 +78,14 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def no_coalescing(spark: SparkSession) -> Iterator[None]:
+    """Has Spark give every shuffle partition its own task, as it does for large tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def explain(spark: SparkSession, capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
     """Gives the physical plan of a frame as text."""

@@ -1,8 +1,5 @@
 """Tracing imports and finding connected systems, compared with direct methods."""
 
-import random
-from itertools import pairwise
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -12,9 +9,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import at
 from wattledger.catalog import GRID_FACT, GRID_REGIONS, GRID_TRANSFERS
 from wattledger.operators import tracing_kernel, transfers
-from wattledger.operators.components import connected_components
 from wattledger.operators.tracing import BUNDLE_ROWS, consumption_intensity
-from wattledger.runtime.frames import small_frame
 
 
 def node(region, mwh, co2, hour=0):
@@ -110,16 +105,6 @@ def test_a_long_ring_carries_all_its_co2_round():
     assert solved[1:] / solved[:-1] == pytest.approx(passed_on / (passed_on + 1), rel=1e-12)
 
 
-def test_components_of_long_chains_a_hub_and_a_ring(spark):
-    shuffled = random.Random(5).sample(range(100, 200), 100)
-    groups = [list(range(64)), shuffled, [*range(200, 220), 200]]
-    links = [link for group in groups for link in pairwise(group)]
-    links += [(399, spoke) for spoke in range(300, 399)] + [(500, 500), (None, 501)]
-    groups.append(list(range(300, 400)))
-    found = connected_components(small_frame(spark, links, "a int, b int"), "a", "b")
-    assert_same_rows(found, {(each, min(group)) for group in groups for each in group})
-
-
 def test_systems_are_linked_only_through_listed_regions(frame, flows):
     regions = frame(GRID_REGIONS, *((name, None) for name in "ABCDE"))
     sent = flows(

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of a chain's length, no step adds edges, and a hub's
-neighbours are reduced by a partial aggregate instead of being gathered in one task.
+number of passes grows with the logarithm of a chain's length, and no step adds edges. Every large
+component ends up around one hub, so the joins are salted: no task gathers a hub's neighbours.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import salted_lookup
 from wattledger.runtime.scratch import iterate
 
 # Far more than a chain through every node of any real graph would take.
@@ -24,27 +25,27 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         .toDF("high", "low")
         .distinct()
     )
-    stars = iterate(edges, lambda each: _small_star(_large_star(each)), _are_stars, _MAX_PASSES)
+    stars = iterate(edges, lambda each: small_star(large_star(each)), _are_stars, _MAX_PASSES)
     centres = stars.selectExpr("low AS node", "low AS component").distinct()
     return stars.selectExpr("high AS node", "low AS component").unionByName(centres)
 
 
-def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its smallest neighbour."""
-    handed = edges.join(_smallest_neighbours(edges, "low"), "low", "left")
+def large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours over to its smallest. Edges run from `high` to `low`."""
+    handed = salted_lookup(edges, _smallest_neighbours(edges, "low"), ["low"], "high")
     return handed.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
-    handed = edges.join(_smallest_neighbours(edges, "high"), "high")
+    handed = salted_lookup(edges, _smallest_neighbours(edges, "high"), ["high"], "low", "inner")
     return handed.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
+def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")

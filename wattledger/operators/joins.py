@@ -22,10 +22,10 @@ def salted_lookup(
     spread_by: Column | str,
     how: str = "left",
 ) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` with one row per key.
+    """Join `rows`, in which a key may be hot, to a `table` with far fewer rows per key.
 
-    The rows of a key are dealt over all shuffle partitions by `spread_by`, and the table's row
-    is copied only to those that ask for it. `rows` is read twice, so it should be cheap to read.
+    The rows of a key are dealt over all shuffle partitions by `spread_by`, and the table's rows
+    are copied only to those that ask for them. `rows` is read twice, so it should be cheap to read.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))

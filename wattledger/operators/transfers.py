@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.measures import if_complete
 from wattledger.operators.components import connected_components
 from wattledger.operators.facility import CO2, facility_daily
+from wattledger.operators.joins import salted_lookup
 from wattledger.operators.revisions import latest_revision
 from wattledger.operators.staging import stage_transfers
 
@@ -63,4 +64,5 @@ def interconnections(flows: DataFrame, regions: DataFrame) -> DataFrame:
         "region", "coalesce(component, region) AS system_id"
     )
     sizes = members.groupBy("system_id").agg(F.count("*").alias("system_regions"))
-    return members.join(sizes, "system_id").select("region", "system_id", "system_regions")
+    sized = salted_lookup(members, sizes, ["system_id"], "region", "inner")
+    return sized.select("region", "system_id", "system_regions")
