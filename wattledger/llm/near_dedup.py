@@ -177,8 +177,9 @@ def _widened_seats(unsettled: DataFrame) -> DataFrame:
     """Seats at which any two documents of a region meet, if blocks and components part them."""
     blocks = unsettled.groupBy("region", "block").agg(F.bool_or("is_inside").alias("has_inside"))
     outsiders = unsettled.where("NOT is_inside").selectExpr("region", "doc_id", "block AS own")
+    reachable = salted_lookup(outsiders, blocks, ["region"], "doc_id", "inner")
     # A block's members have met already, and two outsiders need to meet in only one block.
-    visits = outsiders.join(blocks, "region").where("block > own OR (block < own AND has_inside)")
+    visits = reachable.where("block > own OR (block < own AND has_inside)")
     hosts = unsettled.join(visits.select("region", "block").distinct(), ["region", "block"])
     guests = visits.selectExpr("block", "doc_id", "true AS is_guest")
     return hosts.selectExpr("block", "doc_id", "false AS is_guest").union(guests).distinct()
