@@ -70,13 +70,10 @@ def test_a_filter_on_either_dimension_needs_a_quarter_of_the_files(spark, tmp_pa
     assert [pq.read_table(file)["slot"].to_pylist() for file in files] == [list(range(64))] * 16
 
 
+@pytest.mark.usefixtures("no_coalescing")
 def test_several_tasks_write_a_large_shard_in_runs(spark, tmp_path):
     placed = spark.range(250).selectExpr("0 AS shard", "id * 7 % 250 AS slot")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        sharding.write_shards(placed, str(tmp_path / "shards"), rows_per_file=60)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sharding.write_shards(placed, str(tmp_path / "shards"), rows_per_file=60)
     files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
     runs = [list(range(start, min(start + 60, 250))) for start in range(0, 250, 60)]
     assert [pq.read_table(file)["slot"].to_pylist() for file in files] == runs
