@@ -22,10 +22,19 @@ def test_components_of_long_chains_a_hub_and_a_ring(spark):
     assert_same_rows(found, {(each, min(group)) for group in groups for each in group})
 
 
-@pytest.mark.usefixtures("no_broadcasts", "no_coalescing")
-def test_no_task_gets_most_of_a_hubs_edges(spark):
+@pytest.fixture
+def many_partitions(spark):
+    """The session's own few are too few to show a spread: all salts may hash to one of them."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.mark.usefixtures("no_broadcasts", "no_coalescing", "many_partitions")
+def test_no_task_gets_a_tenth_of_a_hubs_edges(spark):
     """Node 1 has 3,000 larger neighbours, and hands them all over to node 0."""
     handed = large_star(spark.range(1, 3002).selectExpr("id AS high", "least(id - 1, 1) AS low"))
     assert_same_rows(handed, [(node, 0) for node in range(1, 3002)])
     by_task = handed.withColumn("task", F.spark_partition_id()).groupBy("task", "low").count()
-    assert max(column(by_task, "count")) < 1500
+    assert max(column(by_task, "count")) < 300

@@ -24,8 +24,9 @@ def salted_lookup(
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with far fewer rows per key.
 
-    The rows of a key are dealt over all shuffle partitions by `spread_by`, and the table's rows
-    are copied only to those that ask for them. `rows` is read twice, so it should be cheap to read.
+    `spread_by` cuts the rows of a key into as many parts as there are shuffle partitions. Parts
+    are placed by hash, so a task may get a few of them. The table's rows are copied only to the
+    parts that ask for them. `rows` is read twice, so it should be cheap to read.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
