@@ -12,7 +12,7 @@ from wattledger.llm.key_lookup import summed_weights
 from wattledger.llm.lm_scoring import score_texts
 from wattledger.llm.ngram_model import train_model
 
-END, RARE = "<the end>", "<a rare word>"
+END, UNKNOWN = "<the end>", "<an unknown word>"
 
 TRAINING = [*ODD_TEXTS, *(f"{prose(n, 40, 5)} {prose(n, 15, 150)}" for n in range(60)), "", ""]
 SCORED = [*enumerate([*TRAINING, "never seen w1 W2", prose(99, 30_000, 7)]), (None, ""), (0, None)]
@@ -25,11 +25,11 @@ def tokens_of(text):
 class Definition:
     """The model, one probability at a time."""
 
-    def __init__(self, texts, order, min_count, named):
-        self.order, self.named = order, {*named, END}
+    def __init__(self, texts, order, min_count):
+        self.order = order
         self.words = Counter(token for text in texts for token in tokens_of(text))
         self.total = self.words.total() + 0.1 * (len(self.words) + 1)
-        self.masses = Counter({RARE: 0.1})
+        self.masses = Counter({UNKNOWN: 0.1})
         for word, count in self.words.items():
             self.masses[self.symbol(word)] += count + 0.1
         self.counts = Counter(
@@ -39,7 +39,7 @@ class Definition:
         self.probability = cache(self.probability)
 
     def symbol(self, word):
-        return word if word in self.named else RARE
+        return word if word in self.words else UNKNOWN
 
     def ngrams(self, text):
         tape = (END, *map(self.symbol, tokens_of(text)))
@@ -77,7 +77,7 @@ def test_scores_do_not_depend_on_what_is_broadcast(
     training = documents(spark, enumerate(TRAINING))
     model = train_model(training, order, min_count, alphabet_size=alphabet_size)
     named = model.alphabet.value.to_pylist()
-    defined = Definition(TRAINING, order, min_count, named)
+    defined = Definition(TRAINING, order, min_count)
     assert len(named) <= alphabet_size and model.train_tokens == defined.words.total()
     for *history, _ in defined.ngrams(TRAINING[20])[::9]:
         assert sum(defined.probability((*history, s)) for s in defined.masses) == pytest.approx(1)
@@ -94,9 +94,20 @@ def test_without_training_every_token_is_unknown(spark):
     assert score_texts(documents(spark, []), model).isEmpty()
 
 
-def test_the_alphabet_must_fit_in_the_keys(spark):
-    with pytest.raises(ValueError, match="do not fit"):
-        train_model(documents(spark, []), order=5)
+def test_words_outside_the_broadcast_alphabet_keep_their_own_ngrams(spark):
+    training, texts = ["red fox", "blue jay"] * 6, ["red fox", "red jay", "never seen"]
+    model = train_model(documents(spark, enumerate(training)), min_count=5, alphabet_size=0)
+    expected = [(n, *Definition(training, 3, 5).row(text)) for n, text in enumerate(texts)]
+    assert_same_rows(score_texts(documents(spark, enumerate(texts)), model), expected)
+
+
+def test_any_order_from_one_fits_in_the_keys(spark):
+    texts = [prose(n, 30, 3) for n in range(4)]
+    docs, defined = documents(spark, enumerate(texts)), Definition(texts, 5, 2)
+    expected = [(n, *defined.row(text)) for n, text in enumerate(texts)]
+    assert_same_rows(score_texts(docs, train_model(docs, order=5, min_count=2)), expected)
+    with pytest.raises(ValueError, match="at least 1"):
+        train_model(docs, order=0)
 
 
 def test_parcels_give_the_sums_of_a_join(spark):

@@ -8,39 +8,46 @@ fails to its suffix; the root has an arc for every symbol (Allauzen, Mohri and R
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wattledger.llm.ngrams import END
+from wattledger.llm.ngrams import END, UNKNOWN
 
 _ROOT = 0
 _LANE_SYMBOLS = 64
 
 
 class BackoffAutomaton:
-    """The automaton of a table with the `key`, `log_prob` and `backoff` of n-grams.
+    """The automaton of n-grams with their `key`, `history`, `suffix`, `log_prob` and `backoff`.
 
-    The table must have every symbol, and the history and suffix of each longer n-gram. States
-    and arcs are numbered in the order of their keys, so a symbol is the number of its unigram.
+    The table must have `END`, `UNKNOWN`, and the history and suffix of each longer n-gram. States
+    and arcs are numbered in the order of their keys, and a symbol is the number of its unigram.
     """
 
-    def __init__(self, ngrams: pa.Table, order: int, bits: int) -> None:
+    def __init__(self, ngrams: pa.Table, order: int) -> None:
         by_key = np.argsort(ngrams["key"].to_numpy())
-        self.order, self.bits = order, bits
-        self.keys, self.log_probs, self.backoffs = (
+        self.order = order
+        keys, histories, suffixes, self.log_probs, self.backoffs = (
             np.insert(ngrams[name].to_numpy()[by_key], _ROOT, 0)
-            for name in ("key", "log_prob", "backoff")
+            for name in ("key", "history", "suffix", "log_prob", "backoff")
         )
-        lengths = np.searchsorted(1 << bits * np.arange(order), self.keys, side="right")
-        suffixes = self.keys & (1 << bits * np.maximum(lengths - 1, 0)) - 1
-        self.lengths = lengths.astype(np.int8)
-        self.failures = np.searchsorted(self.keys, suffixes).astype(np.int32)
-        numbers = np.arange(len(lengths), dtype=np.int32)
-        self.targets = np.where(lengths < order, numbers, self.failures)
+        self.failures = np.searchsorted(keys, suffixes).astype(np.int32)
+        labels = numbers = np.arange(len(keys), dtype=np.int32)
+        self.lengths = (numbers != _ROOT).astype(np.int8)
+        for _ in range(order - 1):
+            is_longer = self.failures[labels] != _ROOT
+            labels = np.where(is_longer, self.failures[labels], labels)
+            self.lengths += is_longer
+        self.targets = np.where(self.lengths < order, numbers, self.failures)
+        self._numbers = pd.Index(np.searchsorted(keys, histories) * len(keys) + labels)
+        self._words = pd.Index(keys[self.lengths == 1])
+        self._symbols = np.append(numbers[self.lengths == 1], UNKNOWN)
+
+    def symbols_of(self, keys: np.ndarray) -> np.ndarray:
+        """The symbol of each word's key, or `UNKNOWN` if the automaton lacks the word."""
+        return self._symbols[self._words.get_indexer(keys)]
 
     def traverse(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read a tape from left to right; give each symbol's log-probability and n-gram length.
@@ -67,8 +74,4 @@ class BackoffAutomaton:
 
     def _arcs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The arc that reads each symbol in its state, or -1."""
-        return self._numbers.get_indexer(self.keys[states] << self.bits | symbols)
-
-    @cached_property
-    def _numbers(self) -> pd.Index:
-        return pd.Index(self.keys)
+        return self._numbers.get_indexer(states * len(self._numbers) + symbols)

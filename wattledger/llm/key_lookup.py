@@ -38,7 +38,7 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def summed_weights(lists: DataFrame, table: DataFrame, shards: int) -> DataFrame:
     """For each unique `row` of `lists`, the `weight` that `table` gives its `keys` in total.
 
-    `table` has each `key` once. A key that it lacks weighs 0, and a row without keys is left out.
+    A `key` weighs the sum of its rows in `table`, or 0 without any. A row without keys is left out.
     """
     parcels = map_batches(table, lambda batches: _offer(batches, shards), _PARCELS).union(
         map_batches(lists, lambda batches: _ask(batches, shards), _PARCELS)
@@ -70,7 +70,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             continue
         if known is None:
             keys, weights = _unpack(offered)
-            known, weights = pd.Index(keys), np.append(weights.view(float), 0)
+            keys, weights = _sum_by_row(keys, weights.view(float))
+            known, weights = pd.Index(keys), np.append(weights, 0.0)
         asked, rows = _unpack([each["parcel"]])
         sums = _sum_by_row(rows, weights[known.get_indexer(asked)])
         yield {"asker": [each["asker"]], "parcel": [_pack(*sums)]}

@@ -13,6 +13,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from wattledger.llm.backoff_automaton import BackoffAutomaton
 from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets
 from wattledger.llm.key_lookup import shard_count, summed_weights
-from wattledger.llm.ngram_model import NgramModel, count_cutoff, symbol_bits
-from wattledger.llm.ngrams import KeyFilter, tape_of
+from wattledger.llm.ngram_model import NgramModel, count_cutoff
+from wattledger.llm.ngrams import UNKNOWN, KeyFilter, tape_of
 from wattledger.runtime.scratch import materialize, materialized
 
-# An arc takes 24 bytes in the broadcast, and about 90 in a worker that has built the automaton.
+# An arc takes 40 bytes in the broadcast.
 RESIDENT_ARCS = 1_000_000
 
 _TRAVERSED = """doc_id long, n_tokens long, base_score double, score double,
@@ -42,7 +43,7 @@ class _ResidentPart:
     @cached_property
     def automaton(self) -> BackoffAutomaton:
         """Built once per worker, which then has no more use for the table."""
-        built = BackoffAutomaton(self.ngrams, self.order, symbol_bits(self.order))
+        built = BackoffAutomaton(self.ngrams, self.order)
         del self.ngrams
         return built
 
@@ -56,10 +57,12 @@ def score_texts(
     `base_score` is that under the unigrams alone. Known tokens occurred in training. A null or
     empty text is the end token alone. Each row is scored alone, whatever its ID.
     """
-    is_unigram = F.col("key") < 1 << model.bits
+    is_unigram, count = F.col("history") == 0, F.col("count")
     cutoff = count_cutoff(model.ngrams.where(~is_unigram), resident_arcs, F.lit(1))
-    is_resident = is_unigram | (F.col("count") > cutoff)
-    resident = model.ngrams.where(is_resident).select("key", "log_prob", "backoff")
+    # No part of an n-gram is rarer than the whole, so a resident one has all its parts with it.
+    is_frequent = (count > model.rare_count) & (is_unigram | (count > cutoff))
+    is_resident = is_frequent | (F.col("key") <= UNKNOWN)
+    resident = model.ngrams.where(is_resident).drop("count", "gain")
     stored = model.ngrams.where(~is_resident).selectExpr("key", "gain AS weight")
 
     part = docs.sparkSession.sparkContext.broadcast(
@@ -77,21 +80,25 @@ def _traverse(
     doc_ids: pa.Array,
     texts: pa.Array,
 ) -> Columns:
-    tape, machine = tape_of(texts, alphabet.value), part.value.automaton
-    log_probs, lengths = machine.traverse(tape.symbols)
-
-    lacking = np.zeros((len(lengths), machine.order - 1), np.int64)
-    for n, keys in enumerate(tape.ngram_keys(machine.order, machine.bits), 2):
-        places = np.flatnonzero(lengths < n)
+    tape, machine = tape_of(texts), part.value.automaton
+    words, symbols = tape.words, machine.symbols_of(tape.symbols)
+    log_probs, lengths = machine.traverse(symbols)
+    named = pc.index_in(alphabet.value, words.distinct).drop_null().to_numpy()
+    is_rare = ~np.isin(words.codes, named)
+    rare_words = words.distinct.take(words.codes[is_rare])
+
+    lacking = np.zeros((len(lengths), machine.order), np.int64)
+    for n, keys in enumerate(tape.ngram_keys(machine.order), 1):
+        places = np.flatnonzero((lengths < n) | (symbols == UNKNOWN))
         places = places[part.value.elsewhere.may_hold(keys[places])]
-        lacking[places, n - 2] = keys[places]
+        lacking[places, n - 1] = keys[places]
     is_lacking = lacking.ravel() > 0
     return {
         "doc_id": doc_ids,
         "n_tokens": np.diff(tape.bounds),
-        "base_score": np.add.reduceat(machine.log_probs[tape.symbols], tape.bounds[:-1]),
+        "base_score": np.add.reduceat(machine.log_probs[symbols], tape.bounds[:-1]),
         "score": np.add.reduceat(log_probs, tape.bounds[:-1]),
-        "rare_words": tape.rare_words,
+        "rare_words": lists(offsets(is_rare)[words.bounds], rare_words),
         "lacking": lists(offsets(is_lacking)[tape.bounds * lacking.shape[1]], lacking[lacking > 0]),
     }
 
@@ -107,8 +114,7 @@ def _completed(texts: DataFrame, model: NgramModel, stored: DataFrame) -> DataFr
     gains = summed_weights(lacking, stored, shards).withColumnRenamed("weight", "gain")
 
     unknown = F.col("n_rare") - F.col("seen")
-    spelling = F.col("share") + unknown * model.unknown_log_share
-    score = F.col("score") + F.col("gain") + spelling
+    score = F.col("score") + F.col("gain") + F.col("share")
     return (
         texts.withColumn("n_rare", F.size("rare_words"))
         .join(shares, "row", "left")
@@ -118,7 +124,7 @@ def _completed(texts: DataFrame, model: NgramModel, stored: DataFrame) -> DataFr
             "doc_id",
             "n_tokens",
             ((F.col("n_tokens") - unknown) * int(model.train_tokens > 0)).alias("n_known"),
-            (F.col("base_score") + spelling).alias("base_score"),
+            (F.col("base_score") + F.col("share")).alias("base_score"),
             score.alias("score"),
             F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
         )

@@ -1,30 +1,39 @@
 """Training a backoff n-gram language model on all of a corpus.
 
-Tokens are a text's words, with A to Z in lower case, and then one end token. The model has three
+Tokens are a text's words, with A to Z in lower case, and then one end token. The model has two
 layers, all in log10:
 
 - Unigrams are `(count + 0.1) / (N + 0.1 * (V + 1))`, for N tokens of which V are distinct.
 - A longer n-gram seen at least `min_count` times has its discounted count over its history's.
   The mass left over goes to the next lower order through the history's backoff weight.
-- Inside n-grams the rarest words stand for each other as one symbol. Each still has its own
-  exact count, which gives its share of that symbol's probability.
+
+Every training word is a symbol of its own in the n-grams, however large the vocabulary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets, split_words
+from wattledger.llm.batches import (
+    MEBIBYTE,
+    Columns,
+    lists,
+    map_batches,
+    map_texts,
+    offsets,
+    split_words,
+)
 from wattledger.llm.key_lookup import shard_count, shard_of
-from wattledger.llm.ngrams import END, RARE, KeyFilter, tape_of
-from wattledger.llm.ranks import running_totals
+from wattledger.llm.ngrams import END, UNKNOWN, KeyFilter, ngram_key, tape_of, word_key
 from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.scratch import Keep, materialize, workspace
 
@@ -33,7 +42,8 @@ PRIOR = 0.1
 
 # No word has white space in it, so this can stand for the end token among them.
 _END_WORD = "\n"
-_SYMBOLS = "key long, count long, mass double"
+_SENT = "shard int, histories array<long>, suffixes array<long>, counts array<int>"
+_COUNTED_ROWS = 100_000
 _COUNTING_BYTES = 4 * MEBIBYTE
 
 
@@ -41,9 +51,11 @@ _COUNTING_BYTES = 4 * MEBIBYTE
 class NgramModel:
     """A trained model. Its tables grow with the corpus and stay on shared storage.
 
-    `ngrams` has the `key` and `count` of each symbol and n-gram, its `log_prob`, its `backoff`
-    weight as a history, and its `gain`: what it adds to a text's score, wherever it occurs, over
-    a model without it. `rare_words` has the `log_share` of each training `word` behind `RARE`.
+    `ngrams` has the `key` and `count` of each symbol and n-gram, the keys of its `history` and
+    `suffix`, its `log_prob`, its `backoff` weight as a history, and its `gain`: what it adds to a
+    text's score, wherever it occurs, over a model without it. `alphabet` has the words seen more
+    than `rare_count` times. `rare_words` has each other `word` with its `log_share`: what its
+    unigram adds over the unknown word's, which its gain leaves out.
     """
 
     order: int
@@ -51,17 +63,7 @@ class NgramModel:
     alphabet: Broadcast[pa.Array]
     ngrams: DataFrame
     rare_words: DataFrame
-    unknown_log_share: float
-
-    @property
-    def bits(self) -> int:
-        """The width of a symbol in a key."""
-        return symbol_bits(self.order)
-
-
-def symbol_bits(order: int) -> int:
-    """The widest symbols of which `order` fit in a key."""
-    return min(63 // order, 31)
+    rare_count: int
 
 
 def train_model(
@@ -73,46 +75,44 @@ def train_model(
 ) -> NgramModel:
     """Count every token and n-gram of `docs` and smooth the counts.
 
-    At most `alphabet_size` words, the most frequent, get symbols of their own; a word takes one
-    place more for each 32 bytes. A null or empty text is the end token alone, and a repeated row
-    counts each time. Without any row, every token is unknown and has probability 1.
+    At most `alphabet_size` words, the most frequent, are broadcast; a word takes one place more
+    for each 32 bytes. No score depends on it. A null or empty text is the end token alone, and a
+    repeated row counts each time. Without any row, every token is unknown and has probability 1.
     """
-    if order < 1 or alphabet_size + RARE >= 1 << symbol_bits(order):
-        raise ValueError(f"{alphabet_size} words do not fit in the keys of order {order}")
+    if order < 1:
+        raise ValueError("the order must be at least 1")
     if min_count < 1 or not 0 < discount < 1:
         raise ValueError("min_count must be at least 1, and the discount between 0 and 1")
-    spark, bits = docs.sparkSession, symbol_bits(order)
+    spark = docs.sparkSession
     words = materialize(_count_words(docs))
     cutoff = count_cutoff(words, alphabet_size, 1 + F.floor(F.octet_length("word") / 32))
     is_end = F.col("word") == _END_WORD
     is_rare = (F.col("count") <= cutoff) & ~is_end
-    sums = (F.sum(F.when(kind, F.col("count"))) for kind in (F.lit(True), is_end, is_rare))
-    totals = words.agg(*sums, F.count("*"), F.count_if(is_rare)).first()
-    tokens, ends, rare_tokens, distinct, distinct_rare = (total or 0 for total in totals)
-    rare_mass = rare_tokens + PRIOR * (distinct_rare + 1)
+    totals = words.agg(F.sum("count"), F.sum(F.when(is_end, F.col("count"))), F.count("*")).first()
+    tokens, ends, distinct = (total or 0 for total in totals)
+    spellings = words.where(~is_rare & ~is_end).select("word").toArrow()["word"]
+    alphabet = spark.sparkContext.broadcast(spellings.combine_chunks())
+
+    special = small_frame(spark, [(END, ends), (UNKNOWN, 0)], "key long, count long")
+    symbols = words.where(~is_end).select(word_key("word").alias("key"), "count").union(special)
+    mass, empty = F.col("count") + PRIOR, F.lit(0).cast("long")
+    log_prob = F.log10(mass / (tokens + PRIOR * (distinct + 1)))
+    unigram = {"history": empty, "suffix": empty, "log_prob": log_prob, "gain": F.lit(0.0)}
 
     shards = shard_count(spark, tokens)
     with workspace(spark) as keep:
-        named = keep(_numbered(words.where(~is_rare & ~is_end), keep))
-        spellings = named.select("key", "word").toArrow().sort_by("key")["word"]
-        alphabet = spark.sparkContext.broadcast(spellings.combine_chunks())
-        special = [(END, ends, ends + PRIOR), (RARE, rare_tokens, rare_mass)]
-        symbols = named.drop("word").union(small_frame(spark, special, _SYMBOLS))
-        log_prob = F.log10(F.col("mass") / (tokens + PRIOR * (distinct + 1))).alias("log_prob")
-
-        finished, level = [], symbols.select("key", "count", log_prob, F.lit(0.0).alias("gain"))
+        finished, level = [], symbols.withColumns(unigram)
         for n in range(2, order + 1):
-            known = spark.sparkContext.broadcast(KeyFilter(level))
-            counted = _count_ngrams(docs, alphabet, known, n, bits, shards)
-            frequent = counted.where(F.col("count") >= min_count)
-            shorter, level = _smooth(level, frequent, n, bits, discount, keep)
+            is_frequent = F.col("count") >= min_count
+            known = spark.sparkContext.broadcast(KeyFilter(level.where(is_frequent)))
+            counted = _count_ngrams(docs, known, n, min_count, shards)
+            shorter, level = _smooth(level, counted, discount, keep)
             finished.append(shorter)
             known.destroy()
         ngrams = materialize(stack([*finished, level.withColumn("backoff", F.lit(0.0))]))
 
-    log_share = F.log10((F.col("count") + PRIOR) / rare_mass).alias("log_share")
-    rare_words = words.where(is_rare).select("word", log_share)
-    return NgramModel(order, tokens, alphabet, ngrams, rare_words, log10(PRIOR / rare_mass))
+    rare_words = words.where(is_rare).select("word", F.log10(mass / PRIOR).alias("log_share"))
+    return NgramModel(order, tokens, alphabet, ngrams, rare_words, cutoff)
 
 
 def count_cutoff(table: DataFrame, limit: int, places: Column) -> int:
@@ -142,54 +142,58 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _numbered(words: DataFrame, keep: Keep) -> DataFrame:
-    """Give the words their symbols as `key`, the most frequent first."""
-    rarity = (-F.col("count")).alias("rarity")
-    ranked, _ = running_totals(words.select("*", rarity), ["rarity", "word"], F.lit(1), keep)
-    key, mass = F.col("rank") + (RARE + 1), F.col("count") + PRIOR
-    return ranked.select("word", key.alias("key"), "count", mass.alias("mass"))
-
-
 def _count_ngrams(
-    docs: DataFrame,
-    alphabet: Broadcast[pa.Array],
-    known: Broadcast[KeyFilter],
-    n: int,
-    bits: int,
-    shards: int,
+    docs: DataFrame, known: Broadcast[KeyFilter], n: int, min_count: int, shards: int
 ) -> DataFrame:
-    """The exact `count` of every n-gram whose history and suffix are both `known`.
+    """The `key`, `count`, `history` and `suffix` of every n-gram seen at least `min_count` times.
 
-    No other can be frequent. Most n-grams occur once in a batch, so a row apiece would be mostly
-    overhead: each batch sends one sorted list per shard of the keys instead.
+    Its history and suffix must then both be `known`. Most n-grams occur once in a batch, so a row
+    apiece would be mostly overhead: each batch sends one list per shard of the keys instead.
     """
 
-    def work(_: pa.Array, texts: pa.Array) -> Columns:
-        tape = tape_of(texts, alphabet.value)
-        *_, suffixes, keys = tape.symbols, *tape.ngram_keys(n, bits)
-        is_known = known.value.may_hold(suffixes)
-        candidates = keys[is_known & np.roll(is_known, 1) & (keys > 0)]
-        keys, counts = np.unique(candidates, return_counts=True)
-        shard = shard_of(keys, shards)
-        by_shard, sizes = np.argsort(shard, kind="stable"), np.bincount(shard)
+    def send(_: pa.Array, texts: pa.Array) -> Columns:
+        tape = tape_of(texts)
+        *_, suffixes = tape.ngram_keys(n - 1)
+        histories, is_known = tape.histories(suffixes), known.value.may_hold(suffixes)
+        is_candidate = is_known & np.roll(is_known, 1) & (histories > 0)
+        found = _tally(histories[is_candidate], suffixes[is_candidate])
+        shard = shard_of(found["key"], shards)
+        # Equal histories side by side compress well.
+        by_shard = np.lexsort((found["history"].astype(np.uint16), shard))
+        sizes = np.bincount(shard)
         bounds = offsets(sizes[sizes > 0])
         return {
             "shard": np.flatnonzero(sizes).astype(np.int32),
-            "keys": lists(bounds, keys[by_shard]),
-            "counts": lists(bounds, counts[by_shard].astype(np.int32)),
+            "histories": lists(bounds, found["history"][by_shard]),
+            "suffixes": lists(bounds, found["suffix"][by_shard]),
+            "counts": lists(bounds, found["count"][by_shard].astype(np.int32)),
         }
 
-    sent = map_texts(docs, work, "shard int, keys array<long>, counts array<int>", _COUNTING_BYTES)
-    entries = (
-        sent.repartitionById(shards, "shard")
-        .select("shard", "counts", F.posexplode("keys").alias("place", "key"))
-        .groupBy("shard", "key")
-    )
-    return entries.agg(F.sum(F.get("counts", "place")).alias("count")).drop("shard")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if received := list(batches):
+            shard = pa.Table.from_batches(received).drop_columns("shard")
+            found = _tally(*(pc.list_flatten(column).to_numpy() for column in shard.columns))
+            frequent = pa.table(found).filter(found["count"] >= min_count)
+            for part in frequent.to_batches(_COUNTED_ROWS):
+                yield {name: part[name] for name in found}
+
+    sent = map_texts(docs, send, _SENT, _COUNTING_BYTES).repartitionById(shards, "shard")
+    return map_batches(sent, add_up, "key long, count long, history long, suffix long")
+
+
+def _tally(
+    histories: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None = None
+) -> dict[str, np.ndarray]:
+    """Each distinct n-gram with the sum of its `counts`, which are 1 unless given."""
+    places, keys = pd.factorize(ngram_key(histories, suffixes))
+    example = np.zeros(len(keys), np.int64)
+    example[places] = np.arange(len(places))
+    count = np.bincount(places, counts).astype(np.int64)
+    return {"key": keys, "count": count, "history": histories[example], "suffix": suffixes[example]}
 
 
 def _smooth(
-    shorter: DataFrame, counted: DataFrame, n: int, bits: int, discount: float, keep: Keep
+    shorter: DataFrame, counted: DataFrame, discount: float, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
     """Give `shorter` its backoff weights, and the `counted` n-grams their probabilities.
 
@@ -198,12 +202,10 @@ def _smooth(
     histories = shorter.selectExpr("key AS history", "count AS history_count")
     suffixes = shorter.selectExpr("key AS suffix", "log_prob AS suffix_log_prob")
     arcs = keep(
-        counted.withColumn("suffix", F.col("key").bitwiseAND((1 << bits * (n - 1)) - 1))
-        .join(suffixes, "suffix")
-        .withColumn("history", F.shiftright("key", bits))
+        counted.join(suffixes, "suffix")
         .join(histories, "history")
         .withColumn("log_prob", F.log10((F.col("count") - discount) / F.col("history_count")))
-        .select("key", "count", "history", "log_prob", "suffix_log_prob")
+        .select("key", "count", "history", "suffix", "log_prob", "suffix_log_prob")
     )
     # A history followed by every symbol never backs off, so any finite weight will do for it.
     backoff = """log10((1 - sum(pow(10, log_prob)))
@@ -212,7 +214,8 @@ def _smooth(
 
     weighted = shorter.join(weights.withColumnRenamed("history", "key"), "key", "left")
     weighted = weighted.fillna(0.0, ["backoff"]).withColumn("gain", F.expr("gain + backoff"))
-    longer = arcs.join(weights, "history").selectExpr(
-        "key", "count", "log_prob", "log_prob - backoff - suffix_log_prob AS gain"
+    gain = F.expr("log_prob - backoff - suffix_log_prob AS gain")
+    longer = arcs.join(weights, "history").select(
+        "key", "count", "history", "suffix", "log_prob", gain
     )
     return weighted, keep(longer)

@@ -1,7 +1,8 @@
-"""Texts as tapes of numbered symbols, and n-grams as exact 63-bit keys.
+"""Texts as tapes of symbols, and n-grams as 63-bit keys.
 
-A key has the symbols of an n-gram side by side, the last one in the lowest bits. No symbol is 0,
-so the keys of all orders are distinct, and 0 is the empty n-gram.
+A word's key is a hash of its spelling, and a longer n-gram's is a hash of the keys of its history
+and its suffix. So no list of words is needed, and keys limit neither vocabulary nor order. Two
+given n-grams share a key with a chance of 1 in 2^63. The empty n-gram is 0.
 """
 
 from __future__ import annotations
@@ -11,16 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import lists, offsets, split_words
+from wattledger.llm.batches import Words, split_words
 
 # The end of a text, which is also the history of the next text's first word.
 END = 1
-# Any word without a symbol of its own.
-RARE = 2
+# A word that was not seen in training.
+UNKNOWN = 2
+
+# The seed of Spark's `xxhash64`.
+_SEED = 42
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 class Tape(NamedTuple):
@@ -28,32 +33,50 @@ class Tape(NamedTuple):
 
     symbols: np.ndarray
     bounds: np.ndarray
-    rare_words: pa.ListArray
+    words: Words
 
-    def ngram_keys(self, order: int, bits: int) -> Iterator[np.ndarray]:
-        """For each n from 2 to `order`, the n-gram that ends at each place; 0 where none does."""
-        history = np.roll(self.symbols, 1)
+    def ngram_keys(self, order: int) -> Iterator[np.ndarray]:
+        """For each n from 1 to `order`, the n-gram that ends at each place; 0 where none does."""
+        keys = self.symbols
+        yield keys
         for _ in range(order - 1):
-            keys = np.where(history > 0, history << bits | self.symbols, 0)
+            histories = self.histories(keys)
+            keys = np.where(histories > 0, ngram_key(histories, keys), 0)
             yield keys
-            history = np.roll(np.where(self.symbols == END, 0, keys), 1)
+
+    def histories(self, keys: np.ndarray) -> np.ndarray:
+        """The one of `keys` that ends before each place. Only `END` itself precedes a text."""
+        return np.roll(np.where((self.symbols == END) & (keys != END), 0, keys), 1)
 
 
-def tape_of(texts: pa.Array, alphabet: pa.Array) -> Tape:
-    """The texts' words as symbols. Those of `alphabet` are numbered in its order, after `RARE`."""
+def tape_of(texts: pa.Array) -> Tape:
+    """The texts' words as symbols, which are their keys."""
     words = split_words(texts)
-    codes = pc.index_in(alphabet, words.distinct).fill_null(-1).to_numpy()
-    by_code = np.full(len(words.distinct), RARE)
-    by_code[codes[codes >= 0]] = np.flatnonzero(codes >= 0) + RARE + 1
-    symbols = by_code[words.codes]
-    is_rare = symbols == RARE
+    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.array([xxhash.xxh64_intdigest(word, _SEED) for word in spellings], np.uint64)
     return Tape(
-        np.insert(symbols, words.bounds[1:], END),
+        np.insert(_as_keys(hashes)[words.codes], words.bounds[1:], END),
         words.bounds + np.arange(len(words.bounds)),
-        lists(offsets(is_rare)[words.bounds], words.distinct.take(words.codes[is_rare])),
+        words,
     )
 
 
+def word_key(word: Column | str) -> Column:
+    """The symbol that a word has on a tape."""
+    return F.greatest(F.shiftrightunsigned(F.xxhash64(word), 1), F.lit(UNKNOWN + 1))
+
+
+def ngram_key(histories: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The key of each n-gram, from the keys of all but its last and all but its first symbol."""
+    hashes = histories.view(np.uint64) * _MIXERS[0]
+    hashes = ((hashes ^ hashes >> 32) + suffixes.view(np.uint64)) * _MIXERS[1]
+    return _as_keys((hashes ^ hashes >> 29) * _MIXERS[2])
+
+
+def _as_keys(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum((hashes >> 1).view(np.int64), UNKNOWN + 1)
+
+
 class KeyFilter:
     """A Bloom filter of 16 MiB that holds every `key` of a table, and by chance some other keys.
 
