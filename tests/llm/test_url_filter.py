@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import table
 from tests.rows import by_key
-from wattledger.llm.link_graph import hyperlinks, propagate
+from wattledger.llm.link_graph import hyperlinks, propagate, site_links
 from wattledger.llm.queries import URL_RULES
 from wattledger.llm.url_filter import ALLOW, BLOCK, judge_pages
 from wattledger.runtime.frames import small_frame
@@ -59,6 +59,20 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert blocked == {"bad.test", "shill.test", "www.shill.test", "shill-of-shill.test"}
 
 
+def test_sibling_hosts_share_distrust_through_a_parent_without_pages(spark):
+    hosts = ["www.site.test", "m.site.test", "a.b.site.test", "www.other.test"]
+    rows = [(n, f"http://{host}/", "") for n, host in enumerate(hosts)]
+    judged = judge_pages(pages(spark, rows), {"www.site.test/": BLOCK}, steps=3)
+    assert by_key(judged, "host", "verdict") == dict.fromkeys(hosts, BLOCK) | {hosts[3]: ALLOW}
+
+
+def test_public_suffixes_and_addresses_join_no_hosts(spark):
+    alone = ["a.test", "a.co.uk", "a.github.io", "a.b.ck", "a.s3.amazonaws.com", "10.0.0.1:80", ""]
+    parents = {"m.a.co.uk": "a.co.uk", "m.a.test:80": "a.test", "m.www.ck": "www.ck"}
+    found = site_links(small_frame(spark, zip([*alone, *parents]), "host string"))
+    assert_same_rows(found, [*parents.items(), *(edge[::-1] for edge in parents.items())])
+
+
 def test_distrust_that_many_hosts_share_blocks_none_of_them(spark):
     rows = [(n, f"http://h{n}.test/", '<a href="//h0.test/">') for n in range(200)]
     judged = judge_pages(pages(spark, rows), {"h0.test/": BLOCK}, steps=2)

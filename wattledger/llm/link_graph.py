@@ -7,15 +7,18 @@ the hosts that point to them (Krishnan and Raj, "Web Spam Detection with Anti-Tr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.columns import lower_ascii
 from wattledger.operators.joins import salted_lookup
+from wattledger.runtime.frames import small_frame
 from wattledger.runtime.scratch import materialize, workspace
 
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _STEPS_BETWEEN_WRITES = 5
+# The Public Suffix List, as Spark's own jars carry it.
+_SUFFIX_LIST = "mozilla/public-suffix-list.txt"
 
 
 def hyperlinks(pages: DataFrame) -> DataFrame:
@@ -26,11 +29,33 @@ def hyperlinks(pages: DataFrame) -> DataFrame:
 
 
 def site_links(hosts: DataFrame) -> DataFrame:
-    """Edges both ways between each of the distinct hosts and its parent domain, if that is one."""
-    children = hosts.select("host", F.regexp_extract("host", r"\.(.+)", 1).alias("parent"))
-    parents = hosts.select(F.col("host").alias("parent")).where("parent <> ''")
-    families = salted_lookup(children, parents, ["parent"], "host", "inner")
-    return families.selectExpr("stack(2, host, parent, parent, host) AS (source, target)")
+    """Edges both ways from each `host` up through its parent domains to the one that is its site.
+
+    A parent is a node even without pages, so sibling hosts exchange scores through it. A public
+    suffix such as `com`, `co.uk` or `github.io` is no parent, and an IP address has none.
+    """
+    name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
+    named = hosts.select("host", name.alias("name")).where(~name.rlike(r"^\[|\.\d+$"))
+    labels = F.size(F.split("name", r"\."))
+    kept = F.explode(F.sequence(F.lit(2), labels - 1)).alias("kept")
+    steps = (
+        named.where(labels > 2)
+        .select("*", labels.alias("labels"), kept)
+        .selectExpr(
+            "host",
+            "kept",
+            "if(kept = labels - 1, host, substring_index(name, '.', -kept - 1)) AS child",
+            "substring_index(name, '.', -kept) AS parent",
+            "concat('*.', substring_index(name, '.', 1 - kept)) AS wildcard",
+        )
+    )
+    rules = _suffix_rules(hosts.sparkSession)
+    for key in ("parent", "wildcard"):
+        steps = steps.join(F.broadcast(rules.toDF(key, f"{key}_is_public")), key, "left")
+    suffix = "max(if(coalesce(parent_is_public, wildcard_is_public), kept, 1))"
+    in_site = F.expr(f"kept > {suffix} OVER (PARTITION BY host)")
+    families = steps.withColumn("in_site", in_site).where("in_site")
+    return families.selectExpr("stack(2, child, parent, parent, child) AS (source, target)")
 
 
 def propagate(
@@ -78,6 +103,21 @@ def propagate(
         return materialize(scores.groupBy("host").agg(trust, distrust))
 
 
+def _suffix_rules(spark: SparkSession) -> DataFrame:
+    """Each `rule`, in Unicode and in Punycode, and whether it `is_public` or an exception."""
+    jvm = spark.sparkContext._jvm
+    location = jvm.java.lang.ClassLoader.getSystemResource(_SUFFIX_LIST)
+    if location is None:
+        raise RuntimeError(f"{_SUFFIX_LIST} must be on Spark's class path")
+    rules = {}
+    for line in jvm.org.apache.commons.io.IOUtils.toString(location, "UTF-8").splitlines():
+        if line.strip() and not line.startswith("//"):
+            labels = line.split()[0].removeprefix("!").split(".")
+            encoded = [x if x.isascii() else f"xn--{x.encode('punycode').decode()}" for x in labels]
+            rules[".".join(labels)] = rules[".".join(encoded)] = not line.startswith("!")
+    return small_frame(spark, rules.items(), "rule string, is_public boolean")
+
+
 def _sum_by_host(one: DataFrame, other: DataFrame) -> DataFrame:
     both = one.unionByName(other, allowMissingColumns=True).groupBy("forward", "host")
     return both.agg(F.expr("coalesce(sum(score), 0) AS score"), F.max("degree").alias("degree"))
