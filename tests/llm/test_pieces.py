@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wattledger.llm.piece_codec import LibraryMismatchError, PieceCodec, merge
-from wattledger.llm.pieces import DEFAULT_MODEL, decode_documents, encode_documents
+from wattledger.llm.pieces import CHECK_EVERY, DEFAULT_MODEL, decode_documents, encode_documents
 from wattledger.runtime.frames import small_frame
 
 FRAGMENTS = [" ", "   ", "▁", "\n", "the", "ing", "a", "=", "-", "é", "7", "<s>", "<0x41>", "中"]
@@ -58,6 +58,19 @@ def test_a_disagreement_with_the_library_is_an_error(model):
         crippled.encode(pa.array(["", "the"]))
 
 
+def test_by_default_a_disagreement_in_any_row_is_an_error(model):
+    # The codec's faults are made up for the test.
+    crippled = PieceCodec(model, CHECK_EVERY)
+    crippled.scores.clear()
+    crippled._decode_one = lambda ids: ""
+    for row in range(60):
+        texts = [""] * row + ["the"]
+        with pytest.raises(LibraryMismatchError):
+            crippled.encode(pa.array(texts))
+        with pytest.raises(LibraryMismatchError):
+            crippled.decode(pa.array(map(crippled.library.encode, texts), pa.list_(pa.int32())))
+
+
 def test_whole_documents_make_the_round_trip(spark, codec):
     texts = [*ODD_TEXTS, prose(0, 200_000), "ab" * 20_000, " " * 1001]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]

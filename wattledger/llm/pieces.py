@@ -1,8 +1,8 @@
 """Encoding documents to SentencePiece IDs, and decoding them again. Nothing is shuffled.
 
 `model_path` names a merge-type model. It is read where the job is submitted and defaults to
-`DEFAULT_MODEL` in the folder `TOKENIZER_DIR`. The sentencepiece library checks one row in
-`check_every` of each Arrow batch, and the job fails if it disagrees.
+`DEFAULT_MODEL` in the folder `TOKENIZER_DIR`. The sentencepiece library checks every row, and the
+job fails if it disagrees. A caller may raise `check_every` to check only one row in so many.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from wattledger.llm.batches import MEBIBYTE, Columns, map_batches, map_texts, sl
 from wattledger.llm.piece_codec import PieceCodec
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CHECK_EVERY = 50
+CHECK_EVERY = 1
 
 
 def encode_documents(
