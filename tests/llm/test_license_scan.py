@@ -41,6 +41,27 @@ def test_layout_is_ignored_and_edits_lower_the_coverage(spark):
     ]
 
 
+def test_span_and_coverage_refer_to_the_whole_notice(spark):
+    opening = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+        this file except in compliance with the License. You may obtain a copy of the License at"""
+    linked = f"{opening} http://www.apache.org/licenses/LICENSE-2.0"
+    full = f"""{linked} Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+        CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+        language governing permissions and limitations under the License"""
+    sizes = {text: len(re.findall(r"\w+", text)) for text in (opening, linked, full)}
+    expected = [[("Apache-2.0", size / sizes[full], text)] for text, size in sizes.items()]
+    assert scanned(spark, *(f"{text}. {prose(1, 80)}" for text in sizes)) == expected
+
+
+def test_an_opening_alone_is_found_as_part_of_its_notice(spark):
+    longer = [each for each in TEMPLATES if each.opening not in ("", each.text)]
+    openings = [re.sub("[{}]", "", each.opening).strip(" \n.") for each in longer]
+    found = [(spdx, share < 1, span) for [(spdx, share, span)] in scanned(spark, *openings)]
+    assert found == [(t.license, True, each) for t, each in zip(longer, openings, strict=True)]
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0"} <= {t.license for t in longer}
+
+
 def test_lookalikes_are_not_reported_nor_notices_across_two_documents(spark):
     texts = ["Released under the XYZ License.", "Licensed under the Apache License, Version 1.1"]
     assert scanned(spark, *texts, *["reserved. Not all rights"] * 6) == [[]] * 8

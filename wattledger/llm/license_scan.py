@@ -37,6 +37,7 @@ def scan_licenses(
     A match has a template's `license`, its `matched_words`, their share of the template as
     `coverage`, and the span from `start` up to `end` in code points from 0. Case, punctuation and
     line breaks are ignored, and words may be changed, left out or, `band` at a time, inserted.
+    A match needs `min_coverage` of the template or, if it has one, of its opening.
     Of overlapping matches the best aligned is reported, and on a tie the earlier template.
     A null or empty text has none. Each row is scanned alone, whatever its ID.
     """
@@ -62,6 +63,8 @@ class _Pattern:
         self.license, self.words = template.license, letters.words()
         self.is_key = [any(a < start < b for a, b in braced) for start in letters.starts]
         self.prints = list(zip(hashes.tolist(), letters.word_numbers(places).tolist(), strict=True))
+        self.opening = Letters(template.opening or template.text).words()
+        self.opening_prints = sum(word < len(self.opening) for _, word in self.prints)
 
 
 class _TemplateIndex:
@@ -113,18 +116,31 @@ class _TemplateIndex:
             for low, high in self._bands(sorted(shifts[number]), pattern):
                 first = max(low, document.start)
                 words = letters.words(first, min(high + len(pattern.words), document.stop))
-                band = low - first, high - first
-                for each in banded_alignments(pattern.words, pattern.is_key, words, *band):
-                    is_enough = each.matched / len(pattern.words) >= self.min_coverage
-                    if is_enough and each.key_words == sum(pattern.is_key):
-                        moved = each._replace(first=first + each.first, last=first + each.last)
-                        yield moved, pattern
+                for each in self._sufficient(pattern, words, low - first, high - first):
+                    yield each._replace(first=first + each.first, last=first + each.last), pattern
+
+    def _sufficient(
+        self, pattern: _Pattern, words: list[str], low: int, high: int
+    ) -> Iterator[Alignment]:
+        """The alignments with enough of the pattern, or that go on from enough of its opening."""
+
+        def is_enough(each: Alignment, wanted: list[str]) -> bool:
+            has_keys = each.key_words == sum(pattern.is_key)
+            return has_keys and each.matched / len(wanted) >= self.min_coverage
+
+        starts = set()
+        if pattern.opening != pattern.words:
+            openings = banded_alignments(pattern.opening, pattern.is_key, words, low, high)
+            starts = {each.first for each in openings if is_enough(each, pattern.opening)}
+        for each in banded_alignments(pattern.words, pattern.is_key, words, low, high):
+            if is_enough(each, pattern.opening if each.first in starts else pattern.words):
+                yield each
 
     def _bands(self, shifts: list[int], pattern: _Pattern) -> Iterator[tuple[int, int]]:
         """The band around each cluster of sorted shifts that has enough fingerprints."""
         gaps = (i for i in range(1, len(shifts)) if shifts[i] - shifts[i - 1] > self.band)
         for start, stop in pairwise([0, *gaps, len(shifts)]):
-            if stop - start >= self.min_share * len(pattern.prints):
+            if stop - start >= self.min_share * pattern.opening_prints:
                 yield shifts[start] - self.band, shifts[stop - 1] + self.band
 
 
