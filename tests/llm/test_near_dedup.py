@@ -10,8 +10,14 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, whole, words_of
 from wattledger.llm.lsh_forest import Forest, forest_leaves
-from wattledger.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from wattledger.llm.near_dedup import (
+    Similarity,
+    _with_hub,
+    drop_near_duplicates,
+    find_near_duplicates,
+)
 from wattledger.llm.shingles import sketches
+from wattledger.runtime.frames import small_frame
 
 
 def shingles_of(text, width):
@@ -78,6 +84,16 @@ def test_signatures_estimate_similarity_and_paths_are_deepest_in_a_crowd(spark):
     assert forest_leaves(signed, forest, 0.85).orderBy("centrality").tail(1)[0].doc_id == 0
 
 
+def test_a_dense_region_is_grouped_by_longer_prefixes_than_a_sparse_one(spark):
+    # Signatures made up for the test; the first eight symbols decide the region.
+    signatures = [b"aaaaaaaaxxxxxxxx"] * 6 + [b"aaaaaaaayyyyyyyy"] * 6
+    signatures += [b"bbbbbbbbvvvvvvvv", b"bbbbbbbbwwwwwwww"]
+    rows = [(n, 1, signature) for n, signature in enumerate(signatures)]
+    signed = small_frame(spark, rows, "doc_id long, n_shingles long, signature binary")
+    hubs = _with_hub(forest_leaves(signed, Forest(trees=2), 1)).select("doc_id", "hub")
+    assert_same_rows(hubs, list(enumerate([5] * 6 + [11] * 6 + [13] * 2)))
+
+
 def test_regions_get_shallower_with_the_threshold():
     assert [Forest().region_depth(similarity) for similarity in (1, 0.85, 0.8, 0.6)] == [8, 8, 6, 2]
     with pytest.raises(ValueError, match="too few"):

@@ -56,7 +56,9 @@ class Forest:
 def forest_leaves(signed: DataFrame, forest: Forest, similarity: float) -> DataFrame:
     """One row per document of `signed` and tree in which it may not be alone in its region.
 
-    A `region` is a subtree at `forest.region_depth(similarity)`. Two columns describe the
+    A `region` is a subtree at `forest.region_depth(similarity)`. Within it, a document's `crowd`
+    is the deepest subtree on its path with over `forest.leaf_size` documents, or else the region:
+    the denser a region, the longer the prefixes that divide it. Two columns describe the
     document over all trees: `neighbour` is the document with which it shares the longest prefix,
     and `centrality` is the summed depth of its paths, which is greatest at the heart of a crowd.
     Ranges of the sort include the ID, so even equal labels are split between tasks.
@@ -79,8 +81,10 @@ def forest_leaves(signed: DataFrame, forest: Forest, similarity: float) -> DataF
     )
     all_trees = Window.partitionBy("doc_id")
     nearest = F.max(F.when(F.col("shared") >= floor, F.struct("shared", "neighbour")))
+    crowd_depth = F.greatest(F.col("depth") - 1, F.lit(floor)).cast("int")
     return leaves.select(
         F.xxhash64(F.substring("label", 1, 1 + floor)).alias("region"),
+        F.xxhash64(F.substring("label", F.lit(1), 1 + crowd_depth)).alias("crowd"),
         "doc_id",
         "n_shingles",
         nearest.over(all_trees)["neighbour"].alias("neighbour"),

@@ -1,9 +1,10 @@
 """Near-duplicate detection with an LSH forest over MinHash signatures.
 
 1. Documents with the same shingle set form a class, and one of them enters the forest for all.
-2. Each is compared with its longest-common-prefix neighbour, with the document that lies deepest
-   in its regions (its hub), and with a block of others that have the same hub. That connects
-   nearly every group of copies, with work in proportion to its size.
+2. The first candidate groups form at the forest's adaptive depth: a document's hub is the one
+   that lies deepest in its crowds, and it is compared with a group of others that have the same
+   hub. It also meets that hub, its longest-common-prefix neighbour and the centre of its whole
+   regions. That connects nearly every group of copies, with work in proportion to its size.
 3. Where a region still holds several components, a count of the shingles that cross between
    components rules out most of its documents, such as those that merely share a passage. Any
    that remain outside the largest component visit its other blocks. No crowd hides a link.
@@ -28,6 +29,9 @@ from wattledger.operators.components import connected_components
 from wattledger.operators.joins import salted_lookup, sparse_anti_join, sparse_semi_join
 from wattledger.runtime.scratch import Keep, materialize, workspace
 
+# Groups are placed by hash, so they must be small beside a block for blocks to fill evenly.
+_GROUPS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,33 +108,43 @@ def _link_classes(
     placed = _with_component(members.select("doc_id", "block"), first)
     placed = keep(leaves.select("region", "doc_id").join(placed, "doc_id"))
     unsettled = _unsettled(keep(_in_divided_regions(placed)), sets, threshold, keep)
-    more = keep(confirm(_widened_seats(unsettled)))
+    more = keep(confirm(_widened_seats(unsettled, keep)))
     return first if more.isEmpty() else connected_components(more.union(first), "doc_id", "other")
 
 
 def _with_hub(leaves: DataFrame) -> DataFrame:
-    """One row per document that shares a region, with the most central one in those as `hub`."""
-    regions = leaves.groupBy("region").agg(
-        F.max(F.struct("centrality", "doc_id")).alias("centre"), F.count("*").alias("size")
-    )
-    shared = salted_lookup(leaves, regions.where("size > 1"), ["region"], "doc_id", "inner")
+    """One row per document that shares a region.
+
+    `centre` is the most central document of its regions, and `hub` that of its crowds.
+    """
+    most_central = F.max(F.struct("centrality", "doc_id"))
+    regions = leaves.groupBy("region").agg(most_central.alias("centre"), F.count("*").alias("size"))
+    crowds = leaves.groupBy("region", "crowd").agg(most_central.alias("hub"))
+    heads = salted_lookup(crowds, regions.where("size > 1"), ["region"], "crowd", "inner")
+    shared = salted_lookup(leaves, heads, ["region", "crowd"], "doc_id", "inner")
     documents = shared.groupBy("doc_id", "n_shingles", "neighbour")
-    return documents.agg(F.max("centre")["doc_id"].alias("hub"))
+    return documents.agg(*(F.max(name)["doc_id"].alias(name) for name in ("hub", "centre")))
 
 
 def _with_block(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deal the documents of each hub over as many blocks as their sets need."""
-    weight = F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT)
-    hubs = members.groupBy("hub").agg(F.ceil(weight / block_weight).alias("blocks"))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    counted = salted_lookup(members, hubs, ["hub"], "doc_id")
-    return counted.select("doc_id", "neighbour", "hub", block)
+    """Cut each hub's documents into groups, and pack those into the blocks of their centre.
+
+    A block for every small group would multiply the visits that a divided region needs.
+    """
+    blocks = F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT) / block_weight
+    centres = members.groupBy("centre").agg(F.ceil(blocks).alias("blocks"))
+    hubs = members.groupBy("centre", "hub").agg(F.ceil(blocks * _GROUPS_PER_BLOCK).alias("groups"))
+    hubs = salted_lookup(hubs, centres, ["centre"], "hub")
+    group = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "groups"))
+    block = F.xxhash64("centre", F.pmod(group, "blocks")).alias("block")
+    counted = salted_lookup(members, hubs, ["centre", "hub"], "doc_id")
+    return counted.select("doc_id", "neighbour", "hub", "centre", block)
 
 
 def _nearest_seats(members: DataFrame) -> DataFrame:
-    """Each document in its own block, with its neighbour and its hub as guests."""
-    invited = "stack(3, doc_id, false, neighbour, true, hub, true) AS (doc_id, is_guest)"
-    seats = members.selectExpr("block", invited).dropna()
+    """Each document in its own block, with its neighbour, hub and centre as guests."""
+    invited = "stack(4, doc_id, false, neighbour, true, hub, true, centre, true)"
+    seats = members.selectExpr("block", f"{invited} AS (doc_id, is_guest)").dropna()
     return seats.groupBy("block", "doc_id").agg(F.bool_and("is_guest").alias("is_guest"))
 
 
@@ -173,13 +187,13 @@ def _unsettled(divided: DataFrame, sets: DataFrame, threshold: Fraction, keep: K
     )
 
 
-def _widened_seats(unsettled: DataFrame) -> DataFrame:
+def _widened_seats(unsettled: DataFrame, keep: Keep) -> DataFrame:
     """Seats at which any two documents of a region meet, if blocks and components part them."""
     blocks = unsettled.groupBy("region", "block").agg(F.bool_or("is_inside").alias("has_inside"))
     outsiders = unsettled.where("NOT is_inside").selectExpr("region", "doc_id", "block AS own")
     reachable = salted_lookup(outsiders, blocks, ["region"], "doc_id", "inner")
     # A block's members have met already, and two outsiders need to meet in only one block.
-    visits = reachable.where("block > own OR (block < own AND has_inside)")
+    visits = keep(reachable.where("block > own OR (block < own AND has_inside)"))
     hosts = unsettled.join(visits.select("region", "block").distinct(), ["region", "block"])
     guests = visits.selectExpr("block", "doc_id", "true AS is_guest")
     return hosts.selectExpr("block", "doc_id", "false AS is_guest").union(guests).distinct()
