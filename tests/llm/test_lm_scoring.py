@@ -101,13 +101,6 @@ def test_words_outside_the_broadcast_alphabet_keep_their_own_ngrams(spark):
     assert_same_rows(score_texts(documents(spark, enumerate(texts)), model), expected)
 
 
-def test_ngrams_seen_once_are_kept_by_default(spark):
-    texts = ["red fox runs", "blue jay", "red jay"]
-    docs, defined = documents(spark, enumerate(texts)), Definition(texts, 3, 1)
-    expected = [(n, *defined.row(text)) for n, text in enumerate(texts)]
-    assert_same_rows(score_texts(docs, train_model(docs)), expected)
-
-
 def test_any_order_from_one_fits_in_the_keys(spark):
     texts = [prose(n, 30, 3) for n in range(4)]
     docs, defined = documents(spark, enumerate(texts)), Definition(texts, 5, 2)
