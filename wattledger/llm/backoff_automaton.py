@@ -74,4 +74,4 @@ class BackoffAutomaton:
 
     def _arcs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The arc that reads each symbol in its state, or -1."""
-        return self._numbers.get_indexer(states * len(self._numbers) + symbols)
+        return self._numbers.get_indexer(states.astype(np.int64) * len(self._numbers) + symbols)

@@ -69,12 +69,14 @@ class NgramModel:
 def train_model(
     docs: DataFrame,
     order: int = 3,
-    min_count: int = 5,
+    min_count: int = 1,
     discount: float = 0.75,
     alphabet_size: int = 500_000,
 ) -> NgramModel:
     """Count every token and n-gram of `docs` and smooth the counts.
 
+    Every n-gram is kept, unless the caller raises `min_count` to get a smaller model.
+
     At most `alphabet_size` words, the most frequent, are broadcast; a word takes one place more
     for each 32 bytes. No score depends on it. A null or empty text is the end token alone, and a
     repeated row counts each time. Without any row, every token is unknown and has probability 1.
