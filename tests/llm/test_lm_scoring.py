@@ -1,6 +1,7 @@
 """Language-model scores, compared with the recursive definition of backing off."""
 
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 from math import log10
 
@@ -8,6 +9,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from wattledger.llm import ngram_model
 from wattledger.llm.key_lookup import summed_weights
 from wattledger.llm.lm_scoring import score_texts
 from wattledger.llm.ngram_model import train_model
@@ -117,6 +119,32 @@ def test_any_order_from_one_fits_in_the_keys(spark):
         train_model(docs, order=0)
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_a_frequent_word_is_scored_part_by_part(spark, monkeypatch, order):
+    monkeypatch.setattr(ngram_model, "PART_TOKENS", 50)
+    model = train_model(documents(spark, enumerate(TRAINING)), order, alphabet_size=20)
+    assert model.ngram_counts.where("part > 1").isEmpty() == (order == 2)
+    defined = Definition(TRAINING, order, 1)
+    expected = [(doc_id, *defined.row(text)) for doc_id, text in SCORED]
+    assert_same_rows(score_texts(documents(spark, SCORED), model, 0), expected)
+
+
+def test_training_texts_are_counted_and_scored_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "PART_TOKENS", 50)
+    docs = documents(spark, SCORED[:-1])
+    is_training = docs["doc_id"] < len(TRAINING)
+    model = train_model(docs.where(is_training), alphabet_size=20)
+    scored = score_texts(docs, replace(model, ngram_counts=None), 0, trained_on=is_training)
+    defined = Definition(TRAINING, 3, 1)
+    assert_same_rows(scored, [(doc_id, *defined.row(text)) for doc_id, text in SCORED[:-1]])
+
+
+def test_the_whole_model_takes_few_bytes_per_token(spark):
+    model = train_model(documents(spark, [(n, prose(n, 2000, 5000)) for n in range(50)]))
+    [size] = model.ngram_counts.selectExpr("sum(length(parcel))").first()
+    assert size < 6 * model.train_tokens
+
+
 def test_parcels_give_the_sums_of_a_join(spark):
     weights = spark.range(0, 9000, 3).selectExpr("id * id * 10000000000 AS key", "id / 7 AS weight")
     keys = "transform(sequence(1, id % 5), n -> (id div 3 + n) * (id div 3 + n) * 10000000000)"

@@ -1,77 +1,74 @@
 """A backoff n-gram model as a weighted automaton with failure arcs.
 
-Every n-gram is both the arc that reads its last symbol and, unless it has the highest order, the
-state that this arc leads to. A state without an arc for a symbol pays its backoff weight and
-fails to its suffix; the root has an arc for every symbol (Allauzen, Mohri and Roark,
-"Generalized Algorithms for Constructing Statistical Language Models", 2003).
+Every history is a state, and every n-gram is the arc that reads its last symbol in the state of
+its history. A state without an arc for a symbol pays its backoff weight and fails to its suffix;
+the root has an arc for every symbol (Allauzen, Mohri and Roark, "Generalized Algorithms for
+Constructing Statistical Language Models", 2003).
+
+A failure arc drops the oldest word of a history. The states that end in the same word therefore
+fail only to each other and to the root, and can be built and traversed apart from all others.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from wattledger.llm.ngrams import END, UNKNOWN
+from wattledger.llm.ngrams import NOTHING, RARE, Unigrams, ngram_keys, tally
+
+
+class Root:
+    """The state of the empty history, for the alphabet and some `rare` symbols with `counts`."""
+
+    order = 1
 
-_ROOT = 0
-_LANE_SYMBOLS = 64
+    def __init__(self, unigrams: Unigrams, rare: np.ndarray, counts: np.ndarray) -> None:
+        distinct, first = np.unique(rare, return_index=True)
+        self._unigrams = unigrams
+        self._rare, self._counts = pd.Index(distinct), np.append(counts[first], 0)
+
+    def counts(self, symbols: np.ndarray) -> np.ndarray:
+        """How often each symbol was seen, or 0 if it is not listed."""
+        is_rare = symbols >= RARE
+        counts = self._unigrams.counts[np.where(is_rare, NOTHING, symbols)]
+        counts[is_rare] = self._counts[self._rare.get_indexer(symbols[is_rare])]
+        return counts
+
+    def traverse(self, windows: np.ndarray) -> np.ndarray:
+        """Each token's log-probability. The many words that were seen once need not be listed."""
+        return self._unigrams.log_probs(np.maximum(self.counts(windows[0]), 1))
 
 
 class BackoffAutomaton:
-    """The automaton of n-grams with their `key`, `history`, `suffix`, `log_prob` and `backoff`.
+    """The states whose histories are one word longer than those of `failure`, on top of it.
 
-    The table must have `END`, `UNKNOWN`, and the history and suffix of each longer n-gram. States
-    and arcs are numbered in the order of their keys, and a symbol is the number of its unigram.
+    `counted` is a `tally` of windows that has every occurrence of its histories.
     """
 
-    def __init__(self, ngrams: pa.Table, order: int) -> None:
-        by_key = np.argsort(ngrams["key"].to_numpy())
-        self.order = order
-        keys, histories, suffixes, self.log_probs, self.backoffs = (
-            np.insert(ngrams[name].to_numpy()[by_key], _ROOT, 0)
-            for name in ("key", "history", "suffix", "log_prob", "backoff")
+    def __init__(
+        self, failure: BackoffAutomaton | Root, counted: np.ndarray, min_count: int, discount: float
+    ) -> None:
+        self.failure, self.order = failure, failure.order + 1
+        if len(counted) - 1 > self.order:
+            counted = tally(counted[: self.order], counted[-1])
+        states, histories = pd.factorize(ngram_keys(counted[1:-1]))
+        visits = np.bincount(states, counted[-1])
+        is_arc = (counted[-1] >= min_count) & (counted[-2] != NOTHING)
+        arcs, states = counted.compress(is_arc, 1), states[is_arc]
+        probs = (arcs[-1] - discount) / visits[states]
+        left, lower = (
+            1 - np.bincount(states, taken, len(histories))
+            for taken in (probs, 10 ** failure.traverse(arcs))
         )
-        self.failures = np.searchsorted(keys, suffixes).astype(np.int32)
-        labels = numbers = np.arange(len(keys), dtype=np.int32)
-        self.lengths = (numbers != _ROOT).astype(np.int8)
-        for _ in range(order - 1):
-            is_longer = self.failures[labels] != _ROOT
-            labels = np.where(is_longer, self.failures[labels], labels)
-            self.lengths += is_longer
-        self.targets = np.where(self.lengths < order, numbers, self.failures)
-        self._numbers = pd.Index(np.searchsorted(keys, histories) * len(keys) + labels)
-        self._words = pd.Index(keys[self.lengths == 1])
-        self._symbols = np.append(numbers[self.lengths == 1], UNKNOWN)
-
-    def symbols_of(self, keys: np.ndarray) -> np.ndarray:
-        """The symbol of each word's key, or `UNKNOWN` if the automaton lacks the word."""
-        return self._symbols[self._words.get_indexer(keys)]
-
-    def traverse(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read a tape from left to right; give each symbol's log-probability and n-gram length.
-
-        The state depends only on the last `order - 1` symbols. So the tape is cut into lanes that
-        overlap by that many, and all lanes take each step together.
-        """
-        overlap = self.order - 1
-        padded = np.pad(symbols, (overlap, -len(symbols) % _LANE_SYMBOLS), constant_values=END)
-        steps = sliding_window_view(padded, overlap + _LANE_SYMBOLS)[::_LANE_SYMBOLS].T.copy()
-        weights, lengths = np.zeros(steps.shape), np.zeros(steps.shape, np.int8)
-        states = np.full(steps.shape[1], _ROOT)
-        for step, read in enumerate(steps):
-            arcs = self._arcs(states, read)
-            stuck = np.flatnonzero(arcs < 0)
-            while len(stuck):
-                weights[step, stuck] += self.backoffs[states[stuck]]
-                states[stuck] = self.failures[states[stuck]]
-                arcs[stuck] = self._arcs(states[stuck], read[stuck])
-                stuck = stuck[arcs[stuck] < 0]
-            weights[step] += self.log_probs[arcs]
-            lengths[step], states = self.lengths[arcs], self.targets[arcs]
-        return tuple(table[overlap:].T.ravel()[: len(symbols)] for table in (weights, lengths))
-
-    def _arcs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The arc that reads each symbol in its state, or -1."""
-        return self._numbers.get_indexer(states.astype(np.int64) * len(self._numbers) + symbols)
+        self._states, self._arcs = pd.Index(histories), pd.Index(ngram_keys(arcs[:-1]))
+        self._log_probs = np.append(np.log10(probs), 0.0)
+        # A history followed by every symbol never backs off, so any finite weight will do for it.
+        self._backoffs = np.append(np.log10(left / np.maximum(lower, 1e-12)), 0.0)
+
+    def traverse(self, windows: np.ndarray) -> np.ndarray:
+        """Read each token in the state of its history, and give its log-probability."""
+        arcs = self._arcs.get_indexer(ngram_keys(windows[: self.order]))
+        weights, stuck = self._log_probs[arcs], windows[: self.order].compress(arcs < 0, 1)
+        states = self._states.get_indexer(ngram_keys(stuck[1:]))
+        weights[arcs < 0] = self._backoffs[states] + self.failure.traverse(stuck)
+        return weights

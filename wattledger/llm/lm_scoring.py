@@ -1,131 +1,251 @@
-"""Scoring texts with a backoff n-gram model, by one traversal of its automaton.
+"""Scoring texts with a backoff n-gram model, by traversing its automaton shard by shard.
 
-The model grows with the corpus, so only a bounded part of it is broadcast: the alphabet, and the
-automaton of the most frequent n-grams. The traversal notes the rare words that it reads and the
-longer n-grams that it lacked, and joins add their exact contributions. A score is therefore that
-of the whole model, however little of it was broadcast.
+A token's state depends only on the words just before it. So each token goes to the shard that has
+its state, in the same shuffle as the model's counts, and follows the failure arcs there. Only a
+sum per text and shard comes back. A score is that of the whole model, however it is sharded.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.backoff_automaton import BackoffAutomaton
-from wattledger.llm.batches import MEBIBYTE, Columns, lists, map_texts, offsets
-from wattledger.llm.key_lookup import shard_count, summed_weights
-from wattledger.llm.ngram_model import NgramModel, count_cutoff
-from wattledger.llm.ngrams import UNKNOWN, KeyFilter, tape_of
-from wattledger.runtime.scratch import materialize, materialized
+from wattledger.llm import parcels
+from wattledger.llm.backoff_automaton import BackoffAutomaton, Root
+from wattledger.llm.batches import Columns, map_batches, offsets, slices
+from wattledger.llm.columns import or_empty
+from wattledger.llm.key_lookup import shard_of
+from wattledger.llm.ngram_model import BATCH_BYTES, Layout, NgramModel
+from wattledger.llm.ngrams import NOTHING, RARE, tally, tape_of
+from wattledger.runtime.scratch import materialize
 
-# An arc takes 40 bytes in the broadcast.
 RESIDENT_ARCS = 1_000_000
 
-_TRAVERSED = """doc_id long, n_tokens long, base_score double, score double,
-    rare_words array<string>, lacking array<long>"""
-
-
-@dataclass
-class _ResidentPart:
-    """The n-grams that every worker holds, and a filter of those that are `elsewhere`."""
-
-    ngrams: pa.Table
-    order: int
-    elsewhere: KeyFilter
-
-    @cached_property
-    def automaton(self) -> BackoffAutomaton:
-        """Built once per worker, which then has no more use for the table."""
-        built = BackoffAutomaton(self.ngrams, self.order)
-        del self.ngrams
-        return built
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_READING_ORDER = ("shard", "part", "kind")
+_WINDOWS_AT_ONCE = 500_000
+_ANSWERS_AT_ONCE = 500
+# Sums travel as multiples of this, which are shorter than doubles and add up alike in any order.
+_UNIT = 2.0**-36
 
 
 def score_texts(
-    docs: DataFrame, model: NgramModel, resident_arcs: int = RESIDENT_ARCS
+    docs: DataFrame,
+    model: NgramModel,
+    resident_arcs: int = RESIDENT_ARCS,
+    trained_on: Column | None = None,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score`, `perplexity`.
 
     `score` is the log10 probability of the text's tokens, the end token included, and
     `base_score` is that under the unigrams alone. Known tokens occurred in training. A null or
     empty text is the end token alone. Each row is scored alone, whatever its ID.
+
+    A model that cannot have more than `resident_arcs` arcs is broadcast instead of shuffled.
+    If its training texts are exactly `docs.where(trained_on)`, say so: their n-grams are then
+    shuffled once, to be both counted and scored. No score depends on either.
     """
-    is_unigram, count = F.col("history") == 0, F.col("count")
-    cutoff = count_cutoff(model.ngrams.where(~is_unigram), resident_arcs, F.lit(1))
-    # No part of an n-gram is rarer than the whole, so a resident one has all its parts with it.
-    is_frequent = (count > model.rare_count) & (is_unigram | (count > cutoff))
-    is_resident = is_frequent | (F.col("key") <= UNKNOWN)
-    resident = model.ngrams.where(is_resident).drop("count", "gain")
-    stored = model.ngrams.where(~is_resident).selectExpr("key", "gain AS weight")
-
-    part = docs.sparkSession.sparkContext.broadcast(
-        _ResidentPart(elsewhere=KeyFilter(stored), ngrams=resident.toArrow(), order=model.order)
+    is_small = model.train_tokens * model.order <= resident_arcs
+    recounts = trained_on is not None and not is_small and model.order > 1
+    scorer = _Scorer(
+        model.order, model.min_count, model.discount, model.alphabet, model.layout, recounts
     )
-    traversed = map_texts(docs, partial(_traverse, model.alphabet, part), _TRAVERSED, 2 * MEBIBYTE)
-    with materialized(traversed.withColumn("row", F.monotonically_increasing_id())) as texts:
-        part.destroy()
-        return materialize(_completed(texts, model, stored))
-
-
-def _traverse(
-    alphabet: Broadcast[pa.Array],
-    part: Broadcast[_ResidentPart],
-    doc_ids: pa.Array,
-    texts: pa.Array,
-) -> Columns:
-    tape, machine = tape_of(texts), part.value.automaton
-    words, symbols = tape.words, machine.symbols_of(tape.symbols)
-    log_probs, lengths = machine.traverse(symbols)
-    named = pc.index_in(alphabet.value, words.distinct).drop_null().to_numpy()
-    is_rare = ~np.isin(words.codes, named)
-    rare_words = words.distinct.take(words.codes[is_rare])
-
-    lacking = np.zeros((len(lengths), machine.order), np.int64)
-    for n, keys in enumerate(tape.ngram_keys(machine.order), 1):
-        places = np.flatnonzero((lengths < n) | (symbols == UNKNOWN))
-        places = places[part.value.elsewhere.may_hold(keys[places])]
-        lacking[places, n - 1] = keys[places]
-    is_lacking = lacking.ravel() > 0
-    return {
-        "doc_id": doc_ids,
-        "n_tokens": np.diff(tape.bounds),
-        "base_score": np.add.reduceat(machine.log_probs[symbols], tape.bounds[:-1]),
-        "score": np.add.reduceat(log_probs, tape.bounds[:-1]),
-        "rare_words": lists(offsets(is_rare)[words.bounds], rare_words),
-        "lacking": lists(offsets(is_lacking)[tape.bounds * lacking.shape[1]], lacking[lacking > 0]),
-    }
-
-
-def _completed(texts: DataFrame, model: NgramModel, stored: DataFrame) -> DataFrame:
-    """Add what the broadcast part left out. Frequent keys are all in that part, so none is hot."""
-    words = texts.select("row", F.explode("rare_words").alias("word"))
-    known = words.join(model.rare_words, "word")
-    shares = known.groupBy("row").agg(F.count("*").alias("seen"), F.sum("log_share").alias("share"))
-    tokens = texts.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = shard_count(texts.sparkSession, max(tokens, model.train_tokens))
-    lacking = texts.selectExpr("row", "lacking AS keys")
-    gains = summed_weights(lacking, stored, shards).withColumnRenamed("weight", "gain")
-
-    unknown = F.col("n_rare") - F.col("seen")
-    score = F.col("score") + F.col("gain") + F.col("share")
-    return (
-        texts.withColumn("n_rare", F.size("rare_words"))
-        .join(shares, "row", "left")
-        .join(gains, "row", "left")
-        .fillna(0, ["seen", "share", "gain"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            ((F.col("n_tokens") - unknown) * int(model.train_tokens > 0)).alias("n_known"),
-            (F.col("base_score") + F.col("share")).alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        )
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        or_empty("text").alias("text"),
+        F.monotonically_increasing_id().alias("row"),
+        (trained_on.eqNullSafe(True) if recounts else F.lit(False)).alias("is_counted"),
     )
+    counts = model.word_counts if recounts else model.word_counts.union(model.ngram_counts)
+    scores = (_by_broadcast if is_small else _by_shuffle)(texts, counts, scorer)
+    return materialize(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
+
+
+def _by_shuffle(texts: DataFrame, counts: DataFrame, scorer: _Scorer) -> DataFrame:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(parcels.as_columns, scorer.ask(batches))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        answers = scorer.answer(chain.from_iterable(batch.to_pylist() for batch in batches))
+        while gathered := list(islice(answers, _ANSWERS_AT_ONCE)):
+            yield parcels.as_columns(gathered)
+
+    sent = counts.union(map_batches(texts, ask, parcels.PARCELS))
+    dealt = sent.repartitionById(scorer.layout.shards, "shard")
+    answers = map_batches(dealt.sortWithinPartitions(*_READING_ORDER), answer, parcels.PARCELS)
+    by_batch = answers.groupBy("asker")
+    return by_batch.applyInArrow(lambda rows: scorer.add_up(rows.to_pylist()), _SCORES)
+
+
+def _by_broadcast(texts: DataFrame, counts: DataFrame, scorer: _Scorer) -> DataFrame:
+    resident = texts.sparkSession.sparkContext.broadcast(counts.toArrow().to_pylist())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for asked in scorer.ask(batches):
+            dealt = sorted(resident.value + asked, key=itemgetter(*_READING_ORDER))
+            yield scorer.add_up(list(scorer.answer(dealt))).to_pydict()
+
+    return map_batches(texts, score, _SCORES)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The three steps of scoring, with what a task must know of the model.
+
+    A question is a window above twice its text's number in the run. If the scorer `recounts` the
+    training texts, their questions have 1 added to that.
+    """
+
+    order: int
+    min_count: int
+    discount: float
+    alphabet: Broadcast[pa.Array]
+    layout: Layout
+    recounts: bool
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+        """The parcels of each run of texts. Its first `row` names it as their asker."""
+        for batch in batches:
+            for run in slices(batch, pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+                yield list(self._questions(run))
+
+    def answer(self, dealt: Iterable[dict]) -> Iterator[dict]:
+        """Build the states of one part after the other, and answer the questions put to them."""
+        unigrams, no_counts = self.layout.unigrams.value, np.zeros((self.order + 1, 0), np.int64)
+        for _, shard in groupby(dealt, itemgetter("shard")):
+            shared = root = Root(unigrams, no_counts[0], no_counts[-1])
+            for number, part in groupby(shard, itemgetter("part")):
+                counted, questions = no_counts, []
+                for kind, rows in groupby(part, itemgetter("kind")):
+                    if kind == parcels.WORD_COUNTS:
+                        words = np.hstack([parcels.unpack(row["parcel"]) for row in rows])
+                        shared = root = Root(unigrams, *words)
+                    elif kind == parcels.NGRAM_COUNTS:
+                        counted = _added(counted, (more for _, _, more in _opened(rows)))
+                    elif kind == parcels.TEXTS:
+                        yield from rows
+                    else:
+                        questions = list(rows) if self.recounts else rows
+                        break
+                if self.recounts:
+                    counted = _added(counted, (_counted(each) for *_, each in _opened(questions)))
+                if number == 0:
+                    shared = self._extended(root, counted, min(self.order, 2))
+                machine = self._extended(shared, counted, self.order)
+                for askers, bounds, asked in _opened(questions):
+                    yield from _answers(machine, root, askers, bounds, asked)
+
+    def add_up(self, rows: list[dict]) -> pa.Table:
+        """The scores of one run of texts, from all the answers to it."""
+        [own] = (parcels.unpack(row["parcel"]) for row in rows if row["kind"] == parcels.TEXTS)
+        doc_ids, has_no_id, n_tokens, n_known, base = own
+        gains, shares = np.zeros((2, len(doc_ids)), np.int64)
+        log_probs = self.layout.unigrams.value.log_probs
+        for _, _, answers in _opened(row for row in rows if row["kind"] == parcels.QUESTIONS):
+            texts, gain, counts = answers
+            np.add.at(gains, texts, gain)
+            np.add.at(shares, texts, _in_units(log_probs(counts) - log_probs(0)))
+            n_known += np.bincount(texts[counts > 0], minlength=len(doc_ids))
+        base = base.view(float) + shares * _UNIT
+        return pa.table(
+            {
+                "doc_id": pa.array(doc_ids, mask=has_no_id > 0),
+                "n_tokens": n_tokens,
+                "n_known": n_known,
+                "base_score": base,
+                "score": base + gains * _UNIT,
+            }
+        )
+
+    def _questions(self, run: pa.RecordBatch) -> Iterator[dict]:
+        """What the alphabet tells of the texts, then their rare words, then all their windows."""
+        tape, asker = tape_of(run["text"], self.alphabet.value), run["row"][0].as_py()
+        unigrams, shards = self.layout.unigrams.value, self.layout.shards
+        is_rare, n_tokens = tape.symbols >= RARE, np.diff(tape.bounds)
+        counts = unigrams.counts[np.where(is_rare, NOTHING, tape.symbols)]
+        own = [
+            run["doc_id"].fill_null(0).to_numpy(),
+            run["doc_id"].is_null().to_numpy(zero_copy_only=False),
+            n_tokens,
+            np.diff(offsets(counts > 0)[tape.bounds]),
+            np.add.reduceat(unigrams.log_probs(counts), tape.bounds[:-1]).view(np.int64),
+        ]
+        yield parcels.parcel_row(asker % shards, 0, parcels.TEXTS, asker, np.vstack(own))
+
+        is_counted = run["is_counted"].to_numpy(zero_copy_only=False)
+        texts = np.repeat(2 * np.arange(run.num_rows) + is_counted, n_tokens)
+        asked = np.vstack([tape.windows(max(self.order, 2)), texts])
+        words = asked.compress(is_rare, 1)
+        words[1:-1] = NOTHING
+        yield from parcels.addressed(words, shard_of(words[0], shards), 0, parcels.QUESTIONS, asker)
+        if self.order > 1:
+            yield from self.layout.send(asked, parcels.QUESTIONS, asker)
+            bigrams = self.layout.shared_bigrams(_counted(asked))
+            yield from self.layout.send(bigrams, parcels.NGRAM_COUNTS)
+
+    def _extended(
+        self, machine: BackoffAutomaton | Root, counted: np.ndarray, order: int
+    ) -> BackoffAutomaton | Root:
+        while machine.order < order:
+            machine = BackoffAutomaton(machine, counted, self.min_count, self.discount)
+        return machine
+
+
+def _opened(rows: Iterable[dict]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Several parcels at a time: their askers, where each starts, and their contents in a row."""
+    askers, tables, size = [], [], 0
+    for row in chain(rows, [None]):
+        if row:
+            askers.append(row["asker"])
+            tables.append(parcels.unpack(row["parcel"]))
+            size += tables[-1].shape[1]
+        if tables and (not row or size >= _WINDOWS_AT_ONCE):
+            yield askers, offsets([table.shape[1] for table in tables]), np.hstack(tables)
+            askers, tables, size = [], [], 0
+
+
+def _counted(asked: np.ndarray) -> np.ndarray:
+    """The windows of training texts among some questions, each with a count of 1."""
+    counted = asked.compress((asked[-1] & 1 == 1) & (asked[1] != NOTHING), 1)
+    counted[-1] = 1
+    return counted
+
+
+def _added(counted: np.ndarray, others: Iterable[np.ndarray]) -> np.ndarray:
+    for more in others:
+        counted = np.hstack([counted, more])
+        counted = tally(counted[:-1], counted[-1])
+    return counted
+
+
+def _answers(
+    machine: BackoffAutomaton | Root,
+    root: Root,
+    askers: list[int],
+    bounds: np.ndarray,
+    asked: np.ndarray,
+) -> Iterator[dict]:
+    """Each lone word's count, or what each text's histories add to its score under unigrams."""
+    gains = machine.traverse(asked) - root.traverse(asked)
+    for asker, own in zip(askers, map(slice, bounds, bounds[1:]), strict=True):
+        texts = asked[-1, own] // 2
+        if asked[1, own.start] == NOTHING:
+            answer = [texts, np.zeros_like(texts), root.counts(asked[0, own])]
+        else:
+            sums = _in_units(np.bincount(texts, gains[own]))
+            texts = np.flatnonzero(sums)
+            answer = [texts, sums[texts], np.zeros_like(texts)]
+        yield parcels.parcel_row(0, 0, parcels.QUESTIONS, asker, np.vstack(answer))
+
+
+def _in_units(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _UNIT).astype(np.int64)

@@ -14,56 +14,75 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import (
-    MEBIBYTE,
-    Columns,
-    lists,
-    map_batches,
-    map_texts,
-    offsets,
-    split_words,
-)
+from wattledger.llm.batches import MEBIBYTE, Columns, map_batches, map_texts, split_words
 from wattledger.llm.key_lookup import shard_count, shard_of
-from wattledger.llm.ngrams import END, UNKNOWN, KeyFilter, ngram_key, tape_of, word_key
-from wattledger.runtime.frames import small_frame, stack
-from wattledger.runtime.scratch import Keep, materialize, workspace
+from wattledger.llm.ngrams import NOTHING, RARE, Unigrams, rare_symbol, tally, tape_of
+from wattledger.llm.parcels import NGRAM_COUNTS, PARCELS, WORD_COUNTS, addressed, as_columns
+from wattledger.runtime.scratch import materialize
 
-# Added to the count of every token, and given to the unknown word.
-PRIOR = 0.1
+# The states of a word with more occurrences than this are built one part at a time.
+PART_TOKENS = 250_000
+BATCH_BYTES = 4 * MEBIBYTE
 
 # No word has white space in it, so this can stand for the end token among them.
 _END_WORD = "\n"
-_SENT = "shard int, histories array<long>, suffixes array<long>, counts array<int>"
-_COUNTED_ROWS = 100_000
-_COUNTING_BYTES = 4 * MEBIBYTE
+_BATCHES_PER_OFFER = 50
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where a model's states live: in the shard of their history's last word."""
+
+    unigrams: Broadcast[Unigrams]
+    shards: int
+    part_tokens: int
+
+    def parts(self, windows: np.ndarray) -> np.ndarray:
+        """The part of its shard that each window belongs to. Part 0 also has all the bigrams."""
+        if len(windows) < 3:
+            return np.zeros(windows.shape[1], np.int64)
+        counts = self.unigrams.value.counts[np.where(windows[1] < RARE, windows[1], NOTHING)]
+        parts = counts // self.part_tokens + 1
+        is_split = (parts > 1) & (windows[2] != NOTHING)
+        return np.where(is_split, shard_of(windows[2], parts).astype(np.int64) + 1, 0)
+
+    def shared_bigrams(self, counted: np.ndarray) -> np.ndarray:
+        """What part 0 needs of the counted windows that go to other parts."""
+        bigrams = counted.compress(self.parts(counted[:-1]) > 0, 1)
+        bigrams[2:-1] = NOTHING
+        return tally(bigrams[:-1], bigrams[-1])
+
+    def send(self, table: np.ndarray, kind: int, asker: int = 0) -> Iterator[dict]:
+        """Parcels that take windows, above one more row of values, to their states."""
+        shards = shard_of(table[1], self.shards)
+        return addressed(table, shards, self.parts(table[:-1]), kind, asker)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. Its tables grow with the corpus and stay on shared storage.
+    """A model whose most frequent words, the `alphabet`, are broadcast by falling count.
 
-    `ngrams` has the `key` and `count` of each symbol and n-gram, the keys of its `history` and
-    `suffix`, its `log_prob`, its `backoff` weight as a history, and its `gain`: what it adds to a
-    text's score, wherever it occurs, over a model without it. `alphabet` has the words seen more
-    than `rare_count` times. `rare_words` has each other `word` with its `log_share`: what its
-    unigram adds over the unknown word's, which its gain leaves out.
+    The counts of all other words and of all n-grams are parcels, which each shard adds up and
+    smooths. Like any DataFrame they are computed when used; to score several times without
+    reading the training texts again, replace them with stored copies.
     """
 
     order: int
+    min_count: int
+    discount: float
     train_tokens: int
     alphabet: Broadcast[pa.Array]
-    ngrams: DataFrame
-    rare_words: DataFrame
-    rare_count: int
+    layout: Layout
+    word_counts: DataFrame
+    ngram_counts: DataFrame
 
 
 def train_model(
@@ -73,7 +92,7 @@ def train_model(
     discount: float = 0.75,
     alphabet_size: int = 500_000,
 ) -> NgramModel:
-    """Count every token and n-gram of `docs` and smooth the counts.
+    """The model of every token and n-gram of `docs`.
 
     Every n-gram is kept, unless the caller raises `min_count` to get a smaller model.
 
@@ -92,29 +111,22 @@ def train_model(
     is_rare = (F.col("count") <= cutoff) & ~is_end
     totals = words.agg(F.sum("count"), F.sum(F.when(is_end, F.col("count"))), F.count("*")).first()
     tokens, ends, distinct = (total or 0 for total in totals)
-    spellings = words.where(~is_rare & ~is_end).select("word").toArrow()["word"]
-    alphabet = spark.sparkContext.broadcast(spellings.combine_chunks())
-
-    special = small_frame(spark, [(END, ends), (UNKNOWN, 0)], "key long, count long")
-    symbols = words.where(~is_end).select(word_key("word").alias("key"), "count").union(special)
-    mass, empty = F.col("count") + PRIOR, F.lit(0).cast("long")
-    log_prob = F.log10(mass / (tokens + PRIOR * (distinct + 1)))
-    unigram = {"history": empty, "suffix": empty, "log_prob": log_prob, "gain": F.lit(0.0)}
-
-    shards = shard_count(spark, tokens)
-    with workspace(spark) as keep:
-        finished, level = [], symbols.withColumns(unigram)
-        for n in range(2, order + 1):
-            is_frequent = F.col("count") >= min_count
-            known = spark.sparkContext.broadcast(KeyFilter(level.where(is_frequent)))
-            counted = _count_ngrams(docs, known, n, min_count, shards)
-            shorter, level = _smooth(level, counted, discount, keep)
-            finished.append(shorter)
-            known.destroy()
-        ngrams = materialize(stack([*finished, level.withColumn("backoff", F.lit(0.0))]))
-
-    rare_words = words.where(is_rare).select("word", F.log10(mass / PRIOR).alias("log_share"))
-    return NgramModel(order, tokens, alphabet, ngrams, rare_words, cutoff)
+    frequent = words.where(~is_rare & ~is_end).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    alphabet = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
+    unigrams = Unigrams(np.append([0, ends], frequent["count"].to_numpy()), tokens, distinct)
+    shards = shard_count(spark, tokens * order)
+    layout = Layout(spark.sparkContext.broadcast(unigrams), shards, PART_TOKENS)
+
+    rare_words = words.where(is_rare).select(rare_symbol("word").alias("symbol"), "count")
+    counts = _send_words(rare_words, shards)
+    if order > 1 and cutoff > 1:
+        # A shard takes a word that it has an arc but no count for to have been seen once.
+        followers = _rare_followers(docs, alphabet, shards)
+        repeated = followers.join(rare_words.where("count > 1"), "symbol")
+        counts = counts.union(_send_words(repeated, shards))
+    ngrams = _send_ngrams(docs, alphabet, layout, order) if order > 1 else counts.limit(0)
+    return NgramModel(order, min_count, discount, tokens, alphabet, layout, counts, ngrams)
 
 
 def count_cutoff(table: DataFrame, limit: int, places: Column) -> int:
@@ -140,84 +152,44 @@ def _count_words(docs: DataFrame) -> DataFrame:
             "count": np.append(np.bincount(words.codes), len(texts)),
         }
 
-    counted = map_texts(docs, work, "word string, count long", _COUNTING_BYTES)
+    counted = map_texts(docs, work, "word string, count long", BATCH_BYTES)
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_ngrams(
-    docs: DataFrame, known: Broadcast[KeyFilter], n: int, min_count: int, shards: int
+def _send_ngrams(
+    docs: DataFrame, alphabet: Broadcast[pa.Array], layout: Layout, order: int
 ) -> DataFrame:
-    """The `key`, `count`, `history` and `suffix` of every n-gram seen at least `min_count` times.
-
-    Its history and suffix must then both be `known`. Most n-grams occur once in a batch, so a row
-    apiece would be mostly overhead: each batch sends one list per shard of the keys instead.
-    """
+    """Each batch's counts of its longest n-grams, from which a shard derives the shorter ones."""
 
     def send(_: pa.Array, texts: pa.Array) -> Columns:
-        tape = tape_of(texts)
-        *_, suffixes = tape.ngram_keys(n - 1)
-        histories, is_known = tape.histories(suffixes), known.value.may_hold(suffixes)
-        is_candidate = is_known & np.roll(is_known, 1) & (histories > 0)
-        found = _tally(histories[is_candidate], suffixes[is_candidate])
-        shard = shard_of(found["key"], shards)
-        # Equal histories side by side compress well.
-        by_shard = np.lexsort((found["history"].astype(np.uint16), shard))
-        sizes = np.bincount(shard)
-        bounds = offsets(sizes[sizes > 0])
-        return {
-            "shard": np.flatnonzero(sizes).astype(np.int32),
-            "histories": lists(bounds, found["history"][by_shard]),
-            "suffixes": lists(bounds, found["suffix"][by_shard]),
-            "counts": lists(bounds, found["count"][by_shard].astype(np.int32)),
-        }
+        counted = tally(tape_of(texts, alphabet.value).windows(order))
+        counted = np.hstack([counted, layout.shared_bigrams(counted)])
+        return as_columns([*layout.send(counted, NGRAM_COUNTS)])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if received := list(batches):
-            shard = pa.Table.from_batches(received).drop_columns("shard")
-            found = _tally(*(pc.list_flatten(column).to_numpy() for column in shard.columns))
-            frequent = pa.table(found).filter(found["count"] >= min_count)
-            for part in frequent.to_batches(_COUNTED_ROWS):
-                yield {name: part[name] for name in found}
+    return map_texts(docs, send, PARCELS, BATCH_BYTES)
 
-    sent = map_texts(docs, send, _SENT, _COUNTING_BYTES).repartitionById(shards, "shard")
-    return map_batches(sent, add_up, "key long, count long, history long, suffix long")
 
+def _rare_followers(docs: DataFrame, alphabet: Broadcast[pa.Array], shards: int) -> DataFrame:
+    """Each `symbol` outside the alphabet, with every `shard` that has an arc for it."""
 
-def _tally(
-    histories: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None = None
-) -> dict[str, np.ndarray]:
-    """Each distinct n-gram with the sum of its `counts`, which are 1 unless given."""
-    places, keys = pd.factorize(ngram_key(histories, suffixes))
-    example = np.zeros(len(keys), np.int64)
-    example[places] = np.arange(len(places))
-    count = np.bincount(places, counts).astype(np.int64)
-    return {"key": keys, "count": count, "history": histories[example], "suffix": suffixes[example]}
+    def find(_: pa.Array, texts: pa.Array) -> Columns:
+        windows = tape_of(texts, alphabet.value).windows(2)
+        symbols, before = windows.compress(windows[0] >= RARE, 1)
+        symbols, places, _ = tally(np.vstack([symbols, shard_of(before, shards)]))
+        return {"symbol": symbols, "shard": places}
 
+    return map_texts(docs, find, "symbol long, shard long", BATCH_BYTES)
 
-def _smooth(
-    shorter: DataFrame, counted: DataFrame, discount: float, keep: Keep
-) -> tuple[DataFrame, DataFrame]:
-    """Give `shorter` its backoff weights, and the `counted` n-grams their probabilities.
 
-    A history or suffix has at most one n-gram per symbol, which bounds the skew of the joins.
-    """
-    histories = shorter.selectExpr("key AS history", "count AS history_count")
-    suffixes = shorter.selectExpr("key AS suffix", "log_prob AS suffix_log_prob")
-    arcs = keep(
-        counted.join(suffixes, "suffix")
-        .join(histories, "history")
-        .withColumn("log_prob", F.log10((F.col("count") - discount) / F.col("history_count")))
-        .select("key", "count", "history", "suffix", "log_prob", "suffix_log_prob")
-    )
-    # A history followed by every symbol never backs off, so any finite weight will do for it.
-    backoff = """log10((1 - sum(pow(10, log_prob)))
-        / greatest(1 - sum(pow(10, suffix_log_prob)), 1e-12)) AS backoff"""
-    weights = keep(arcs.groupBy("history").agg(F.expr(backoff)))
-
-    weighted = shorter.join(weights.withColumnRenamed("history", "key"), "key", "left")
-    weighted = weighted.fillna(0.0, ["backoff"]).withColumn("gain", F.expr("gain + backoff"))
-    gain = F.expr("log_prob - backoff - suffix_log_prob AS gain")
-    longer = arcs.join(weights, "history").select(
-        "key", "count", "history", "suffix", "log_prob", gain
-    )
-    return weighted, keep(longer)
+def _send_words(words: DataFrame, shards: int) -> DataFrame:
+    """Each `symbol` and `count`, for the given `shard` or else for the symbol's own."""
+    is_placed = "shard" in words.columns
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        while gathered := list(islice(batches, _BATCHES_PER_OFFER)):
+            rows = pa.Table.from_batches(gathered)
+            table = np.vstack([rows["symbol"].to_numpy(), rows["count"].to_numpy()])
+            places = rows["shard"].to_numpy() if is_placed else shard_of(table[0], shards)
+            yield as_columns([*addressed(table, places, 0, WORD_COUNTS)])
+
+    return map_batches(words, send, PARCELS)

@@ -1,31 +1,34 @@
-"""Texts as tapes of symbols, and n-grams as 63-bit keys.
+"""Texts as tapes of symbols, and n-grams as windows on a tape.
 
-A word's key is a hash of its spelling, and a longer n-gram's is a hash of the keys of its history
-and its suffix. So no list of words is needed, and keys limit neither vocabulary nor order. Two
-given n-grams share a key with a chance of 1 in 2^63. The empty n-gram is 0.
+A frequent word's symbol is its rank in the alphabet, which takes few bytes. Any other word's is a
+62-bit hash of its spelling, so symbols do not limit the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import Words, split_words
+from wattledger.llm.batches import split_words
 
+# Where a window reaches back beyond the start of its text.
+NOTHING = 0
 # The end of a text, which is also the history of the next text's first word.
 END = 1
-# A word that was not seen in training.
-UNKNOWN = 2
+# The least symbol of a word outside the alphabet.
+RARE = 1 << 62
 
 # The seed of Spark's `xxhash64`.
 _SEED = 42
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
 
 class Tape(NamedTuple):
@@ -33,74 +36,68 @@ class Tape(NamedTuple):
 
     symbols: np.ndarray
     bounds: np.ndarray
-    words: Words
 
-    def ngram_keys(self, order: int) -> Iterator[np.ndarray]:
-        """For each n from 1 to `order`, the n-gram that ends at each place; 0 where none does."""
-        keys = self.symbols
-        yield keys
-        for _ in range(order - 1):
-            histories = self.histories(keys)
-            keys = np.where(histories > 0, ngram_key(histories, keys), 0)
-            yield keys
+    def windows(self, order: int) -> np.ndarray:
+        """A column per token, with the symbol `k` places before it in row `k`."""
+        windows = np.empty((order, len(self.symbols)), np.int64)
+        windows[0] = self.symbols
+        for back in range(1, order):
+            windows[back] = np.roll(self.symbols, back)
+            if back > 1:
+                windows[back, windows[back - 1] <= END] = NOTHING
+        return windows
 
-    def histories(self, keys: np.ndarray) -> np.ndarray:
-        """The one of `keys` that ends before each place. Only `END` itself precedes a text."""
-        return np.roll(np.where((self.symbols == END) & (keys != END), 0, keys), 1)
 
+@dataclass(frozen=True)
+class Unigrams:
+    """The `counts` of the symbols below `RARE`, among all `tokens` of `distinct` kinds."""
 
-def tape_of(texts: pa.Array) -> Tape:
-    """The texts' words as symbols, which are their keys."""
-    words = split_words(texts)
-    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.array([xxhash.xxh64_intdigest(word, _SEED) for word in spellings], np.uint64)
-    return Tape(
-        np.insert(_as_keys(hashes)[words.codes], words.bounds[1:], END),
-        words.bounds + np.arange(len(words.bounds)),
-        words,
-    )
-
+    counts: np.ndarray
+    tokens: int
+    distinct: int
 
-def word_key(word: Column | str) -> Column:
-    """The symbol that a word has on a tape."""
-    return F.greatest(F.shiftrightunsigned(F.xxhash64(word), 1), F.lit(UNKNOWN + 1))
+    # Added to the count of every token, and given to the unknown word.
+    PRIOR = 0.1
 
+    def log_probs(self, counts: np.ndarray) -> np.ndarray:
+        """The log10 probabilities of tokens that were seen so many times."""
+        return np.log10((counts + self.PRIOR) / (self.tokens + self.PRIOR * (self.distinct + 1)))
 
-def ngram_key(histories: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """The key of each n-gram, from the keys of all but its last and all but its first symbol."""
-    hashes = histories.view(np.uint64) * _MIXERS[0]
-    hashes = ((hashes ^ hashes >> 32) + suffixes.view(np.uint64)) * _MIXERS[1]
-    return _as_keys((hashes ^ hashes >> 29) * _MIXERS[2])
 
-
-def _as_keys(hashes: np.ndarray) -> np.ndarray:
-    return np.maximum((hashes >> 1).view(np.int64), UNKNOWN + 1)
+def tape_of(texts: pa.Array, alphabet: pa.Array) -> Tape:
+    """The texts' words as symbols."""
+    words = split_words(texts)
+    places = pc.index_in(alphabet, words.distinct).fill_null(-1).to_numpy()
+    symbols = np.zeros(len(words.distinct), np.int64)
+    symbols[places[places >= 0]] = np.flatnonzero(places >= 0) + END + 1
+    others = words.distinct.filter(symbols == NOTHING).cast(pa.large_binary())
+    hashes = [xxhash.xxh64_intdigest(word, _SEED) for word in others.to_numpy(zero_copy_only=False)]
+    symbols[symbols == NOTHING] = (np.array(hashes, np.uint64) >> 2).view(np.int64) + RARE
+    return Tape(
+        np.insert(symbols[words.codes], words.bounds[1:], END),
+        words.bounds + np.arange(len(words.bounds)),
+    )
 
 
-class KeyFilter:
-    """A Bloom filter of 16 MiB that holds every `key` of a table, and by chance some other keys.
+def rare_symbol(word: Column | str) -> Column:
+    """The symbol that a word outside the alphabet has on a tape."""
+    return F.shiftrightunsigned(F.xxhash64(word), 2) + RARE
 
-    It only spares the shuffle of keys that cannot matter; no result depends on how full it is.
-    """
 
-    # Primes far from any simple multiple of a power of two, which would repeat the keys' patterns.
-    _SIZES = (66_307_847, 65_880_401)
+def ngram_keys(windows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each window."""
+    keys = np.zeros(windows.shape[1], np.uint64)
+    for symbols in windows:
+        keys += symbols.view(np.uint64)
+        for mixer in _MIXERS:
+            keys *= mixer
+            keys ^= keys >> 32
+    return keys.view(np.int64)
 
-    def __init__(self, table: DataFrame) -> None:
-        slots = F.array(*(F.col("key") % size for size in self._SIZES)).cast("array<int>")
-        filled = (
-            table.select(F.posexplode(slots).alias("part", "slot"))
-            .groupBy("part", F.shiftright("slot", 6).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
-        )
-        part, word, bits = (column.to_numpy() for column in filled.toArrow().columns)
-        self._parts = np.zeros((len(self._SIZES), max(self._SIZES) // 64 + 1), np.int64)
-        self._parts[part, word] = bits
 
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        """False for keys that are certainly not in the table, and for 0."""
-        found = keys > 0
-        for size, words in zip(self._SIZES, self._parts, strict=True):
-            slots = keys - keys // size * size
-            found &= (words[slots >> 6] >> (slots & 63) & 1).astype(bool)
-        return found
+def tally(windows: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The distinct windows, above a last row that sums their `counts`, which are 1 unless given."""
+    places, keys = pd.factorize(ngram_keys(windows))
+    example = np.zeros(len(keys), np.int64)
+    example[places] = np.arange(len(places))
+    return np.vstack([windows.take(example, 1), np.bincount(places, counts).astype(np.int64)])

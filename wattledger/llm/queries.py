@@ -79,7 +79,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     held_out = F.expr("coalesce(crc32(string(doc_id)) % 10 = 0, true)")
     model = train_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    return score_texts(docs, model, trained_on=~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
