@@ -16,7 +16,7 @@ from wattledger.plans.backfill import backfill
 from wattledger.plans.build import TABLES_ONLY, RunReport, build, run_deliveries
 from wattledger.plans.deletion import delete_where, withdraw
 from wattledger.plans.drills import STOPS, Interrupted, restart_drill, stop_at
-from wattledger.plans.load import SOURCES, load_delivery
+from wattledger.plans.load import SOURCES, land, load_delivery
 from wattledger.plans.uploads import apply_uploads
 from wattledger.quality.rules import non_negative
 from wattledger.quality.suites import FULL_SUITE
@@ -307,3 +307,19 @@ def test_a_migration_notices_a_difference(built, warehouse, frame, tmp_path, rea
     warehouse.publish_table(catalog.FACILITY_LOAD, foreign)
     with pytest.raises(migrate.MigrationError, match=complaint):
         migrate.migrate(built, warehouse, str(tmp_path / "csv"))
+
+
+def test_a_migration_compresses_its_files(built, warehouse, tmp_path):
+    migrate.export_sources(built, str(tmp_path / "csv"))
+    migrate.import_sources(warehouse, str(tmp_path / "csv"))
+    assert {file.suffix for file in (tmp_path / "csv").rglob("part-*")} == {".gz"}
+    assert all(".zstd." in file for file in warehouse.read(catalog.FACILITY_LOAD).inputFiles())
+
+
+def test_a_bulk_load_stores_each_id_once(built, frame):
+    table = catalog.FACILITY_LOAD
+    new = [("once", "F", None, 1.0, None), ("twice", "F", at(1), 2.0, at(2)), (None,) * 5]
+    losers = [("twice", "F", at(30), 1.0, at(3)), ("F0", "G", at(5), 9.0, None), *new[1:]]
+    with built.transaction() as tx:
+        assert_same_rows(land(tx, table, frame(table, *losers, *new), bulk=True), new)
+        assert land(tx, table, frame(table, *new[:2]), bulk=True).isEmpty()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 BLOOM_WORDS = 1 << 20
 
 _SALT = "_salt"
+_PRINT = "_fingerprint"
 
 
 def salted_lookup(
@@ -60,6 +61,21 @@ def bloom_prefilter(
     return bloom_split(rows, wanted, keys, words)[0]
 
 
+def repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The short hashes of the keys that occur more than once, and by chance of a few others."""
+    counts = rows.groupBy(_fingerprint(keys).alias(_PRINT)).count()
+    return counts.where("count > 1").select(_PRINT)
+
+
+def fingerprint_split(
+    rows: DataFrame, fingerprints: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Like `bloom_split`, for the keys behind some `repeated_fingerprints`."""
+    marked = rows.withColumn(_PRINT, _fingerprint(keys))
+    suspects, cleared = bloom_split(marked, fingerprints, [_PRINT])
+    return suspects.drop(_PRINT), cleared.drop(_PRINT)
+
+
 def sparse_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `wanted`. Most other rows are dropped before any shuffle."""
     return bloom_prefilter(rows, wanted, keys).join(wanted, list(keys), "left_semi")
@@ -69,3 +85,7 @@ def sparse_anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str])
     """The rows whose keys are not in `unwanted`. `rows` is read twice; most skip the shuffle."""
     suspects, cleared = bloom_split(rows, unwanted, keys)
     return cleared.unionByName(suspects.join(unwanted, list(keys), "left_anti"))
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*keys), 16)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import bloom_prefilter
+from wattledger.operators.joins import bloom_prefilter, fingerprint_split, repeated_fingerprints
 from wattledger.operators.keyed import first_per_key
 
 
@@ -49,6 +49,19 @@ def unseen_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return offered.join(resent, "reading_id", "left_anti")
 
 
+def unseen_in_bulk(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """`unseen_readings` for a large delivery, most of whose IDs are new and occur once.
+
+    Of those rows only a hash is shuffled. `delivered` is read up to four times for that.
+    """
+    key = ["reading_id"]
+    ids = delivered.select(*key).union(bloom_prefilter(stored.select(*key), delivered, key))
+    repeated = repeated_fingerprints(ids, key)
+    contested, single = fingerprint_split(delivered, repeated, key)
+    rivals, _ = fingerprint_split(stored, repeated, key)
+    return single.select(*stored.columns).unionByName(unseen_readings(rivals, contested))
+
+
 def with_readings_landed(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The log after the deliveries. A stored row never changes, whatever is resent."""
     return stored.unionByName(unseen_readings(stored, delivered))

@@ -24,6 +24,7 @@ from wattledger.operators.landing import (
     Tally,
     is_stale,
     tally,
+    unseen_in_bulk,
     unseen_readings,
     with_facilities_upserted,
 )
@@ -152,10 +153,11 @@ def status_of(snapshot: Snapshot, delivery: Delivery) -> str | None:
     return snapshot.marks.get(_SEEN_DELIVERIES, {}).get(str(delivery.batch_id))
 
 
-def land(tx: Transaction, table: Table, delivered: DataFrame) -> DataFrame:
+def land(tx: Transaction, table: Table, delivered: DataFrame, bulk: bool = False) -> DataFrame:
     """Merge newer records into the register, or append unseen readings to any other table.
 
-    Returns the rows that the table did not have before.
+    Returns the rows that the table did not have before. A `bulk` load, such as a whole log, gives
+    the same rows without shuffling them, and should be cheap to read.
     """
     stored = tx.read(table)
     if table == FACILITIES:
@@ -163,7 +165,8 @@ def land(tx: Transaction, table: Table, delivered: DataFrame) -> DataFrame:
         _note_tally(tx, table, tally(tx.read(table)))
         return tx.read(table).exceptAll(stored)
     before = stored_tally(tx, table)
-    appended = tx.append(table, unseen_readings(stored, delivered))
+    unseen = unseen_in_bulk if bulk else unseen_readings
+    appended = tx.append(table, unseen(stored, delivered), gather=not bulk)
     _note_tally(tx, table, before.plus(tally(appended)))
     return appended
 

@@ -23,7 +23,7 @@ from wattledger.plans.load import SOURCES, land
 from wattledger.plans.refresh import grid_hours
 from wattledger.plans.relations import Relations
 from wattledger.quality.coverage import table_profile
-from wattledger.runtime.scratch import materialize
+from wattledger.runtime.scratch import COMPACT, materialize, materialized
 from wattledger.runtime.threads import run_together
 from wattledger.sources.csv_files import read_csv, write_csv
 from wattledger.sources.warehouse import Warehouse
@@ -66,11 +66,12 @@ def migrate(source: Warehouse, target: Warehouse, folder: str) -> None:
 
 
 def export_sources(warehouse: Warehouse, folder: str) -> None:
-    """Write each source table, with every revision, to a new CSV folder under `folder`."""
+    """Write each source table, with every revision, to a new folder of gzipped CSV under `folder`."""
     snapshot = warehouse.latest()
 
     def export(table: Table) -> None:
-        write_csv(snapshot.read(table), f"{folder}/{table.name}", keep_empty_text=True)
+        path = f"{folder}/{table.name}"
+        write_csv(snapshot.read(table), path, keep_empty_text=True, compression="gzip")
 
     run_together(warehouse.spark, *(partial(export, table) for table in SOURCES))
 
@@ -80,8 +81,9 @@ def import_sources(warehouse: Warehouse, folder: str) -> None:
     with warehouse.transaction() as tx:
 
         def load(table: Table) -> None:
-            path = f"{folder}/{table.name}"
-            land(tx, table, read_csv(tx.spark, path, table, keep_empty_text=True))
+            parsed = read_csv(tx.spark, f"{folder}/{table.name}", table, keep_empty_text=True)
+            with materialized(parsed, **COMPACT) as rows:
+                land(tx, table, rows, bulk=True)
 
         run_together(tx.spark, *(partial(load, table) for table in SOURCES))
 

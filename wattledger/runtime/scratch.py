@@ -19,6 +19,9 @@ from wattledger.runtime.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Options for writing Parquet in little more than half the default's bytes, at some cost in time.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -55,19 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
+def workspace(spark: SparkSession, **options: str) -> Iterator[Keep]:
     """Give a function like `materialize`, whose files last only as long as the `with` block."""
     folder, numbers = OwnFolder(spark, shared_folder(spark), "work"), count()
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder.location}/{next(numbers)}")
+        yield lambda rows: _write_and_read(rows, f"{folder.location}/{next(numbers)}", **options)
     finally:
         folder.remove()
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are needed only inside the `with` block."""
-    with workspace(rows.sparkSession) as keep:
+    with workspace(rows.sparkSession, **options) as keep:
         yield keep(rows)
 
 
@@ -98,6 +101,6 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="wattledger-")
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

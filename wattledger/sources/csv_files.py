@@ -30,7 +30,9 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, *, keep_empty_text: bool = False) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, *, keep_empty_text: bool = False, compression: str = "none"
+) -> None:
     """Write `rows` to a new folder. Sorted rows stay in order across the files, by name."""
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
     as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
@@ -40,6 +42,7 @@ def write_csv(rows: DataFrame, folder: str, *, keep_empty_text: bool = False) ->
         nullValue="",
         emptyValue='""' if keep_empty_text else "",
         maxRecordsPerFile=_ROWS_PER_FILE,
+        compression=compression,
     ).csv(folder)
 
 

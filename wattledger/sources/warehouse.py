@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from wattledger.catalog import Table
 from wattledger.runtime.files import Files
 from wattledger.runtime.frames import small_frame, stack
+from wattledger.runtime.scratch import COMPACT
 from wattledger.sources.days import ALL_DAYS, Days, is_among
 from wattledger.sources.names import CatalogNames
 
@@ -110,17 +111,26 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """The next commit in the making. It reads its own writes; nobody else does yet."""
+    """The next commit in the making. It reads its own writes; nobody else does yet.
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    A write first shuffles its rows to `gather` each day into few files. For bulk that comes in
+    well-filled tasks, turn that off: each task then writes one file for each day that it holds.
+    """
+
+    def append(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Add rows to the table, creating it if it is absent, and return them as written."""
         self.require_stored_columns(table, rows)
-        written = self._write(table, rows)
+        written = self._write(table, rows, None, gather)
         self.tables[table.name] = _entry(table, self.entry(table).folders + written)
         return self._scan(table, written)
 
     def replace(
-        self, table: Table, rows: DataFrame, days: Days = ALL_DAYS, carried: DataFrame | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        days: Days = ALL_DAYS,
+        carried: DataFrame | None = None,
+        gather: bool = True,
     ) -> None:
         """Store `rows` in place of everything on `days`. Other days keep their files.
 
@@ -134,14 +144,16 @@ class Transaction(Snapshot):
                 parts = self.partitions(table, folder)
                 others = [part for part in parts if part.rpartition("=")[2] not in days]
                 kept += [folder] if others == parts else others
-        written = self._write(table, rows, carried) if days else []
+        written = self._write(table, rows, carried, gather) if days else []
         self.tables[table.name] = _entry(table, kept + written)
 
     def require_stored_columns(self, table: Table, rows: DataFrame) -> None:
         """Raise `SchemaDriftError` unless `rows` has the stored column names and types."""
         _require_columns(table, StructType.fromJson(self.entry(table).schema), rows)
 
-    def _write(self, table: Table, rows: DataFrame, carried: DataFrame | None = None) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, carried: DataFrame | None, gather: bool
+    ) -> list[str]:
         _require_columns(table, table.schema, rows)
         folder = f"write_id={uuid4().hex}"
         parts = [part.to(table.schema) for part in (rows, carried) if part is not None]
@@ -150,9 +162,10 @@ class Transaction(Snapshot):
         else:
             new, *old = (part.withColumn("day", F.to_date(table.dated_by)) for part in parts)
             # Rebalancing gathers each day into few files, and splits a large day over many tasks.
-            writer = stack([new.hint("rebalance", "day"), *old]).write.partitionBy("day")
+            new = new.hint("rebalance", "day") if gather else new
+            writer = stack([new, *old]).write.partitionBy("day")
         self.warehouse.on_write(table, "writing")
-        writer.parquet(self.warehouse.resolve(f"{table.name}/{folder}"))
+        writer.options(**COMPACT).parquet(self.warehouse.resolve(f"{table.name}/{folder}"))
         self.warehouse.on_write(table, "written")
         return [folder] if self.partitions(table, folder) else []
 
