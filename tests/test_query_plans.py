@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from wattledger import catalog
 from wattledger.plans.build import BuildOptions, build
 from wattledger.plans.load import SOURCES, land
 from wattledger.plans.refresh import refresh_grid
 from wattledger.quality.faults import with_fault_reasons
+from wattledger.quality.suites import FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
 from wattledger.queries.inputs import Inputs
 from wattledger.queries.statements import load_statements
@@ -126,3 +127,12 @@ def test_large_plans_stay_distributed_and_give_the_same_rows(spark, folder, plan
     # Only a Bloom filter, whose size is fixed, may be broadcast.
     assert all("_bloom_word" in join for join in re.findall(r"Broadcast\w+Join.*", text))
     assert_matches_sql(query(spark, folder), load_statements()[query.__name__], folder)
+
+
+def test_row_keys_are_shuffled_only_where_their_hashes_repeat(frame, explain):
+    ids = ["a", "b", "b", None, None]
+    fact = frame(catalog.FACILITY_FACT, *({"facility_hour_id": each} for each in ids))
+    [rule] = [rule for rule in FACILITY_SUITE[catalog.FACILITY_FACT] if rule.name == "unique"]
+    repeated = rule.offenders(fact)
+    assert "_bloom_word" in explain(repeated).partition("hashpartitioning(facility_hour_id")[2]
+    assert_same_rows(repeated, [("b", 2)])
