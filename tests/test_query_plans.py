@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.rows import at, intensities
 from wattledger import catalog
+from wattledger.operators.facility import facility_hourly
+from wattledger.operators.revisions import latest_revision
 from wattledger.plans.build import BuildOptions, build
 from wattledger.plans.load import SOURCES, land
-from wattledger.plans.refresh import refresh_grid
+from wattledger.plans.refresh import refresh_facility_fact, refresh_grid
 from wattledger.quality.faults import with_fault_reasons
 from wattledger.quality.suites import FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
@@ -136,3 +139,30 @@ def test_row_keys_are_shuffled_only_where_their_hashes_repeat(frame, explain):
     repeated = rule.offenders(fact)
     assert "_bloom_word" in explain(repeated).partition("hashpartitioning(facility_hour_id")[2]
     assert_same_rows(repeated, [("b", 2)])
+
+
+def shuffles(plan):
+    """The keys of each shuffle in a plan."""
+    return re.findall(r"Exchange hashpartitioning(.*)", plan)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_readings_are_resolved_priced_and_written_after_one_shuffle(inputs, executed, explain):
+    with inputs.built_warehouse().transaction() as tx:
+        refresh_facility_fact(tx)
+    by_time = [keys for keys in shuffles(explain(executed[-1])) if re.search("hour_utc|day", keys)]
+    assert len(by_time) == 1
+
+
+def test_resolving_on_the_way_to_the_grid_gives_the_same_fact(frame):
+    keys = [(name, hour) for name in ("F", "twice", "?", None) for hour in (at(7), at(7.5), None)]
+    revisions = frame(
+        catalog.LATEST_LOAD, *((f"{key}{n}", *key, float(n), at(n)) for key in keys for n in (1, 2))
+    )
+    listed = ({"facility_id": name, "region": "R"} for name in ("F", "twice", "twice"))
+    register = frame(catalog.FACILITIES, *listed)
+    rates = frame(catalog.GRID_FACT, *intensities({6: 1.0, 7: 10.0, 8: 100.0}))
+    fact = facility_hourly(revisions, register, rates, resolve=True)
+    current = latest_revision(revisions, catalog.LATEST_LOAD.key)
+    assert_same_rows(fact, facility_hourly(current, register, rates))
+    assert fact.selectExpr("count(*)", "sum(estimated_production_proxy_co2_kg)").first() == (15, 60)
