@@ -166,3 +166,7 @@ def test_resolving_on_the_way_to_the_grid_gives_the_same_fact(frame):
     current = latest_revision(revisions, catalog.LATEST_LOAD.key)
     assert_same_rows(fact, facility_hourly(current, register, rates))
     assert fact.selectExpr("count(*)", "sum(estimated_production_proxy_co2_kg)").first() == (15, 60)
+
+
+def test_generation_is_resolved_and_summed_after_one_shuffle(inputs, explain):
+    assert len(shuffles(explain(inputs.grid()))) == 1
