@@ -170,3 +170,9 @@ def test_resolving_on_the_way_to_the_grid_gives_the_same_fact(frame):
 
 def test_generation_is_resolved_and_summed_after_one_shuffle(inputs, explain):
     assert len(shuffles(explain(inputs.grid()))) == 1
+
+
+def test_inputs_are_copied_without_a_shuffle(inputs, executed, explain):
+    copy = inputs.warehouse(catalog.FACILITY_LOAD).read(catalog.FACILITY_LOAD)
+    assert not shuffles("".join(map(explain, executed)))
+    assert copy.count() == inputs.read(catalog.FACILITY_LOAD).count()
