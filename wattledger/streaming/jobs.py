@@ -20,7 +20,7 @@ from wattledger.plans.provenance import describe_sources
 from wattledger.plans.relations import with_stored_factors
 from wattledger.plans.scope import Scope, append_new_keys, merge_revisions
 from wattledger.quality.coverage import arrival_quality
-from wattledger.runtime.scratch import materialized
+from wattledger.runtime.scratch import COMPACT, materialized
 from wattledger.runtime.threads import run_together
 from wattledger.sources.public_feed import Feed, map_feed
 from wattledger.sources.warehouse import Transaction
@@ -130,13 +130,13 @@ def land_public_feed(spark: SparkSession, pages: str, feed: Feed) -> StreamJob:
     )
 
     def apply(tx: Transaction, increment: DataFrame) -> None:
-        with materialized(map_feed(increment, feed)) as records:
+        with materialized(map_feed(increment, feed), **COMPACT) as records:
             usable = records.where("reasons = ''")
             rejected = records.where("reasons <> ''").select(*catalog.FEED_REJECTS.columns)
             run_together(
                 tx.spark,
-                partial(land, tx, catalog.GRID_GENERATION, usable),
-                partial(land, tx, catalog.FEED_PROVENANCE, usable),
+                partial(land, tx, catalog.GRID_GENERATION, usable, bulk=True),
+                partial(land, tx, catalog.FEED_PROVENANCE, usable, bulk=True),
                 partial(append_new_keys, tx, catalog.FEED_REJECTS, rejected),
                 partial(describe_sources, tx, {catalog.GRID_GENERATION: feed.provenance}),
             )
