@@ -12,7 +12,7 @@ from wattledger.operators.facility import facility_hourly
 from wattledger.operators.revisions import latest_revision
 from wattledger.plans.build import BuildOptions, build
 from wattledger.plans.load import SOURCES, land
-from wattledger.plans.refresh import refresh_facility_fact, refresh_grid
+from wattledger.plans.refresh import refresh_facility_fact, refresh_grid, restate_facilities
 from wattledger.quality.faults import with_fault_reasons
 from wattledger.quality.suites import FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
@@ -176,3 +176,11 @@ def test_inputs_are_copied_without_a_shuffle(inputs, executed, explain):
     copy = inputs.warehouse(catalog.FACILITY_LOAD).read(catalog.FACILITY_LOAD)
     assert not shuffles("".join(map(explain, executed)))
     assert copy.count() == inputs.read(catalog.FACILITY_LOAD).count()
+
+
+def test_restating_days_shuffles_their_readings_once(inputs, executed, explain):
+    with inputs.built_warehouse().transaction() as tx:
+        executed.clear()
+        restate_facilities(tx, frozenset({"2025-03-26"}))
+    by_time = [keys for keys in shuffles(explain(executed[0])) if re.search("hour_utc|day", keys)]
+    assert len(by_time) == 1

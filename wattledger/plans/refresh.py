@@ -33,7 +33,7 @@ from wattledger.operators.facility import facility_daily, facility_hourly
 from wattledger.operators.grid import grid_intensity, region_daily
 from wattledger.operators.history import extend_history
 from wattledger.operators.landing import tally
-from wattledger.operators.revisions import latest_generation, latest_load, latest_revision
+from wattledger.operators.revisions import latest_generation, latest_revision
 from wattledger.operators.staging import stage_generation, stage_load
 from wattledger.operators.windows import cleaner_windows
 from wattledger.plans.load import stored_tally
@@ -183,7 +183,7 @@ def refresh_regions(tx: Transaction, days: Days = ALL_DAYS) -> None:
 def restate_facilities(tx: Transaction, days: Days) -> None:
     """Recompute those days of the facility fact and the daily mart from the stored meter log."""
     tx.require(FACILITY_DAILY)
-    refresh_facility_fact(tx, latest_load(tx.read(FACILITY_LOAD, days)), days)
+    refresh_facility_fact(tx, days=days)
     refresh_daily(tx, days)
 
 
