@@ -13,6 +13,7 @@ from wattledger.operators.revisions import latest_revision
 from wattledger.plans.build import BuildOptions, build
 from wattledger.plans.load import SOURCES, land
 from wattledger.plans.refresh import refresh_facility_fact, refresh_grid, restate_facilities
+from wattledger.plans.scope import merge_revisions
 from wattledger.quality.faults import with_fault_reasons
 from wattledger.quality.suites import FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
@@ -184,3 +185,16 @@ def test_restating_days_shuffles_their_readings_once(inputs, executed, explain):
         restate_facilities(tx, frozenset({"2025-03-26"}))
     by_time = [keys for keys in shuffles(explain(executed[0])) if re.search("hour_utc|day", keys)]
     assert len(by_time) == 1
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_revisions_are_merged_without_shuffling_the_stored_readings_into_a_join(
+    frame, warehouse, executed, explain
+):
+    table = catalog.LATEST_LOAD
+    stays, new = ("stays", "G", at(0), 1.0, None), ("new", "F", at(0), 2.0, at(2))
+    warehouse.publish_table(table, frame(table, stays, ("old", "F", at(0), 1.0, at(1))))
+    with warehouse.transaction() as tx:
+        merge_revisions(tx, table, frame(table, new))
+    assert "SortMergeJoin" not in explain(executed[-1])
+    assert_same_rows(warehouse.read(table), [stays, new])

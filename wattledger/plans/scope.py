@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.catalog import Table
+from wattledger.operators.joins import bloom_prefilter, bloom_split
 from wattledger.operators.keyed import join_on_key, without_keys_in
-from wattledger.operators.revisions import latest_revision
+from wattledger.operators.revisions import latest_by_day
 from wattledger.runtime.scratch import materialized
 from wattledger.sources.days import ALL_DAYS, Days, days_of
-from wattledger.sources.warehouse import Snapshot, Transaction
+from wattledger.sources.warehouse import Transaction
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,18 @@ class Scope:
         """The rows that have one of the keys."""
         return self._filter(rows, "left_semi")
 
-    def read(self, snapshot: Snapshot, table: Table) -> DataFrame:
-        """The stored rows that have one of the keys."""
-        return self.inside(snapshot.read(table, self.days))
+    def recompute(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`step(self.inside(rows))`, for a step that condenses the rows of each key on their own.
+
+        A Bloom filter drops most other keys' rows as they are read. The exact join, which may
+        take a shuffle, is left for the step's far fewer results.
+        """
+        key, columns = self.keys.columns, rows.columns
+        if "date_utc" in key and "date_utc" not in columns:
+            rows = rows.withColumn("date_utc", F.to_date("hour_utc"))
+        # Spark moves no join below a generator, so each row's labels are cleaned just once.
+        settled = rows.select(F.inline(F.array(F.struct(*rows.columns))))
+        return self.inside(step(bloom_prefilter(settled, self.keys, key).select(*columns)))
 
     def replace(self, tx: Transaction, table: Table, rows: DataFrame) -> None:
         """Store `rows` in place of the table's rows in scope. A key without a new row goes."""
@@ -72,10 +82,14 @@ def merge_rows(tx: Transaction, table: Table, delta: DataFrame) -> None:
 
 def merge_revisions(tx: Transaction, table: Table, revisions: DataFrame) -> Days:
     """Fold staged revisions into a table of current readings, and return their days."""
-    touched = Scope(revisions.select(*table.key), days_of(revisions, table.dated_by))
-    contenders = touched.read(tx, table).unionByName(revisions.select(*table.columns))
-    touched.replace(tx, table, latest_revision(contenders, table.key))
-    return touched.days
+    days, contenders, kept = days_of(revisions, table.dated_by), revisions, None
+    if tx.has(table):
+        # A stored reading that passes the filter by chance has no rival, and so stays current.
+        rivals, kept = bloom_split(tx.read(table, days), revisions, table.key)
+        contenders = rivals.unionByName(revisions.select(*table.columns))
+    current = latest_by_day(contenders.select(*table.columns), table.key)
+    tx.replace(table, current, days, carried=kept, gather=False)
+    return days
 
 
 def append_new_keys(tx: Transaction, table: Table, rows: DataFrame) -> None:

@@ -52,7 +52,7 @@ def keep_cleaner_windows(generation: DataFrame) -> StreamJob:
 
     def apply(tx: Transaction, revisions: DataFrame) -> None:
         touched = _whole_days(_update_grid(tx, revisions), "region")
-        windows = cleaner_windows(touched.read(tx, catalog.GRID_FACT))
+        windows = touched.recompute(tx.read(catalog.GRID_FACT, touched.days), cleaner_windows)
         touched.replace(tx, catalog.CLEANER_WINDOWS, windows)
 
     return StreamJob(catalog.CLEANER_WINDOWS.name, generation, apply)
@@ -82,8 +82,11 @@ def keep_facility_daily(generation: DataFrame, load: DataFrame) -> StreamJob:
             grid_hours.days | meter_hours.days,
         )
         grid = tx.read(catalog.GRID_FACT, touched.days)
-        hourly = facility_hourly(touched.read(tx, catalog.LATEST_LOAD), facilities, grid)
-        touched.replace(tx, catalog.FACILITY_DAILY, facility_daily(hourly))
+        daily = touched.recompute(
+            tx.read(catalog.LATEST_LOAD, touched.days),
+            lambda readings: facility_daily(facility_hourly(readings, facilities, grid)),
+        )
+        touched.replace(tx, catalog.FACILITY_DAILY, daily)
 
     return StreamJob(catalog.FACILITY_DAILY.name, both, apply)
 
@@ -156,8 +159,11 @@ def _update_load(tx: Transaction, revisions: DataFrame) -> Scope:
 
 def _update_grid(tx: Transaction, revisions: DataFrame) -> Scope:
     touched = _fold_in(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region")
-    readings = with_stored_factors(tx, touched.read(tx, catalog.LATEST_GENERATION))
-    touched.replace(tx, catalog.GRID_FACT, grid_intensity(readings))
+    hours = touched.recompute(
+        tx.read(catalog.LATEST_GENERATION, touched.days),
+        lambda readings: grid_intensity(with_stored_factors(tx, readings)),
+    )
+    touched.replace(tx, catalog.GRID_FACT, hours)
     return touched
 
 
