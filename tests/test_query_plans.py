@@ -198,3 +198,14 @@ def test_revisions_are_merged_without_shuffling_the_stored_readings_into_a_join(
         merge_revisions(tx, table, frame(table, new))
     assert "SortMergeJoin" not in explain(executed[-1])
     assert_same_rows(warehouse.read(table), [stays, new])
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_refresh_filters_the_log_before_it_shuffles_it(inputs, executed, explain):
+    with inputs.warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS).transaction() as tx:
+        for _ in range(2):
+            executed.clear()
+            refresh_grid(tx)
+    [plan] = [text for text in map(explain, executed) if "fuel_factors" in text]
+    above_scan = plan.partition("/grid_generation/")[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*_bloom_word", above_scan)

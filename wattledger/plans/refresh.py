@@ -33,7 +33,7 @@ from wattledger.operators.facility import facility_daily, facility_hourly
 from wattledger.operators.grid import grid_intensity, region_daily
 from wattledger.operators.history import extend_history
 from wattledger.operators.landing import tally
-from wattledger.operators.revisions import latest_generation, latest_revision
+from wattledger.operators.revisions import latest_by_day, latest_generation
 from wattledger.operators.staging import stage_generation, stage_load
 from wattledger.operators.windows import cleaner_windows
 from wattledger.plans.load import stored_tally
@@ -136,9 +136,13 @@ def refresh_audited_grid(tx: Transaction, appended: DataFrame, batch_id: int | N
 
 def touched_hours(snapshot: Snapshot, touched: Scope) -> DataFrame:
     """The grid fact's rows for some region-hours, from the log's partitions of their days."""
-    revisions = touched.inside(stage_generation(snapshot.read(GRID_GENERATION, touched.days)))
-    readings = latest_revision(revisions, LATEST_GENERATION.key)
-    return grid_intensity(with_stored_factors(snapshot, readings))
+
+    def hours_of(revisions: DataFrame) -> DataFrame:
+        readings = latest_by_day(revisions, LATEST_GENERATION.key)
+        return grid_intensity(with_stored_factors(snapshot, readings))
+
+    revisions = stage_generation(snapshot.read(GRID_GENERATION, touched.days))
+    return touched.recompute(revisions, hours_of)
 
 
 # Facility fact and marts
