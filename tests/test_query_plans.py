@@ -209,3 +209,9 @@ def test_a_refresh_filters_the_log_before_it_shuffles_it(inputs, executed, expla
     [plan] = [text for text in map(explain, executed) if "fuel_factors" in text]
     above_scan = plan.partition("/grid_generation/")[0].rpartition("Exchange hashpartitioning")[2]
     assert re.search("BroadcastHashJoin.*_bloom_word", above_scan)
+
+
+def test_the_facility_fact_is_not_shuffled_once_it_has_its_keys(spark, folder, executed, explain):
+    facilities.facility_emissions_hourly(spark, folder)
+    above_keys, found, _ = explain(executed[-1]).partition("md5")
+    assert found and not shuffles(above_keys)

@@ -55,7 +55,7 @@ def join_facility_region(spark: SparkSession, folder: str) -> DataFrame:
 def facility_emissions_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facility fact: each hour's load times its region's intensity."""
     inputs = Inputs(spark, folder)
-    return inputs.warehouse().publish_table(catalog.FACILITY_FACT, inputs.hourly())
+    return inputs.warehouse().publish_table(catalog.FACILITY_FACT, inputs.hourly(), gather=False)
 
 
 def facility_emissions_daily(spark: SparkSession, folder: str) -> DataFrame:

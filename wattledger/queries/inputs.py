@@ -99,7 +99,8 @@ class Inputs:
 
     def hourly(self) -> DataFrame:
         """The facility fact."""
-        return facility_hourly(self.latest_load(), self.staged_facilities(), self.grid())
+        revisions, facilities = self.staged_load(), self.staged_facilities()
+        return facility_hourly(revisions, facilities, self.grid(), resolve=True)
 
     def daily(self) -> DataFrame:
         """The daily facility mart."""

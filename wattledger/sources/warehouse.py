@@ -252,10 +252,10 @@ class Warehouse:
         if names:
             names.renew(self.latest())
 
-    def publish_table(self, table: Table, rows: DataFrame) -> DataFrame:
+    def publish_table(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Replace one table as a whole and return it as read back."""
         with self.transaction() as tx:
-            tx.replace(table, rows)
+            tx.replace(table, rows, gather=gather)
         return self.read(table)
 
     def _read_commit(self, number: int) -> Snapshot:
