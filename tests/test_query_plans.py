@@ -215,3 +215,8 @@ def test_the_facility_fact_is_not_shuffled_once_it_has_its_keys(spark, folder, e
     facilities.facility_emissions_hourly(spark, folder)
     above_keys, found, _ = explain(executed[-1]).partition("md5")
     assert found and not shuffles(above_keys)
+
+
+def test_restated_days_need_no_shuffle_by_facility_hour(plan):
+    by_hour = [keys for keys in shuffles(plan(facilities.restated_facility_days)) if "hour" in keys]
+    assert by_hour and not any("facility_id" in keys for keys in by_hour)

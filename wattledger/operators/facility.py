@@ -15,8 +15,8 @@ from wattledger.functions.keys import row_key
 from wattledger.functions.measures import if_complete, ratio, weighted_mean
 from wattledger.functions.zones import day_length_hours, iana_zone, to_local
 from wattledger.operators.grid import grid_fact
-from wattledger.operators.revisions import latest_load, latest_revision
-from wattledger.operators.staging import stage_facilities
+from wattledger.operators.revisions import latest_revision
+from wattledger.operators.staging import stage_facilities, stage_load
 
 INTENSITY = "production_co2_kg_per_mwh"
 CO2 = "estimated_production_proxy_co2_kg"
@@ -72,7 +72,7 @@ def facility_fact(
 ) -> DataFrame:
     """The facility fact, straight from the two raw logs and the raw register."""
     grid = grid_fact(generation, factors)
-    return facility_hourly(latest_load(load), stage_facilities(register), grid)
+    return facility_hourly(stage_load(load), stage_facilities(register), grid, resolve=True)
 
 
 def complete_co2() -> Column:
