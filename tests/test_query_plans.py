@@ -220,3 +220,9 @@ def test_the_facility_fact_is_not_shuffled_once_it_has_its_keys(spark, folder, e
 def test_restated_days_need_no_shuffle_by_facility_hour(plan):
     by_hour = [keys for keys in shuffles(plan(facilities.restated_facility_days)) if "hour" in keys]
     assert by_hour and not any("facility_id" in keys for keys in by_hour)
+
+
+def test_a_full_refresh_writes_the_grid_after_one_shuffle(inputs, executed, explain):
+    warehouse = inputs.warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS)
+    build(warehouse, BuildOptions(full_refresh=True, targets=(catalog.GRID_FACT,), suite={}))
+    assert len(shuffles(explain(executed[-1]))) == 1

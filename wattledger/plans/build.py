@@ -220,7 +220,7 @@ class _BuildRun:
             case catalog.DIM_FACILITIES:
                 tx.replace(table, current_facilities(tx.read(catalog.FACILITY_HISTORY)))
             case catalog.GRID_FACT if options.full_refresh or not tx.has(table):
-                tx.replace(table, with_rates(self.relations(catalog.GRID_TOTALS)))
+                tx.replace(table, with_rates(self.relations(catalog.GRID_TOTALS)), gather=False)
             case catalog.GRID_FACT:
                 refresh.refresh_grid(tx)
             case catalog.CLEANER_WINDOWS:

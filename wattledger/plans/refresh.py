@@ -116,7 +116,7 @@ def refresh_grid(tx: Transaction, full: bool = False) -> Days:
     readings wait for a `full` refresh, which is also what an absent fact gets.
     """
     if full or not tx.has(GRID_FACT):
-        tx.replace(GRID_FACT, grid_hours(tx))
+        tx.replace(GRID_FACT, grid_hours(tx), gather=False)
         return ALL_DAYS
     watermark = stored_watermark(tx)
     arrivals = tx.read(GRID_GENERATION).where(reaches(watermark))
