@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import at, intensities
+from tests.rows import DAY, at, intensities
 from wattledger import catalog
 from wattledger.operators.facility import facility_hourly
 from wattledger.operators.revisions import latest_revision
+from wattledger.plans.backfill import backfill
 from wattledger.plans.build import BuildOptions, build
 from wattledger.plans.load import SOURCES, land
 from wattledger.plans.refresh import refresh_facility_fact, refresh_grid, restate_facilities
@@ -226,3 +227,10 @@ def test_a_full_refresh_writes_the_grid_after_one_shuffle(inputs, executed, expl
     warehouse = inputs.warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS)
     build(warehouse, BuildOptions(full_refresh=True, targets=(catalog.GRID_FACT,), suite={}))
     assert len(shuffles(explain(executed[-1]))) == 1
+
+
+def test_a_backfill_writes_the_grid_after_one_shuffle(inputs, executed, explain):
+    warehouse = inputs.warehouse(catalog.GRID_GENERATION, catalog.FUEL_FACTORS)
+    build(warehouse, BuildOptions(targets=(catalog.GRID_FACT,), suite={}))
+    backfill(warehouse, DAY, DAY)
+    assert len(shuffles(explain(executed[-1]))) == 1

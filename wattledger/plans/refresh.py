@@ -193,7 +193,7 @@ def restate_facilities(tx: Transaction, days: Days) -> None:
 
 def restate_days(tx: Transaction, grid_days: Days, meter_days: Days) -> None:
     """Recompute the stored facts and marts on the days whose readings have changed."""
-    tx.replace(GRID_FACT, grid_hours(tx, grid_days), grid_days)
+    tx.replace(GRID_FACT, grid_hours(tx, grid_days), grid_days, gather=False)
     steps = {
         FACILITY_DAILY: partial(restate_facilities, tx, grid_days | meter_days),
         CLEANER_WINDOWS: partial(refresh_windows, tx, grid_days),
