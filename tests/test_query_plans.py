@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import DAY, at, intensities
+from tests.rows import DAY, DESCRIPTION, at, intensities
 from wattledger import catalog
 from wattledger.operators.facility import facility_hourly
 from wattledger.operators.revisions import latest_revision
 from wattledger.plans.backfill import backfill
 from wattledger.plans.build import BuildOptions, build
 from wattledger.plans.load import SOURCES, land
+from wattledger.plans.provenance import land_datasets
 from wattledger.plans.refresh import refresh_facility_fact, refresh_grid, restate_facilities
 from wattledger.plans.scope import merge_revisions
 from wattledger.quality.faults import with_fault_reasons
@@ -234,3 +235,11 @@ def test_a_backfill_writes_the_grid_after_one_shuffle(inputs, executed, explain)
     build(warehouse, BuildOptions(targets=(catalog.GRID_FACT,), suite={}))
     backfill(warehouse, DAY, DAY)
     assert len(shuffles(explain(executed[-1]))) == 1
+
+
+def test_a_dataset_shuffles_only_the_readings_whose_ids_may_repeat(inputs, executed, explain):
+    table = catalog.FACILITY_LOAD
+    land_datasets(inputs.warehouse(), {table: (DESCRIPTION, inputs.read(table))})
+    [plan] = [text for text in map(explain, executed) if "facility_load.parquet" in text]
+    above_scan = plan.partition("hashpartitioning(reading_id")[2].partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin.*_bloom_word", above_scan)
