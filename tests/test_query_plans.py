@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import DAY, DESCRIPTION, at, intensities
+from tests.rows import DAY, DESCRIPTION, FACTORS, at, intensities
 from wattledger import catalog
-from wattledger.operators.facility import facility_hourly
+from wattledger.operators.facility import facility_fact, facility_hourly
 from wattledger.operators.revisions import latest_revision
 from wattledger.plans.backfill import backfill
-from wattledger.plans.build import BuildOptions, build
+from wattledger.plans.build import TABLES_ONLY, BuildOptions, build
+from wattledger.plans.deletion import withdraw
 from wattledger.plans.load import SOURCES, land
 from wattledger.plans.provenance import land_datasets
 from wattledger.plans.refresh import refresh_facility_fact, refresh_grid, restate_facilities
@@ -243,3 +244,45 @@ def test_a_dataset_shuffles_only_the_readings_whose_ids_may_repeat(inputs, execu
     [plan] = [text for text in map(explain, executed) if "facility_load.parquet" in text]
     above_scan = plan.partition("hashpartitioning(reading_id")[2].partition("FileScan")[0]
     assert re.search("BroadcastHashJoin.*_bloom_word", above_scan)
+
+
+@pytest.fixture
+def small_warehouse(frame, warehouse):
+    """A built warehouse with two revisions of each reading, and nulls in every key."""
+    hours = (at(0), at(1), at(9), at(17), at(30), None)
+    revisions = [(f"{index}.{n}", hour, n) for index, hour in enumerate(hours) for n in (1, 2)]
+    rows = {
+        catalog.GRID_GENERATION: [
+            (f"{region} {fuel} {label}", region, hour, fuel, amount, at(40 + n))
+            for region in ("r", None)
+            for label, hour, n in revisions
+            for fuel, amount in (("coal", float(n)), ("wind", 1.0))
+        ],
+        catalog.FACILITY_LOAD: [
+            (f"{name} {label}", name, hour, 1e3 * n, at(40 + n))
+            for name in ("F", "G", None)
+            for label, hour, n in revisions
+        ],
+        catalog.FACILITIES: [(name, "", "R", "A", at(0)) for name in "FG"],
+        catalog.FUEL_FACTORS: FACTORS,
+    }
+    with warehouse.transaction() as tx:
+        for table, made_up in rows.items():
+            tx.replace(table, frame(table, *made_up))
+    build(warehouse, TABLES_ONLY)
+    return warehouse
+
+
+def test_a_withdrawal_shuffles_only_what_rested_on_its_readings(small_warehouse, executed, explain):
+    withdraw(
+        small_warehouse,
+        generation="reading_id = 'r coal 2.2' OR reading_id LIKE '% 3._'",
+        load="reading_id IN ('F 0.2', 'F 2.2', 'G 4.1', 'G 4.2', 'None 5.2')",
+    )
+    plans = list(map(explain, executed))
+    of_logs = [text for text in plans if re.search("/(facility_load|grid_generation)/", text)]
+    assert not any("REBALANCE" in text for text in of_logs)
+    resolving = [text for text in of_logs if "row_number" in text]
+    assert len(resolving) == 2 and all("_bloom_word" in text for text in resolving)
+    rebuilt = facility_fact(*map(small_warehouse.read, (*SOURCES, catalog.FUEL_FACTORS)))
+    assert_same_rows(small_warehouse.read(catalog.FACILITY_FACT), rebuilt)

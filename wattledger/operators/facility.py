@@ -15,6 +15,7 @@ from wattledger.functions.keys import row_key
 from wattledger.functions.measures import if_complete, ratio, weighted_mean
 from wattledger.functions.zones import day_length_hours, iana_zone, to_local
 from wattledger.operators.grid import grid_fact
+from wattledger.operators.joins import bloom_split
 from wattledger.operators.revisions import latest_revision
 from wattledger.operators.staging import stage_facilities, stage_load
 
@@ -67,6 +68,28 @@ def facility_hourly(
     return keyed.select(*FACILITY_FACT.columns)
 
 
+def restated_hourly(
+    fact: DataFrame,
+    revisions: DataFrame,
+    facilities: DataFrame,
+    grid: DataFrame,
+    meter_hours: DataFrame,
+    grid_hours: DataFrame,
+) -> tuple[DataFrame, DataFrame]:
+    """The facility fact after some hours have changed: its new rows, and those that stay.
+
+    Readings in and near the `meter_hours` are chosen again from the staged `revisions`. Others
+    that may lie in the `grid_hours` are only priced again, and the rest pass without a shuffle.
+    """
+    # Changes come in runs of hours, so spans keep the filter from filling up.
+    span = ["facility_id", *(F.expr(term.format("hour_utc")) for term in _SPAN)]
+    contenders, _ = bloom_split(revisions, meter_hours, span)
+    _, same_load = bloom_split(fact, meter_hours, span)
+    outdated, kept = bloom_split(same_load, grid_hours, ["region", "hour_utc"])
+    repriced = with_emissions(outdated.drop(INTENSITY, "carbon_free_share", CO2), grid)
+    return facility_hourly(contenders, facilities, grid, resolve=True).unionByName(repriced), kept
+
+
 def facility_fact(
     generation: DataFrame, load: DataFrame, register: DataFrame, factors: DataFrame
 ) -> DataFrame:

@@ -36,7 +36,7 @@ def salted_lookup(
 
 
 def bloom_split(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str | Column], words: int = BLOOM_WORDS
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may occur in `wanted`, and all the others, without a shuffle of `rows`.
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.catalog import FACILITY_LOAD, GRID_GENERATION, Table
-from wattledger.plans.refresh import require_built, restate_days
+from wattledger.catalog import FACILITY_FACT, FACILITY_LOAD, GRID_FACT, GRID_GENERATION, Table
+from wattledger.operators.staging import stage_generation, stage_load
+from wattledger.plans.refresh import require_built, restate_hours
+from wattledger.plans.scope import Scope
+from wattledger.runtime.scratch import COMPACT, workspace
 from wattledger.runtime.threads import run_together
 from wattledger.sources.days import ALL_DAYS, NO_DAYS, Days, days_of
 from wattledger.sources.warehouse import Transaction, Warehouse
@@ -28,20 +32,25 @@ def delete_where(warehouse: Warehouse, table: Table, condition: Condition) -> No
 def withdraw(
     warehouse: Warehouse, generation: Condition = "false", load: Condition = "false"
 ) -> None:
-    """Delete the chosen readings from the two logs, and restate their days in every fact and mart.
+    """Delete the chosen readings from both logs, and restate their hours in every fact and mart.
 
     The newest remaining revision takes the place of a withdrawn one, and an hour or day without
     any vanishes. All of it is published at once, and the facility history is not touched.
     """
-    with warehouse.transaction() as tx:
+    with warehouse.transaction() as tx, workspace(tx.spark, **COMPACT) as keep:
         require_built(tx)
-        grid_days, meter_days = run_together(
+
+        def remove(log: Table, condition: Condition, stage: Callable, fact: Table) -> Scope:
+            hours = stage(tx.read(log).where(condition)).select(*fact.key).distinct()
+            return Scope(keep(hours), _delete(tx, log, condition), bulk=True)
+
+        grid, meters = run_together(
             tx.spark,
-            partial(_delete, tx, GRID_GENERATION, generation),
-            partial(_delete, tx, FACILITY_LOAD, load),
+            partial(remove, GRID_GENERATION, generation, stage_generation, GRID_FACT),
+            partial(remove, FACILITY_LOAD, load, stage_load, FACILITY_FACT),
         )
-        if grid_days or meter_days:
-            restate_days(tx, grid_days, meter_days)
+        if grid.days or meters.days:
+            restate_hours(tx, grid, meters)
 
 
 def _delete(tx: Transaction, table: Table, condition: Condition) -> Days:
@@ -53,5 +62,6 @@ def _delete(tx: Transaction, table: Table, condition: Condition) -> Days:
     else:
         days = NO_DAYS if matching.isEmpty() else ALL_DAYS
     if days:
-        tx.replace(table, tx.read(table, days).where(~condition.eqNullSafe(True)), days)
+        remaining = tx.read(table, days).where(~condition.eqNullSafe(True))
+        tx.replace(table, remaining, days, gather=False)
     return days

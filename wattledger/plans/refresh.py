@@ -7,7 +7,7 @@ Within one transaction, run a step after the writes to its sources.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -29,7 +29,7 @@ from wattledger.catalog import (
     REGION_DAILY,
 )
 from wattledger.functions.clock import naive_utc, timestamp
-from wattledger.operators.facility import facility_daily, facility_hourly
+from wattledger.operators.facility import facility_daily, facility_hourly, restated_hourly
 from wattledger.operators.grid import grid_intensity, region_daily
 from wattledger.operators.history import extend_history
 from wattledger.operators.landing import tally
@@ -194,8 +194,33 @@ def restate_facilities(tx: Transaction, days: Days) -> None:
 def restate_days(tx: Transaction, grid_days: Days, meter_days: Days) -> None:
     """Recompute the stored facts and marts on the days whose readings have changed."""
     tx.replace(GRID_FACT, grid_hours(tx, grid_days), grid_days, gather=False)
+    _restate_marts(tx, grid_days, partial(restate_facilities, tx, grid_days | meter_days))
+
+
+def restate_hours(tx: Transaction, grid: Scope, meters: Scope) -> None:
+    """Recompute what rests on some region-hours and facility-hours, and the marts on their days."""
+    if grid.days:
+        grid.replace(tx, GRID_FACT, touched_hours(tx, grid))
+    _restate_marts(tx, grid.days, partial(_restate_facility_hours, tx, grid, meters))
+
+
+def _restate_facility_hours(tx: Transaction, grid: Scope, meters: Scope) -> None:
+    days = grid.days | meters.days
+    restated, kept = restated_hourly(
+        tx.read(FACILITY_FACT, days),
+        stage_load(tx.read(FACILITY_LOAD, days)),
+        tx.read(DIM_FACILITIES),
+        tx.read(GRID_FACT, days),
+        meter_hours=meters.keys,
+        grid_hours=grid.keys,
+    )
+    tx.replace(FACILITY_FACT, restated, days, carried=kept, gather=False)
+    refresh_daily(tx, days)
+
+
+def _restate_marts(tx: Transaction, grid_days: Days, facility_step: Callable[[], None]) -> None:
     steps = {
-        FACILITY_DAILY: partial(restate_facilities, tx, grid_days | meter_days),
+        FACILITY_DAILY: facility_step,
         CLEANER_WINDOWS: partial(refresh_windows, tx, grid_days),
         REGION_DAILY: partial(refresh_regions, tx, grid_days),
     }

@@ -22,11 +22,13 @@ from wattledger.sources.warehouse import Transaction
 class Scope:
     """The keys that a job recomputes, and the days on which they lie. Null keys count too.
 
-    Keys with a `date_utc` also select the hourly rows of that date.
+    Keys with a `date_utc` also select the hourly rows of that date. A `bulk` scope may hold a good
+    part of a table's keys. They are never broadcast, and the new rows are not gathered by day.
     """
 
     keys: DataFrame
     days: Days
+    bulk: bool = False
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -39,23 +41,30 @@ class Scope:
         take a shuffle, is left for the step's far fewer results.
         """
         key, columns = self.keys.columns, rows.columns
-        if "date_utc" in key and "date_utc" not in columns:
-            rows = rows.withColumn("date_utc", F.to_date("hour_utc"))
+        rows = self._keyed(rows)
         # Spark moves no join below a generator, so each row's labels are cleaned just once.
         settled = rows.select(F.inline(F.array(F.struct(*rows.columns))))
         return self.inside(step(bloom_prefilter(settled, self.keys, key).select(*columns)))
 
     def replace(self, tx: Transaction, table: Table, rows: DataFrame) -> None:
         """Store `rows` in place of the table's rows in scope. A key without a new row goes."""
-        kept = self._filter(tx.read(table, self.days), "left_anti")
-        tx.replace(table, rows, self.days, carried=kept)
+        stored = tx.read(table, self.days)
+        if self.bulk:
+            suspects, cleared = bloom_split(self._keyed(stored), self.keys, self.keys.columns)
+            kept = cleared.unionByName(self._filter(suspects, "left_anti")).select(*stored.columns)
+        else:
+            kept = self._filter(stored, "left_anti")
+        tx.replace(table, rows, self.days, carried=kept, gather=not self.bulk)
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        key = self.keys.columns
-        if "date_utc" not in key or "date_utc" in rows.columns:
-            return join_on_key(rows, self.keys, key, how)
-        dated = rows.withColumn("date_utc", F.to_date("hour_utc"))
-        return join_on_key(dated, self.keys, key, how).drop("date_utc")
+        # Stored keys compress so well that Spark would take millions of them for a small table.
+        keys = self.keys.hint("shuffle_hash") if self.bulk else self.keys
+        return join_on_key(self._keyed(rows), keys, keys.columns, how).select(*rows.columns)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        if "date_utc" not in self.keys.columns or "date_utc" in rows.columns:
+            return rows
+        return rows.withColumn("date_utc", F.to_date("hour_utc"))
 
 
 @contextmanager
