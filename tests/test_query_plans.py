@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import DAY, DESCRIPTION, FACTORS, at, intensities
 from wattledger import catalog
+from wattledger.operators import joins
 from wattledger.operators.facility import facility_fact, facility_hourly
 from wattledger.operators.revisions import latest_revision
+from wattledger.plans.audit import audit, select_checks
 from wattledger.plans.backfill import backfill
 from wattledger.plans.build import TABLES_ONLY, BuildOptions, build
 from wattledger.plans.deletion import withdraw
@@ -18,7 +20,7 @@ from wattledger.plans.provenance import land_datasets
 from wattledger.plans.refresh import refresh_facility_fact, refresh_grid, restate_facilities
 from wattledger.plans.scope import merge_revisions
 from wattledger.quality.faults import with_fault_reasons
-from wattledger.quality.suites import FACILITY_SUITE
+from wattledger.quality.suites import CORE_SUITE, FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
 from wattledger.queries.inputs import Inputs
 from wattledger.queries.statements import load_statements
@@ -286,3 +288,22 @@ def test_a_withdrawal_shuffles_only_what_rested_on_its_readings(small_warehouse,
     assert len(resolving) == 2 and all("_bloom_word" in text for text in resolving)
     rebuilt = facility_fact(*map(small_warehouse.read, (*SOURCES, catalog.FUEL_FACTORS)))
     assert_same_rows(small_warehouse.read(catalog.FACILITY_FACT), rebuilt)
+
+
+def test_an_audit_checks_a_view_in_one_query_with_its_source(small_warehouse, executed, explain):
+    names = ["grid_generation", "stage_generation", "latest_generation", "grid_totals_hourly"]
+    report = audit(small_warehouse, select_checks(CORE_SUITE, names))
+    counted = {table.name: verdict.row_count for table, verdict in report.verdicts.items()}
+    assert counted == dict(zip(names, (48, 48, 24, 12), strict=True))
+    assert sum("/grid_generation/" in text for text in map(explain, executed)) == 2
+
+
+def test_hashes_travel_in_parcels_and_repeats_are_found_across_them(spark, monkeypatch, explain):
+    monkeypatch.setattr(joins, "_HELD_PRINTS", 1)
+    key = "CASE WHEN id < 5000 THEN 0 WHEN id = 25000 THEN 6000 WHEN id = 45000 THEN 7000 END"
+    rows = spark.range(60_000, numPartitions=2).selectExpr(f"coalesce({key}, id) AS key")
+    repeated = joins.repeated_fingerprints(rows, ["key"])
+    assert [keys.startswith("(bucket") for keys in shuffles(explain(repeated))] == [True]
+    suspects, _ = joins.fingerprint_split(rows, repeated, ["key"])
+    assert_same_rows(suspects.groupBy("key").count(), [(0, 5000), (6000, 2), (7000, 2)])
+    assert joins.repeated_fingerprints(rows.where("key < 0"), ["key"]).isEmpty()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ from pyspark.sql import functions as F
 # keys while it holds up to ten million, and fewer beyond that.
 BLOOM_WORDS = 1 << 20
 
+# A fingerprint is the number of its bucket, followed by 32 bits.
+_BUCKET_BITS = 12
+# A task holds about this many fingerprints, of 8 bytes each, before it sends them on.
+_HELD_PRINTS = 1 << 22
+
 _SALT = "_salt"
 _PRINT = "_fingerprint"
 
@@ -62,9 +70,40 @@ def bloom_prefilter(
 
 
 def repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The short hashes of the keys that occur more than once, and by chance of a few others."""
-    counts = rows.groupBy(_fingerprint(keys).alias(_PRINT)).count()
-    return counts.where("count > 1").select(_PRINT)
+    """The short hashes of the keys that occur more than once, and by chance of a few others.
+
+    The hashes are shuffled in parcels, at four bytes each. A parcel has none more than twice, so
+    a key that fills most of the rows does not fill its bucket.
+    """
+
+    def parcels(held: list[np.ndarray]) -> pa.RecordBatch:
+        prints, counts = np.unique(np.concatenate(held), return_counts=True)
+        prints = prints.repeat(np.minimum(counts, 2))
+        buckets, starts = np.unique(prints >> 32, return_index=True)
+        tails = [part.tobytes() for part in np.split(prints.astype("<u4"), starts[1:])]
+        return pa.record_batch([buckets, pa.array(tails, pa.binary())], ["bucket", "tails"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch[_PRINT].to_numpy())
+            size += len(batch)
+            if size >= _HELD_PRINTS:
+                yield parcels(held)
+                held, size = [], 0
+        if size:
+            yield parcels(held)
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = (parcel for batch in batches for parcel in batch.to_pylist())
+        for bucket, group in groupby(received, lambda parcel: parcel["bucket"]):
+            tails = np.sort(np.frombuffer(b"".join(parcel["tails"] for parcel in group), "<u4"))
+            if len(again := tails[1:][tails[1:] == tails[:-1]]):
+                yield pa.record_batch([np.unique(again).astype(np.int64) | bucket << 32], [_PRINT])
+
+    prints = rows.select(_fingerprint(keys).alias(_PRINT))
+    packed = prints.mapInArrow(pack, "bucket long, tails binary").repartition("bucket")
+    return packed.sortWithinPartitions("bucket").mapInArrow(repeats, f"{_PRINT} long")
 
 
 def fingerprint_split(
@@ -88,4 +127,4 @@ def sparse_anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str])
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*keys), 16)
+    return F.shiftrightunsigned(F.xxhash64(*keys), 32 - _BUCKET_BITS)

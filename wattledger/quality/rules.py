@@ -39,7 +39,8 @@ class TableRule:
     """A rule across rows.
 
     `offenders` takes the checked relation, followed by those that it `needs`. Each row that it
-    returns stands for as many failures as the SQL expression `weight` says.
+    returns stands for as many failures as the SQL expression `weight` says. A rule that names a
+    `key` reads nothing but those columns.
     """
 
     name: str
@@ -47,6 +48,7 @@ class TableRule:
     offenders: Callable[..., DataFrame]
     needs: tuple[Table, ...] = ()
     weight: str = "1"
+    key: tuple[str, ...] = ()
 
 
 Rule = RowRule | TableRule
@@ -157,7 +159,8 @@ def unique(column: str, wide: bool = False) -> TableRule:
 
 def unique_grain(key: Sequence[str]) -> TableRule:
     """No combination of the columns occurs twice, not even one with nulls."""
-    return TableRule("unique_grain", WHOLE_ROW, partial(checks.repeated_keys, key=key))
+    find = partial(checks.repeated_keys, key=key)
+    return TableRule("unique_grain", WHOLE_ROW, find, key=tuple(key))
 
 
 def accepted_values(column: str, listing: Table | Sequence[object]) -> TableRule:
