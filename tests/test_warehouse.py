@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
@@ -14,6 +15,7 @@ from wattledger.catalog import FACILITY_LOAD, FUEL_FACTORS, LATEST_LOAD
 from wattledger.plans.deletion import delete_where
 from wattledger.plans.scope import merge_rows
 from wattledger.runtime.scratch import iterate, materialized, shared_folder
+from wattledger.runtime.session import OPEN_FILES_SETTING, unsorted_writes
 from wattledger.sources.days import UNDATED, day_range
 from wattledger.sources.warehouse import SchemaDriftError, Warehouse
 
@@ -152,3 +154,25 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=named)) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_days_are_written_side_by_side_however_many(spark, frame, warehouse, monkeypatch):
+    allowed, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        allowed.append(int(spark.conf.get(OPEN_FILES_SETTING)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    log = [(str(n), "F", at(24 * (n % 40)), 1.0, None) for n in range(80)]
+    rows = frame(FACILITY_LOAD, *log).coalesce(1)
+    assert_same_rows(warehouse.publish_table(FACILITY_LOAD, rows, gather=False), log)
+    assert allowed == [32] and spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_a_session_keeps_its_own_limit_of_open_files(spark):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES_SETTING, 0)
+    with unsorted_writes(session):
+        assert session.conf.get(OPEN_FILES_SETTING) == "0"
+    assert session.conf.get(OPEN_FILES_SETTING, None) == "0"

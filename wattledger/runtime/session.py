@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -18,6 +23,12 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = Lock()
+
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; `spark-submit` supplies the cluster."""
@@ -29,3 +40,26 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
     """Return a session on this machine, with one shuffle partition per core."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return get_session(local | (settings or {}))
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Have partitioned writes keep a file open per folder, instead of sorting and spilling rows.
+
+    A task that meets more folders than it may keep open sorts the rest. A session's own setting
+    is respected; ours goes when the last of the blocks that run side by side has ended.
+    """
+    with _writers_lock:
+        is_ours = spark in _writers or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+            _writers[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _writers_lock:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)

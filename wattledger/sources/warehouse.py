@@ -30,6 +30,7 @@ from wattledger.catalog import Table
 from wattledger.runtime.files import Files
 from wattledger.runtime.frames import small_frame, stack
 from wattledger.runtime.scratch import COMPACT
+from wattledger.runtime.session import unsorted_writes
 from wattledger.sources.days import ALL_DAYS, Days, is_among
 from wattledger.sources.names import CatalogNames
 
@@ -165,7 +166,8 @@ class Transaction(Snapshot):
             new = new.hint("rebalance", "day") if gather else new
             writer = stack([new, *old]).write.partitionBy("day")
         self.warehouse.on_write(table, "writing")
-        writer.options(**COMPACT).parquet(self.warehouse.resolve(f"{table.name}/{folder}"))
+        with unsorted_writes(rows.sparkSession):
+            writer.options(**COMPACT).parquet(self.warehouse.resolve(f"{table.name}/{folder}"))
         self.warehouse.on_write(table, "written")
         return [folder] if self.partitions(table, folder) else []
 
