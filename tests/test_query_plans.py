@@ -307,3 +307,12 @@ def test_hashes_travel_in_parcels_and_repeats_are_found_across_them(spark, monke
     suspects, _ = joins.fingerprint_split(rows, repeated, ["key"])
     assert_same_rows(suspects.groupBy("key").count(), [(0, 5000), (6000, 2), (7000, 2)])
     assert joins.repeated_fingerprints(rows.where("key < 0"), ["key"]).isEmpty()
+
+
+def test_current_readings_are_shuffled_only_where_their_hashes_repeat(frame, explain):
+    keys = [("F", at(0)), ("F", at(1)), ("F", at(1)), ("F", None), (None, None), (None, None)]
+    current = frame(catalog.LATEST_LOAD, *(("r", *key, 1.0, None) for key in keys))
+    [rule] = FACILITY_SUITE[catalog.LATEST_LOAD]
+    repeated = rule.offenders(current)
+    assert "_bloom_word" in explain(repeated).partition("hashpartitioning(facility_id")[2]
+    assert_same_rows(repeated, [("F", at(1), 2), (None, None, 2)])

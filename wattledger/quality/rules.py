@@ -149,18 +149,20 @@ def unique(column: str, wide: bool = False) -> TableRule:
     """
 
     def repeated(rows: DataFrame) -> DataFrame:
-        rows = rows.where(f"`{column}` IS NOT NULL")
-        if wide:
-            rows, _ = fingerprint_split(rows, repeated_fingerprints(rows, [column]), [column])
-        return checks.repeated_keys(rows, [column])
+        return _repeated_keys([column], wide, rows.where(f"`{column}` IS NOT NULL"))
 
     return TableRule("unique", column, repeated)
 
 
-def unique_grain(key: Sequence[str]) -> TableRule:
-    """No combination of the columns occurs twice, not even one with nulls."""
-    find = partial(checks.repeated_keys, key=key)
-    return TableRule("unique_grain", WHOLE_ROW, find, key=tuple(key))
+def unique_grain(key: Sequence[str], wide: bool = False) -> TableRule:
+    """No combination of the columns occurs twice, not even one with nulls. See `unique`."""
+    return TableRule("unique_grain", WHOLE_ROW, partial(_repeated_keys, key, wide), key=tuple(key))
+
+
+def _repeated_keys(key: Sequence[str], wide: bool, rows: DataFrame) -> DataFrame:
+    if wide:
+        rows, _ = fingerprint_split(rows, repeated_fingerprints(rows, key), key)
+    return checks.repeated_keys(rows, key)
 
 
 def accepted_values(column: str, listing: Table | Sequence[object]) -> TableRule:

@@ -56,7 +56,7 @@ INPUT_SUITE: Suite = {
 }
 
 GRID_SUITE: Suite = {
-    catalog.LATEST_GENERATION: [unique_grain(catalog.LATEST_GENERATION.key)],
+    catalog.LATEST_GENERATION: [unique_grain(catalog.LATEST_GENERATION.key, wide=True)],
     catalog.GRID_TOTALS: [unique_grain(catalog.GRID_TOTALS.key)],
     catalog.GRID_FACT: [
         unique("grid_hour_id", wide=True),
@@ -79,7 +79,7 @@ GRID_SUITE: Suite = {
 }
 
 FACILITY_SUITE: Suite = {
-    catalog.LATEST_LOAD: [unique_grain(catalog.LATEST_LOAD.key)],
+    catalog.LATEST_LOAD: [unique_grain(catalog.LATEST_LOAD.key, wide=True)],
     catalog.FACILITY_HISTORY: [*_identified_by("scd_id"), rules.one_current()],
     catalog.DIM_FACILITIES: _identified_by("facility_id"),
     catalog.FACILITY_FACT: [
