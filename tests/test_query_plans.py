@@ -24,6 +24,7 @@ from wattledger.quality.suites import CORE_SUITE, FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
 from wattledger.queries.inputs import Inputs
 from wattledger.queries.statements import load_statements
+from wattledger.streaming import jobs
 
 
 @pytest.fixture
@@ -316,3 +317,21 @@ def test_current_readings_are_shuffled_only_where_their_hashes_repeat(frame, exp
     repeated = rule.offenders(current)
     assert "_bloom_word" in explain(repeated).partition("hashpartitioning(facility_id")[2]
     assert_same_rows(repeated, [("F", at(1), 2), (None, None, 2)])
+
+
+@pytest.fixture
+def correction_plans(frame, warehouse, executed, explain):
+    """The plans by which a stream applies one correction to a day of four hours."""
+    warehouse.publish_table(catalog.FUEL_FACTORS, frame(catalog.FUEL_FACTORS, *FACTORS))
+    first = [(f"r{hour}", "r", at(hour), "coal", 1.0, None) for hour in range(4)]
+    for number, rows in enumerate((first, [("late", "r", at(3), "wind", 1.0, None)])):
+        table = catalog.GRID_GENERATION
+        increment = warehouse.publish_table(table, frame(table, *rows))
+        executed.clear()
+        jobs.keep_cleaner_windows(increment).commit(warehouse, increment, "query", number)
+    return list(map(explain, executed))
+
+
+def test_a_stream_reads_an_increment_only_for_its_hours_and_its_rows(correction_plans, warehouse):
+    assert len(re.findall("FileScan.*/grid_generation/", "".join(correction_plans))) == 2
+    assert warehouse.read(catalog.CLEANER_WINDOWS).first().best_start_hour_utc == at(1)

@@ -89,12 +89,18 @@ def merge_rows(tx: Transaction, table: Table, delta: DataFrame) -> None:
         Scope(rows.select(*table.key), days).replace(tx, table, rows)
 
 
-def merge_revisions(tx: Transaction, table: Table, revisions: DataFrame) -> Days:
-    """Fold staged revisions into a table of current readings, and return their days."""
-    days, contenders, kept = days_of(revisions, table.dated_by), revisions, None
+def merge_revisions(
+    tx: Transaction, table: Table, revisions: DataFrame, touched: Scope | None = None
+) -> Days:
+    """Fold staged revisions into a table of current readings, and return their days.
+
+    Given the hours that they have `touched`, the revisions are read only once.
+    """
+    touched = touched or Scope(revisions.select(*table.key), days_of(revisions, table.dated_by))
+    days, contenders, kept = touched.days, revisions, None
     if tx.has(table):
         # A stored reading that passes the filter by chance has no rival, and so stays current.
-        rivals, kept = bloom_split(tx.read(table, days), revisions, table.key)
+        rivals, kept = bloom_split(tx.read(table, days), touched.keys, touched.keys.columns)
         contenders = rivals.unionByName(revisions.select(*table.columns))
     current = latest_by_day(contenders.select(*table.columns), table.key)
     tx.replace(table, current, days, carried=kept, gather=False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from wattledger.plans.provenance import describe_sources
 from wattledger.plans.relations import with_stored_factors
 from wattledger.plans.scope import Scope, append_new_keys, merge_revisions
 from wattledger.quality.coverage import arrival_quality
-from wattledger.runtime.scratch import COMPACT, materialized
+from wattledger.runtime.scratch import COMPACT, Keep, materialized, workspace
 from wattledger.runtime.threads import run_together
+from wattledger.sources.days import days_of
 from wattledger.sources.public_feed import Feed, map_feed
 from wattledger.sources.warehouse import Transaction
 from wattledger.streaming.sink import StreamJob
@@ -36,7 +38,7 @@ def land_meter_deliveries(deliveries: DataFrame) -> StreamJob:
 
 def keep_latest_load(load: DataFrame) -> StreamJob:
     """Keep each facility-hour's current reading. An older revision never replaces a newer one."""
-    return StreamJob(catalog.LATEST_LOAD.name, load, _update_load)
+    return _keeping(catalog.LATEST_LOAD, load, _update_load)
 
 
 def keep_grid_fact(generation: DataFrame) -> StreamJob:
@@ -44,18 +46,18 @@ def keep_grid_fact(generation: DataFrame) -> StreamJob:
 
     The warehouse must hold the emission factors.
     """
-    return StreamJob(catalog.GRID_FACT.name, generation, _update_grid)
+    return _keeping(catalog.GRID_FACT, generation, _update_grid)
 
 
 def keep_cleaner_windows(generation: DataFrame) -> StreamJob:
     """Like `keep_grid_fact`, and replace or remove the touched region-days of the window mart."""
 
-    def apply(tx: Transaction, revisions: DataFrame) -> None:
-        touched = _whole_days(_update_grid(tx, revisions), "region")
+    def apply(tx: Transaction, revisions: DataFrame, keep: Keep) -> None:
+        touched = _whole_days(_update_grid(tx, revisions, keep), "region")
         windows = touched.recompute(tx.read(catalog.GRID_FACT, touched.days), cleaner_windows)
         touched.replace(tx, catalog.CLEANER_WINDOWS, windows)
 
-    return StreamJob(catalog.CLEANER_WINDOWS.name, generation, apply)
+    return _keeping(catalog.CLEANER_WINDOWS, generation, apply)
 
 
 def keep_facility_daily(generation: DataFrame, load: DataFrame) -> StreamJob:
@@ -68,11 +70,11 @@ def keep_facility_daily(generation: DataFrame, load: DataFrame) -> StreamJob:
         load.withColumn("is_generation", F.lit(False)), allowMissingColumns=True
     )
 
-    def apply(tx: Transaction, revisions: DataFrame) -> None:
+    def apply(tx: Transaction, revisions: DataFrame, keep: Keep) -> None:
         grid_hours, meter_hours = run_together(
             tx.spark,
-            partial(_update_grid, tx, revisions.where("is_generation")),
-            partial(_update_load, tx, revisions.where("NOT is_generation")),
+            partial(_update_grid, tx, revisions.where("is_generation"), keep),
+            partial(_update_load, tx, revisions.where("NOT is_generation"), keep),
         )
         facilities = tx.read(catalog.DIM_FACILITIES)
         metered = _whole_days(meter_hours, "facility_id").keys
@@ -88,7 +90,7 @@ def keep_facility_daily(generation: DataFrame, load: DataFrame) -> StreamJob:
         )
         touched.replace(tx, catalog.FACILITY_DAILY, daily)
 
-    return StreamJob(catalog.FACILITY_DAILY.name, both, apply)
+    return _keeping(catalog.FACILITY_DAILY, both, apply)
 
 
 def keep_facility_history(states: DataFrame) -> StreamJob:
@@ -147,18 +149,35 @@ def land_public_feed(spark: SparkSession, pages: str, feed: Feed) -> StreamJob:
     return StreamJob(f"feed_{feed.dataset}", lines, apply)
 
 
-def _fold_in(tx: Transaction, table: Table, staged: DataFrame, entity: str) -> Scope:
-    """Update a table of current readings, and return the hours that the revisions touch."""
-    days = merge_revisions(tx, table, staged)
-    return Scope(staged.select(entity, "hour_utc").distinct(), days)
+def _keeping(
+    table: Table, rows: DataFrame, update: Callable[[Transaction, DataFrame, Keep], object]
+) -> StreamJob:
+    """The job that keeps a table, with working space that lasts for one increment."""
+
+    def apply(tx: Transaction, increment: DataFrame) -> None:
+        with workspace(tx.spark, **COMPACT) as keep:
+            update(tx, increment, keep)
+
+    return StreamJob(table.name, rows, apply)
+
+
+def _fold_in(tx: Transaction, table: Table, staged: DataFrame, entity: str, keep: Keep) -> Scope:
+    """Update a table of current readings, and return the hours that the revisions touch.
+
+    The hours are stored, so that no later step reads and cleans the increment again.
+    """
+    hours = keep(staged.select(entity, "hour_utc").distinct())
+    touched = Scope(hours, days_of(hours, "hour_utc"))
+    merge_revisions(tx, table, staged, touched)
+    return touched
 
 
-def _update_load(tx: Transaction, revisions: DataFrame) -> Scope:
-    return _fold_in(tx, catalog.LATEST_LOAD, stage_load(revisions), "facility_id")
+def _update_load(tx: Transaction, revisions: DataFrame, keep: Keep) -> Scope:
+    return _fold_in(tx, catalog.LATEST_LOAD, stage_load(revisions), "facility_id", keep)
 
 
-def _update_grid(tx: Transaction, revisions: DataFrame) -> Scope:
-    touched = _fold_in(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region")
+def _update_grid(tx: Transaction, revisions: DataFrame, keep: Keep) -> Scope:
+    touched = _fold_in(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region", keep)
     hours = touched.recompute(
         tx.read(catalog.LATEST_GENERATION, touched.days),
         lambda readings: grid_intensity(with_stored_factors(tx, readings)),
