@@ -335,3 +335,14 @@ def correction_plans(frame, warehouse, executed, explain):
 def test_a_stream_reads_an_increment_only_for_its_hours_and_its_rows(correction_plans, warehouse):
     assert len(re.findall("FileScan.*/grid_generation/", "".join(correction_plans))) == 2
     assert warehouse.read(catalog.CLEANER_WINDOWS).first().best_start_hour_utc == at(1)
+
+
+@pytest.mark.parametrize(
+    "name", ["grid_generation", "facility_load", "stage_generation", "stage_facility_load"]
+)
+def test_reading_ids_are_shuffled_only_where_their_hashes_repeat(frame, explain, name):
+    [(table, [rule])] = select_checks(CORE_SUITE, [name], ["unique"]).items()
+    ids = ["a", "b", "b", None, None]
+    repeated = rule.offenders(frame(table, *({"reading_id": each} for each in ids)))
+    assert "_bloom_word" in explain(repeated).partition("hashpartitioning(reading_id")[2]
+    assert_same_rows(repeated, [("b", 2)])

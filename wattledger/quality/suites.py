@@ -19,8 +19,8 @@ def required_columns(table: Table) -> list[str]:
     return [name for name in table.columns if name != _OPTIONAL_COLUMNS.get(table)]
 
 
-def _identified_by(column: str) -> list[Rule]:
-    return [unique(column), not_null(column)]
+def _identified_by(column: str, wide: bool = False) -> list[Rule]:
+    return [unique(column, wide), not_null(column)]
 
 
 def _filled(table: Table) -> list[Rule]:
@@ -28,8 +28,8 @@ def _filled(table: Table) -> list[Rule]:
 
 
 INPUT_SUITE: Suite = {
-    catalog.GRID_GENERATION: _identified_by("reading_id"),
-    catalog.FACILITY_LOAD: _identified_by("reading_id"),
+    catalog.GRID_GENERATION: _identified_by("reading_id", wide=True),
+    catalog.FACILITY_LOAD: _identified_by("reading_id", wide=True),
     catalog.FACILITIES: _identified_by("facility_id"),
     catalog.FUEL_FACTORS: [
         unique("fuel_type"),
@@ -37,13 +37,13 @@ INPUT_SUITE: Suite = {
         non_negative("co2_kg_per_mwh"),
     ],
     catalog.STAGE_GENERATION: [
-        unique("reading_id"),
+        unique("reading_id", wide=True),
         *_filled(catalog.STAGE_GENERATION),
         non_negative("generation_mwh"),
         rules.relationships("fuel_type", catalog.FUEL_FACTORS),
     ],
     catalog.STAGE_FACILITY_LOAD: [
-        unique("reading_id"),
+        unique("reading_id", wide=True),
         *_filled(catalog.STAGE_FACILITY_LOAD),
         non_negative("load_mwh"),
         rules.relationships("facility_id", catalog.STAGE_FACILITIES),
