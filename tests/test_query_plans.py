@@ -346,3 +346,10 @@ def test_reading_ids_are_shuffled_only_where_their_hashes_repeat(frame, explain,
     repeated = rule.offenders(frame(table, *({"reading_id": each} for each in ids)))
     assert "_bloom_word" in explain(repeated).partition("hashpartitioning(reading_id")[2]
     assert_same_rows(repeated, [("b", 2)])
+
+
+def test_a_stream_shuffles_no_grid_hours_but_the_touched_ones(correction_plans, warehouse):
+    [plan] = [text for text in correction_plans if "fuel_factors" in text]
+    assert "REBALANCE" not in plan and re.search("BroadcastHashJoin.*_bloom_word.*LeftAnti", plan)
+    fact = warehouse.read(catalog.GRID_FACT).select("hour_utc", "production_co2_kg_per_mwh")
+    assert_same_rows(fact, [(at(0), 1e3), (at(1), 1e3), (at(2), 1e3), (at(3), 500.0)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger import catalog
 from wattledger.catalog import Table
 from wattledger.operators.facility import facility_daily, facility_hourly
-from wattledger.operators.grid import grid_intensity
+from wattledger.operators.grid import grid_totals, with_rates
 from wattledger.operators.history import observation_times
 from wattledger.operators.staging import stage_generation, stage_load
 from wattledger.operators.windows import cleaner_windows
@@ -167,7 +167,7 @@ def _fold_in(tx: Transaction, table: Table, staged: DataFrame, entity: str, keep
     The hours are stored, so that no later step reads and cleans the increment again.
     """
     hours = keep(staged.select(entity, "hour_utc").distinct())
-    touched = Scope(hours, days_of(hours, "hour_utc"))
+    touched = Scope(hours, days_of(hours, "hour_utc"), bulk=True)
     merge_revisions(tx, table, staged, touched)
     return touched
 
@@ -180,9 +180,10 @@ def _update_grid(tx: Transaction, revisions: DataFrame, keep: Keep) -> Scope:
     touched = _fold_in(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region", keep)
     hours = touched.recompute(
         tx.read(catalog.LATEST_GENERATION, touched.days),
-        lambda readings: grid_intensity(with_stored_factors(tx, readings)),
+        lambda readings: grid_totals(with_stored_factors(tx, readings)),
     )
-    touched.replace(tx, catalog.GRID_FACT, hours)
+    # Row keys and rates hardly compress, so they are added after the last shuffle.
+    touched.replace(tx, catalog.GRID_FACT, with_rates(hours))
     return touched
 
 

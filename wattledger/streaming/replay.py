@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattledger.catalog import Table
 from wattledger.functions.clock import literal
 from wattledger.runtime.files import Files
-from wattledger.runtime.scratch import temporary_folder
+from wattledger.runtime.scratch import COMPACT, temporary_folder
+from wattledger.runtime.session import unsorted_writes
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.sink import StreamJob, read_inbox
 
@@ -31,7 +32,9 @@ class Replay:
         for index in reversed(range(increments - 1 if low is not None else 0)):
             end = low + (high - low) * (index + 1) // increments
             number = F.when(F.col(order_by) <= literal(end), index).otherwise(number)
-        rows.withColumn("increment", number).write.partitionBy("increment").parquet(self._waiting)
+        writer = rows.withColumn("increment", number).write.partitionBy("increment")
+        with unsorted_writes(spark):
+            writer.options(**COMPACT).parquet(self._waiting)
 
         written = set(self._files.names(self._waiting))
         self._pending = [index for index in range(increments) if f"increment={index}" in written]
