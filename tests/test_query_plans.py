@@ -24,7 +24,9 @@ from wattledger.quality.suites import CORE_SUITE, FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
 from wattledger.queries.inputs import Inputs
 from wattledger.queries.statements import load_statements
+from wattledger.runtime.session import OPEN_FILES_SETTING
 from wattledger.streaming import jobs
+from wattledger.streaming.replay import Replay
 
 
 @pytest.fixture
@@ -353,3 +355,19 @@ def test_a_stream_shuffles_no_grid_hours_but_the_touched_ones(correction_plans,
     assert "REBALANCE" not in plan and re.search("BroadcastHashJoin.*_bloom_word.*LeftAnti", plan)
     fact = warehouse.read(catalog.GRID_FACT).select("hour_utc", "production_co2_kg_per_mwh")
     assert_same_rows(fact, [(at(0), 1e3), (at(1), 1e3), (at(2), 1e3), (at(3), 500.0)])
+
+
+def test_a_replay_writes_compact_increments_side_by_side(spark, frame, monkeypatch):
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        writes.append((path, int(spark.conf.get(OPEN_FILES_SETTING))))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = [(f"r{hour}", "r", at(0), "coal", 1.0, at(hour)) for hour in (6, 0, 3)]
+    Replay(frame(catalog.GRID_GENERATION, *rows), catalog.GRID_GENERATION, "ingested_at")
+    [(path, open_files)] = writes
+    stored = spark.read.parquet(path)
+    assert open_files >= 3 and all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+    assert_same_rows(stored.select("reading_id", "increment"), [("r0", 0), ("r3", 1), ("r6", 2)])
