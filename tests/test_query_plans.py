@@ -10,6 +10,7 @@ from tests.rows import DAY, DESCRIPTION, FACTORS, at, intensities
 from wattledger import catalog
 from wattledger.operators import joins
 from wattledger.operators.facility import facility_fact, facility_hourly
+from wattledger.operators.grid import grid_fact
 from wattledger.operators.revisions import latest_revision
 from wattledger.plans.audit import audit, select_checks
 from wattledger.plans.backfill import backfill
@@ -24,6 +25,7 @@ from wattledger.quality.suites import CORE_SUITE, FACILITY_SUITE
 from wattledger.queries import checks, facilities, grid, monitoring, readings, reports, windows
 from wattledger.queries.inputs import Inputs
 from wattledger.queries.statements import load_statements
+from wattledger.runtime import sizing
 from wattledger.runtime.session import OPEN_FILES_SETTING
 from wattledger.streaming import jobs
 from wattledger.streaming.replay import Replay
@@ -357,6 +359,75 @@ def test_a_stream_shuffles_no_grid_hours_but_the_touched_ones(correction_plans,
     assert_same_rows(fact, [(at(0), 1e3), (at(1), 1e3), (at(2), 1e3), (at(3), 500.0)])
 
 
+@pytest.fixture
+def apply_to_grid(frame, warehouse, executed, explain):
+    """Applies an increment to the grid fact, and gives the plans that wrote readings and hours."""
+    warehouse.publish_table(catalog.FUEL_FACTORS, frame(catalog.FUEL_FACTORS, *FACTORS))
+
+    def apply(increment):
+        with warehouse.transaction() as tx:
+            jobs.keep_grid_fact(increment).apply(tx, increment)
+        return list(map(explain, executed[-2:]))
+
+    return apply
+
+
+def tasks_by_day(plans):
+    """The fixed task counts of the shuffles by day in each of some plans."""
+    fixed = r"hashpartitioning\(cast\(hour_utc.*, (\d+)\), REPARTITION_BY_NUM"
+    return [set(map(int, re.findall(fixed, plan))) for plan in plans]
+
+
+def many_readings(spark, regions, fuels):
+    """One made-up reading for each of that many regions and fuels, all in the same hour."""
+    return spark.range(regions * fuels).selectExpr(
+        "string(id) AS reading_id",
+        f"string(id DIV {fuels}) AS region",
+        f"TIMESTAMP_NTZ '{at(0)}' AS hour_utc",
+        f"string(id % {fuels}) AS fuel_type",
+        "1D AS generation_mwh",
+        f"TIMESTAMP_NTZ '{at(1)}' AS ingested_at",
+    )
+
+
+def test_a_large_increment_gets_more_tasks_rather_than_larger_ones(spark, apply_to_grid, warehouse):
+    plans = apply_to_grid(many_readings(spark, regions=16_000, fuels=100))
+    files = warehouse.read(catalog.LATEST_GENERATION).inputFiles()
+    sizes = [spark.read.parquet(file).count() for file in files]
+    assert sum(sizes) == 1_600_000 and max(sizes) <= 500_000
+    assert tasks_by_day(plans) == [{4}, {4}]
+
+
+def test_stored_rivals_count_towards_the_tasks(spark, apply_to_grid, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    assert tasks_by_day(apply_to_grid(many_readings(spark, regions=20, fuels=6))) == [{12}, {12}]
+    assert tasks_by_day(apply_to_grid(many_readings(spark, regions=10, fuels=1))) == [{7}, {7}]
+    fact = warehouse.read(catalog.GRID_FACT)
+    assert_same_rows(fact.groupBy("generation_mwh", "fuel_count").count(), [(6.0, 6, 20)])
+
+
+def test_the_hours_of_a_new_day_are_neither_filtered_nor_joined(frame, apply_to_grid):
+    for hour in (0, 24):
+        reading = (f"r{hour}", "r", at(hour), "coal", 1.0, None)
+        for plan in apply_to_grid(frame(catalog.GRID_GENERATION, reading)):
+            assert "_bloom_word" not in plan and len(shuffles(plan)) == 1
+
+
+def test_an_increment_may_mix_new_days_stored_days_and_no_day(frame, apply_to_grid, warehouse):
+    table, log = catalog.GRID_GENERATION, []
+    for number, hours in enumerate(([at(0), at(1)], [at(1), at(24), None], [], [at(2), None])):
+        rows = [
+            (f"{number} {region} {hour} {fuel}", region, hour, fuel, number + 1.0, None)
+            for region in ("r", None)
+            for hour in hours
+            for fuel in ("coal", "wind" if number < 2 else "waste")
+        ]
+        apply_to_grid(frame(table, *rows))
+        log += rows
+    rebuilt = grid_fact(frame(table, *log), frame(catalog.FUEL_FACTORS, *FACTORS))
+    assert_same_rows(warehouse.read(catalog.GRID_FACT), rebuilt.collect())
+
+
 def test_a_replay_writes_compact_increments_side_by_side(spark, frame, monkeypatch):
     writes, parquet = [], DataFrameWriter.parquet
 

@@ -13,6 +13,7 @@ from wattledger.catalog import Table
 from wattledger.operators.facility import facility_daily, facility_hourly
 from wattledger.operators.grid import grid_totals, with_rates
 from wattledger.operators.history import observation_times
+from wattledger.operators.revisions import spread_by_day
 from wattledger.operators.staging import stage_generation, stage_load
 from wattledger.operators.windows import cleaner_windows
 from wattledger.plans import refresh
@@ -22,8 +23,9 @@ from wattledger.plans.relations import with_stored_factors
 from wattledger.plans.scope import Scope, append_new_keys, merge_revisions
 from wattledger.quality.coverage import arrival_quality
 from wattledger.runtime.scratch import COMPACT, Keep, materialized, workspace
+from wattledger.runtime.sizing import sort_tasks
 from wattledger.runtime.threads import run_together
-from wattledger.sources.days import days_of
+from wattledger.sources.days import sums_by_day
 from wattledger.sources.public_feed import Feed, map_feed
 from wattledger.sources.warehouse import Transaction
 from wattledger.streaming.sink import StreamJob
@@ -161,27 +163,36 @@ def _keeping(
     return StreamJob(table.name, rows, apply)
 
 
-def _fold_in(tx: Transaction, table: Table, staged: DataFrame, entity: str, keep: Keep) -> Scope:
-    """Update a table of current readings, and return the hours that the revisions touch.
+def _touched_hours(staged: DataFrame, entity: str, keep: Keep) -> tuple[Scope, int]:
+    """The hours that some revisions touch, and the number of revisions.
 
     The hours are stored, so that no later step reads and cleans the increment again.
     """
-    hours = keep(staged.select(entity, "hour_utc").distinct())
-    touched = Scope(hours, days_of(hours, "hour_utc"), bulk=True)
-    merge_revisions(tx, table, staged, touched)
-    return touched
+    hours = keep(staged.groupBy(entity, "hour_utc").count())
+    counts = sums_by_day(hours, "hour_utc", "count")
+    return Scope(hours.drop("count"), frozenset(counts), bulk=True), sum(counts.values())
 
 
 def _update_load(tx: Transaction, revisions: DataFrame, keep: Keep) -> Scope:
-    return _fold_in(tx, catalog.LATEST_LOAD, stage_load(revisions), "facility_id", keep)
+    staged = stage_load(revisions)
+    touched, count = _touched_hours(staged, "facility_id", keep)
+    merge_revisions(tx, catalog.LATEST_LOAD, staged, touched, count)
+    return touched
 
 
 def _update_grid(tx: Transaction, revisions: DataFrame, keep: Keep) -> Scope:
-    touched = _fold_in(tx, catalog.LATEST_GENERATION, stage_generation(revisions), "region", keep)
-    hours = touched.recompute(
-        tx.read(catalog.LATEST_GENERATION, touched.days),
-        lambda readings: grid_totals(with_stored_factors(tx, readings)),
-    )
+    current, staged = catalog.LATEST_GENERATION, stage_generation(revisions)
+    touched, count = _touched_hours(staged, "region", keep)
+    revised = touched.held_by(tx, current)
+    contenders = merge_revisions(tx, current, staged, touched, count)
+
+    def totals(readings: DataFrame) -> DataFrame:
+        spread = spread_by_day(readings, "region", sort_tasks(tx.spark, contenders))
+        return grid_totals(with_stored_factors(tx, spread))
+
+    # Every hour of a day that had no readings before is touched, so none needs looking up.
+    new_hours = totals(tx.read(current, touched.days - revised.days))
+    hours = new_hours.unionByName(revised.recompute(tx.read(current, revised.days), totals))
     # Row keys and rates hardly compress, so they are added after the last shuffle.
     touched.replace(tx, catalog.GRID_FACT, with_rates(hours))
     return touched
