@@ -383,7 +383,8 @@ def many_readings(spark, regions, fuels):
     return spark.range(regions * fuels).selectExpr(
         "string(id) AS reading_id",
         f"string(id DIV {fuels}) AS region",
-        f"TIMESTAMP_NTZ '{at(0)}' AS hour_utc",
+        # Spark would fold a constant hour out of the shuffle's keys.
+        f"IF(id >= 0, TIMESTAMP_NTZ '{at(0)}', NULL) AS hour_utc",
         f"string(id % {fuels}) AS fuel_type",
         "1D AS generation_mwh",
         f"TIMESTAMP_NTZ '{at(1)}' AS ingested_at",

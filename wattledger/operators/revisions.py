@@ -28,9 +28,9 @@ def latest_revision(
 
 
 def spread_by_day(readings: DataFrame, entity: str, tasks: int | None = None) -> DataFrame:
-    """Partition readings by day and `entity`, over that many `tasks` or as Spark sees fit."""
+    """Partition readings by day and `entity`, over several `tasks` or else as Spark sees fit."""
     by = F.to_date("hour_utc"), entity
-    return readings.repartition(tasks, *by) if tasks else readings.repartition(*by)
+    return readings.repartition(tasks, *by) if tasks and tasks > 1 else readings.repartition(*by)
 
 
 def latest_by_day(revisions: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
